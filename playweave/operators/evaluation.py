@@ -5,35 +5,45 @@ that are not in their history. Their overlap is the number of their distinct hel
 the X best candidates, divided by X. A model's score is the mean overlap of the users it knows.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import or_zero
-from playweave.operators.activity import distinct_pairs, exclude_seen
-from playweave.operators.catalog import mark_members
+from playweave.operators.activity import distinct_pairs
+from playweave.operators.catalog import catalog_ids, mark_members
 from playweave.operators.factor_model import FactorModel
 from playweave.operators.joins import PAIR, join_pairs, lookup
 from playweave.operators.recommending import recommend
 from playweave.workspace import materialize
 
 
+@dataclass(frozen=True)
 class Holdout:
-    """Held-out plays and the history before them, reduced once for any number of models.
+    """Held-out plays and the history before them, reduced to what evaluation needs.
 
-    `truth` has the distinct held-out pairs, `users` each held-out user's `x`, and `seen` the
-    distinct pairs of the history.
+    `users` has each held-out user's `x`. `truth` and `seen` are the distinct pairs of the held-out
+    plays and of the history, and `new_truth` those of the first that are not in the second.
     """
 
-    def __init__(self, heldout: DataFrame, history: DataFrame, catalog: DataFrame):
+    users: DataFrame
+    truth: DataFrame
+    seen: DataFrame
+    new_truth: DataFrame
+    catalog: DataFrame
+
+    @classmethod
+    def of(
+        cls, heldout: DataFrame, history: DataFrame, catalog: DataFrame, reused: bool = False
+    ) -> "Holdout":
+        """From play rows. Say if it is `reused`, and the history is reduced only once."""
         pairs = materialize(heldout.groupBy(PAIR).count())
-        self.catalog = catalog.select("artist_id").distinct()
-        self.truth = pairs.select(PAIR)
-        self.users = materialize(pairs.groupBy("user_id").agg(F.sum("count").alias("x")))
-        self.seen = materialize(distinct_pairs(history))
-
-    def new_truth(self) -> DataFrame:
-        """The held-out pairs that are not in the history."""
-        return exclude_seen(self.truth, self.seen)
+        users = pairs.groupBy("user_id").agg(F.sum("count").alias("x"))
+        truth, seen = pairs.select(PAIR), distinct_pairs(history)
+        if reused:
+            users, seen = materialize(users), materialize(seen)
+        return cls(users, truth, seen, join_pairs(truth, seen, "left_anti"), catalog_ids(catalog))
 
 
 def top_x_per_user(model: FactorModel, holdout: Holdout) -> DataFrame:
@@ -103,7 +113,7 @@ def candidate_counts(model: FactorModel, holdout: Holdout) -> DataFrame:
         .groupBy("user_id")
         .agg(F.count("*").alias("seen_listed"), F.count_if("is_scorable").alias("seen_scorable"))
     )
-    reachable = lookup(holdout.new_truth(), listed.where("is_scorable"), "artist_id", "left_semi")
+    reachable = lookup(holdout.new_truth, listed.where("is_scorable"), "artist_id", "left_semi")
     return (
         holdout.users.join(seen, "user_id", "left")
         .join(reachable.groupBy("user_id").count(), "user_id", "left")

@@ -1,10 +1,9 @@
 """Joins that stay balanced when one user or artist holds a large share of the rows."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.types import IntegralType
 
 from playweave.functions.numbers import each_part, hashed_part, parts_needed
 from playweave.session import shuffle_width
@@ -20,8 +19,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
 
     Spark broadcasts a side only if its size allows, and otherwise shuffles both and splits the
     partitions of hot keys. It declines to split when a neighbouring aggregate or window shares
-    the join's partitioning. A null-safe comparison partitions by derived keys, which nothing
-    else shares, so the split always applies. Stateful streams get no such help and are salted.
+    the join's partitioning. This join compares keys in a derived form, whose partitioning
+    nothing else shares, so the split always applies. Stateful streams get no such help and are
+    salted.
     """
     on = [on] if isinstance(on, str) else on
     if rows.isStreaming:
@@ -30,7 +30,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
         joined = salted.join(copies, [*on, "_salt"], how).drop("_salt")
         return joined.select(*dict.fromkeys(rows.columns + joined.columns))
     keys = {name: f"_lookup_{name}" for name in on}
-    matches = reduce(and_, (F.col(name).eqNullSafe(F.col(own)) for name, own in keys.items()))
+    matches = [
+        F.bitwise_not(name) == F.bitwise_not(own)
+        if isinstance(table.schema[name].dataType, IntegralType)
+        else F.col(name).eqNullSafe(F.col(own))
+        for name, own in keys.items()
+    ]
     return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
@@ -43,6 +48,17 @@ def join_pairs(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right.hint("merge"), PAIR, how)
 
 
+def cogroup(left: DataFrame, right: DataFrame, on: list[str], n_tasks: int) -> PandasCogroupedOps:
+    """Cogroup over a fixed number of tasks, for groups that cost more than their bytes suggest.
+
+    The sides may share lineage: renaming every column to itself keeps Spark from confusing them.
+    """
+    left, right = (
+        frame.toDF(*frame.columns).repartition(n_tasks, *on).groupBy(on) for frame in (left, right)
+    )
+    return left.cogroup(right)
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: str, part_size: int = 1024) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 

@@ -30,7 +30,7 @@ def ranking_metrics(model: FactorModel, holdout: Holdout, cutoffs: Sequence[int]
     could offer them. Users without any, or without a vector, are left out.
     """
     longest = max(cutoffs)
-    relevant = materialize(holdout.new_truth().join(model.users, "user_id", "left_semi"))
+    relevant = materialize(holdout.new_truth.join(model.users, "user_id", "left_semi"))
     lists = recommend(model.for_users(relevant).for_artists(holdout.catalog), longest, holdout.seen)
     hit_ranks = (
         join_pairs(lists, relevant, "left_semi")
@@ -75,6 +75,7 @@ def sampled_mean_auc(
     ring = materialize(with_positions(model.artists.select("artist_id"), [], order))
     users = materialize(
         candidate_counts(model, holdout)
+        .join(model.users, "user_id", "left_semi")
         .selectExpr("user_id", "n_reachable AS n_played", "n_scorable - n_reachable AS n_unplayed")
         .where("n_played > 0 AND n_unplayed > 0")
     )
@@ -82,7 +83,7 @@ def sampled_mean_auc(
     draws_per_user = max(_FEWEST_DRAWS_PER_USER, (0.5 / standard_error) ** 2 / max(n_users, 1))
     stretched = F.lit(float(draws_per_user * ring_size)) / F.col("n_unplayed") / F.col("n_played")
 
-    played = score_pairs(model, lookup(holdout.new_truth(), users, "user_id")).select(
+    played = score_pairs(model, lookup(holdout.new_truth, users, "user_id")).select(
         "user_id",
         F.col("score").alias("played_score"),
         hashed_part(ring_size, "user_id", "artist_id").alias("start"),

@@ -44,7 +44,7 @@ def recommend(
 ) -> DataFrame:
     """Each model user's `n` best artists: `user_id`, `position`, `artist_id` and `score`.
 
-    `n` may be a column of `model.users`. Artists that the user has in `exclude` are passed over.
+    `n` may be a column of `model.users`. `exclude` holds distinct pairs that are passed over.
     Pass the model's `artist_index` to reuse it between calls.
     """
     return _best_partners(index or artist_index(model), model.users, *PAIR, n, exclude)

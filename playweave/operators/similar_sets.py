@@ -1,16 +1,22 @@
 """Finding users whose sets of artists largely coincide, by MinHash and exact verification."""
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playweave.functions.numbers import hashed_part, parts_needed
+from playweave.functions.vectors import from_matrix
 from playweave.operators.joins import join_pairs, lookup, spread_join
 from playweave.operators.neighborhoods import jaccard
 from playweave.session import shuffle_width
 from playweave.workspace import materialize
 
 _HASHES_PER_BAND = 4
+_ARTISTS_PER_PART = 10_000
 
 
 def similar_users(
@@ -30,7 +36,7 @@ def similar_users(
     n_bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
     candidates = materialize(_candidates(leader_links, n_bands, min_similarity))
     verified = _count_shared(candidates, links).withColumn(
-        "similarity", jaccard("n_shared", "size", "other_size")
+        "similarity", jaccard(F.col("n_shared"), "size", "other_size")
     )
     identical = (
         members.where("user_id != leader")
@@ -65,15 +71,11 @@ def _identical_sets(links: DataFrame, min_artists: int) -> DataFrame:
 
 def _candidates(links: DataFrame, n_bands: int, min_similarity: float) -> DataFrame:
     """Pairs of users that share a bucket and whose sizes allow the similarity, smaller first."""
-    # A set's minima are found in parts of bounded size, and only those minima are shuffled on.
-    part = F.pmod(F.xxhash64("artist_id"), F.ceil(F.col("size") / 4096))
-    minima = [F.min(F.xxhash64(F.lit(i), "band", "artist_id")) for i in range(_HASHES_PER_BAND)]
+    band_values = F.slice("signature", F.col("band") * _HASHES_PER_BAND + 1, _HASHES_PER_BAND)
     buckets = materialize(
-        links.repartition(shuffle_width(links.sparkSession), "user_id", part)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
-        .groupBy("user_id", "size", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .drop("band")
+        _signatures(links, n_bands * _HASHES_PER_BAND)
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+        .select("user_id", "size", F.xxhash64("band", band_values).alias("bucket"))
     )
     crowded = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     shared = materialize(lookup(buckets, crowded, "bucket", "left_semi"))
@@ -90,6 +92,31 @@ def _candidates(links: DataFrame, n_bands: int, min_similarity: float) -> DataFr
     )
 
 
+def _signatures(links: DataFrame, n_hashes: int) -> DataFrame:
+    """Each user's MinHash `signature`. A large set is hashed in parts whose minima are merged."""
+    multipliers = np.random.default_rng(0).integers(2**32, size=n_hashes, dtype=np.uint32) | 1
+
+    def minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, starts = np.unique(batch["user_id"].to_numpy(), return_index=True)
+            hashes = batch["hash"].to_numpy().astype(np.uint32)
+            least = [np.minimum.reduceat(hashes * factor, starts) for factor in multipliers]
+            signatures = from_matrix(np.column_stack(least).astype(np.int64))
+            yield batch.drop_columns("hash").take(starts).append_column("signature", signatures)
+
+    part = hashed_part(parts_needed(F.col("size"), _ARTISTS_PER_PART), "artist_id")
+    merged = "aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> least(x, y)))"
+    return (
+        links.repartition(shuffle_width(links.sparkSession), "user_id", part)
+        .sortWithinPartitions("user_id")
+        .select("user_id", "size", F.xxhash64("artist_id").alias("hash"))
+        .mapInArrow(minima, "user_id BIGINT, size BIGINT, signature ARRAY<BIGINT>")
+        .groupBy("user_id", "size")
+        .agg(F.collect_list("signature").alias("parts"))
+        .select("user_id", "size", F.expr(merged).alias("signature"))
+    )
+
+
 def _count_shared(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """Look each artist of the smaller set up in the larger one."""
     involved = lookup(links, candidates.selectExpr("leader AS user_id").distinct(), "user_id", "left_semi")

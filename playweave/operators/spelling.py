@@ -86,12 +86,13 @@ def _edit_hashes(keys: pa.RecordBatch, kinds: Sequence[str]) -> Iterator[pa.Reco
     sums = np.append(np.uint64(0), np.cumsum(terms))
     before, after = sums[:-1] - sums[starts], sums[ends] - sums[1:]
     whole = before + terms + after
-    is_last, step = starts + places + 1 == ends, np.roll(points, -1) - points
+    is_last, following = starts + places + 1 == ends, np.roll(points, -1)
+    swapped = whole + (following - points) * (weights - weights * base)
     edits = {
         "none": (is_last, whole),
-        "length": (is_last | (step != 0), before + after * inverse),
+        "length": (is_last | (following != points), before + after * inverse),
         "replace": (places >= 0, before + _WILDCARD * weights + after),
-        "swap": (~is_last & (step != 0), whole + step * (weights - weights * base)),
+        "swap": (~is_last & (following > points), swapped),
         "suffix": (points == ord(" ") + 1, before),
     }
     key_ids = np.repeat(keys["key_id"].to_numpy(), lengths)

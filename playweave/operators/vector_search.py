@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from playweave.functions import vectors
 from playweave.functions.numbers import each_part, floor_div, hashed_part, parts_needed
-from playweave.operators.joins import lookup
+from playweave.operators.joins import cogroup, lookup
 from playweave.operators.linear_algebra import directions
 from playweave.operators.ranking import hash_sample, top_per_group, with_positions
 from playweave.operators.vector_block import MATCH_SCHEMA, TOLERANCE, VectorBlock
@@ -55,7 +55,7 @@ class VectorIndex:
         """The best items for `queries`, a table of distinct `query_id` and `features`.
 
         `wanted` is one list length for all or a column of `queries`, without upper limit.
-        `excluded` holds pairs of `query_id` and `item_id` to pass over. The result has
+        `excluded` holds distinct pairs of `query_id` and `item_id` to pass over. The result has
         `query_id`, `position`, `item_id` and `score`, by falling score (ties: lower `item_id`).
         """
         queries = queries.select(
@@ -132,16 +132,12 @@ class VectorIndex:
             visits.groupBy("block").agg(parts_needed(F.sum(load), _TASK_LOAD).alias("n_shifts"))
         )
         n_shifts, rank = F.col("n_shifts"), self.rank
-        width = shuffle_width(visits.sparkSession)
-        visitors, members = (
-            lookup(frame, shifts, "block")
-            .withColumn("shift", shift)
-            .repartition(width, "block", "shift")
-            .groupBy("block", "shift")
-            for frame, shift in (
-                (visits, hashed_part(n_shifts, "query_id")),
-                (blocks, each_part(n_shifts)),
-            )
+        visits, blocks = lookup(visits, shifts, "block"), lookup(blocks, shifts, "block")
+        tasks = cogroup(
+            visits.withColumn("shift", hashed_part(n_shifts, "query_id")),
+            blocks.withColumn("shift", each_part(n_shifts)),
+            ["block", "shift"],
+            shuffle_width(visits.sparkSession),
         )
 
         def search(queries: pa.Table, items: pa.Table) -> pa.Table:
@@ -149,7 +145,7 @@ class VectorIndex:
             found = [matches for batch in queries.to_batches() for matches in block.search(batch)]
             return pa.Table.from_batches(found, MATCH_SCHEMA)
 
-        return visitors.cogroup(members).applyInArrow(search, _MATCHES)
+        return tasks.applyInArrow(search, _MATCHES)
 
 
 class ApproximateIndex(VectorIndex):
@@ -219,7 +215,7 @@ def _attach_excluded(queries: DataFrame, excluded: DataFrame | None, keys: list[
     nothing = F.array().cast("array<bigint>")
     if excluded is None:
         return queries.withColumn("excluded", nothing)
-    lists = excluded.distinct().groupBy(keys).agg(F.collect_list("item_id").alias("excluded"))
+    lists = excluded.groupBy(keys).agg(F.collect_list("item_id").alias("excluded"))
     joined = queries.join(lists.hint("merge"), keys, "left")
     return joined.withColumn("excluded", F.coalesce("excluded", nothing))
 

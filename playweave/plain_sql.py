@@ -23,7 +23,7 @@ def with_definitions(query: str) -> str:
     needed: list[str] = []
     for definition in reversed(_DEFINITIONS.read_text(encoding="utf-8").strip().split(",\n\n")):
         name = re.search(r"^(\w+) AS \(", definition, re.MULTILINE)[1]
-        if re.search(rf"\b(FROM|JOIN) {name}\b", " ".join([query, *needed])):
+        if re.search(rf"(?i)\b(FROM|JOIN) {name}\b", " ".join([query, *needed])):
             needed.insert(0, definition)
     prefix = "WITH " + ",\n".join(needed) if needed else ""
     return f"{prefix}\nSELECT * FROM (\n{query}\n)"

@@ -1,6 +1,7 @@
 """Measures of the stored models beyond their overlap."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,14 @@ def ranking_metrics(
 ) -> DataFrame:
     """Rate a model's fixed-length lists by precision, recall, NDCG and reciprocal rank."""
     data = ListeningData(spark, data_dir)
-    return metrics.ranking_metrics(data.model(rank), data.later_holdout(), cutoffs)
+    return metrics.ranking_metrics(data.model(rank), data.later_holdout(reused=True), cutoffs)
 
 
 def approx_mean_auc(spark: SparkSession, data_dir: str, standard_error: float = 0.0015) -> DataFrame:
     """Estimate how often each model ranks an artist a user went on to play above one they did not."""
     data = ListeningData(spark, data_dir)
-    holdout = data.later_holdout()
+    holdout = data.later_holdout(reused=True)
+    holdout = replace(holdout, new_truth=materialize(holdout.new_truth))
     return data.for_each_model(
         data.model_ranks(), lambda model: metrics.sampled_mean_auc(model, holdout, standard_error)
     )

@@ -57,13 +57,13 @@ def evaluate_stored_model(
     elif isinstance(model, str):
         model = ModelStore(spark, model).load()
     heldout = data.later_plays() if heldout is None else heldout
-    return evaluation.evaluate(model, evaluation.Holdout(heldout, data.plays(), data.catalog()))
+    return evaluation.evaluate(model, evaluation.Holdout.of(heldout, data.plays(), data.catalog()))
 
 
 def select_best_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored model on the later plays, report the scores and mark the winner."""
     data = ListeningData(spark, data_dir)
-    holdout = data.later_holdout()
+    holdout = data.later_holdout(reused=True)
     scores = data.for_each_model(data.model_ranks(), lambda model: evaluation.evaluate(model, holdout))
     return score_report(evaluation.select_best(scores.drop("n_cold_users"), ["model_rank"]), "model_rank")
 
@@ -95,7 +95,7 @@ def compare_stored_models(
 ) -> DataFrame:
     """Compare two models user by user: the mean gain in overlap, with its standard error."""
     data = ListeningData(spark, data_dir)
-    holdout = data.later_holdout()
+    holdout = data.later_holdout(reused=True)
     old, new = (
         evaluation.user_overlap_scores(data.model(rank), holdout).select("user_id", "overlap").dropna()
         for rank in (old_rank, new_rank)

@@ -66,9 +66,9 @@ class ListeningData:
         """`plays` with their default `split`, materialized."""
         return materialize(assign_splits(self.plays()))
 
-    def later_holdout(self) -> Holdout:
+    def later_holdout(self, reused: bool = False) -> Holdout:
         """The later period, held out against everything played before."""
-        return Holdout(self.later_plays(), self.plays(), self.catalog())
+        return Holdout.of(self.later_plays(), self.plays(), self.catalog(), reused)
 
     def model(self, rank: int = SERVING_RANK) -> FactorModel:
         """The stored model of a rank. Its ids take no alias hop."""
@@ -94,6 +94,8 @@ class ListeningData:
         return reduce(DataFrame.union, results or [labelled(SERVING_RANK).limit(0)])
 
 
-def split_holdout(splits: DataFrame, split: str, catalog: DataFrame) -> Holdout:
+def split_holdout(
+    splits: DataFrame, split: str, catalog: DataFrame, reused: bool = False
+) -> Holdout:
     """One split, held out against the training split alone."""
-    return Holdout(rows_of(splits, split), rows_of(splits, TRAIN), catalog)
+    return Holdout.of(rows_of(splits, split), rows_of(splits, TRAIN), catalog, reused)

@@ -41,7 +41,7 @@ def recommend_new_artists(
 ) -> DataFrame:
     """Recommend to every user of a model the best artists they have not played."""
     data = ListeningData(spark, data_dir)
-    return recommend(data.model(rank), n, exclude=data.plays())
+    return recommend(data.model(rank), n, exclude=distinct_pairs(data.plays()))
 
 
 def recommend_with_fallback(
@@ -75,7 +75,7 @@ def artist_audiences(
 ) -> DataFrame:
     """Find for every artist of a model the users most likely to enjoy it who have not played it."""
     data = ListeningData(spark, data_dir)
-    return recommending.find_audiences(data.model(rank), n, exclude=data.plays())
+    return recommending.find_audiences(data.model(rank), n, exclude=distinct_pairs(data.plays()))
 
 
 def approx_recommendations(

@@ -24,6 +24,8 @@ from playweave.sources.schemas import TABLE_SCHEMAS
 from playweave.sources.tables import files_fingerprint, table_path, write_report, write_table
 from playweave.workspace import job_dir
 
+_RECOMMENDATION = ["user_id", "position", "artist_id", "artist_name", "score"]
+
 
 def dump_to_recommendations(
     spark: SparkSession,
@@ -95,7 +97,7 @@ class _Run:
     def recommend(self, n: int) -> None:
         lists = recommend(self.best_model.load(), n)
         named = name_recommendations(lists, self.read("names"), self.read("aliases"))
-        self.write("recommendations", named.drop("line"))
+        self.write("recommendations", named.select(_RECOMMENDATION))
 
     @property
     def best_model(self) -> ModelStore:

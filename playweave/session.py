@@ -1,5 +1,6 @@
 """The Spark session that the command line and the tests run on."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Play tables take about four bytes a row, so even a small file is worth reading in parallel.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -34,6 +38,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, work: int, most_per_task: int) -> int:
+    """Into how many tasks to cut some work: none too large, nor too small to be worth starting."""
+    worthwhile = min(shuffle_width(spark), math.ceil(16 * work / most_per_task))
+    return max(1, worthwhile, math.ceil(work / most_per_task))
+
+
 def run_side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], parallelism: int
 ) -> list[Result]:

@@ -26,9 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="playweave-")
-    spark.conf.set(SHARED_DIR_SETTING, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="playweave-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, output_dir: str | None, job: str) -> str:
