@@ -5,12 +5,18 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MOST_SPELT_OUT_TERMS = 20
+
 
 def dot(left: str, right: str, rank: int) -> Column:
     """The dot product of two array columns, summed from left to right.
 
-    The terms are spelt out because `zip_with` and `aggregate` are left out of generated code.
+    Spelt-out terms run as generated code, several times faster than `zip_with`, but only while the
+    generated method stays small enough for the JVM to compile.
     """
+    if rank > _MOST_SPELT_OUT_TERMS:
+        products = F.zip_with(left, right, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(rank)))
 
 

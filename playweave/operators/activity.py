@@ -76,8 +76,8 @@ def user_histories(plays: DataFrame) -> DataFrame:
 
 def by_side(rows: DataFrame, *others: str) -> DataFrame:
     """Each row twice, as `side` and `id`: once for its user and once for its artist."""
-    ends = [F.struct(F.lit(side).alias("side"), F.col(key).alias("id")) for side, key in SIDES.items()]
-    return rows.select(F.inline(F.array(*ends)), *others)
+    ends = F.expr("stack(2, 'user', user_id, 'artist', artist_id) AS (side, id)")
+    return rows.select(ends, *others)
 
 
 def one_side(both_sides: DataFrame, side: str) -> DataFrame:

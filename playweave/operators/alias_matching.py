@@ -49,7 +49,8 @@ def _describe_artists(names: DataFrame, aliases: DataFrame, plays: DataFrame) ->
 
 def _is_untidy(name: Column) -> Column:
     """Whether a name has stray spaces, a trailing article, loose accents or letters of one case."""
-    return name.rlike(r"\A | \z|  |(?i:, the)\z|\p{M}") | (name.rlike(r"\p{Lu}") != name.rlike(r"\p{Ll}"))
+    has_one_case = name.rlike(r"\p{Lu}") != name.rlike(r"\p{Ll}")
+    return has_one_case | name.rlike(r"\A | \z|  |(?i:, the)\z|\p{M}")
 
 
 def _candidate_pairs(artists: DataFrame) -> DataFrame:
@@ -81,19 +82,14 @@ def _candidate_pairs(artists: DataFrame) -> DataFrame:
 
 
 def _with_evidence(pairs: DataFrame) -> DataFrame:
-    """Each pair's `label` and `evidence`. No count in the evidence includes the pair's own label."""
-    name, label = F.col("artist_name"), F.col("label")
-    extra_words = F.substr("name_key", F.length("target.name_key") + 2)
-    pattern = (
-        F.when(F.col("relation") == "suffix", F.concat(F.lit("+"), F.substring_index(extra_words, " ", 1)))
-        .when(name == F.col("target.artist_name"), "identical")
-        .when(_digits(name) != _digits(F.col("target.artist_name")), "renumbered")
-        .otherwise(F.col("relation"))
-    )
+    """Each pair's `label` and `evidence`. No count in the evidence includes the pair itself."""
     is_alias = F.col("good_id").eqNullSafe(F.col("target.artist_id"))
-    pairs = materialize(pairs.withColumns({"pattern": pattern, "label": is_alias.cast("double")}))
-    patterns = pairs.groupBy("pattern").agg(F.sum(label).alias("n_known"), F.count("*").alias("n_pairs"))
-    known_odds = (F.col("n_known") - label + 0.5) / (F.col("n_pairs") - F.col("n_known") + label + 0.5)
+    pairs = materialize(pairs.withColumns({"pattern": _pattern(), "label": is_alias.cast("int")}))
+    label = F.col("label")
+    patterns = pairs.groupBy("pattern").agg(
+        F.sum(label).alias("n_aliases"), F.sum(1 - label).alias("n_others")
+    )
+    known_odds = (F.col("n_aliases") - label + 0.5) / (F.col("n_others") - (1 - label) + 1.5)
     evidence = [
         F.log(known_odds),
         F.log1p("n_listeners"),
@@ -114,6 +110,19 @@ def _with_evidence(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _pattern() -> Column:
+    """How two names differ. Added words are told apart by the first, whose meaning is learnt."""
+    name, target_name = F.col("artist_name"), F.col("target.artist_name")
+    added_words = F.substr("name_key", F.length("target.name_key") + 2)
+    first_added = F.concat(F.lit("+"), F.substring_index(added_words, " ", 1))
+    return (
+        F.when(F.col("relation") == "suffix", first_added)
+        .when(name == target_name, "identical")
+        .when(_digits(name) != _digits(target_name), "renumbered")
+        .otherwise(F.col("relation"))
+    )
+
+
 def _digits(name: Column) -> Column:
     return F.regexp_replace(name, "[^0-9]+", "")
 

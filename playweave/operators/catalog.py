@@ -56,12 +56,6 @@ def attach_canonical_names(rows: DataFrame, names: DataFrame, aliases: DataFrame
     return attach_names(hopped, names, "_canonical_id").drop("_canonical_id")
 
 
-def mark_members(rows: DataFrame, ids: DataFrame, column: str, flag: str) -> DataFrame:
-    """Add a `flag` saying whether `column` occurs in a one-column table of distinct `ids`."""
-    marked = lookup(rows, ids.toDF(column).withColumn(flag, F.lit(True)), column, "left")
-    return marked.withColumn(flag, F.col(flag).isNotNull())
-
-
 def mark_known_variants(rows: DataFrame, aliases: DataFrame, left: str, right: str) -> DataFrame:
     """Add `is_known`: whether one alias hop already takes both ids to the same artist."""
     hopped = apply_aliases(rows, aliases, left, into="_left")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from playweave.functions.numbers import or_zero
 from playweave.operators.activity import distinct_pairs
-from playweave.operators.catalog import catalog_ids, mark_members
+from playweave.operators.catalog import catalog_ids
 from playweave.operators.factor_model import FactorModel
-from playweave.operators.joins import PAIR, join_pairs, lookup
+from playweave.operators.joins import PAIR, join_pairs, lookup, mark_members
 from playweave.operators.recommending import recommend
 from playweave.workspace import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playweave.operators.joins import lookup
+from playweave.operators.joins import lookup, mark_members
 from playweave.workspace import materialize
 
 
@@ -15,10 +15,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     distance covered, so a chain of n ids takes log n passes.
     """
     moving = pointers.where("node != target")
-    walks = materialize(
-        lookup(moving, moving.selectExpr("node AS target", "TRUE AS goes_on"), "target", "left")
-        .selectExpr("node", "target", "1L AS hops", "target AS lowest", "goes_on IS NOT NULL AS is_open")
-    )
+    first_hops = moving.selectExpr("node", "target", "1L AS hops", "target AS lowest")
+    walks = materialize(mark_members(first_hops, moving.select("node"), "target", "is_open"))
     n_open, distance = walks.where("is_open").count(), 1
     while n_open:
         walks = materialize(walks.where("NOT is_open").unionByName(_doubled(walks)))
@@ -51,9 +49,10 @@ def _doubled(walks: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` on an edge between `one` and `other`, the smallest id of its `component`.
 
-    Each pass merges every node into the first of itself and its neighbours in a freshly shuffled
-    order. That removes a fixed share of the linked nodes whatever the graph's shape, so even a long
-    path takes only logarithmically many passes, over ever fewer edges.
+    In each pass every node points at the first of itself and its neighbours in a freshly shuffled
+    order, and is merged into the node three pointers on. That removes a fixed share of the linked
+    nodes whatever the graph's shape, so even a long path takes only logarithmically many passes,
+    over ever fewer edges.
     """
     links = materialize(_without_repeats(edges))
     merges = []
@@ -62,8 +61,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "stack(4, one, one, one, other, other, other, other, one) AS (node, neighbor)"
         )
         priority = F.xxhash64(F.lit(len(merges)), "neighbor")
-        merge = materialize(ends.groupBy("node").agg(F.min_by("neighbor", priority).alias("label")))
-        links = materialize(_without_repeats(_relabel(_relabel(links, merge, "one"), merge, "other")))
+        first = ends.groupBy("node").agg(F.min_by("neighbor", priority).alias("label"))
+        merge = materialize(_relabel(_relabel(first, first, "label"), first, "label"))
+        contracted = _relabel(_relabel(links, merge, "one"), merge, "other")
+        links = materialize(_without_repeats(contracted))
         merges.append(merge)
 
     labels = edges.selectExpr("explode(array(one, other)) AS node").distinct()

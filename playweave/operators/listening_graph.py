@@ -20,15 +20,16 @@ def dense_core(links: DataFrame, min_artists: int, min_listeners: int) -> DataFr
     the links are rewritten only once half of them are gone.
     """
     minimum = F.when(F.col("side") == "user", min_artists).otherwise(min_listeners)
+    stays = F.col("n_rows") >= minimum
     n_stored, remaining = links.count(), links
     while True:
-        degrees = materialize(rows_per_id(remaining).withColumn("stays", F.col("n_rows") >= minimum))
-        n_ends, n_peeled = degrees.agg(or_zero(F.sum("n_rows")), F.count_if(~F.col("stays"))).first()
+        degrees = materialize(rows_per_id(remaining))
+        n_ends, n_peeled = degrees.agg(or_zero(F.sum("n_rows")), F.count_if(~stays)).first()
         if not n_peeled:
             return remaining
         remaining = links
         for side, key in SIDES.items():
-            survivors = one_side(degrees.where("stays"), side).select(key)
+            survivors = one_side(degrees.where(stays), side).select(key)
             remaining = lookup(remaining, survivors, key, "left_semi")
         if n_ends < n_stored:
             links = remaining = materialize(remaining)
@@ -61,7 +62,7 @@ def _seed_users(links: DataFrame, degrees: DataFrame, n_links: int) -> DataFrame
     n_seeds = max(_FEWEST_SEEDS, math.isqrt(artists.count()))
     seeds = artists.orderBy(F.desc("n_links"), "artist_id").limit(n_seeds)
     seeds = seeds.withColumn("community", F.col("artist_id"))
-    chosen = _best_communities(links, degrees, "user", seeds, n_links).select("user_id", "community")
+    chosen = _best_communities(links, degrees, "user", seeds, n_links).drop("n_links")
     return (
         links.groupBy("user_id")
         .agg(F.count("*").alias("n_links"), F.min("artist_id").alias("lowest"))
@@ -73,7 +74,7 @@ def _seed_users(links: DataFrame, degrees: DataFrame, n_links: int) -> DataFrame
 def _best_communities(
     links: DataFrame, degrees: DataFrame, side: str, partners: DataFrame, n_links: int
 ) -> DataFrame:
-    """Each id's community with the greatest `gain`: links into it, less those expected by chance."""
+    """Each id's community of greatest `gain`: links into it, less those expected by chance."""
     key, partner_key = SIDES[side], partners.columns[0]
     shares = partners.groupBy("community").agg((F.sum("n_links") / n_links).alias("share"))
     votes = (

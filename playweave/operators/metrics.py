@@ -111,18 +111,20 @@ def implicit_loss(model: FactorModel, totals: DataFrame, settings: AlsSettings)
     of the two sides' Gram matrices. Only played cells are then visited, to correct their terms.
     """
     n_cells = model.users.count() * model.artists.count()
-    all_squares = np.sum(gram_matrix(model.users, model.rank) * gram_matrix(model.artists, model.rank))
-    cells = lookup(totals, model.users.withColumnRenamed("features", "x"), "user_id")
-    cells = lookup(cells, model.artists.withColumnRenamed("features", "y"), "artist_id")
+    all_squares = np.vdot(*(gram_matrix(side, model.rank) for side in (model.users, model.artists)))
+    cells = totals
+    for name, key, side in (("x", "user_id", model.users), ("y", "artist_id", model.artists)):
+        squared = vectors.dot("features", "features", model.rank).alias(f"{name}_squared")
+        cells = lookup(cells, side.select(key, F.col("features").alias(name), squared), key)
     is_positive, score = F.col("play_count") > 0, F.col("score")
     confidence = 1 + settings.alpha * F.abs(F.col("play_count").cast("double"))
     correction = confidence * (is_positive.cast("double") - score) ** 2 - score**2
-    squared_lengths = vectors.dot("x", "x", model.rank) + vectors.dot("y", "y", model.rank)
+    squared_lengths = F.when(is_positive, F.col("x_squared") + F.col("y_squared"))
     return cells.withColumn("score", vectors.dot("x", "y", model.rank)).agg(
         F.lit(n_cells).cast("bigint").alias("n_cells"),
         F.count_if(is_positive).alias("n_positive"),
         (float(all_squares) + or_zero(F.sum(correction))).alias("fit_loss"),
-        (settings.reg_lambda * or_zero(F.sum(F.when(is_positive, squared_lengths)))).alias("penalty"),
+        (settings.reg_lambda * or_zero(F.sum(squared_lengths))).alias("penalty"),
     )
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playweave.functions import vectors
-from playweave.operators.activity import distinct_pairs
 from playweave.operators.catalog import attach_canonical_names
 from playweave.operators.factor_model import FactorModel
 from playweave.operators.joins import PAIR, lookup
@@ -70,15 +69,15 @@ def explain(lists: DataFrame, history: DataFrame, model: FactorModel) -> DataFra
     recommended = lookup(lists, unit, "artist_id").select(
         "user_id", "position", F.col("features").alias("recommended")
     )
-    played = lookup(distinct_pairs(history), unit, "artist_id")
-    cosine = vectors.dot("recommended", "features", model.rank)
+    played = lookup(history, unit, "artist_id")
     nearness = F.struct(
-        -F.round(cosine, COMPARED_DECIMALS),
+        -F.round("similarity", COMPARED_DECIMALS),
         F.col("artist_id").alias("because_id"),
-        cosine.alias("similarity"),
+        "similarity",
     )
     reasons = (
         lookup(played, recommended, "user_id")
+        .withColumn("similarity", vectors.dot("recommended", "features", model.rank))
         .groupBy("user_id", "position")
         .agg(F.min(nearness).alias("nearest"))
         .select("user_id", "position", "nearest.because_id", "nearest.similarity")

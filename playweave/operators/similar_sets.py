@@ -5,18 +5,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playweave.functions.numbers import hashed_part, parts_needed
 from playweave.functions.vectors import from_matrix
-from playweave.operators.joins import join_pairs, lookup, spread_join
+from playweave.operators.joins import PAIR, join_pairs, lookup, spread_join
 from playweave.operators.neighborhoods import jaccard
-from playweave.session import shuffle_width
 from playweave.workspace import materialize
 
 _HASHES_PER_BAND = 4
-_ARTISTS_PER_PART = 10_000
 
 
 def similar_users(
@@ -35,21 +32,22 @@ def similar_users(
     agreement = min(min_similarity**_HASHES_PER_BAND, 1 - miss_rate)
     n_bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
     candidates = materialize(_candidates(leader_links, n_bands, min_similarity))
-    verified = _count_shared(candidates, links).withColumn(
-        "similarity", jaccard(F.col("n_shared"), "size", "other_size")
-    )
-    identical = (
-        members.where("user_id != leader")
-        .selectExpr("leader", "leader AS other", "size AS n_shared", "1.0D AS similarity")
-        .distinct()
-    )
-    matches = materialize(
-        verified.where(F.col("similarity") >= min_similarity).select(identical.columns).union(identical)
+    verified = (
+        _count_shared(candidates, links)
+        .withColumn("similarity", jaccard(F.col("n_shared"), "size", "other_size"))
+        .where(F.col("similarity") >= min_similarity)
+        .select("leader", "other", "n_shared", "similarity")
     )
+    identical = members.where("user_id != leader").selectExpr("leader", "size").distinct()
+    matches = verified.union(identical.selectExpr("leader", "leader", "size", "1.0D"))
+    return _pairs_of_members(matches, members.select("leader", "user_id"))
 
-    pairs = materialize(spread_join(matches, members.selectExpr("leader", "user_id AS one_id"), "leader"))
-    pairs = spread_join(pairs, members.selectExpr("leader AS other", "user_id AS two_id"), "other")
-    return pairs.where("leader != other OR one_id < two_id").select(
+
+def _pairs_of_members(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn each match between two leaders, or of a leader with itself, into matches of users."""
+    for leader, member in (("leader", "one_id"), ("other", "two_id")):
+        matches = spread_join(materialize(matches), members.toDF(leader, member), leader)
+    return matches.where("leader != other OR one_id < two_id").select(
         F.least("one_id", "two_id").alias("user_id"),
         F.greatest("one_id", "two_id").alias("other_id"),
         "n_shared",
@@ -59,7 +57,9 @@ def similar_users(
 
 def _identical_sets(links: DataFrame, min_artists: int) -> DataFrame:
     """Each user's set `size` and `leader`: the lowest user with the same 128-bit set digest."""
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "artist_id")).alias(half) for half in ("high", "low")]
+    digest = [
+        F.bit_xor(F.xxhash64(F.lit(half), "artist_id")).alias(half) for half in ("high", "low")
+    ]
     sets = materialize(
         links.groupBy("user_id")
         .agg(F.count("*").alias("size"), *digest)
@@ -93,7 +93,7 @@ def _candidates(links: DataFrame, n_bands: int, min_similarity: float) -> DataFr
 
 
 def _signatures(links: DataFrame, n_hashes: int) -> DataFrame:
-    """Each user's MinHash `signature`. A large set is hashed in parts whose minima are merged."""
+    """Each user's MinHash `signature`, merged from all the tasks and batches that hold the set."""
     multipliers = np.random.default_rng(0).integers(2**32, size=n_hashes, dtype=np.uint32) | 1
 
     def minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,22 +104,25 @@ def _signatures(links: DataFrame, n_hashes: int) -> DataFrame:
             signatures = from_matrix(np.column_stack(least).astype(np.int64))
             yield batch.drop_columns("hash").take(starts).append_column("signature", signatures)
 
-    part = hashed_part(parts_needed(F.col("size"), _ARTISTS_PER_PART), "artist_id")
-    merged = "aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> least(x, y)))"
+    def lesser(one: Column, other: Column) -> Column:
+        return F.zip_with(one, other, lambda x, y: F.least(x, y))
+
+    merged = F.aggregate(F.slice("parts", 2, F.size("parts")), F.get("parts", 0), lesser)
     return (
-        links.repartition(shuffle_width(links.sparkSession), "user_id", part)
+        links.repartitionByRange(*PAIR)
         .sortWithinPartitions("user_id")
         .select("user_id", "size", F.xxhash64("artist_id").alias("hash"))
         .mapInArrow(minima, "user_id BIGINT, size BIGINT, signature ARRAY<BIGINT>")
         .groupBy("user_id", "size")
         .agg(F.collect_list("signature").alias("parts"))
-        .select("user_id", "size", F.expr(merged).alias("signature"))
+        .select("user_id", "size", merged.alias("signature"))
     )
 
 
 def _count_shared(candidates: DataFrame, links: DataFrame) -> DataFrame:
     """Look each artist of the smaller set up in the larger one."""
-    involved = lookup(links, candidates.selectExpr("leader AS user_id").distinct(), "user_id", "left_semi")
-    probes = spread_join(candidates, involved.withColumnRenamed("user_id", "leader"), "leader")
+    by_leader = links.withColumnRenamed("user_id", "leader")
+    involved = lookup(by_leader, candidates.select("leader").distinct(), "leader", "left_semi")
+    probes = spread_join(candidates, involved, "leader")
     shared = join_pairs(probes.withColumn("user_id", F.col("other")), links, "left_semi")
     return shared.groupBy(candidates.columns).agg(F.count("*").alias("n_shared"))

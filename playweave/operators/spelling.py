@@ -45,17 +45,17 @@ def one_edit_apart(keys: DataFrame, kinds: Sequence[str] = TYPING_ERRORS) -> Dat
     )
     kind = F.col("edit_kind")
     others = ["hash", F.col("key_id").alias("other_key_id")]
-    onto_keys = lookup(
-        hashes.where(~kind.isin("none", "replace")), hashes.where(kind == "none").select(others), "hash"
-    )
+    unedited = hashes.where(kind == "none").select(others)
+    onto_keys = lookup(hashes.where(~kind.isin("none", "replace")), unedited, "hash")
     # A replacement is hashed with a wildcard in its place, so its partners are other such hashes.
     masked = hashes.where(kind == "replace")
     repeated = masked.groupBy("hash").count().where("count > 1").select("hash")
     masked = materialize(lookup(masked, repeated, "hash", "left_semi"))
     replaced = spread_join(masked, masked.select(others), "hash").where("key_id < other_key_id")
 
-    met = lookup(onto_keys.unionByName(replaced), keys.selectExpr("key_id", "name_key AS text"), "key_id")
-    met = lookup(met, keys.selectExpr("key_id AS other_key_id", "name_key AS other"), "other_key_id")
+    met = onto_keys.unionByName(replaced)
+    for key_id, text in (("key_id", "text"), ("other_key_id", "other")):
+        met = lookup(met, keys.select("key_id", "name_key").toDF(key_id, text), key_id)
     return met.where(_edit_holds()).select("key_id", "other_key_id", "edit_kind")
 
 

@@ -33,12 +33,11 @@ def segment_users(
         members = unit.withColumn("segment", F.lit(0))
     else:
         points = unit.withColumn("point", array_to_vector("features"))
-        kmeans = KMeans(
-            featuresCol="point", predictionCol="segment", k=n_segments, seed=seed, maxIter=50, tol=3e-3
-        )
+        kmeans = KMeans(k=n_segments, seed=seed, maxIter=100, tol=3e-3)
+        kmeans.setFeaturesCol("point").setPredictionCol("segment")
         members = materialize(kmeans.fit(points).transform(points).drop("point"))
-    mean = F.array(*(F.avg(F.col("features")[i]) for i in range(rank)))
-    segments = materialize(members.groupBy("segment").agg(F.count("*").alias("size"), mean.alias("mean")))
+    mean = F.array(*(F.avg(F.col("features")[i]) for i in range(rank))).alias("mean")
+    segments = materialize(members.groupBy("segment").agg(F.count("*").alias("size"), mean))
     # `segments` has at most `n_segments` rows.
     distances = members.join(F.broadcast(segments), "segment").select(
         "user_id", "segment", vectors.distance("features", "mean", rank).alias("distance")
@@ -56,9 +55,12 @@ def map_artists(artists: DataFrame, rank: int, n_landmarks: int = N_LANDMARKS) -
     landmarks = materialize(hash_sample(unit, "artist_id", n_landmarks)).toDF("item_id", "features")
     sample = landmarks.toArrow().sort_by("item_id")
     x, y = _lay_out(vectors.to_matrix(sample["features"], rank)).T
-    layout = artists.sparkSession.createDataFrame(pa.table({"item_id": sample["item_id"], "x": x, "y": y}))
+    layout = artists.sparkSession.createDataFrame(
+        pa.table({"item_id": sample["item_id"], "x": x, "y": y})
+    )
 
-    nearest = VectorIndex(landmarks, rank).search(unit.toDF("query_id", "features"), _LANDMARKS_PER_ARTIST)
+    queries = unit.withColumnRenamed("artist_id", "query_id")
+    nearest = VectorIndex(landmarks, rank).search(queries, _LANDMARKS_PER_ARTIST)
     weight = F.greatest(1 - F.col("score"), F.lit(1e-9)) ** -3
     places = (
         nearest.join(F.broadcast(layout), "item_id")
@@ -69,7 +71,7 @@ def map_artists(artists: DataFrame, rank: int, n_landmarks: int = N_LANDMARKS) -
 
 
 def _lay_out(points: np.ndarray) -> np.ndarray:
-    """Place unit vectors in the plane by t-SNE (van der Maaten and Hinton, 2008), begun from PCA."""
+    """Place unit vectors in the plane by t-SNE (van der Maaten and Hinton, 2008)."""
     n = len(points)
     layout, velocity = np.zeros((n, 2)), np.zeros((n, 2))
     if n < 2:

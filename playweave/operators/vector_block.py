@@ -54,7 +54,8 @@ class VectorBlock:
     def __init__(self, items: pa.Table, rank: int):
         ids, vectors = items["item_id"].to_numpy(), to_matrix(items["features"], rank)
         lengths = np.linalg.norm(vectors, axis=1)
-        order = np.lexsort((ids, -lengths))
+        brings_copies_together = (vectors * np.sqrt(np.arange(2, rank + 2))).sum(axis=1)
+        order = np.lexsort((ids, brings_copies_together, -lengths))
         self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
         self.columns_by_id = np.argsort(self.ids)
         self.earlier_copies = _places_in_runs(self.vectors)
@@ -156,7 +157,8 @@ class VectorBlock:
 
     def _keep_best(self, queries: _Queries, matches: _Matches) -> _Matches:
         """Cut each query's matches to the number wanted, and raise its floor to the last one."""
-        matches = matches.take(np.lexsort((self.ids[matches.columns], -matches.scores, matches.rows)))
+        order = np.lexsort((self.ids[matches.columns], -matches.scores, matches.rows))
+        matches = matches.take(order)
         room = queries.wanted[matches.rows] - _places_in_runs(matches.rows[:, None])
         last = matches.take(room == 1)
         queries.floors[last.rows] = last.scores

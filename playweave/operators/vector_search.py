@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playweave.functions import vectors
-from playweave.functions.numbers import each_part, floor_div, hashed_part, parts_needed
+from playweave.functions.numbers import each_part, floor_div, hashed_part, or_zero, parts_needed
 from playweave.operators.joins import cogroup, lookup
 from playweave.operators.linear_algebra import directions
 from playweave.operators.ranking import hash_sample, top_per_group, with_positions
@@ -25,13 +25,16 @@ from playweave.operators.vector_block import MATCH_SCHEMA, TOLERANCE, VectorBloc
 from playweave.session import shuffle_width
 from playweave.workspace import materialize
 
-BLOCK_SIZE = 65_536
+# The most memory that one block of vectors takes in a task, and so the bound on what is broadcast.
+BLOCK_BYTES = 48_000_000
 
 # A task takes one block and as many queries as add up to this load. A query weighs a fixed
 # amount plus one for each match it wants and each item it excludes.
 _TASK_LOAD = 2_000_000
 _QUERY_LOAD = 32
 
+_MOST_ANCHORS = 100_000
+
 _MATCHES = from_arrow_schema(MATCH_SCHEMA)
 _RESULT = ["query_id", "position", "item_id", "score"]
 
@@ -39,7 +42,8 @@ _RESULT = ["query_id", "position", "item_id", "score"]
 class VectorIndex:
     """Exact search over `items`, a table of distinct `item_id` and `features` of length `rank`."""
 
-    def __init__(self, items: DataFrame, rank: int, block_size: int = BLOCK_SIZE):
+    def __init__(self, items: DataFrame, rank: int, block_size: int | None = None):
+        block_size = block_size or BLOCK_BYTES // (8 * (rank + 4))
         self.rank, self.block_size = rank, block_size
         self._head, self._tail = items.select("item_id", "features"), None
         head_rows = self._head.limit(block_size + 1).toArrow()
@@ -70,7 +74,7 @@ class VectorIndex:
         if unsettled.isEmpty():
             return found.select(_RESULT)
 
-        visits, blocks = self._route(unsettled)
+        visits, blocks = self._route(unsettled, excluded)
         contenders = lookup(found, unsettled.select("query_id"), "query_id", "left_semi")
         contenders = contenders.unionByName(self._search_blocks(visits, blocks, excluded))
         settled = lookup(found, unsettled.select("query_id"), "query_id", "left_anti")
@@ -115,7 +119,9 @@ class VectorIndex:
             .where("last_block > 0")
         )
 
-    def _route(self, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _route(
+        self, unsettled: DataFrame, excluded: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """One row for each query and `block` it visits, and the items with their `block`."""
         block = F.explode(F.sequence(F.lit(1), "last_block"))
         return unsettled.withColumn("block", block), self._tail
@@ -160,7 +166,7 @@ class ApproximateIndex(VectorIndex):
         self,
         items: DataFrame,
         rank: int,
-        block_size: int = BLOCK_SIZE,
+        block_size: int = 65_536,
         recall: float = 0.97,
         group_size: int = 2048,
         calibration_queries: int = 256,
@@ -169,17 +175,19 @@ class ApproximateIndex(VectorIndex):
         self.recall, self.group_size = recall, group_size
         self.calibration_queries = calibration_queries
 
-    def _route(self, unsettled: DataFrame) -> tuple[DataFrame, DataFrame]:
-        tail = self._tail.select("item_id", "features")
-        n_anchors = min(math.ceil(tail.count() / self.group_size), BLOCK_SIZE)
-        sampled = materialize(hash_sample(directions(tail, self.rank), "item_id", n_anchors))
-        if sampled.isEmpty():
+    def _route(
+        self, unsettled: DataFrame, excluded: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        tail = self._tail_without_spare_copies(unsettled, excluded)
+        share = min(1 / self.group_size, _MOST_ANCHORS / tail.count())
+        sampled = materialize(directions(tail.sample(share, seed=0), self.rank))
+        if not (n_anchors := sampled.count()):
             return super()._route(unsettled)
         anchors = VectorIndex(sampled, self.rank)
         nearest = anchors.search(tail.withColumnRenamed("item_id", "query_id"), 1)
         groups = materialize(nearest.selectExpr("query_id AS item_id", "item_id AS anchor"))
 
-        # A group of many copies is cut into several blocks, and its visitors go to each of them.
+        # An oversized group is cut into several blocks, and its visitors go to each of them.
         n_parts = parts_needed(F.count("*"), self.block_size).alias("n_parts")
         sizes = groups.groupBy("anchor").agg(n_parts)
         blocks = lookup(tail.join(groups, "item_id"), sizes, "anchor").select(
@@ -198,6 +206,16 @@ class ApproximateIndex(VectorIndex):
         )
         return lookup(visits, unsettled, "query_id"), blocks
 
+    def _tail_without_spare_copies(
+        self, unsettled: DataFrame, excluded: DataFrame | None
+    ) -> DataFrame:
+        """Equal vectors enter a list in order of id, so those beyond its depth never do."""
+        (depth,) = unsettled.agg(F.max("wanted")).first()
+        if excluded is not None:
+            depth += excluded.groupBy("query_id").count().agg(or_zero(F.max("count"))).first()[0]
+        tail = self._tail.select("item_id", "features")
+        return materialize(top_per_group(tail, ["features"], ["item_id"], depth).drop("position"))
+
     def _probes_needed(
         self, unsettled: DataFrame, anchors: VectorIndex, groups: DataFrame, n_anchors: int
     ) -> int:

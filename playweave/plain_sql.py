@@ -13,7 +13,7 @@ _DEFINITIONS = Path(__file__).parent / "plans" / "inputs.sql"
 
 
 def plain_sql(job: Callable) -> str | None:
-    """One statement for a job's result, over views named like the input tables; None without one."""
+    """A job's statement, over views named like the input tables; None if it has none."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import or_zero
-from playweave.operators.catalog import apply_aliases, attach_names, mark_members, name_keys
+from playweave.operators.catalog import apply_aliases, attach_names, name_keys
 from playweave.operators.graphs import connected_components, follow_pointers
-from playweave.operators.joins import lookup
+from playweave.operators.joins import lookup, mark_members
 from playweave.plans.inputs import ListeningData
 from playweave.sources.tables import write_table
 from playweave.workspace import job_dir, materialize
@@ -33,7 +33,7 @@ def resolve_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which aliases conflict, chain or leave the catalogue, and how many plays each affects."""
+    """Show which aliases conflict, chain or leave the catalogue, and the plays each affects."""
     data = ListeningData(spark, data_dir)
     entries = (
         data.table("artist_aliases")

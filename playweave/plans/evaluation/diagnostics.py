@@ -26,8 +26,10 @@ def ranking_metrics(
     return metrics.ranking_metrics(data.model(rank), data.later_holdout(reused=True), cutoffs)
 
 
-def approx_mean_auc(spark: SparkSession, data_dir: str, standard_error: float = 0.0015) -> DataFrame:
-    """Estimate how often each model ranks an artist a user went on to play above one they did not."""
+def approx_mean_auc(
+    spark: SparkSession, data_dir: str, standard_error: float = 0.0015
+) -> DataFrame:
+    """Estimate how often each model ranks an artist played later above one that was not."""
     data = ListeningData(spark, data_dir)
     holdout = data.later_holdout(reused=True)
     holdout = replace(holdout, new_truth=materialize(holdout.new_truth))
@@ -48,7 +50,9 @@ def stored_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_exposure(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Measure how many artists each model ever recommends, and how unevenly."""
     data = ListeningData(spark, data_dir)
-    return data.for_each_model(_complete_ranks(data), lambda model: metrics.exposure_summary(model, n))
+    return data.for_each_model(
+        _complete_ranks(data), lambda model: metrics.exposure_summary(model, n)
+    )
 
 
 def model_list_churn(
@@ -69,7 +73,8 @@ def model_list_churn(
     both = users
     for rank, name in ((old_rank, "old"), (new_rank, "new")):
         both = both.unionByName(entries(data.model(rank), name), allowMissingColumns=True)
-    return both.groupBy("user_id").agg(as_list("old"), as_list("new")).select(
+    lists = both.groupBy("user_id").agg(as_list("old"), as_list("new"))
+    return lists.select(
         "user_id",
         F.size(F.array_intersect("old", "new")).alias("n_kept"),
         F.array_except("new", "old").alias("added_ids"),

@@ -64,8 +64,10 @@ def select_best_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored model on the later plays, report the scores and mark the winner."""
     data = ListeningData(spark, data_dir)
     holdout = data.later_holdout(reused=True)
-    scores = data.for_each_model(data.model_ranks(), lambda model: evaluation.evaluate(model, holdout))
-    return score_report(evaluation.select_best(scores.drop("n_cold_users"), ["model_rank"]), "model_rank")
+    scores = data.for_each_model(
+        data.model_ranks(), lambda model: evaluation.evaluate(model, holdout).drop("n_cold_users")
+    )
+    return score_report(evaluation.select_best(scores, ["model_rank"]), "model_rank")
 
 
 def overlap_by_activity(spark: SparkSession, data_dir: str, rank: int = SERVING_RANK) -> DataFrame:
@@ -96,12 +98,14 @@ def compare_stored_models(
     """Compare two models user by user: the mean gain in overlap, with its standard error."""
     data = ListeningData(spark, data_dir)
     holdout = data.later_holdout(reused=True)
-    old, new = (
-        evaluation.user_overlap_scores(data.model(rank), holdout).select("user_id", "overlap").dropna()
-        for rank in (old_rank, new_rank)
-    )
+
+    def overlaps(rank: int, name: str) -> DataFrame:
+        scores = evaluation.user_overlap_scores(data.model(rank), holdout)
+        return scores.select("user_id", F.col("overlap").alias(name)).dropna()
+
+    both = overlaps(old_rank, "old").join(overlaps(new_rank, "new"), "user_id")
     gain = F.col("new") - F.col("old")
-    return old.toDF("user_id", "old").join(new.toDF("user_id", "new"), "user_id").agg(
+    return both.agg(
         F.count("*").alias("n_users"),
         F.count_if(gain > 0).alias("n_better"),
         F.count_if(gain < 0).alias("n_worse"),

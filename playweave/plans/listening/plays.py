@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playweave.functions.numbers import or_zero
 from playweave.operators import activity, catalog
-from playweave.operators.joins import PAIR
+from playweave.operators.joins import PAIR, mark_members
 from playweave.plans.inputs import ListeningData
 
 PER_MILLES = (250, 500, 750, 900, 990, 999)
@@ -58,7 +58,7 @@ def audit_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     complete = F.col("is_complete")
     return (
-        catalog.mark_members(hopped, data.catalog(), "canonical_id", "is_listed")
+        mark_members(hopped, data.catalog(), "canonical_id", "is_listed")
         .groupBy("user_id", "canonical_id", complete)
         .agg(F.sum(n_rows).alias("n_rows"), *(flaw.alias(name) for name, flaw in flaws.items()))
         .agg(
@@ -111,7 +111,8 @@ def approx_play_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 20
         return (
             values.agg(F.count("*").alias("n"), estimates)
             .select("*", F.posexplode(F.lit(list(PER_MILLES))).alias("place", "per_mille"))
-            .select(F.lit(measure).alias("measure"), "per_mille", "n", F.expr("estimates[place] AS estimate"))
+            .withColumns({"measure": F.lit(measure), "estimate": F.get("estimates", "place")})
+            .select("measure", "per_mille", "n", "estimate")
         )
 
     result = quantiles("row", plays)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playweave.operators import reports, splits
 from playweave.operators.activity import by_side
-from playweave.operators.catalog import apply_aliases, mark_members
+from playweave.operators.catalog import apply_aliases
+from playweave.operators.joins import mark_members
 from playweave.operators.splits import DEFAULT_SPLIT_SEED, DEFAULT_WEIGHTS, TEST, TRAIN, VALIDATION
 from playweave.plans.inputs import ListeningData
 from playweave.sources.tables import write_table
@@ -72,13 +73,11 @@ def split_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = mark_members(rows, data.catalog(), "artist_id", "is_listed")
     is_user = F.col("side") == "user"
     is_cold = ~F.when(is_user, F.col("user_known")).otherwise(F.col("artist_known"))
+    is_lost = F.expr("NOT (user_known AND artist_known AND is_listed)")
     ids = (
         by_side(rows, "split", "user_known", "artist_known", "is_listed")
         .groupBy("split", "side", "id", is_cold.alias("is_cold"))
-        .agg(
-            F.count_if(is_user).alias("n_rows"),
-            F.count_if(is_user & F.expr("NOT (user_known AND artist_known AND is_listed)")).alias("n_lost"),
-        )
+        .agg(F.count_if(is_user).alias("n_rows"), F.count_if(is_user & is_lost).alias("n_lost"))
     )
     figures = ids.groupBy("split").agg(
         F.sum("n_rows").alias("n_rows"),

@@ -15,7 +15,7 @@ from playweave.workspace import job_dir
 def accepted_rows(
     spark: SparkSession, data_dir: str, layout: Layout, output_dir: str, strict: bool = False
 ) -> DataFrame:
-    """The rows of a data folder's dump. Bad lines go to `quarantine`, or if `strict` fail the job."""
+    """The rows of a dump. Bad lines go to `quarantine`, or if `strict` they fail the job."""
     quarantine_dir = None if strict else f"{output_dir}/quarantine"
     return dumps.load_dump(spark, dumps.find_dump(spark, data_dir, layout), layout, quarantine_dir)
 
@@ -68,8 +68,7 @@ def validate_dump_files(
     output_dir = job_dir(spark, output_dir, "validate_dump_files")
 
     def judged(layout: Layout) -> DataFrame:
-        lines = dumps.read_lines(spark, dumps.find_dump(spark, data_dir, layout))
-        return dumps.parse_lines(lines, layout).select(
+        return dumps.read_dump(spark, dumps.find_dump(spark, data_dir, layout), layout).select(
             F.lit(layout.name).alias("source"), "verdict", "line_no", "line", "is_accepted"
         )
 

@@ -23,7 +23,7 @@ from playweave.workspace import job_dir, materialize
 def upsert_play_dump(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the play dump into the stored `plays`. Its counts are running totals, so they replace."""
+    """Merge the play dump into the stored plays, whose counts its running totals replace."""
     output_dir = job_dir(spark, output_dir, "upsert_play_dump")
     initial = pair_totals(ListeningData(spark, data_dir).submitted_plays())
     store = _open_store(spark, f"{output_dir}/play_table", plays=initial)

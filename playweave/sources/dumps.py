@@ -85,12 +85,9 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     The verdict is the first of 'blank', 'short', 'bad_number', 'extra_fields' and 'ok' to apply.
     """
     parts = F.col("parts")
-    typed = [
-        (parse_integer(F.get(parts, i)) if name in layout.integer_fields else F.get(parts, i)).alias(
-            name
-        )
-        for i, name in enumerate(layout.fields)
-    ]
+    fields = {name: F.get(parts, i) for i, name in enumerate(layout.fields)}
+    typed = [parse_integer(fields[name]).alias(name) for name in layout.integer_fields]
+    typed += [fields[name].alias(name) for name in layout.text_fields]
     verdict = (
         F.when(~F.col("line").rlike(r"\S"), "blank")
         .when(F.size(parts) < len(layout.fields), "short")
@@ -108,6 +105,12 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def read_dump(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """A dump parsed once into a scratch table. Only rejected lines keep their text."""
+    parsed = parse_lines(read_lines(spark, path), layout)
+    return materialize(parsed.withColumn("line", F.when(~F.col("is_accepted"), F.col("line"))))
+
+
 def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
     """The lines that `parse_lines` did not accept, each with its `reason`."""
     rejected = parsed.where(~F.col("is_accepted"))
@@ -122,7 +125,7 @@ def load_dump(
     Rejected lines go to `<quarantine_dir>/<layout name>`. Without a quarantine the load is strict:
     it raises `RejectedLineError` for the first such line.
     """
-    parsed = parse_lines(read_lines(spark, path), layout)
+    parsed = read_dump(spark, path, layout)
     rejected = rejected_lines(parsed, layout)
     if quarantine_dir:
         write_table(rejected, f"{quarantine_dir}/{layout.name}")

@@ -30,9 +30,8 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
 
 def write_report(report: DataFrame, path: str, order: str) -> None:
     """Write the `line` column of a report of a few rows as one text file, in order."""
-    report.repartition(1).sortWithinPartitions(order).select("line").write.mode("overwrite").text(
-        path
-    )
+    lines = report.repartition(1).sortWithinPartitions(order).select("line")
+    lines.write.mode("overwrite").text(path)
 
 
 def content_fingerprint(frame: DataFrame) -> str:

@@ -73,7 +73,7 @@ def stream_intake_health(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep `intake_health`: each UTC hour's repeats, late plays, wrong clocks and missing fields."""
+    """Keep `intake_health`: each UTC hour's repeats, late plays, wrong clocks and gaps."""
     job = StreamJob(spark, "stream_intake_health", data_dir, output_dir, files_per_batch)
     health = job.table("intake_health", _HEALTH_SCHEMA, key=("hour_start",))
     delay = F.unix_micros("received_at") - F.unix_micros("played_at")

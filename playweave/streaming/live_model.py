@@ -34,14 +34,17 @@ def stream_update_model(
     published = job.table("live_model", _VECTOR_SCHEMA, key=("side", "id"))
     data = ListeningData(spark, data_dir)
     history = materialize(feedback_cells(data.plays()))
-    stored = data.model(rank).vectors().selectExpr(
-        "side", "id", "0L AS version", "CAST(features AS ARRAY<DOUBLE>)"
+    stored = (
+        data.model(rank)
+        .vectors()
+        .selectExpr("side", "id", "0L AS version", "CAST(features AS ARRAY<DOUBLE>)")
     )
 
     def update(changed: DataFrame, batch_id: int) -> None:
         counters.write(changed, batch_id)
         cells = history.unionByName(feedback_cells(counters.read()))
-        model = _as_model(materialize(published.read(before=batch_id)) if batch_id else stored, rank)
+        previous = materialize(published.read(before=batch_id)) if batch_id else stored
+        model = _as_model(previous, rank)
 
         def solve_touched(key: str, partners: DataFrame) -> DataFrame:
             touched = lookup(cells, changed.select(key).distinct(), key, "left_semi")

@@ -10,6 +10,7 @@ from playweave.operators.ranking import with_running_totals
 from playweave.operators.recommending import artist_index, recommend
 from playweave.plans.inputs import SERVING_RANK, ListeningData
 from playweave.streaming.runner import StreamJob, once_each
+from playweave.streaming.tables import near_periods
 from playweave.workspace import materialize
 
 CONVERSION_WINDOW = HOUR
@@ -66,13 +67,13 @@ def stream_request_conversions(
     rank: int = SERVING_RANK,
     n: int = 5,
 ) -> DataFrame:
-    """Keep `conversions`: what each user played, and took from their list, in the hour after asking.
+    """Keep `conversions`: each request's plays, and those from its list, in the following hour.
 
     Requests and plays may arrive in any order, so both are kept in `request_events`. A batch
     reopens only the requests of the users and hours that it touches.
     """
     job = StreamJob(spark, "stream_request_conversions", data_dir, output_dir, files_per_batch)
-    events = job.table("request_events", _EVENT_SCHEMA)
+    events = job.table("request_events", _EVENT_SCHEMA, sort_by="period")
     outcomes = job.table("conversions", _OUTCOME_SCHEMA, key=("request_id",))
     data = ListeningData(spark, data_dir)
     model, aliases = data.model(rank), data.aliases()
@@ -81,8 +82,10 @@ def stream_request_conversions(
     def update(arrived: DataFrame, batch_id: int) -> None:
         modelled = lookup(arrived, model.users.select("user_id"), "user_id", "left_semi")
         events.write(apply_aliases(modelled, aliases), batch_id)
-        requests = materialize(events.read(matching=_periods(arrived, -1)).where("is_request"))
-        plays = events.read(matching=_periods(requests, +1)).where("NOT is_request")
+        near = near_periods(arrived.select("period"), "period", "period", margin=1)
+        is_request = F.col("is_request")
+        requests = materialize(events.read(matching=_periods(arrived, -1), where=near & is_request))
+        plays = events.read(matching=_periods(requests, +1), where=near & ~is_request)
         lists = apply_aliases(recommend(model.for_users(requests), n, index=index), aliases)
         listed = lists.select(PAIR).distinct().withColumn("is_listed", F.lit(True))
         outcomes.write(_outcomes(requests, lookup(plays, listed, PAIR, "left")), batch_id)

@@ -49,11 +49,14 @@ class StreamJob:
         path = find_dump(self.spark, self.data_dir, layout)
         if is_line_table(path):
             return self.feed(layout.name)
-        return self._reader("line STRING").text(_as_glob(path)).select("_metadata.file_path", "line")
+        lines = self._reader("line STRING").text(_as_glob(path))
+        return lines.select("_metadata.file_path", "line")
 
-    def table(self, name: str, schema: str, key: tuple[str, ...] = ()) -> StreamTable:
+    def table(
+        self, name: str, schema: str, key: tuple[str, ...] = (), sort_by: str | None = None
+    ) -> StreamTable:
         """One of the job's stored tables."""
-        return StreamTable(self.spark, f"{self.output_dir}/{name}", schema, key)
+        return StreamTable(self.spark, f"{self.output_dir}/{name}", schema, key, sort_by)
 
     def run(self, stream: DataFrame, handle: BatchHandler, **set_aside: DataFrame) -> None:
         """Pass each batch of the stream's new and changed rows to `handle`, until none is left.

@@ -16,15 +16,17 @@ from playweave.operators.catalog import apply_aliases
 from playweave.operators.joins import lookup
 from playweave.plans.inputs import ListeningData
 from playweave.streaming.runner import StreamJob, once_each
+from playweave.streaming.tables import near_periods
 from playweave.workspace import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
 _SESSION = ["user_id", "started_at"]
 _SESSION_SCHEMA = (
-    "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, n_plays BIGINT, n_artists BIGINT"
+    "user_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, n_plays BIGINT, n_artists BIGINT, "
+    "first_slot BIGINT, last_slot BIGINT"
 )
-_ARTISTS_SCHEMA = "user_id BIGINT, started_at TIMESTAMP, artist_id BIGINT"
+_ARTISTS_SCHEMA = "user_id BIGINT, started_at TIMESTAMP, artist_id BIGINT, first_slot BIGINT"
 
 
 def stream_listening_sessions(
@@ -38,26 +40,34 @@ def stream_listening_sessions(
     `session_artists` remembers who was played in each, so that joined sessions count them once.
     """
     job = StreamJob(spark, "stream_listening_sessions", data_dir, output_dir, files_per_batch)
-    sessions = job.table("sessions", _SESSION_SCHEMA, key=tuple(_SESSION))
-    session_artists = job.table("session_artists", _ARTISTS_SCHEMA)
+    sessions = job.table("sessions", _SESSION_SCHEMA, key=tuple(_SESSION), sort_by="last_slot")
+    session_artists = job.table("session_artists", _ARTISTS_SCHEMA, sort_by="first_slot")
     aliases = ListeningData(spark, data_dir).aliases()
 
     def extend(plays: DataFrame, batch_id: int) -> None:
-        stored = sessions.read(before=batch_id, matching=plays.select("user_id"))
-        plays = plays.withColumn("slot", period_number("played_at", SESSION_GAP))
+        plays = plays.withColumn("slot", _slot("played_at"))
+        near = near_periods(plays.select("slot"), "first_slot", "last_slot", margin=1)
+        stored = sessions.read(before=batch_id, matching=plays.select("user_id"), where=near)
         pieces = materialize(_join_pieces(stored, plays))
-        absorbed = pieces.where(F.col("slot").isNull()).select(*_SESSION, "session_start")
-        remembered = session_artists.read(before=batch_id)
-        artists = materialize(
-            _artists_by_session(apply_aliases(plays, aliases), pieces, remembered, absorbed)
-        )
-        session_artists.write(artists.where("NOT is_stored").drop("is_stored"), batch_id)
-        superseded = absorbed.where("started_at != session_start").select(_SESSION)
+        absorbed = pieces.where(F.col("slot").isNull())
+
+        near = near_periods(absorbed.select("first_slot"), "first_slot", "first_slot", margin=0)
+        remembered = session_artists.read(before=batch_id, where=near)
+        canonical = apply_aliases(plays, aliases)
+        artists = materialize(_artists_by_session(canonical, remembered, pieces))
+        unstored = artists.where("NOT is_stored").drop("is_stored")
+        session_artists.write(unstored.withColumn("first_slot", _slot("started_at")), batch_id)
+
+        superseded = absorbed.where("started_at != session_start").select(stored.columns)
         sessions.write(_summarize(pieces, artists), batch_id, removed=superseded)
 
     plays = job.feed("submissions").select("submission_id", "user_id", "artist_id", "played_at")
     job.run(once_each(plays.dropna(subset=["user_id", "played_at"]), "submission_id"), extend)
-    return sessions.read()
+    return sessions.read().drop("first_slot", "last_slot")
+
+
+def _slot(instant: str) -> Column:
+    return period_number(instant, SESSION_GAP)
 
 
 def _join_pieces(stored: DataFrame, plays: DataFrame) -> DataFrame:
@@ -72,7 +82,7 @@ def _join_pieces(stored: DataFrame, plays: DataFrame) -> DataFrame:
     opening = F.when(~_within_gap(reached, F.col("started_at")), F.col("started_at"))
     n_new = F.count("slot").over(Window.partitionBy("user_id", "session_start"))
     return (
-        slots.unionByName(stored.drop("n_artists"), allowMissingColumns=True)
+        slots.unionByName(stored, allowMissingColumns=True)
         .withColumn("session_start", opening)
         .withColumn("session_start", F.max("session_start").over(in_order))
         .withColumn("n_new", n_new)
@@ -85,10 +95,9 @@ def _within_gap(earlier: Column, later: Column) -> Column:
     return F.coalesce(pause <= microseconds(SESSION_GAP), F.lit(False))
 
 
-def _artists_by_session(
-    plays: DataFrame, pieces: DataFrame, remembered: DataFrame, absorbed: DataFrame
-) -> DataFrame:
+def _artists_by_session(plays: DataFrame, remembered: DataFrame, pieces: DataFrame) -> DataFrame:
     """The distinct artists of the changed sessions, and whether each `is_stored` there already."""
+    absorbed = pieces.where(F.col("slot").isNull()).select(*_SESSION, "session_start")
     slots = pieces.select("user_id", "slot", "session_start").dropna()
     new = lookup(plays.select("user_id", "slot", "artist_id").dropna(), slots, ["user_id", "slot"])
     is_stored = F.col("started_at").eqNullSafe(F.col("session_start"))
@@ -107,4 +116,5 @@ def _summarize(pieces: DataFrame, artists: DataFrame) -> DataFrame:
         .agg(F.max("ended_at").alias("ended_at"), F.sum("n_plays").alias("n_plays"))
         .join(artists.groupBy(_SESSION).count(), _SESSION, "left")
         .select(*_SESSION, "ended_at", "n_plays", or_zero("count").alias("n_artists"))
+        .withColumns({"first_slot": _slot("started_at"), "last_slot": _slot("ended_at")})
     )

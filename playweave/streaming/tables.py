@@ -1,13 +1,19 @@
 """Parquet tables that micro-batches append to or upsert into, exactly once."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playweave.functions.numbers import floor_div
 from playweave.operators.joins import lookup
 from playweave.sources.versions import VersionedFolder
 
+_PERIODS_PER_ERA = 4096
+_MOST_ERAS = 64
+
 
 @dataclass(frozen=True)
 class StreamTable:
@@ -22,6 +28,7 @@ class StreamTable:
     root: str
     schema: str
     key: tuple[str, ...] = ()
+    sort_by: str | None = None
     fan_in: int = 16
 
     @classmethod
@@ -34,12 +41,20 @@ class StreamTable:
     def versions(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.root)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The table as it is now, or as it was `before` a batch.
 
         `matching` keeps only the rows that agree with one of its rows, on columns of the key.
+        `where` goes to the Parquet scan, so once true of a key's row it must stay true.
         """
         rows = self._rows(self._parts(self.versions.count() if before is None else before))
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         return self._newest(rows).where("NOT _removed").drop("_batch", "_removed")
@@ -65,6 +80,8 @@ class StreamTable:
         changes = self._rows(parts[len(kept) :]).unionByName(changes)
         if span > 1:
             changes = self._newest(changes) if kept else self._newest(changes).where("NOT _removed")
+        if self.sort_by:
+            changes = changes.sortWithinPartitions(self.sort_by)
         self.versions.publish(
             {"rows": changes}, parts=[*kept, batch_id], schema=self.schema, key=self.key
         )
@@ -84,3 +101,18 @@ class StreamTable:
             return rows
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def near_periods(periods: DataFrame, first: str, last: str, margin: int) -> Column:
+    """A filter for rows whose span from `first` to `last` may come near one of `periods`.
+
+    It lets a batch skip most of a long history by Parquet statistics. Periods far apart, as from
+    wrong clocks, get a range each; if that makes too many ranges, nothing is skipped.
+    """
+    period = F.col(periods.columns[0])
+    eras = periods.groupBy(floor_div(period, _PERIODS_PER_ERA)).agg(F.min(period), F.max(period))
+    ranges = [
+        (F.col(last) >= low - margin) & (F.col(first) <= high + margin)
+        for _, low, high in eras.take(_MOST_ERAS + 1)
+    ]
+    return reduce(or_, ranges, F.lit(len(ranges) > _MOST_ERAS))

@@ -1,4 +1,4 @@
-"""A small data folder full of odd rows. All of it, the damaged lines too, is made up for the tests."""
+"""A small data folder of odd rows. All of it, damaged lines too, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta, timezone
@@ -7,7 +7,7 @@ from tests.support import numbered
 
 GUEST = 7
 USERS = [GUEST, -3, 0, 2**32 + 7, 2**63 - 1, *range(100, 155)]
-ARTISTS = [7, -2**63, 0, 2**32 + 7, *range(10, 56)]
+ARTISTS = [7, -(2**63), 0, 2**32 + 7, *range(10, 56)]
 
 _NAMES = [
     *("The Vols", "Vols, The", "the  vols ", "VOLS", "The The", "the", "the x, the", "x, the"),
@@ -27,11 +27,11 @@ _START = datetime(2024, 3, 1, 22, tzinfo=timezone.utc)
 
 def awkward_tables():
     chance = random.Random(5)
-    catalog = [*zip(ARTISTS, _NAMES), (10, "Renamed"), (11, None), (20, "Marrow"), (777, "Unplayed")]
+    later_entries = [(10, "Renamed"), (11, None), (20, "Marrow"), (777, "Unplayed")]
     return {
         "plays": _plays(chance, 1800) + [(900, 10, -1), (900, 11, 0), (901, 888, 0)],
         "later_plays": _plays(chance, 300) + [(902, 10, 3), (902, 20, -1), (903, 10, 0)],
-        "artists": numbered(catalog),
+        "artists": numbered([*zip(ARTISTS, _NAMES), *later_entries]),
         "artist_aliases": numbered(_ALIASES),
         "user_factors": _factors(chance, [*USERS, 904]),
         "artist_factors": _factors(chance, ARTISTS),
@@ -73,7 +73,8 @@ def _factors(chance, ids):
 
 def _moment(chance):
     """Moments lie on a ten-minute grid or a microsecond off it, so limits are met exactly."""
-    return _START + timedelta(minutes=10 * chance.randrange(60), microseconds=chance.randrange(8) // 7)
+    is_off_grid = chance.randrange(8) == 7
+    return _START + timedelta(minutes=10 * chance.randrange(60), microseconds=is_off_grid)
 
 
 def _submission(chance, submission_id):
@@ -81,7 +82,8 @@ def _submission(chance, submission_id):
     played_at = moment.replace(year=1969) if chance.random() < 0.03 else moment
     received_at = moment + timedelta(minutes=chance.choice([-90, 0, 1, 60, 61, 20_000]))
     by_name = chance.random() < 0.15
-    artist_id, name = (None, chance.choice([*_NAMES, "Nobody"])) if by_name else (_artist(chance), None)
+    name = chance.choice([*_NAMES, "Nobody"]) if by_name else None
+    artist_id = None if by_name else _artist(chance)
     user_id, played_at = _or_null(chance, _user(chance)), _or_null(chance, played_at)
     return submission_id, user_id, artist_id, name, played_at, received_at
 
@@ -103,10 +105,11 @@ def _dumps(chance):
     plays += ["100 10 3", "-9223372036854775808 10 1", "0" * 30 + "5 10 1"]
     names = [f"{key}\t{name}" for key, name in zip(ARTISTS[2:], _NAMES[:-1]) if name is not None]
     names += ["7\tThe Vols", " +060 \t padded ", "61\t", "62", "63 Name", "61\tLater\tField"]
-    aliases = ["11\t10", "12\t20", "21\t10", "21\t22", "23\t23", "13\t13", " 24 \t+025\tchecked", "26 10"]
+    aliases = ["11\t10", "12\t20", "21\t10", "21\t22", "23\t23", "13\t13"]
+    aliases += [" 24 \t+025\tchecked", "26 10", "27\t\x0b1"]
     blanks = ["", " ", "\t", " \t\x0c"]
     return {
         "play_lines": numbered(plays + blanks + [f"100 10 {bad}" for bad in _BAD_NUMBERS]),
         "artist_lines": numbered(names + blanks + [f"{bad}\tName" for bad in _BAD_NUMBERS]),
-        "alias_lines": numbered(aliases + blanks + [f"27\t{bad}" for bad in [*_BAD_NUMBERS, "\x0b1"]]),
+        "alias_lines": numbered(aliases + blanks + [f"27\t{bad}" for bad in _BAD_NUMBERS]),
     }

@@ -117,7 +117,7 @@ def settings(spark, values):
 
 @contextmanager
 def stop_before_publishing(monkeypatch, should_stop):
-    """Raise `Stopped` when data is written but its manifest, as chosen by path and content, is not."""
+    """Raise `Stopped` in place of writing a manifest, chosen by its path and content."""
     create_json = files.create_json
 
     def interrupted(spark, path, content):

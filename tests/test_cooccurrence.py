@@ -11,7 +11,7 @@ from playweave.operators.neighborhoods import artist_neighbors
 from playweave.operators.similar_sets import similar_users
 from playweave.plans.affinity.colistening import approx_similar_listeners
 from playweave.workspace import materialize
-from tests.support import query, rows
+from tests.support import query, rows, settings
 
 LINKS = "user_id BIGINT, artist_id BIGINT"
 MIN_SHARED = 4
@@ -26,7 +26,9 @@ def sets_by_first(pairs):
 
 def similar_pairs(links):
     sets = sorted(item for item in sets_by_first(links).items() if len(item[1]) >= 10)
-    measured = ((a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2))
+    measured = (
+        (a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(sets, 2)
+    )
     return {pair for pair in measured if pair[3] >= 0.5}
 
 
@@ -52,7 +54,8 @@ def overlaps(spark, links):
 
 def test_pairs_and_triples_are_exact(overlaps, audiences):
     pairs = materialize(overlaps.pairs())
-    for counted, places in ((pairs, ["place", "partner"]), (overlaps.triples(pairs), ["place", "low", "high"])):
+    for counted in (pairs, overlaps.triples(pairs)):
+        places = counted.drop("n_shared").columns
         found = [
             (tuple(sorted(row[f"{place}_id"] for place in places)), row.n_shared)
             for row in overlaps.identify(counted, *places).collect()
@@ -76,13 +79,13 @@ def test_shortlisting_loses_no_neighbor(overlaps, audiences):
     assert [row[:3] for row in rows(artist_neighbors(overlaps, 3))] == expected
 
 
-def test_copies_and_near_copies_are_all_paired(spark, monkeypatch):
-    monkeypatch.setattr("playweave.operators.similar_sets._ARTISTS_PER_PART", 7)
+def test_copies_and_near_copies_are_all_paired(spark):
     histories = {user: range(12) for user in range(20)}
     histories |= {50: range(1, 13), 51: range(1, 13), -5: range(300), -6: range(20, 300)}
     histories |= {60: range(9), 61: range(9), 70: range(500, 520)}
     links = [(user, artist) for user, artists in histories.items() for artist in artists]
-    found = similar_users(materialize(spark.createDataFrame(links, LINKS)), 0.5, 10)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = similar_users(materialize(spark.createDataFrame(links, LINKS)), 0.5, 10)
     assert sorted(found.collect()) == sorted(similar_pairs(links))
 
 

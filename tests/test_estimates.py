@@ -1,5 +1,7 @@
 """Approximate jobs against the exact figures."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -46,7 +48,7 @@ def test_quantiles_are_values_near_the_right_place(spark, sample_dir):
     total = "SELECT sum(play_count)::BIGINT FROM canonical_plays GROUP BY {}_id"
     selections = {"row": "SELECT play_count FROM canonical_plays"}
     selections |= {side: total.format(side) for side in ("user", "artist")}
-    values = {measure: np.sort(np.ravel(query(sample_dir, text))) for measure, text in selections.items()}
+    values = {name: np.sort(np.ravel(query(sample_dir, text))) for name, text in selections.items()}
     estimates = approx_play_quantiles(spark, sample_dir).collect()
     assert len(estimates) == 18
     for measure, per_mille, n, estimate in estimates:
@@ -58,14 +60,16 @@ def test_quantiles_are_values_near_the_right_place(spark, sample_dir):
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
 def test_sampled_auc_is_within_a_hundredth(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    expected = [(rank, n, pytest.approx(auc, abs=0.01)) for rank, n, auc in query(data_dir, EXACT_AUC)]
+    exact = query(data_dir, EXACT_AUC)
+    expected = [(rank, n_users, pytest.approx(auc, abs=0.01)) for rank, n_users, auc in exact]
     assert rows(approx_mean_auc(spark, data_dir)) == expected
 
 
 def test_near_best_artists_are_nearly_all_among_the_best(spark, sample_dir):
     twentieth = "SELECT user_id, score FROM ranked_scores WHERE model_rank = 20 AND position = 19"
-    bars, found = dict(query(sample_dir, twentieth)), rows(approx_recommendations(spark, sample_dir))
-    assert [row[:2] for row in found] == [(user, position) for user in bars for position in range(20)]
+    bars = dict(query(sample_dir, twentieth))
+    found = rows(approx_recommendations(spark, sample_dir))
+    assert [row[:2] for row in found] == list(product(bars, range(20)))
     assert np.mean([score >= bars[user] for user, _, _, score in found]) >= 0.9
 
 
@@ -103,7 +107,8 @@ def test_segments_are_tight_and_settled(spark, sample_dir, out):
 
 def test_map_keeps_neighbors_better_than_a_flat_projection(spark, sample_dir):
     artists = ListeningData(spark, sample_dir).model().artists
-    places = {row.artist_id: (row.x, row.y) for row in taste_space.artist_taste_map(spark, sample_dir).collect()}
+    mapped = taste_space.artist_taste_map(spark, sample_dir)
+    places = {row.artist_id: (row.x, row.y) for row in mapped.collect()}
     assert places.keys() == vectors_of(artists).keys()
     unit = unit_vectors(artists)
     points, drawn = np.array(list(unit.values())), np.array([places[artist] for artist in unit])

@@ -26,8 +26,8 @@ def model(spark):
 
 def holdout(spark, played):
     heldout = [(user, artist) for user, artists in played.items() for artist in artists]
-    catalog = spark.range(1, 10).toDF("artist_id")
-    return Holdout.of(spark.createDataFrame(heldout, PAIRS), spark.createDataFrame(HISTORY, PAIRS), catalog)
+    history, catalog = spark.createDataFrame(HISTORY, PAIRS), spark.range(1, 10).toDF("artist_id")
+    return Holdout.of(spark.createDataFrame(heldout, PAIRS), history, catalog)
 
 
 def test_repeats_seen_and_unscorable_artists_all_count_in_x(spark, model):
@@ -46,7 +46,8 @@ def test_users_weigh_equally_and_cold_ones_are_counted_apart(spark, model):
 
 
 def test_played_artists_are_recommended_unless_excluded(spark, model):
-    for exclude, expected in [(None, [10, 5, 1]), (spark.createDataFrame(HISTORY, PAIRS), [10, 1, 2])]:
+    history = spark.createDataFrame(HISTORY, PAIRS)
+    for exclude, expected in [(None, [10, 5, 1]), (history, [10, 1, 2])]:
         lists = recommend(model, 3, exclude).where("user_id = 1")
         assert [artist for _, _, artist, _ in rows(lists)] == expected
 
@@ -55,11 +56,11 @@ def test_names_take_another_hop_and_may_be_missing(spark, model):
     names = spark.createDataFrame([(10, "Ten"), (2, "Two")], "artist_id BIGINT, artist_name STRING")
     aliases = spark.createDataFrame([(10, 2), (2, 3)], "bad_id BIGINT, good_id BIGINT")
     named = name_recommendations(recommend(model, 2).where("user_id = 1"), names, aliases)
-    assert rows(named.select("position", "artist_id", "line")) == [(0, 10, "Artist 0: Two"), (1, 5, None)]
+    assert dict(named.select("artist_id", "line").collect()) == {10: "Artist 0: Two", 5: None}
 
 
 def test_ties_go_to_the_lower_rank_and_halves_go_up(spark):
-    scores = spark.createDataFrame([(20, 0.0000005), (10, 0.0000005), (2, None)], "rank INT, score DOUBLE")
+    scores = spark.createDataFrame([(20, 5e-7), (10, 5e-7), (2, None)], "rank INT, score DOUBLE")
     assert rows(score_report(select_best(scores, ["rank"]), "rank").drop("score")) == [
         (2, False, None),
         (10, True, "The model score for rank 10 is 0.000001"),

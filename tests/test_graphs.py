@@ -57,8 +57,8 @@ def test_components_of_a_long_path_a_star_and_a_self_link(spark):
     path = random.Random(4).sample(range(150), 150)
     edges = [*zip(path, path[1:]), *((2000, leaf) for leaf in range(1000, 1200)), (5000, 5000)]
     components = connected_components(spark.createDataFrame(edges, "one BIGINT, other BIGINT"))
-    expected = dict.fromkeys(path, 0) | dict.fromkeys([*range(1000, 1200), 2000], 1000) | {5000: 5000}
-    assert rows(components) == sorted(expected.items())
+    expected = dict.fromkeys(path, 0) | dict.fromkeys([*range(1000, 1200), 2000], 1000)
+    assert rows(components) == [*sorted(expected.items()), (5000, 5000)]
 
 
 @pytest.mark.parametrize("minimum", [2, 4])

@@ -37,20 +37,23 @@ def test_journal_forgets_stages_once_the_inputs_have_changed(spark, out):
 
 
 def test_play_dump_is_merged_whole_or_not_at_all(spark, make_data, out, monkeypatch):
-    data_dir = make_data(plays=[(1, 10, 4), (1, 11, 2)], play_lines=numbered(["1 10 3", "2 10 1", "?"]))
+    dump = numbered(["1 10 3", "2 10 1", "?"])
+    data_dir = make_data(plays=[(1, 10, 4), (1, 11, 2)], play_lines=dump)
     stop_merge(monkeypatch, merges.upsert_play_dump, spark, data_dir, out)
     assert stored(spark, f"{out}/play_table", "plays", COUNTS) == [(1, 10, 4), (1, 11, 2)]
     for kinds in ({"updated", "kept", "inserted"}, {"unchanged", "kept"}):
         merged = merges.upsert_play_dump(spark, data_dir, out)
         assert {row.change_kind for row in merged.collect()} == kinds
-        assert stored(spark, f"{out}/play_table", "plays", COUNTS) == [(1, 10, 3), (1, 11, 2), (2, 10, 1)]
+        table = stored(spark, f"{out}/play_table", "plays", COUNTS)
+        assert table == [(1, 10, 3), (1, 11, 2), (2, 10, 1)]
     assert rows(spark.read.parquet(f"{out}/quarantine/play_lines")) == [(3, "?", "short")]
 
 
 def test_catalog_dumps_build_on_one_another(spark, make_data, out):
     artists = numbered([(10, "Ten"), (11, None)])
     for lines in (["11\tEleven"], ["12\tTwelve", "10\t"], ["12\tTwelve", "10\t"]):
-        merges.upsert_artist_catalog(spark, make_data(artists=artists, artist_lines=numbered(lines)), out)
+        data_dir = make_data(artists=artists, artist_lines=numbered(lines))
+        merges.upsert_artist_catalog(spark, data_dir, out)
     names = stored(spark, f"{out}/catalog", "artists", ["artist_id", "artist_name"])
     assert names == [(10, ""), (11, "Eleven"), (12, "Twelve")]
 

@@ -26,7 +26,8 @@ KEYS = {
 def edit_between(one, other):
     short, long = sorted((one, other), key=len)
     if len(long) > len(short):
-        return "length" if any(long[:i] + long[i + 1 :] == short for i in range(len(long))) else None
+        deletions = (long[:i] + long[i + 1 :] for i in range(len(long)))
+        return "length" if short in deletions else None
     differing = [i for i in range(len(one)) if one[i] != other[i]]
     first = differing[0]
     if differing == [first, first + 1] and one[first : first + 2] == other[first : first + 2][::-1]:
@@ -67,11 +68,12 @@ def test_matcher_recovers_hidden_aliases_that_it_never_saw(spark, sample_dir, ou
     naming = "SELECT artist_id FROM catalog_names WHERE trim(artist_name) NOT IN ('', '[untitled]')"
     named = {artist for (artist,) in query(sample_dir, naming)}
     visible = [(bad, good) for bad, good in aliases.items() if not is_hidden(bad)]
-    hidden = [pair for pair in aliases.items() if is_hidden(pair[0]) and len(named & set(pair)) == 2]
+    hidden = [pair for pair in aliases.items() - set(visible) if len(named & set(pair)) == 2]
 
     assert proposed.keys() == named - dict(visible).keys()
     for artist, target, confidence in proposals:
-        assert confidence is None if target is None else target in named - {artist} and 0 <= confidence <= 1
+        assert (confidence is None) == (target is None)
+        assert target is None or (target in named and target != artist and 0 <= confidence <= 1)
     assert sum(target is not None for target in proposed.values()) <= 0.15 * len(proposed)
     assert sum(proposed[bad] == good for bad, good in hidden) >= len(hidden) / 2
 

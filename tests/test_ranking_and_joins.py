@@ -78,7 +78,7 @@ def test_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, key_type):
 def test_lookup_leaves_null_keys_unmatched(spark):
     facts = spark.createDataFrame([(None,), (0,), (-1,)], "key BIGINT")
     table = spark.createDataFrame([(0, "zero")], "key BIGINT, name STRING")
-    assert set(lookup(facts, table, "key", "left").collect()) == {(None, None), (0, "zero"), (-1, None)}
+    assert dict(lookup(facts, table, "key", "left").collect()) == {None: None, 0: "zero", -1: None}
 
 
 def test_spread_join_is_whole_and_shares_out_a_hot_key(spark):

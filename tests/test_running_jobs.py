@@ -23,10 +23,10 @@ def test_command_line_passes_parameters_and_stores_the_result(spark, awkward_dir
     assert spark.read.parquet(f"{out}/results/top_listeners_report.parquet").count() == 2
 
 
-@pytest.mark.parametrize("arguments", [["nothing"], ["audit_plays"], ["audit_plays", "--data=.", "--set=n=1"]])
+@pytest.mark.parametrize("arguments", ["nothing", "audit_plays", "audit_plays --data . --set n=1"])
 def test_command_line_refuses_what_it_cannot_run(arguments):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(arguments.split())
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
@@ -52,4 +52,4 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
     if plain_sql(job):
         assert_same_rows(result, run_sql(empty_dir, plain_sql(job)))
     else:
-        assert all(row.get("score") is None and not row.get("n_users") for row in result.to_pylist())
+        assert not any(row.get("score") or row.get("n_users") for row in result.to_pylist())

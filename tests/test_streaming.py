@@ -2,13 +2,15 @@
 
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playweave.plain_sql import plain_sql
 from playweave.streaming import charts, counters, enrichment, requests, sessions
-from playweave.streaming.tables import StreamTable
+from playweave.streaming.tables import StreamTable, near_periods
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, query, rows, run_sql, stop_before_publishing, write_file
 
@@ -51,22 +53,26 @@ SET_ASIDE = {
 
 
 @pytest.mark.parametrize("job", LAST_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_batches_and_a_stop_change_nothing(spark, make_data, tmp_path, out, monkeypatch, job):
+def test_shuffled_batches_and_a_stop_change_nothing(spark, make_data, out, monkeypatch, job):
     tables = awkward_tables()
     data_dir = make_data(**{**tables, **{name: tables[name][::3] for name in FEEDS}})
     job(spark, data_dir, out)
-    for name in FEEDS:
-        for part in (1, 2):
-            write_file(tmp_path / f"data/{name}.parquet/part-{part}.parquet", name, tables[name][part::3])
-    with stop_before_publishing(monkeypatch, lambda path, _: f"/{LAST_TABLES[job]}/v000001" in path):
+    for name, part in product(FEEDS, (1, 2)):
+        path = Path(data_dir, f"{name}.parquet", f"part-{part}.parquet")
+        write_file(path, name, tables[name][part::3])
+    second_batch = f"/{LAST_TABLES[job]}/v000001"
+    with stop_before_publishing(monkeypatch, lambda path, _: second_batch in path):
         with pytest.raises(StreamingQueryException, match="Stopped before"):
             job(spark, data_dir, out, files_per_batch=1)
 
-    assert_same_rows(job(spark, data_dir, out, files_per_batch=1), run_sql(data_dir, plain_sql(job)))
+    resumed = job(spark, data_dir, out, files_per_batch=1)
+    assert_same_rows(resumed, run_sql(data_dir, plain_sql(job)))
     if job in SET_ASIDE:
         name, ids = SET_ASIDE[job]
-        path = f"{out}/{name}"
-        aside = spark.read.parquet(path) if name.endswith(".parquet") else StreamTable.open(spark, path).read()
+        if name.endswith(".parquet"):
+            aside = spark.read.parquet(f"{out}/{name}")
+        else:
+            aside = StreamTable.open(spark, f"{out}/{name}").read()
         assert [row[:1] for row in rows(aside)] == query(data_dir, ids) != []
 
 
@@ -108,3 +114,13 @@ def test_upserts_and_removals_survive_folding(spark, out):
     assert table.versions.manifest()["parts"] == [7, 9, 10]
     with pytest.raises(RuntimeError, match="has 11 batches"):
         table.write(changes, 0)
+
+
+def test_a_wrong_clock_does_not_make_a_batch_read_the_whole_history(spark):
+    history = spark.range(1_000_000)
+
+    def rows_read(periods):
+        return history.where(near_periods(periods, "id", "id", margin=1)).count()
+
+    assert rows_read(history.where("id IN (5, 900000, 900003)")) == 3 + 6
+    assert rows_read(spark.range(0, 1_000_000, 5000)) == 1_000_000

@@ -1,6 +1,7 @@
 """Fitted models are judged by held-out accuracy and by what their jobs store."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -34,14 +35,20 @@ def baseline(spark, sample_dir):
 
 @pytest.fixture(scope="module")
 def validation_pairs(sample_dir):
-    return set(query(sample_dir, "SELECT user_id, artist_id FROM split_rows WHERE split = 'validation'"))
+    pairs = "SELECT user_id, artist_id FROM split_rows WHERE split = 'validation'"
+    return set(query(sample_dir, pairs))
 
 
 @pytest.fixture
 def fits(monkeypatch):
     """The settings of every fit made during a test."""
     made, fit = [], Trainer.fit
-    monkeypatch.setattr(Trainer, "fit", lambda self, settings: made.append(settings) or fit(self, settings))
+
+    def recorded_fit(trainer, settings):
+        made.append(settings)
+        return fit(trainer, settings)
+
+    monkeypatch.setattr(Trainer, "fit", recorded_fit)
     return made
 
 
@@ -61,8 +68,8 @@ def test_planted_groups_are_recovered_with_or_without_an_oversized_id(spark, n_c
 
 def test_tiny_data_without_positive_counts_still_fits(spark):
     model = train_implicit(spark.createDataFrame([(1, 10, 3), (2, 10, 0), (2, 11, -1)], PLAYS))
-    is_zero = {(side, key): not any(features) for side, key, features in model.vectors().collect()}
-    assert is_zero == {("user", 1): False, ("user", 2): True, ("artist", 10): False, ("artist", 11): True}
+    is_zero = {key: not any(features) for _, key, features in model.vectors().collect()}
+    assert is_zero == {1: False, 2: True, 10: False, 11: True}
 
 
 def test_saved_model_loads_and_beats_popularity(spark, sample_dir, out, validation_pairs):
@@ -84,7 +91,8 @@ def test_saved_model_loads_and_beats_popularity(spark, sample_dir, out, validati
 
 def test_named_lists_beat_the_five_most_listened(spark, sample_dir, out, validation_pairs):
     named = fitting.recommend_named_artists(spark, sample_dir, out)
-    askers = "SELECT DISTINCT user_id FROM split_rows SEMI JOIN rec_requests USING (user_id) WHERE split = 'train'"
+    askers = """SELECT DISTINCT user_id FROM split_rows SEMI JOIN rec_requests USING (user_id)
+                WHERE split = 'train'"""
     slots = [(user, position) for (user,) in query(sample_dir, askers) for position in range(5)]
     assert rows(named.select("user_id", "position")) == slots
     train = rows_of(ListeningData(spark, sample_dir).splits(), TRAIN)
@@ -101,7 +109,8 @@ def test_named_lists_for_given_users(spark, awkward_dir, out):
 def test_sweep_and_test_score_beat_popularity(spark, sample_dir, out, baseline):
     report = sorted(selection.rank_sweep_report(spark, sample_dir, out).collect())
     assert text_lines(f"{out}/rank_scores.txt") == [
-        f"The model score for rank {rank} is {row.score:.6f}" for rank, row in zip((2, 10, 20), report)
+        f"The model score for rank {rank} is {row.score:.6f}"
+        for rank, row in zip((2, 10, 20), report, strict=True)
     ]
     (best,) = [row for row in report if row.is_best]
     assert best.score == max(row.score for row in report) > baseline[VALIDATION]
@@ -126,21 +135,22 @@ def test_grid_search_refits_only_what_is_unfinished(spark, awkward_dir, out, fit
     assert ModelStore(spark, f"{out}/best_model").load().settings["reg_lambda"] == best.reg_lambda
 
 
-def test_whole_job_resumes_and_beats_popularity(spark, sample_dir, tmp_path, out, fits, monkeypatch):
+def test_whole_job_resumes_and_beats_popularity(spark, sample_dir, out, fits, monkeypatch):
     with stop_before_publishing(monkeypatch, lambda _, entry: "test" in entry.get("finished", {})):
         with pytest.raises(Stopped):
             dump_to_recommendations(spark, sample_dir, out)
-    loaded_files = set((tmp_path / "out/canonical_plays.parquet").iterdir())
+    loaded_files = set(Path(out, "canonical_plays.parquet").iterdir())
     result = dump_to_recommendations(spark, sample_dir, out)
     assert len(fits) == 3
-    assert set((tmp_path / "out/canonical_plays.parquet").iterdir()) == loaded_files
+    assert set(Path(out, "canonical_plays.parquet").iterdir()) == loaded_files
 
     splits, names = (spark.read.parquet(f"{out}/{name}.parquet") for name in ("splits", "names"))
     train = rows_of(splits, TRAIN)
     assert result.count() == 5 * train.select("user_id").distinct().count()
     popular = evaluate(popularity_model(train, train), split_holdout(splits, TEST, names))
     assert result.first().test_score > popular.first().score
-    assert len(text_lines(f"{out}/top_listeners.txt")) == len(text_lines(f"{out}/rank_scores.txt")) == 3
+    for report in ("top_listeners", "rank_scores"):
+        assert len(text_lines(f"{out}/{report}.txt")) == 3
     assert spark.read.parquet(f"{out}/split_report.parquet").count() == 3
 
 

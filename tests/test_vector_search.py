@@ -5,8 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playweave.operators.vector_block import VectorBlock
+from playweave.operators.vector_block import MATCH_SCHEMA, VectorBlock
 from playweave.operators.vector_search import ApproximateIndex, VectorIndex
+from tests.support import rows
 
 
 def odd_vectors(chance, n, rank):
@@ -53,8 +54,8 @@ def test_block_search_is_exhaustive_to_the_last_bit(seed, n_queries, n_items, ra
         .to_batches()[0]
     )
     found = VectorBlock(as_table("item_id", items), rank).search(batch)
-    matches = [tuple(row.values()) for part in found for row in part.drop_columns("wanted").to_pylist()]
-    assert sorted(matches) == exhaustive(queries, items, wanted, excluded)
+    matches = pa.Table.from_batches(found, MATCH_SCHEMA).drop_columns("wanted")
+    assert sorted(rows(matches)) == exhaustive(queries, items, wanted, excluded)
 
 
 @pytest.mark.parametrize("block_size", [37, 10_000])
@@ -73,11 +74,15 @@ def test_index_is_exact_whatever_the_block_size(spark, monkeypatch, block_size,
     assert sorted(found.collect()) == exhaustive(queries, items, wanted, excluded)
 
 
-def test_approximate_index_reaches_its_recall_without_searching_everything(spark):
+@pytest.mark.parametrize("n_copies", [1, 1000])
+def test_approximate_index_reaches_its_recall_without_searching_everything(spark, n_copies):
     chance = np.random.default_rng(8)
-    points = chance.normal(size=(12, 6))[chance.integers(12, size=3000)] + chance.normal(size=(3000, 6)) / 2
+    centers = chance.normal(size=(12, 6))
+    points = centers[chance.integers(12, size=3000)] + chance.normal(size=(3000, 6)) / 2
+    points[:n_copies] = points[0]
     unit = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
-    index = ApproximateIndex(spark.createDataFrame(as_table("item_id", unit)), 6, 100, group_size=60)
+    items = spark.createDataFrame(as_table("item_id", unit))
+    index = ApproximateIndex(items, 6, block_size=100, group_size=60)
     found = index.search(spark.createDataFrame(as_table("query_id", unit)), 10).collect()
 
     exact = exhaustive(unit, unit, dict.fromkeys(unit, 10), {})
