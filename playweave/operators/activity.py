@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playweave.functions.numbers import floor_div
 from playweave.operators.joins import PAIR, join_pairs
-from playweave.operators.ranking import with_positions
+from playweave.operators.ranking import with_positions, with_running_totals
 
 SIDES = {"user": "user_id", "artist": "artist_id"}
 
@@ -62,15 +62,30 @@ def user_histories(plays: DataFrame) -> DataFrame:
     Repeats travel as a count and are spelt out only in the final row, so a user's task gathers
     no more entries than there are artists, however many rows the user has.
     """
-    runs = F.sort_array(F.collect_list(F.struct("artist_id", "count")))
-    spelt_out = F.transform(
-        runs, lambda run: F.array_repeat(run["artist_id"], run["count"].cast("int"))
+    return _spell_out(plays.groupBy(PAIR).count(), "user_id")
+
+
+def history_pages(plays: DataFrame, page_size: int) -> DataFrame:
+    """The lists of `user_histories` cut into rows of `page_size`, numbered by `page` from 0.
+
+    No task gathers more than a page, however many rows a user has.
+    """
+    runs = plays.groupBy(PAIR).count()
+    runs = with_running_totals(runs, ["user_id"], ["artist_id"], end=F.col("count"))
+    start, end, page = F.col("end") - F.col("count"), F.col("end"), F.col("page")
+    pages = F.sequence(floor_div(start, page_size), floor_div(end - 1, page_size))
+    on_page = F.least(end, (page + 1) * page_size) - F.greatest(start, page * page_size)
+    paged_runs = runs.withColumn("page", F.explode(pages)).withColumn("count", on_page)
+    return _spell_out(paged_runs, "user_id", "page")
+
+
+def _spell_out(runs: DataFrame, *keys: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("artist_id", "count")))
+    repeated = F.transform(
+        in_order, lambda run: F.array_repeat(run["artist_id"], run["count"].cast("int"))
     )
-    return (
-        plays.groupBy(PAIR)
-        .count()
-        .groupBy("user_id")
-        .agg(F.flatten(spelt_out).alias("artist_ids"), F.sum("count").alias("n_rows"))
+    return runs.groupBy(*keys).agg(
+        F.flatten(repeated).alias("artist_ids"), F.sum("count").alias("n_rows")
     )
 
 

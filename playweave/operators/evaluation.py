@@ -98,15 +98,14 @@ def select_best(scores: DataFrame, tie_breakers: list[str]) -> DataFrame:
     return scores.withColumn("is_best", (place == 1) & F.col("score").isNotNull())
 
 
-def candidate_counts(model: FactorModel, holdout: Holdout) -> DataFrame:
+def candidate_counts(artist_vectors: DataFrame, holdout: Holdout) -> DataFrame:
     """How many candidates each held-out user has, by subtraction rather than by listing them.
 
     `n_scorable` are those with a vector and `n_reachable` the scorable ones that the user went on
     to play, so `best_overlap` is the most that any ranking could achieve.
     """
-    listed = materialize(
-        mark_members(holdout.catalog, model.artists.select("artist_id"), "artist_id", "is_scorable")
-    )
+    scorable = artist_vectors.select("artist_id")
+    listed = materialize(mark_members(holdout.catalog, scorable, "artist_id", "is_scorable"))
     n_listed, n_scorable = listed.agg(F.count("*"), F.count_if("is_scorable")).first()
     seen = (
         lookup(holdout.seen, listed, "artist_id")

@@ -74,7 +74,7 @@ def sampled_mean_auc(
     order = [F.xxhash64("artist_id"), "artist_id"]
     ring = materialize(with_positions(model.artists.select("artist_id"), [], order))
     users = materialize(
-        candidate_counts(model, holdout)
+        candidate_counts(model.artists, holdout)
         .join(model.users, "user_id", "left_semi")
         .selectExpr("user_id", "n_reachable AS n_played", "n_scorable - n_reachable AS n_unplayed")
         .where("n_played > 0 AND n_unplayed > 0")

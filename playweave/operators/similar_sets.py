@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playweave.functions.numbers import hashed_part
 from playweave.functions.vectors import from_matrix
 from playweave.operators.joins import PAIR, join_pairs, lookup, spread_join
 from playweave.operators.neighborhoods import jaccard
 from playweave.workspace import materialize
 
-_HASHES_PER_BAND = 4
+_BITMAP_WORDS = 4
 
 
 def similar_users(
@@ -26,12 +27,9 @@ def similar_users(
     agrees; a pair just at the threshold is missed with chance `miss_rate`, closer ones less often.
     """
     members = materialize(_identical_sets(links, min_artists))
-    leaders = members.where("user_id = leader").select("user_id", "size")
-    leader_links = lookup(links, leaders, "user_id")
-
-    agreement = min(min_similarity**_HASHES_PER_BAND, 1 - miss_rate)
-    n_bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-    candidates = materialize(_candidates(leader_links, n_bands, min_similarity))
+    leaders = members.where("user_id = leader").drop("leader")
+    buckets = materialize(_buckets(links, leaders, min_similarity, miss_rate))
+    candidates = materialize(_candidates(buckets, leaders, min_similarity))
     verified = (
         _count_shared(candidates, links)
         .withColumn("similarity", jaccard(F.col("n_shared"), "size", "other_size"))
@@ -56,38 +54,57 @@ def _pairs_of_members(matches: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _identical_sets(links: DataFrame, min_artists: int) -> DataFrame:
-    """Each user's set `size` and `leader`: the lowest user with the same 128-bit set digest."""
+    """Each user's set `size` and `leader`: the lowest user with the same 128-bit set digest.
+
+    In the set's `bitmap`, each artist flips one bit.
+    """
     digest = [
         F.bit_xor(F.xxhash64(F.lit(half), "artist_id")).alias(half) for half in ("high", "low")
     ]
+    words = [
+        F.expr(f"bit_xor(if(bit DIV 64 = {word}, shiftleft(1L, int(bit % 64)), 0))")
+        for word in range(_BITMAP_WORDS)
+    ]
     sets = materialize(
-        links.groupBy("user_id")
-        .agg(F.count("*").alias("size"), *digest)
+        links.withColumn("bit", hashed_part(64 * _BITMAP_WORDS, "artist_id"))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"), *digest)
         .where(F.col("size") >= min_artists)
     )
     leaders = sets.groupBy("size", "high", "low").agg(F.min("user_id").alias("leader"))
-    return lookup(sets, leaders, ["size", "high", "low"]).select("user_id", "size", "leader")
+    return lookup(sets, leaders, ["size", "high", "low"]).drop("high", "low")
 
 
-def _candidates(links: DataFrame, n_bands: int, min_similarity: float) -> DataFrame:
-    """Pairs of users that share a bucket and whose sizes allow the similarity, smaller first."""
-    band_values = F.slice("signature", F.col("band") * _HASHES_PER_BAND + 1, _HASHES_PER_BAND)
-    buckets = materialize(
-        _signatures(links, n_bands * _HASHES_PER_BAND)
+def _buckets(
+    links: DataFrame, users: DataFrame, min_similarity: float, miss_rate: float
+) -> DataFrame:
+    """Each user's `bucket` in each band. More users get longer bands, lest buckets fill up."""
+    band_length = max(4, round(math.log(users.count() + 1, 16)))
+    agreement = min(min_similarity**band_length, 1 - miss_rate)
+    n_bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
+    band_values = F.slice("signature", F.col("band") * band_length + 1, band_length)
+    return (
+        _signatures(lookup(links, users, "user_id", "left_semi"), n_bands * band_length)
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-        .select("user_id", "size", F.xxhash64("band", band_values).alias("bucket"))
+        .select("user_id", F.xxhash64("band", band_values).alias("bucket"))
     )
+
+
+def _candidates(buckets: DataFrame, users: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of users, the smaller set first, that share a bucket and can be similar enough.
+
+    Two sets differ in at least as many artists as their sizes do, and as their bitmaps do in bits.
+    """
     crowded = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-    shared = materialize(lookup(buckets, crowded, "bucket", "left_semi"))
+    shared = materialize(lookup(lookup(buckets, crowded, "bucket", "left_semi"), users, "user_id"))
+    flipped = "+".join(f"bit_count(bitmap[{i}] ^ other_map[{i}])" for i in range(_BITMAP_WORDS))
+    most_shared = F.expr(f"least(size, (size + other_size - ({flipped})) DIV 2)")
+    others = ["user_id AS other", "size AS other_size", "bitmap AS other_map"]
     return (
-        spread_join(
-            shared.selectExpr("bucket", "user_id AS leader", "size"),
-            shared.selectExpr("bucket", "user_id AS other", "size AS other_size"),
-            "bucket",
-        )
-        .where("size < other_size OR (size = other_size AND leader < other)")
-        .where(F.col("size") / F.col("other_size") >= min_similarity)
-        .drop("bucket")
+        spread_join(shared, shared.selectExpr("bucket", *others), "bucket")
+        .where("size < other_size OR (size = other_size AND user_id < other)")
+        .where(jaccard(most_shared, "size", "other_size") >= min_similarity)
+        .selectExpr("user_id AS leader", "size", "other", "other_size")
         .distinct()
     )
 
@@ -111,11 +128,11 @@ def _signatures(links: DataFrame, n_hashes: int) -> DataFrame:
     return (
         links.repartitionByRange(*PAIR)
         .sortWithinPartitions("user_id")
-        .select("user_id", "size", F.xxhash64("artist_id").alias("hash"))
-        .mapInArrow(minima, "user_id BIGINT, size BIGINT, signature ARRAY<BIGINT>")
-        .groupBy("user_id", "size")
+        .select("user_id", F.xxhash64("artist_id").alias("hash"))
+        .mapInArrow(minima, "user_id BIGINT, signature ARRAY<BIGINT>")
+        .groupBy("user_id")
         .agg(F.collect_list("signature").alias("parts"))
-        .select("user_id", "size", merged.alias("signature"))
+        .select("user_id", merged.alias("signature"))
     )
 
 

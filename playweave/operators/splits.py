@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from playweave.functions.numbers import md5_number, or_zero
 from playweave.operators.ranking import top_per_group
 
+SplitMethod = Literal["hash", "random"]
+
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 DEFAULT_WEIGHTS = (40, 40, 20)
 DEFAULT_SPLIT_SEED = 13
@@ -22,7 +24,7 @@ def assign_splits(
     plays: DataFrame,
     weights: Sequence[float] = DEFAULT_WEIGHTS,
     seed: int = DEFAULT_SPLIT_SEED,
-    method: Literal["hash", "random"] = "hash",
+    method: SplitMethod = "hash",
 ) -> DataFrame:
     """Add each row's `split`, in proportion to the three `weights`, without a shuffle.
 

@@ -16,7 +16,7 @@ from playweave.sources.models import ModelStore
 def candidate_counts(spark: SparkSession, data_dir: str, rank: int = SERVING_RANK) -> DataFrame:
     """Size each held-out user's candidates, and give the best overlap any ranking could reach."""
     data = ListeningData(spark, data_dir)
-    return evaluation.candidate_counts(data.model(rank), data.later_holdout())
+    return evaluation.candidate_counts(data.vectors("artist", rank), data.later_holdout())
 
 
 def top_x_predictions(spark: SparkSession, data_dir: str, rank: int = SERVING_RANK) -> DataFrame:

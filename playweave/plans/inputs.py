@@ -1,6 +1,6 @@
 """The tables of a data folder, in the cleaned forms that the jobs share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,9 +13,12 @@ from playweave.operators.evaluation import Holdout
 from playweave.operators.factor_model import FactorModel
 from playweave.operators.splits import TRAIN, assign_splits, rows_of
 from playweave.session import run_side_by_side
+from playweave.sources.dumps import Layout, find_dump, load_dump
 from playweave.sources.tables import read_table
 from playweave.workspace import materialize
 
+DumpPaths = Mapping[str, str] | None
+
 SERVING_RANK = 10
 
 _MODELS_AT_ONCE = 3
@@ -23,10 +26,24 @@ _MODELS_AT_ONCE = 3
 
 @dataclass(frozen=True)
 class ListeningData:
-    """A data folder. Nothing is read until a job asks for it."""
+    """A data folder. Nothing is read until a job asks for it.
+
+    `dump_paths` maps the name of a dump, such as 'play_lines', to a file or folder elsewhere.
+    """
 
     spark: SparkSession
     data_dir: str
+    dump_paths: DumpPaths = None
+
+    def dump_path(self, layout: Layout) -> str:
+        """Where a dump lies."""
+        elsewhere = (self.dump_paths or {}).get(layout.name)
+        return elsewhere or find_dump(self.spark, self.data_dir, layout)
+
+    def dump(self, layout: Layout, output_dir: str, strict: bool = False) -> DataFrame:
+        """The rows of a dump. Bad lines go to `quarantine`, or if `strict` they fail the job."""
+        quarantine_dir = None if strict else f"{output_dir}/quarantine"
+        return load_dump(self.spark, self.dump_path(layout), layout, quarantine_dir)
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -70,13 +87,13 @@ class ListeningData:
         """The later period, held out against everything played before."""
         return Holdout.of(self.later_plays(), self.plays(), self.catalog(), reused)
 
+    def vectors(self, side: str, rank: int = SERVING_RANK) -> DataFrame:
+        """The 'user' or 'artist' vectors of a stored model. Their ids take no alias hop."""
+        return self.table(f"{side}_factors").where(F.col("model_rank") == rank).drop("model_rank")
+
     def model(self, rank: int = SERVING_RANK) -> FactorModel:
-        """The stored model of a rank. Its ids take no alias hop."""
-        users, artists = (
-            self.table(name).where(F.col("model_rank") == rank).drop("model_rank")
-            for name in ("user_factors", "artist_factors")
-        )
-        return FactorModel(rank, users, artists)
+        """The stored model of a rank."""
+        return FactorModel(rank, self.vectors("user", rank), self.vectors("artist", rank))
 
     def model_ranks(self, table: str = "user_factors") -> set[int]:
         """The ranks that have vectors in a factor table."""

@@ -38,6 +38,11 @@ def user_artist_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_histories(ListeningData(spark, data_dir).plays())
 
 
+def user_history_pages(spark: SparkSession, data_dir: str, page_size: int = 500) -> DataFrame:
+    """Give each user's whole history in pages, so that no account is too large for a row."""
+    return activity.history_pages(ListeningData(spark, data_dir).plays(), page_size)
+
+
 def user_favorite_artists(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Name each user's most played artists, with the share of their listening that each takes."""
     data = ListeningData(spark, data_dir)

@@ -1,4 +1,9 @@
-"""Loading the text dumps into typed tables."""
+"""Loading the text dumps into typed tables.
+
+Rejected lines go to `quarantine` with a reason, unless `strict` makes the first one fail the job.
+Together, `ingest_plays`, `ingest_artists` and `ingest_aliases` make their `output_dir` a data
+folder for other jobs.
+"""
 
 from functools import reduce
 
@@ -6,73 +11,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.operators.catalog import canonicalize_plays, winning_aliases
+from playweave.plans.inputs import DumpPaths, ListeningData
 from playweave.sources import dumps
 from playweave.sources.dumps import ALIAS_LAYOUT, ARTIST_LAYOUT, PLAY_LAYOUT, Layout
 from playweave.sources.tables import write_table
 from playweave.workspace import job_dir
 
 
-def accepted_rows(
-    spark: SparkSession, data_dir: str, layout: Layout, output_dir: str, strict: bool = False
-) -> DataFrame:
-    """The rows of a dump. Bad lines go to `quarantine`, or if `strict` they fail the job."""
-    quarantine_dir = None if strict else f"{output_dir}/quarantine"
-    return dumps.load_dump(spark, dumps.find_dump(spark, data_dir, layout), layout, quarantine_dir)
-
-
 def ingest_artists(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    dump_paths: DumpPaths = None,
 ) -> DataFrame:
     """Load the artist dump into the table `artists`, with names exactly as written."""
     output_dir = job_dir(spark, output_dir, "ingest_artists")
-    artists = accepted_rows(spark, data_dir, ARTIST_LAYOUT, output_dir, strict)
+    artists = ListeningData(spark, data_dir, dump_paths).dump(ARTIST_LAYOUT, output_dir, strict)
     return write_table(artists, f"{output_dir}/artists.parquet")
 
 
 def ingest_aliases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    dump_paths: DumpPaths = None,
 ) -> DataFrame:
     """Load the alias dump into the table `artist_aliases`, conflicts and self-maps included."""
     output_dir = job_dir(spark, output_dir, "ingest_aliases")
-    aliases = accepted_rows(spark, data_dir, ALIAS_LAYOUT, output_dir, strict)
+    aliases = ListeningData(spark, data_dir, dump_paths).dump(ALIAS_LAYOUT, output_dir, strict)
     return write_table(aliases, f"{output_dir}/artist_aliases.parquet")
 
 
 def ingest_plays(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    dump_paths: DumpPaths = None,
 ) -> DataFrame:
-    """Load the play dump into the table `plays`, with artist ids as they were submitted.
-
-    With `ingest_artists` and `ingest_aliases` this makes `output_dir` a data folder for other jobs.
-    """
+    """Load the play dump into the table `plays`, with artist ids as they were submitted."""
     output_dir = job_dir(spark, output_dir, "ingest_plays")
-    plays = accepted_rows(spark, data_dir, PLAY_LAYOUT, output_dir, strict)
+    plays = ListeningData(spark, data_dir, dump_paths).dump(PLAY_LAYOUT, output_dir, strict)
     return write_table(plays, f"{output_dir}/plays.parquet")
 
 
 def ingest_canonical_plays(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    dump_paths: DumpPaths = None,
 ) -> DataFrame:
     """Load the play dump into `canonical_plays`, correcting artist ids by the alias dump."""
     output_dir = job_dir(spark, output_dir, "ingest_canonical_plays")
-    aliases = accepted_rows(spark, data_dir, ALIAS_LAYOUT, output_dir, strict)
-    plays = accepted_rows(spark, data_dir, PLAY_LAYOUT, output_dir, strict)
-    canonical = canonicalize_plays(plays, winning_aliases(aliases))
+    data = ListeningData(spark, data_dir, dump_paths)
+    aliases = winning_aliases(data.dump(ALIAS_LAYOUT, output_dir, strict))
+    canonical = canonicalize_plays(data.dump(PLAY_LAYOUT, output_dir, strict), aliases)
     return write_table(canonical, f"{output_dir}/canonical_plays.parquet")
 
 
 def validate_dump_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dump_paths: DumpPaths = None
 ) -> DataFrame:
     """Count the lines of all three dumps by verdict, and write the bad ones to `rejected_lines`."""
     output_dir = job_dir(spark, output_dir, "validate_dump_files")
+    data = ListeningData(spark, data_dir, dump_paths)
 
-    def judged(layout: Layout) -> DataFrame:
-        return dumps.read_dump(spark, dumps.find_dump(spark, data_dir, layout), layout).select(
+    def verdicts(layout: Layout) -> DataFrame:
+        return dumps.read_dump(spark, data.dump_path(layout), layout).select(
             F.lit(layout.name).alias("source"), "verdict", "line_no", "line", "is_accepted"
         )
 
-    lines = reduce(DataFrame.union, map(judged, dumps.LAYOUTS))
+    lines = reduce(DataFrame.union, map(verdicts, dumps.LAYOUTS))
     rejected = lines.where("NOT is_accepted").drop("is_accepted")
     write_table(rejected, f"{output_dir}/rejected_lines.parquet")
     return lines.groupBy("source", "verdict").agg(

@@ -12,8 +12,7 @@ from playweave.functions.numbers import or_zero
 from playweave.operators.activity import pair_totals
 from playweave.operators.catalog import canonicalize_plays, winning_aliases, winning_names
 from playweave.operators.joins import PAIR, join_pairs, lookup
-from playweave.plans.inputs import ListeningData
-from playweave.plans.loading.ingest import accepted_rows
+from playweave.plans.inputs import DumpPaths, ListeningData
 from playweave.sources.dumps import ALIAS_LAYOUT, ARTIST_LAYOUT, PLAY_LAYOUT
 from playweave.sources.tables import content_fingerprint
 from playweave.sources.versions import VersionedFolder
@@ -21,14 +20,15 @@ from playweave.workspace import job_dir, materialize
 
 
 def upsert_play_dump(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dump_paths: DumpPaths = None
 ) -> DataFrame:
     """Merge the play dump into the stored plays, whose counts its running totals replace."""
     output_dir = job_dir(spark, output_dir, "upsert_play_dump")
-    initial = pair_totals(ListeningData(spark, data_dir).submitted_plays())
+    data = ListeningData(spark, data_dir, dump_paths)
+    initial = pair_totals(data.submitted_plays())
     store = _open_store(spark, f"{output_dir}/play_table", plays=initial)
     stored = store.read("plays").select(*PAIR, F.col("play_count").alias("old_count"))
-    dump = pair_totals(accepted_rows(spark, data_dir, PLAY_LAYOUT, output_dir))
+    dump = pair_totals(data.dump(PLAY_LAYOUT, output_dir))
     old, new = F.col("old_count"), F.col("play_count")
     merged = join_pairs(stored, dump, "full").select(
         *PAIR,
@@ -40,14 +40,14 @@ def upsert_play_dump(
 
 
 def upsert_artist_catalog(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dump_paths: DumpPaths = None
 ) -> DataFrame:
     """Merge the artist dump into the stored catalogue, adding and renaming artists."""
     output_dir = job_dir(spark, output_dir, "upsert_artist_catalog")
-    initial = ListeningData(spark, data_dir).names()
-    store = _open_store(spark, f"{output_dir}/catalog", artists=initial)
+    data = ListeningData(spark, data_dir, dump_paths)
+    store = _open_store(spark, f"{output_dir}/catalog", artists=data.names())
     stored = store.read("artists").selectExpr("artist_id", "artist_name AS old_name", "1 AS stored")
-    dump = winning_names(accepted_rows(spark, data_dir, ARTIST_LAYOUT, output_dir))
+    dump = winning_names(data.dump(ARTIST_LAYOUT, output_dir))
     old, new = F.col("old_name"), F.col("artist_name")
     merged = stored.join(dump, "artist_id", "full").select(
         "artist_id",
@@ -59,21 +59,21 @@ def upsert_artist_catalog(
 
 
 def apply_new_aliases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dump_paths: DumpPaths = None
 ) -> DataFrame:
     """Merge the alias dump into the stored aliases, move the plays affected and list the moves.
 
     The aliases and the canonical plays are published in one version, so they always agree.
     """
     output_dir = job_dir(spark, output_dir, "apply_new_aliases")
-    data = ListeningData(spark, data_dir)
+    data = ListeningData(spark, data_dir, dump_paths)
     store = _open_store(
         spark,
         f"{output_dir}/aliased_plays",
         aliases=data.aliases(),
         canonical_plays=canonicalize_plays(data.submitted_plays(), data.aliases()),
     )
-    dump = winning_aliases(accepted_rows(spark, data_dir, ALIAS_LAYOUT, output_dir))
+    dump = winning_aliases(data.dump(ALIAS_LAYOUT, output_dir))
     both = store.read("aliases").join(dump.withColumnRenamed("good_id", "new_id"), "bad_id", "full")
     changes = materialize(
         both.select("bad_id", F.coalesce("good_id", "bad_id").alias("old_id"), "new_id").where(

@@ -12,12 +12,11 @@ from playweave.operators.catalog import apply_aliases, winning_aliases, winning_
 from playweave.operators.evaluation import Holdout, evaluate
 from playweave.operators.least_squares import AlsSettings
 from playweave.operators.recommending import name_recommendations, recommend
-from playweave.operators.splits import TEST, assign_splits
+from playweave.operators.splits import TEST, SplitMethod, assign_splits
 from playweave.operators.tuning import DEFAULT_RANKS, Trial, best_trial, trial_table
-from playweave.plans.inputs import split_holdout
-from playweave.plans.loading.ingest import accepted_rows
+from playweave.plans.inputs import DumpPaths, ListeningData, split_holdout
 from playweave.plans.training.selection import resumable_trials, tuning_sets
-from playweave.sources.dumps import LAYOUTS, find_dump
+from playweave.sources.dumps import LAYOUTS
 from playweave.sources.journal import Journal
 from playweave.sources.models import ModelStore
 from playweave.sources.schemas import TABLE_SCHEMAS
@@ -31,6 +30,8 @@ def dump_to_recommendations(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    dump_paths: DumpPaths = None,
+    split_method: SplitMethod = "hash",
     ranks: Sequence[int] = DEFAULT_RANKS,
     n: int = 5,
 ) -> DataFrame:
@@ -39,12 +40,14 @@ def dump_to_recommendations(
     Each stage stores its results in `output_dir` and is recorded in a journal. A rerun with the
     same input files and arguments does only the stages that have not finished.
     """
-    run = _Run(spark, data_dir, job_dir(spark, output_dir, "dump_to_recommendations"))
-    inputs = files_fingerprint(spark, [find_dump(spark, data_dir, layout) for layout in LAYOUTS])
-    journal = Journal(spark, f"{run.output_dir}/journal", f"{inputs} ranks={sorted(ranks)} n={n}")
-    journal.run("load", run.load)
+    data = ListeningData(spark, data_dir, dump_paths)
+    run = _Run(spark, job_dir(spark, output_dir, "dump_to_recommendations"))
+    inputs = files_fingerprint(spark, [data.dump_path(layout) for layout in LAYOUTS])
+    signature = f"{inputs} split={split_method} ranks={sorted(ranks)} n={n}"
+    journal = Journal(spark, f"{run.output_dir}/journal", signature)
+    journal.run("load", lambda: run.load(data))
     journal.run("top_listeners", run.report_top_listeners)
-    journal.run("split", run.split)
+    journal.run("split", lambda: run.split(split_method))
     grid = [AlsSettings(rank) for rank in ranks]
     trials = resumable_trials(spark, journal, run.output_dir, grid, run.tuning_sets)
     outcome = journal.run("test", lambda: run.test_best(trials))
@@ -62,13 +65,10 @@ class _Run:
     """The stages. Each reads only what earlier ones have stored."""
 
     spark: SparkSession
-    data_dir: str
     output_dir: str
 
-    def load(self) -> None:
-        plays, artists, aliases = (
-            accepted_rows(self.spark, self.data_dir, layout, self.output_dir) for layout in LAYOUTS
-        )
+    def load(self, data: ListeningData) -> None:
+        plays, artists, aliases = (data.dump(layout, self.output_dir) for layout in LAYOUTS)
         self.write("names", winning_names(artists))
         aliases = self.write("aliases", winning_aliases(aliases))
         self.write("canonical_plays", apply_aliases(plays.drop("line_no"), aliases))
@@ -77,8 +77,9 @@ class _Run:
         report = reports.user_report(top_users(self.read("canonical_plays")))
         write_report(report, f"{self.output_dir}/top_listeners.txt", "position")
 
-    def split(self) -> None:
-        splits = self.write("splits", assign_splits(self.read("canonical_plays")), "split")
+    def split(self, method: SplitMethod) -> None:
+        assigned = assign_splits(self.read("canonical_plays"), method=method)
+        splits = self.write("splits", assigned, partition_by="split")
         self.write("split_report", reports.split_report(splits))
 
     def tuning_sets(self) -> tuple[DataFrame, Holdout]:

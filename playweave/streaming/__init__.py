@@ -3,4 +3,7 @@
 A job works through all files that have arrived since it last ran, brings its tables in `output_dir`
 up to date and returns its main table. Run it again with the same `output_dir` to resume. Feeds may
 repeat and delay rows without limit, so no job sets a watermark or drops a row for being late.
+
+Every job takes two options that set its pace: `files_per_batch` limits the size of a batch, and
+`poll_seconds` keeps the job running, looking for new files at that interval until it is stopped.
 """

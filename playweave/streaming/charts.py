@@ -16,18 +16,14 @@ _CHART_SCHEMA = (
 
 
 def stream_daily_chart(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
-    n: int = 10,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n: int = 10, **pace: int
 ) -> DataFrame:
     """Keep `daily_chart`: each UTC day's most listened artists, corrected as late plays arrive.
 
     Counts only grow, so a day's new chart lies within its old chart and the artists that changed.
     Keep `n` the same for as long as one `output_dir` is used.
     """
-    job = StreamJob(spark, "stream_daily_chart", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_daily_chart", data_dir, output_dir, **pace)
     chart = job.table("daily_chart", _CHART_SCHEMA, key=("play_date", "position"))
     data = ListeningData(spark, data_dir)
 

@@ -32,13 +32,10 @@ def count_plays(submissions: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def stream_play_counters(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: int
 ) -> DataFrame:
     """Keep `play_counters` current from the feed, setting aside `unattributed_submissions`."""
-    job = StreamJob(spark, "stream_play_counters", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_play_counters", data_dir, output_dir, **pace)
     counters = job.table("play_counters", COUNTER_SCHEMA, key=tuple(PAIR))
     submissions = job.feed("submissions")
     job.run(
@@ -50,13 +47,10 @@ def stream_play_counters(
 
 
 def stream_user_totals(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: int
 ) -> DataFrame:
     """Keep `user_totals` current as play files arrive, setting aside `quarantined_lines`."""
-    job = StreamJob(spark, "stream_user_totals", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_user_totals", data_dir, output_dir, **pace)
     totals = job.table("user_totals", _TOTALS_SCHEMA, key=("user_id",))
     parsed = parse_lines(job.line_feed(PLAY_LAYOUT), PLAY_LAYOUT)
     job.run(
@@ -68,13 +62,10 @@ def stream_user_totals(
 
 
 def stream_intake_health(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: int
 ) -> DataFrame:
     """Keep `intake_health`: each UTC hour's repeats, late plays, wrong clocks and gaps."""
-    job = StreamJob(spark, "stream_intake_health", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_intake_health", data_dir, output_dir, **pace)
     health = job.table("intake_health", _HEALTH_SCHEMA, key=("hour_start",))
     delay = F.unix_micros("received_at") - F.unix_micros("played_at")
     deliveries = job.feed("submissions").select(

@@ -20,17 +20,14 @@ _DISCOVERY_SCHEMA = (
 
 
 def stream_resolve_names(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: int
 ) -> DataFrame:
     """Give a canonical artist to submissions that carry only a name, in `resolved_submissions`.
 
     Among several artists with the name's key the most listened wins. Names that match none are
     also listed in `unmatched_names`.
     """
-    job = StreamJob(spark, "stream_resolve_names", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_resolve_names", data_dir, output_dir, **pace)
     resolved = job.table("resolved_submissions", _RESOLVED_SCHEMA)
     unmatched = job.table("unmatched_names", _UNMATCHED_SCHEMA)
     directory = materialize(_name_directory(ListeningData(spark, data_dir)))
@@ -48,16 +45,13 @@ def stream_resolve_names(
 
 
 def stream_discoveries(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: int
 ) -> DataFrame:
     """Keep `discoveries`: each user's first play of an artist that their history lacks.
 
     The earliest play is the same however often it is delivered, so copies need not be dropped.
     """
-    job = StreamJob(spark, "stream_discoveries", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_discoveries", data_dir, output_dir, **pace)
     discoveries = job.table("discoveries", _DISCOVERY_SCHEMA, key=tuple(PAIR))
     data = ListeningData(spark, data_dir)
 

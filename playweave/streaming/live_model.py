@@ -20,8 +20,8 @@ def stream_update_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
     rank: int = SERVING_RANK,
+    **pace: int,
 ) -> DataFrame:
     """Keep a stored model fresh as plays arrive, publishing a version of `live_model` per batch.
 
@@ -29,7 +29,7 @@ def stream_update_model(
     ids get their first vector. A pair's submissions count as one more play row. `version` says
     when a vector last changed, 0 being the stored model.
     """
-    job = StreamJob(spark, "stream_update_model", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_update_model", data_dir, output_dir, **pace)
     counters = job.table("live_counters", COUNTER_SCHEMA, key=tuple(PAIR))
     published = job.table("live_model", _VECTOR_SCHEMA, key=("side", "id"))
     data = ListeningData(spark, data_dir)

@@ -33,15 +33,15 @@ def stream_serve_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
     rank: int = SERVING_RANK,
     n: int = 5,
+    **pace: int,
 ) -> DataFrame:
     """Append named artists for each request to `answers`, or the request to `unanswered_requests`.
 
     A batch searches once per user, however often the user asks.
     """
-    job = StreamJob(spark, "stream_serve_requests", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_serve_requests", data_dir, output_dir, **pace)
     answers = job.table("answers", _ANSWER_SCHEMA)
     unanswered = job.table("unanswered_requests", _REQUEST_SCHEMA)
     data = ListeningData(spark, data_dir)
@@ -63,16 +63,16 @@ def stream_request_conversions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int | None = None,
     rank: int = SERVING_RANK,
     n: int = 5,
+    **pace: int,
 ) -> DataFrame:
     """Keep `conversions`: each request's plays, and those from its list, in the following hour.
 
     Requests and plays may arrive in any order, so both are kept in `request_events`. A batch
     reopens only the requests of the users and hours that it touches.
     """
-    job = StreamJob(spark, "stream_request_conversions", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_request_conversions", data_dir, output_dir, **pace)
     events = job.table("request_events", _EVENT_SCHEMA, sort_by="period")
     outcomes = job.table("conversions", _OUTCOME_SCHEMA, key=("request_id",))
     data = ListeningData(spark, data_dir)

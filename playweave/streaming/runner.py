@@ -35,10 +35,12 @@ class StreamJob:
         name: str,
         data_dir: str,
         output_dir: str | None,
-        files_per_batch: int | None,
+        files_per_batch: int | None = None,
+        poll_seconds: int | None = None,
     ):
         self.spark, self.data_dir, self.files_per_batch = spark, data_dir, files_per_batch
         self.name, self.output_dir = name, job_dir(spark, output_dir, name)
+        self.poll_seconds = poll_seconds
 
     def feed(self, name: str) -> DataFrame:
         """A table of the data folder as a stream of its files, with its declared schema."""
@@ -59,7 +61,7 @@ class StreamJob:
         return StreamTable(self.spark, f"{self.output_dir}/{name}", schema, key, sort_by)
 
     def run(self, stream: DataFrame, handle: BatchHandler, **set_aside: DataFrame) -> None:
-        """Pass each batch of the stream's new and changed rows to `handle`, until none is left.
+        """Pass each batch of the stream's new and changed rows to `handle`.
 
         After a stop, `handle` may see its last batch again, and must then leave the same tables.
         Each further stream is appended, exactly once, to the Parquet folder of its name.
@@ -78,14 +80,16 @@ class StreamJob:
         self._drain(writers)
 
     def _drain(self, writers: dict[str, DataStreamWriter]) -> None:
-        queries = []
+        interval, queries = f"{self.poll_seconds} seconds", []
+        trigger = {"processingTime": interval} if self.poll_seconds else {"availableNow": True}
         try:
             with _state_settings(self.spark):
                 for name, writer in writers.items():
                     writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
-                    queries.append(writer.trigger(availableNow=True).start())
-            for query in queries:
-                query.awaitTermination()
+                    queries.append(writer.trigger(**trigger).start())
+            # Waiting on each in turn raises the failure of any, even while the others run on.
+            while not all([query.awaitTermination(1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()

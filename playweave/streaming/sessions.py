@@ -30,16 +30,13 @@ _ARTISTS_SCHEMA = "user_id BIGINT, started_at TIMESTAMP, artist_id BIGINT, first
 
 
 def stream_listening_sessions(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **pace: int
 ) -> DataFrame:
     """Keep `sessions`: each user's runs of plays with no gap of more than 30 minutes.
 
     `session_artists` remembers who was played in each, so that joined sessions count them once.
     """
-    job = StreamJob(spark, "stream_listening_sessions", data_dir, output_dir, files_per_batch)
+    job = StreamJob(spark, "stream_listening_sessions", data_dir, output_dir, **pace)
     sessions = job.table("sessions", _SESSION_SCHEMA, key=tuple(_SESSION), sort_by="last_slot")
     session_artists = job.table("session_artists", _ARTISTS_SCHEMA, sort_by="first_slot")
     aliases = ListeningData(spark, data_dir).aliases()

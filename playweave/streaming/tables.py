@@ -52,12 +52,15 @@ class StreamTable:
         `matching` keeps only the rows that agree with one of its rows, on columns of the key.
         `where` goes to the Parquet scan, so once true of a key's row it must stay true.
         """
-        rows = self._rows(self._parts(self.versions.count() if before is None else before))
+        parts = self._parts(self.versions.count() if before is None else before)
+        rows = self._rows(parts)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._newest(rows).where("NOT _removed").drop("_batch", "_removed")
+        if len(parts) > 1:
+            rows = self._newest(rows)
+        return rows.where("NOT _removed").drop("_batch", "_removed")
 
     def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Store a batch's rows and drop the `removed` keys, unless the batch is stored already."""

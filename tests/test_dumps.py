@@ -78,6 +78,13 @@ def test_strict_load_names_the_first_rejected_line(spark, text_dir, out):
     assert ingest.ingest_aliases(spark, str(text_dir), out, strict=True).count() == 3
 
 
+def test_dumps_may_have_any_name_and_place(spark, text_dir, out):
+    (text_dir / "corrections.tsv").write_text("12\t77\n")
+    elsewhere = {"alias_lines": str(text_dir / "corrections.tsv")}
+    loaded = ingest.ingest_canonical_plays(spark, str(text_dir), out, dump_paths=elsewhere)
+    assert [row[3] for row in rows(loaded)] == [11, 77, 13]
+
+
 def test_rerun_replaces_table_and_quarantine(spark, text_dir, out):
     ingest.ingest_artists(spark, str(text_dir), out)
     (text_dir / "artist_lines.txt").write_text("12\tTwelve\n")

@@ -1,6 +1,8 @@
 """Streams end with the same tables whatever the batches, and across stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from itertools import product
 from pathlib import Path
@@ -9,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playweave.plain_sql import plain_sql
+from playweave.sources.versions import VersionedFolder
 from playweave.streaming import charts, counters, enrichment, requests, sessions
 from playweave.streaming.tables import StreamTable, near_periods
 from tests.awkward_data import awkward_tables
@@ -99,6 +102,26 @@ def test_totals_pick_up_new_text_files(spark, tmp_path, out):
     assert spark.read.parquet(f"{out}/quarantined_lines.parquet").count() == 2
 
 
+def test_a_polling_job_keeps_running_until_it_is_stopped(spark, tmp_path, out):
+    inbox = tmp_path / "play_lines.txt"
+    inbox.mkdir()
+    batches = VersionedFolder(spark, f"{out}/user_totals")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(counters.stream_user_totals, spark, str(tmp_path), out, poll_seconds=1)
+        try:
+            for number in range(2):
+                (tmp_path / "upload").write_text("1 10 5\n")
+                (tmp_path / "upload").rename(inbox / f"file-{number}")
+                deadline = time.monotonic() + 60
+                while not batches.has(number) and time.monotonic() < deadline:
+                    time.sleep(0.2)
+        finally:
+            for running in spark.streams.active:
+                running.processAllAvailable()
+                running.stop()
+    assert rows(job.result()) == [(1, 10, 2, 5)]
+
+
 def test_upserts_and_removals_survive_folding(spark, out):
     chance, schema = random.Random(6), "id BIGINT, value BIGINT"
     table, state, states = StreamTable(spark, out, schema, ("id",), fan_in=2), {}, []
