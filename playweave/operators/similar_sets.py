@@ -79,7 +79,7 @@ def _buckets(
     links: DataFrame, users: DataFrame, min_similarity: float, miss_rate: float
 ) -> DataFrame:
     """Each user's `bucket` in each band. More users get longer bands, lest buckets fill up."""
-    band_length = max(4, round(math.log(users.count() + 1, 16)))
+    band_length = max(3, round(math.log(users.count() + 1, 32)))
     agreement = min(min_similarity**band_length, 1 - miss_rate)
     n_bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
     band_values = F.slice("signature", F.col("band") * band_length + 1, band_length)

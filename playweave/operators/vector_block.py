@@ -1,6 +1,7 @@
 """The step of a vector search that runs inside a task: some queries against one block of items."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ _SHORTEST_STRETCH = 256
 
 
 class _Queries(NamedTuple):
+    """A query is a row and an item a column. A query's depth is its wanted plus excluded items."""
+
     vectors: np.ndarray
     lengths: np.ndarray
     wanted: np.ndarray
@@ -35,6 +38,8 @@ class _Queries(NamedTuple):
 
 
 class _Matches(NamedTuple):
+    """Scored cells, as parallel arrays."""
+
     rows: np.ndarray
     columns: np.ndarray
     scores: np.ndarray
@@ -43,6 +48,7 @@ class _Matches(NamedTuple):
         return _Matches(*(values[selection] for values in self))
 
 
+@dataclass(frozen=True)
 class VectorBlock:
     """A bounded set of item vectors, held longest first.
 
@@ -51,14 +57,22 @@ class VectorBlock:
     "LEMP: Fast Retrieval of Large Entries in a Matrix Product", SIGMOD 2015).
     """
 
-    def __init__(self, items: pa.Table, rank: int):
+    ids: np.ndarray
+    vectors: np.ndarray
+    lengths: np.ndarray
+    columns_by_id: np.ndarray
+    earlier_copies: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.Table, rank: int) -> "VectorBlock":
+        """From a table of `item_id` and `features`."""
         ids, vectors = items["item_id"].to_numpy(), to_matrix(items["features"], rank)
         lengths = np.linalg.norm(vectors, axis=1)
-        brings_copies_together = (vectors * np.sqrt(np.arange(2, rank + 2))).sum(axis=1)
-        order = np.lexsort((ids, brings_copies_together, -lengths))
-        self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
-        self.columns_by_id = np.argsort(self.ids)
-        self.earlier_copies = _places_in_runs(self.vectors)
+        # Among equally long vectors, a hash brings copies together and shuffles the others.
+        hashes = (vectors * np.sqrt(np.arange(2, rank + 2))).sum(axis=1) % 1e-6
+        order = np.lexsort((ids, hashes, -lengths))
+        ids, vectors = ids[order], vectors[order]
+        return cls(ids, vectors, lengths[order], np.argsort(ids), _places_in_runs(vectors))
 
     def search(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each query's `wanted` best items that reach its `floor` and are not `excluded`."""
@@ -82,7 +96,9 @@ class VectorBlock:
         wanted = batch["wanted"].to_numpy()
         excluded_ids, n_excluded = flatten_lists(batch["excluded"])
         places = np.searchsorted(self.ids, excluded_ids, sorter=self.columns_by_id)
-        cells = np.repeat(np.arange(len(wanted)), n_excluded) * size + self.columns_by_id[places]
+        columns = self.columns_by_id.take(places, mode="clip")
+        cells = np.repeat(np.arange(len(wanted)), n_excluded) * size + columns
+        cells = cells[self.ids[columns] == excluded_ids]
         return _Queries(
             vectors=vectors,
             lengths=np.linalg.norm(vectors, axis=1),

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playweave.functions import vectors
-from playweave.functions.numbers import each_part, floor_div, hashed_part, or_zero, parts_needed
+from playweave.functions.numbers import each_part, floor_div, hashed_part, parts_needed
 from playweave.operators.joins import cogroup, lookup
-from playweave.operators.linear_algebra import directions
-from playweave.operators.ranking import hash_sample, top_per_group, with_positions
+from playweave.operators.ranking import top_per_group, with_positions
 from playweave.operators.vector_block import MATCH_SCHEMA, TOLERANCE, VectorBlock
 from playweave.session import shuffle_width
 from playweave.workspace import materialize
@@ -33,7 +32,7 @@ BLOCK_BYTES = 48_000_000
 _TASK_LOAD = 2_000_000
 _QUERY_LOAD = 32
 
-_MOST_ANCHORS = 100_000
+_LOWEST_IDS = 4096
 
 _MATCHES = from_arrow_schema(MATCH_SCHEMA)
 _RESULT = ["query_id", "position", "item_id", "score"]
@@ -51,7 +50,8 @@ class VectorIndex:
             blocks = self._cut_by_length(self._head)
             self._head, self._tail = blocks.where("block = 0"), blocks.where("block > 0")
             head_rows = self._head.toArrow()
-        self._head_rows = items.sparkSession.sparkContext.broadcast(head_rows)
+        arrays = vars(VectorBlock.of(head_rows, rank))
+        self._head_arrays = items.sparkSession.sparkContext.broadcast(arrays)
 
     def search(
         self, queries: DataFrame, wanted: int | Column, excluded: DataFrame | None = None
@@ -74,15 +74,25 @@ class VectorIndex:
         if unsettled.isEmpty():
             return found.select(_RESULT)
 
+        unsettled_ids = unsettled.select("query_id")
+        if excluded is not None:
+            excluded = lookup(excluded, unsettled_ids, "query_id", "left_semi")
         visits, blocks = self._route(unsettled, excluded)
-        contenders = lookup(found, unsettled.select("query_id"), "query_id", "left_semi")
+        contenders = lookup(found, unsettled_ids, "query_id", "left_semi")
         contenders = contenders.unionByName(self._search_blocks(visits, blocks, excluded))
-        settled = lookup(found, unsettled.select("query_id"), "query_id", "left_anti")
-        return settled.select(_RESULT).unionByName(_best_of(contenders, wanted).select(_RESULT))
+        settled = lookup(found, unsettled_ids, "query_id", "left_anti")
+        return settled.select(_RESULT).unionByName(merge_matches(contenders, wanted).select(_RESULT))
 
     def _cut_by_length(self, items: DataFrame) -> DataFrame:
+        """Add each item's `length` and `block`.
+
+        All items tie under an all-zero query, so the first block also takes the lowest ids.
+        """
+        n_lowest = min(_LOWEST_IDS, self.block_size // 4)
+        lowest = items.select("item_id").orderBy("item_id").limit(n_lowest)
+        is_low = F.col("item_id") <= lowest.agg(F.max("item_id")).first()[0]
         measured = items.withColumn("length", vectors.length("features", self.rank))
-        ranked = with_positions(measured, [], [F.desc("length"), "item_id"])
+        ranked = with_positions(measured, [], [is_low.desc(), F.desc("length"), "item_id"])
         block = floor_div(F.col("position"), self.block_size)
         return materialize(ranked.withColumn("block", block).drop("position"))
 
@@ -92,30 +102,35 @@ class VectorIndex:
         if excluded is not None:
             excluded = excluded.join(F.broadcast(self._head.select("item_id")), "item_id")
         queries = _attach_excluded(queries, excluded, ["query_id"])
-        head_rows, rank = self._head_rows, self.rank
+        arrays = self._head_arrays
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = VectorBlock(head_rows.value, rank)
             for batch in batches:
-                yield from block.search(batch)
+                yield from VectorBlock(**arrays.value).search(batch)
 
         return queries.withColumn("floor", F.lit(-math.inf)).mapInArrow(search, _MATCHES)
 
     def _unsettled(self, queries: DataFrame, found: DataFrame) -> DataFrame:
         """Queries that further items could still serve, with their `floor` and `last_block`."""
-        longest = self._tail.groupBy("block").agg(F.max("length").alias("length")).toArrow()
-        ceilings = np.sort(longest["length"].to_numpy()) * (1 + TOLERANCE)
+        blocks = self._tail.groupBy("block").agg(F.max("length"), F.min("item_id")).toArrow()
+        _, longest, lowest_ids = (column.to_numpy() for column in blocks.columns)
+        ceilings = np.sort(longest) * (1 + TOLERANCE)
 
         @F.pandas_udf("bigint")
         def blocks_reaching(needed: pd.Series) -> pd.Series:
             return pd.Series(len(ceilings) - np.searchsorted(ceilings, needed))
 
-        floors = found.where("position = wanted - 1").selectExpr("query_id", "score AS floor")
-        needed_length = F.try_divide("floor", vectors.length("features", self.rank))
+        last_matches = found.where("position = wanted - 1").select("query_id", "score", "item_id")
+        needed_length = (
+            F.when(F.col("length") > 0, F.col("floor") / F.col("length"))
+            .when(F.col("item_id") < int(lowest_ids.min()), math.inf)
+            .otherwise(0.0)
+        )
         return (
-            queries.join(floors, "query_id", "left")
-            .fillna({"floor": -math.inf})
-            .withColumn("last_block", blocks_reaching(F.coalesce(needed_length, F.lit(0.0))))
+            queries.join(last_matches, "query_id", "left")
+            .withColumn("floor", F.coalesce("score", F.lit(-math.inf)))
+            .withColumn("length", vectors.length("features", self.rank))
+            .select(*queries.columns, "floor", blocks_reaching(needed_length).alias("last_block"))
             .where("last_block > 0")
         )
 
@@ -147,87 +162,13 @@ class VectorIndex:
         )
 
         def search(queries: pa.Table, items: pa.Table) -> pa.Table:
-            block = VectorBlock(items, rank)
+            block = VectorBlock.of(items, rank)
             found = [matches for batch in queries.to_batches() for matches in block.search(batch)]
             return pa.Table.from_batches(found, MATCH_SCHEMA)
 
         return tasks.applyInArrow(search, _MATCHES)
 
 
-class ApproximateIndex(VectorIndex):
-    """A search that trades a measured share of the true matches for a bounded cost per query.
-
-    The first block is still searched exactly, as that is cheaper than any shuffle. The other items
-    are grouped by direction about sampled anchors, and a query visits only its nearest groups: as
-    many as a sample of queries, searched exactly, shows are needed to reach `recall`.
-    """
-
-    def __init__(
-        self,
-        items: DataFrame,
-        rank: int,
-        block_size: int = 65_536,
-        recall: float = 0.97,
-        group_size: int = 2048,
-        calibration_queries: int = 256,
-    ):
-        super().__init__(items, rank, block_size)
-        self.recall, self.group_size = recall, group_size
-        self.calibration_queries = calibration_queries
-
-    def _route(
-        self, unsettled: DataFrame, excluded: DataFrame | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        tail = self._tail_without_spare_copies(unsettled, excluded)
-        share = min(1 / self.group_size, _MOST_ANCHORS / tail.count())
-        sampled = materialize(directions(tail.sample(share, seed=0), self.rank))
-        if not (n_anchors := sampled.count()):
-            return super()._route(unsettled)
-        anchors = VectorIndex(sampled, self.rank)
-        nearest = anchors.search(tail.withColumnRenamed("item_id", "query_id"), 1)
-        groups = materialize(nearest.selectExpr("query_id AS item_id", "item_id AS anchor"))
-
-        # An oversized group is cut into several blocks, and its visitors go to each of them.
-        n_parts = parts_needed(F.count("*"), self.block_size).alias("n_parts")
-        sizes = groups.groupBy("anchor").agg(n_parts)
-        blocks = lookup(tail.join(groups, "item_id"), sizes, "anchor").select(
-            "item_id",
-            "features",
-            F.xxhash64("anchor", hashed_part(F.col("n_parts"), "item_id")).alias("block"),
-        )
-        # A list that the first block could not fill looks everywhere, so no list comes up short.
-        n_probes = self._probes_needed(unsettled, anchors, groups, n_anchors)
-        reach = F.when(F.col("floor") > -math.inf, n_probes).otherwise(n_anchors)
-        probes = anchors.search(unsettled, reach).selectExpr("query_id", "item_id AS anchor")
-        visits = (
-            lookup(probes, sizes, "anchor")
-            .withColumn("part", each_part(F.col("n_parts")))
-            .select("query_id", F.xxhash64("anchor", "part").alias("block"))
-        )
-        return lookup(visits, unsettled, "query_id"), blocks
-
-    def _tail_without_spare_copies(
-        self, unsettled: DataFrame, excluded: DataFrame | None
-    ) -> DataFrame:
-        """Equal vectors enter a list in order of id, so those beyond its depth never do."""
-        (depth,) = unsettled.agg(F.max("wanted")).first()
-        if excluded is not None:
-            depth += excluded.groupBy("query_id").count().agg(or_zero(F.max("count"))).first()[0]
-        tail = self._tail.select("item_id", "features")
-        return materialize(top_per_group(tail, ["features"], ["item_id"], depth).drop("position"))
-
-    def _probes_needed(
-        self, unsettled: DataFrame, anchors: VectorIndex, groups: DataFrame, n_anchors: int
-    ) -> int:
-        sample = materialize(hash_sample(unsettled, "query_id", self.calibration_queries))
-        exact = self._search_blocks(*super()._route(sample), excluded=None)
-        true_matches = _best_of(exact, F.col("wanted")).select("query_id", "item_id")
-        probe_order = anchors.search(sample, n_anchors).withColumnRenamed("item_id", "anchor")
-        places = lookup(true_matches, groups, "item_id").join(probe_order, ["query_id", "anchor"])
-        (last_needed,) = places.agg(F.percentile_approx("position", self.recall)).first()
-        return (last_needed or 0) + 1
-
-
 def _attach_excluded(queries: DataFrame, excluded: DataFrame | None, keys: list[str]) -> DataFrame:
     """Add each query's `excluded` items in one block; no list can be longer than the block."""
     nothing = F.array().cast("array<bigint>")
@@ -238,7 +179,7 @@ def _attach_excluded(queries: DataFrame, excluded: DataFrame | None, keys: list[
     return joined.withColumn("excluded", F.coalesce("excluded", nothing))
 
 
-def _best_of(matches: DataFrame, wanted: int | Column) -> DataFrame:
+def merge_matches(matches: DataFrame, wanted: int | Column) -> DataFrame:
     """Merge the matches from several blocks into one list per query."""
     matches, order = matches.drop("position"), [F.desc("score"), "item_id"]
     if isinstance(wanted, int):

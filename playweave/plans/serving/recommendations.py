@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from playweave.operators import recommending
 from playweave.operators.activity import distinct_pairs
+from playweave.operators.approximate_search import ApproximateIndex
 from playweave.operators.factor_model import popularity_model
 from playweave.operators.joins import lookup
 from playweave.operators.recommending import recommend
-from playweave.operators.vector_search import ApproximateIndex
 from playweave.plans.inputs import SERVING_RANK, ListeningData
 from playweave.sources.tables import write_table
 from playweave.workspace import job_dir, materialize

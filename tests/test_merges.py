@@ -37,6 +37,7 @@ def test_journal_forgets_stages_once_the_inputs_have_changed(spark, out):
 
 
 def test_play_dump_is_merged_whole_or_not_at_all(spark, make_data, out, monkeypatch):
+    # The last line is made up to be rejected.
     dump = numbered(["1 10 3", "2 10 1", "?"])
     data_dir = make_data(plays=[(1, 10, 4), (1, 11, 2)], play_lines=dump)
     stop_merge(monkeypatch, merges.upsert_play_dump, spark, data_dir, out)

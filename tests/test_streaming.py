@@ -97,6 +97,7 @@ def test_totals_pick_up_new_text_files(spark, tmp_path, out):
     inbox.mkdir()
     assert counters.stream_user_totals(spark, str(tmp_path), out).isEmpty()
     for name, expected in [("monday", (1, -3, 2, -2)), ("tuesday", (1, -6, 4, -2))]:
+        # The last line is made up to be rejected.
         (inbox / name).write_text("1 10 -4\n1 10 1\nnot a play\n")
         assert rows(counters.stream_user_totals(spark, str(tmp_path), out)) == [expected]
     assert spark.read.parquet(f"{out}/quarantined_lines.parquet").count() == 2

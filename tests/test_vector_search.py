@@ -5,8 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playweave.operators.approximate_search import ApproximateIndex
 from playweave.operators.vector_block import MATCH_SCHEMA, VectorBlock
-from playweave.operators.vector_search import ApproximateIndex, VectorIndex
+from playweave.operators.vector_search import VectorIndex
 from tests.support import rows
 
 
@@ -53,7 +54,7 @@ def test_block_search_is_exhaustive_to_the_last_bit(seed, n_queries, n_items, ra
         .append_column("excluded", pa.array(list(excluded.values()), pa.list_(pa.int64())))
         .to_batches()[0]
     )
-    found = VectorBlock(as_table("item_id", items), rank).search(batch)
+    found = VectorBlock.of(as_table("item_id", items), rank).search(batch)
     matches = pa.Table.from_batches(found, MATCH_SCHEMA).drop_columns("wanted")
     assert sorted(rows(matches)) == exhaustive(queries, items, wanted, excluded)
 
