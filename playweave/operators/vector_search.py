@@ -81,7 +81,7 @@ class VectorIndex:
         contenders = lookup(found, unsettled_ids, "query_id", "left_semi")
         contenders = contenders.unionByName(self._search_blocks(visits, blocks, excluded))
         settled = lookup(found, unsettled_ids, "query_id", "left_anti")
-        return settled.select(_RESULT).unionByName(merge_matches(contenders, wanted).select(_RESULT))
+        return settled.unionByName(merge_matches(contenders, wanted)).select(_RESULT)
 
     def _cut_by_length(self, items: DataFrame) -> DataFrame:
         """Add each item's `length` and `block`.
