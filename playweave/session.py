@@ -38,10 +38,15 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, work: int, most_per_task: int) -> int:
-    """Into how many tasks to cut some work: none too large, nor too small to be worth starting."""
-    worthwhile = min(shuffle_width(spark), math.ceil(16 * work / most_per_task))
-    return max(1, worthwhile, math.ceil(work / most_per_task))
+def divide_work(spark: SparkSession, work: int, most_per_group: int) -> tuple[int, int]:
+    """Into how many groups to hash some work, and over how many tasks to spread those.
+
+    No group is too large for memory, or too small to be worth starting. While the groups are few
+    there are more tasks than groups, so that hashing seldom gives one task two of them.
+    """
+    width, fewest = shuffle_width(spark), work / most_per_group
+    n_groups = max(1, math.ceil(fewest), min(width, math.ceil(16 * fewest)))
+    return n_groups, 3 * min(n_groups, width)
 
 
 def run_side_by_side(

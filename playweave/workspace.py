@@ -16,6 +16,9 @@ from playweave.sources import files
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+# Rows of ids compress to a few bytes, so small row groups are needed to share them out evenly.
+_ROW_GROUP_BYTES = 8 << 20
+
 _scope_dir: ContextVar[str | None] = ContextVar("scope_dir", default=None)
 
 
@@ -44,7 +47,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     spark = spark or frame.sparkSession
     scope = _scope_dir.get()
     path = _unused_path(scope or shared_dir(spark), "scratch")
-    frame.write.parquet(path)
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     if scope is None:
         filesystem, scratch = files.locate(spark, path)
         filesystem.deleteOnExit(scratch)

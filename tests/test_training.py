@@ -60,7 +60,7 @@ def pairs_in(lists):
 def test_planted_groups_are_recovered_with_or_without_an_oversized_id(spark, n_copies):
     splits = assign_splits(spark.createDataFrame(PLANTED, PLAYS))
     copies = spark.createDataFrame([(2**40, 2**41, 1)] * n_copies, PLAYS)
-    trainer = Trainer(rows_of(splits, TRAIN).union(copies), rows_per_block=5000)
+    trainer = Trainer(rows_of(splits, TRAIN).union(copies), most_rows_per_id=5000)
     assert trainer.uses_estimator == (n_copies == 0)
     holdout = split_holdout(splits, VALIDATION, splits)
     assert evaluate(trainer.fit(AlsSettings()), holdout).first().score > 0.6
