@@ -17,6 +17,11 @@ def floor_div(dividend: Column, divisor: Column | int) -> Column:
     return truncated - (dividend % divisor < 0).cast("bigint")
 
 
+def size_band(count: str) -> Column:
+    """The greatest power of two that does not exceed a positive count; 0 for null."""
+    return or_zero(F.expr(f"shiftleft(1L, length(bin({count})) - 1)"))
+
+
 def parts_needed(size: Column, part_size: int) -> Column:
     """How many parts of at most `part_size` a group of `size` needs; at least one."""
     return F.greatest(F.ceil(size / part_size), F.lit(1))

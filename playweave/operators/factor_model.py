@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playweave.operators.activity import listener_counts, stack_sides
+from playweave.operators.catalog import apply_aliases
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,16 @@ class FactorModel:
         ids = rows.select("artist_id").distinct()
         return replace(self, artists=self.artists.join(ids, "artist_id", "left_semi"))
 
+    def with_canonical_artists(self, aliases: DataFrame) -> "FactorModel":
+        """This model with one vector per canonical artist: its own, else its lowest variant's."""
+        preference = F.struct(F.col("artist_id") != F.col("canonical_id"), "artist_id")
+        merged = (
+            apply_aliases(self.artists, aliases, into="canonical_id")
+            .groupBy("canonical_id")
+            .agg(F.min_by("features", preference))
+        )
+        return replace(self, artists=merged.toDF("artist_id", "features"))
+
     def vectors(self) -> DataFrame:
         """Both tables as one: `side`, `id` and `features`."""
         return stack_sides(self.users, self.artists)

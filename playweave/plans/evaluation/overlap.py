@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.functions.numbers import or_zero
+from playweave.functions.numbers import size_band
 from playweave.operators import evaluation
 from playweave.operators.factor_model import FactorModel, popularity_model
+from playweave.operators.joins import join_pairs, lookup
 from playweave.operators.reports import score_report
 from playweave.operators.splits import TEST, TRAIN, VALIDATION, rows_of
 from playweave.plans.inputs import SERVING_RANK, ListeningData, split_holdout
@@ -74,15 +75,10 @@ def overlap_by_activity(spark: SparkSession, data_dir: str, rank: int = SERVING_
     """Break a model's overlap down by `band`: the power of two below a user's number of rows."""
     data = ListeningData(spark, data_dir)
     scores = evaluation.user_overlap_scores(data.model(rank), data.later_holdout())
-    bands = (
-        data.submitted_plays()
-        .groupBy("user_id")
-        .agg(F.expr("shiftleft(1L, length(bin(count(*))) - 1) AS band"))
-    )
     return (
         scores.where(F.col("overlap").isNotNull())
-        .join(bands, "user_id", "left")
-        .groupBy(or_zero("band").alias("band"))
+        .join(data.submitted_plays().groupBy("user_id").count(), "user_id", "left")
+        .groupBy(size_band("count").alias("band"))
         .agg(
             F.count("*").alias("n_users"),
             F.count_if(F.col("n_hits") > 0).alias("n_users_hit"),
@@ -92,6 +88,30 @@ def overlap_by_activity(spark: SparkSession, data_dir: str, rank: int = SERVING_
     )
 
 
+def overlap_by_popularity(
+    spark: SparkSession, data_dir: str, rank: int = SERVING_RANK
+) -> DataFrame:
+    """Show how far a model leans on hits: its predictions against what was newly played.
+
+    There is one row per `band`, the power of two below an artist's number of listeners.
+    """
+    data = ListeningData(spark, data_dir)
+    holdout = data.later_holdout(reused=True)
+    predicted = evaluation.top_x_per_user(data.model(rank), holdout)
+    pairs = join_pairs(predicted, holdout.new_truth.withColumn("is_played", F.lit(True)), "full")
+    return (
+        lookup(pairs, holdout.seen.groupBy("artist_id").count(), "artist_id", "left")
+        .groupBy(size_band("count").alias("band"))
+        .agg(
+            F.count("score").alias("n_predicted"),
+            F.count("is_played").alias("n_played"),
+            F.count_if(F.col("is_played") & F.isnotnull("score")).alias("n_hits"),
+        )
+        .withColumn("precision", F.try_divide("n_hits", "n_predicted"))
+        .withColumn("recall", F.try_divide("n_hits", "n_played"))
+    )
+
+
 def compare_stored_models(
     spark: SparkSession, data_dir: str, old_rank: int = SERVING_RANK, new_rank: int = 20
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playweave.operators.activity import listener_counts
 from playweave.operators.catalog import apply_aliases, attach_names
 from playweave.operators.joins import PAIR
 from playweave.operators.ranking import with_running_totals
@@ -42,6 +43,22 @@ def artist_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose share of all listeners rose or fell from the history to the later period.
+
+    `trend` is the z-score of an artist's later listeners, were its share the same in both periods.
+    Values beyond 3 or -3 mark artists that a model of the history misjudges.
+    """
+    data = ListeningData(spark, data_dir)
+    later = listener_counts(data.later_plays()).toDF("artist_id", "n_later_listeners")
+    artists = materialize(listener_counts(data.plays()).join(later, "artist_id", "full").fillna(0))
+    n_later, n_both = F.col("n_later_listeners"), F.col("n_listeners") + F.col("n_later_listeners")
+    later_share = F.lit(artists.agg(F.sum(n_later) / F.sum(n_both)).first()[0])
+    expected = n_both * later_share
+    trend = F.try_divide(n_later - expected, F.sqrt(expected * (1 - later_share)))
+    return attach_names(artists.withColumn("trend", trend), data.names())
+
+
 def approx_artist_listeners(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

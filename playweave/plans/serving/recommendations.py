@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playweave.functions.names import is_named
 from playweave.operators import recommending
 from playweave.operators.activity import distinct_pairs
 from playweave.operators.approximate_search import ApproximateIndex
+from playweave.operators.catalog import attach_names
 from playweave.operators.factor_model import popularity_model
 from playweave.operators.joins import lookup
 from playweave.operators.recommending import recommend
@@ -44,6 +46,20 @@ def recommend_new_artists(
     return recommend(data.model(rank), n, exclude=distinct_pairs(data.plays()))
 
 
+def recommend_distinct_artists(
+    spark: SparkSession, data_dir: str, rank: int = SERVING_RANK, n: int = 5
+) -> DataFrame:
+    """Give every user of a model a list fit to show: unplayed, named and without variants.
+
+    A model may hold vectors for misspelt ids, so its plain lists can show one artist twice, or one
+    that the user plays under another id.
+    """
+    data = ListeningData(spark, data_dir)
+    names = data.names().where(is_named(F.col("artist_name")))
+    model = data.model(rank).with_canonical_artists(data.aliases()).for_artists(names)
+    return attach_names(recommend(model, n, exclude=distinct_pairs(data.plays())), names)
+
+
 def recommend_with_fallback(
     spark: SparkSession, data_dir: str, rank: int = SERVING_RANK, n: int = 5
 ) -> DataFrame:

@@ -19,6 +19,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Play tables take about four bytes a row, so even a small file is worth reading in parallel.
     "spark.sql.files.openCostInBytes": "256k",
+    # Loops and sweeps repeat more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column costs several calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
