@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 class StreamJob:
     """One streaming job's feeds, tables and checkpoints."""
@@ -83,7 +86,7 @@ class StreamJob:
         interval, queries = f"{self.poll_seconds} seconds", []
         trigger = {"processingTime": interval} if self.poll_seconds else {"availableNow": True}
         try:
-            with _state_settings(self.spark):
+            with _starting, _state_settings(self.spark):
                 for name, writer in writers.items():
                     writer.option("checkpointLocation", f"{self.output_dir}/checkpoints/{name}")
                     queries.append(writer.trigger(**trigger).start())

@@ -10,11 +10,15 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A time zone far from UTC shows up any result that leans on the session's clock.
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # A time zone far from UTC shows up any result that leans on the session's clock.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "6g",
+        # On small tables the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,4 +1,6 @@
-"""Every job whose result can be stated exactly agrees with its plain SQL."""
+"""Every job runs on empty tables, and agrees with its plain SQL wherever it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,14 +8,38 @@ from playweave.cli import all_jobs
 from playweave.plain_sql import plain_sql
 from tests.support import assert_same_rows, run_sql
 
-EXACT_JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
+JOBS = all_jobs()
+EXACT_JOBS = [name for name, job in JOBS.items() if plain_sql(job)]
+
+
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """A small job leaves most cores idle, so the selected ones run side by side."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT_JOBS])
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_job_scores_nobody_without_rows(results, data, name):
+    found = results[name, data].result().to_pylist()
+    assert not any(row.get("score") or row.get("n_users") for row in found)
 
 
+@pytest.mark.parametrize("data", ["empty_dir", "awkward_dir", "sample_dir"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
-def test_job_agrees_with_plain_sql(spark, request, data, name):
-    data_dir, job = request.getfixturevalue(data), EXACT_JOBS[name]
-    actual, expected = job(spark, data_dir), run_sql(data_dir, plain_sql(job))
-    assert actual.columns == expected.column_names
-    assert expected.num_rows > 0
+def test_job_agrees_with_plain_sql(results, request, data, name):
+    expected = run_sql(request.getfixturevalue(data), plain_sql(JOBS[name]))
+    actual = results[name, data].result()
+    assert actual.column_names == expected.column_names
+    assert expected.num_rows > 0 or data == "empty_dir"
     assert_same_rows(actual, expected)

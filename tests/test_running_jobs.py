@@ -1,14 +1,13 @@
-"""The command line, the shared folder, and jobs on tables without rows."""
+"""The command line and the shared folder."""
 
 from unittest.mock import Mock
 
 import pytest
 
 from playweave.cli import all_jobs, main
-from playweave.plain_sql import plain_sql
 from playweave.sources import files
 from playweave.workspace import SHARED_DIR_SETTING, materialize, scratch_scope, shared_dir
-from tests.support import assert_same_rows, run_sql, text_lines
+from tests.support import text_lines
 
 
 def test_command_line_lists_every_job(capsys):
@@ -43,13 +42,3 @@ def test_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=SHARED_DIR_SETTING):
         shared_dir(cluster)
-
-
-@pytest.mark.parametrize("name", all_jobs())
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    job = all_jobs()[name]
-    result = job(spark, empty_dir).toArrow()
-    if plain_sql(job):
-        assert_same_rows(result, run_sql(empty_dir, plain_sql(job)))
-    else:
-        assert not any(row.get("score") or row.get("n_users") for row in result.to_pylist())
