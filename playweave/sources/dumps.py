@@ -145,4 +145,5 @@ def write_dump(rows: DataFrame, folder: str, layout: Layout) -> None:
         for name in layout.text_fields
     ]
     line = F.concat_ws("\t" if layout.tab_separated else " ", *layout.integer_fields, *texts)
-    rows.select(line).write.mode("overwrite").text(f"{folder}/{layout.name}.txt")
+    path = files.claim_output(rows.sparkSession, f"{folder}/{layout.name}.txt")
+    rows.select(line).write.mode("overwrite").text(path)

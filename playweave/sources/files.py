@@ -43,3 +43,17 @@ def create_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None
         stream.close()
     if filesystem.exists(final) or not filesystem.rename(draft, final):
         raise FileExistsError(f"Another writer has already created {path}")
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Return `path` if a job may write there, and note that it has.
+
+    A rerun replaces its own earlier output, but never something else that lies under that name.
+    """
+    folder, name = path.rsplit("/", 1)
+    claim = f"{folder}/_outputs/{name}.json"
+    if not exists(spark, claim):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} was not written by a job; choose another output folder")
+        create_json(spark, claim, {"output": name})
+    return path

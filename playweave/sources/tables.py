@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playweave.sources.files import claim_output
 from playweave.sources.schemas import TABLE_SCHEMAS
 
 
@@ -20,18 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a job's result, replacing that of an earlier run, and return it as stored."""
-    (
-        frame.write.option("partitionOverwriteMode", "static")
-        .mode("overwrite")
-        .parquet(path, partitionBy=partition_by)
-    )
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+    spark = frame.sparkSession
+    writer = frame.write.option("partitionOverwriteMode", "static").mode("overwrite")
+    writer.parquet(claim_output(spark, path), partitionBy=partition_by)
+    return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def write_report(report: DataFrame, path: str, order: str) -> None:
     """Write the `line` column of a report of a few rows as one text file, in order."""
     lines = report.repartition(1).sortWithinPartitions(order).select("line")
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode("overwrite").text(claim_output(report.sparkSession, path))
 
 
 def content_fingerprint(frame: DataFrame) -> str:

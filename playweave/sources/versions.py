@@ -6,7 +6,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from playweave.sources import files
-from playweave.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -53,10 +52,10 @@ class VersionedFolder:
         return self.spark.read.parquet(f"{self.path(self._published(version))}/{table}")
 
     def publish(self, tables: dict[str, DataFrame], **facts: Any) -> int:
-        """Write the tables as the next version and return its number."""
+        """Write the tables as the next version, over any unfinished attempt; return its number."""
         version = self.count()
         for name, frame in tables.items():
-            write_table(frame, f"{self.path(version)}/{name}")
+            frame.write.mode("overwrite").parquet(f"{self.path(version)}/{name}")
         files.create_json(self.spark, self._manifest_path(version), facts)
         return version
 

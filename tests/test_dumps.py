@@ -93,6 +93,13 @@ def test_rerun_replaces_table_and_quarantine(spark, text_dir, out):
     assert spark.read.parquet(f"{out}/quarantine/artist_lines").isEmpty()
 
 
+def test_a_table_that_no_job_wrote_is_never_replaced(spark, make_data):
+    data_dir = make_data(artists=[(1, 10, "Ten")], artist_lines=[(1, "11\tEleven")])
+    with pytest.raises(FileExistsError):
+        ingest.ingest_artists(spark, data_dir, output_dir=data_dir)
+    assert rows(spark.read.parquet(f"{data_dir}/artists.parquet")) == [(1, 10, "Ten")]
+
+
 def test_validation_writes_the_rejected_lines(spark, text_dir, out):
     ingest.validate_dump_files(spark, str(text_dir), out)
     assert set(spark.read.parquet(f"{out}/rejected_lines.parquet").collect()) == {

@@ -1,5 +1,6 @@
 """Approximate jobs against the exact figures."""
 
+from importlib.resources import files
 from itertools import product
 
 import numpy as np
@@ -13,12 +14,7 @@ from playweave.plans.listening.plays import approx_play_quantiles
 from playweave.plans.serving.recommendations import approx_recommendations
 from tests.support import query, rows, vectors_of
 
-EXACT_AUC = """
-    SELECT model_rank, count(*), avg(auc) FROM (
-        SELECT model_rank, avg((sign(p.score - n.score) + 1) / 2) AS auc
-        FROM ranked_candidates p JOIN ranked_candidates n USING (model_rank, user_id)
-        WHERE p.is_hit AND NOT n.is_hit GROUP BY model_rank, user_id
-    ) GROUP BY model_rank"""
+EXACT_AUC = files("playweave.plans.evaluation").joinpath("exact_mean_auc.sql").read_text()
 
 
 def unit_vectors(frame):
