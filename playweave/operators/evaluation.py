@@ -1,4 +1,4 @@
-"""Judging a model by its top-X overlap, also known as R-precision, with held-out plays.
+"""Scoring a model by its top-X overlap, also known as R-precision, with held-out plays.
 
 A user's X is their number of held-out rows. Their candidates are the model's catalogued artists
 that are not in their history. Their overlap is the number of their distinct held-out artists among

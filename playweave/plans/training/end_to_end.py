@@ -68,16 +68,19 @@ class _Run:
     output_dir: str
 
     def load(self, data: ListeningData) -> None:
+        """Parse the dumps, quarantine bad lines and correct the played artist ids."""
         plays, artists, aliases = (data.dump(layout, self.output_dir) for layout in LAYOUTS)
         self.write("names", winning_names(artists))
         aliases = self.write("aliases", winning_aliases(aliases))
         self.write("canonical_plays", apply_aliases(plays.drop("line_no"), aliases))
 
     def report_top_listeners(self) -> None:
+        """Write the three heaviest listeners with their total and mean."""
         report = reports.user_report(top_users(self.read("canonical_plays")))
         write_report(report, f"{self.output_dir}/top_listeners.txt", "position")
 
     def split(self, method: SplitMethod) -> None:
+        """Store the three splits, and the size and first rows of each."""
         assigned = assign_splits(self.read("canonical_plays"), method=method)
         splits = self.write("splits", assigned, partition_by="split")
         self.write("split_report", reports.split_report(splits))
@@ -86,6 +89,7 @@ class _Run:
         return tuning_sets(self.splits(), self.read("names"))
 
     def test_best(self, trials: list[Trial]) -> dict[str, float | None]:
+        """Report the validation scores, then test and save the winner."""
         report = reports.score_report(trial_table(self.spark, trials), "als_rank")
         write_report(report, f"{self.output_dir}/rank_scores.txt", "als_rank")
         best = best_trial(trials)
@@ -96,6 +100,7 @@ class _Run:
         return {"best_rank": best.settings.rank, "test_score": test_score}
 
     def recommend(self, n: int) -> None:
+        """Store each training user's best artists under the saved model, with their names."""
         lists = recommend(self.best_model.load(), n)
         named = name_recommendations(lists, self.read("names"), self.read("aliases"))
         self.write("recommendations", named.select(_RECOMMENDATION))

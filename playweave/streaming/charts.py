@@ -48,13 +48,14 @@ def _daily_counts(submissions: DataFrame, aliases: DataFrame) -> DataFrame:
         "submission_id", "user_id", "artist_id", utc_date("played_at").alias("play_date")
     )
     plays = apply_aliases(dated.dropna(), aliases)
-    entries = plays.select(
+    # A row enters twice: as its user among the artist's listeners, and as a submission.
+    entries = plays.selectExpr(
         "play_date",
         "artist_id",
-        F.expr("stack(2, TRUE, user_id, FALSE, submission_id) AS (is_listener, id)"),
+        "stack(2, TRUE, user_id, artist_id, FALSE, submission_id, 0L) AS (is_listener, id, scope)",
     )
     return (
-        once_each(entries, *entries.columns)
+        once_each(entries, "play_date", "is_listener", "id", "scope")
         .groupBy("play_date", "artist_id")
         .agg(
             F.count_if("is_listener").alias("n_listeners"),

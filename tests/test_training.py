@@ -1,4 +1,4 @@
-"""Fitted models are judged by held-out accuracy and by what their jobs store."""
+"""Fitted models are checked by held-out accuracy and by what their jobs store."""
 
 from collections import Counter
 from pathlib import Path
