@@ -20,8 +20,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     Spark broadcasts a side only if its size allows, and otherwise shuffles both and splits the
     partitions of hot keys. It declines to split when a neighbouring aggregate or window shares
     the join's partitioning. This join compares keys in a derived form, whose partitioning
-    nothing else shares, so the split always applies. Stateful streams get no such help and are
-    salted.
+    nothing else shares, so any partition past Spark's skew thresholds is split. Stateful streams
+    get no such help and are salted.
     """
     on = [on] if isinstance(on, str) else on
     if rows.isStreaming:
