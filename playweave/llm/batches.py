@@ -1,17 +1,19 @@
 """Feeding texts to Python in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark sizes its batches by rows. Working arrays are several times a slice's bytes, and stay
 # within the processor's cache at this size.
 _SLICE_BYTES = 1 << 20
 
+Tool = TypeVar("Tool")
 Compute = Callable[[pa.Array], dict[str, pa.Array | np.ndarray]]
 
 
@@ -24,27 +26,39 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return name
 
 
+def per_worker(
+    spark: SparkSession, build: Callable[[Any], Tool], source: str | bytes
+) -> Callable[[], Tool]:
+    """A function that gives a task `build(source)`, which each Python worker builds only once.
+
+    A worker keeps its copy of a broadcast from task to task, and drops it after the job.
+    """
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def get() -> Tool:
+        if "tool" not in shared.value:
+            shared.value["tool"] = build(shared.value["source"])
+        return shared.value["tool"]
+
+    return get
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about a megabyte of `text`. No row is cut."""
     for batch in batches:
-        yield from (batch[rows] for rows in _slices(batch["text"]))
+        yield from (batch[rows] for rows in slices(batch["text"]))
 
 
-def add_computed_columns(
-    frame: DataFrame, source: str, schema: str, start: Callable[[], Compute]
-) -> DataFrame:
+def add_computed_columns(frame: DataFrame, source: str, schema: str, compute: Compute) -> DataFrame:
     """Add the columns of `schema`, computed from the column `source`, to every row.
 
-    Each task calls `start` once, for a function from a slice of the column to the new columns.
-    The frame's other columns never leave the JVM.
+    `compute` is given one slice of that column at a time. The others never leave the JVM.
     """
 
     @F.arrow_udf(schema)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = None
         for values in batches:
-            compute = compute or start()
-            parts = [pa.record_batch(compute(values[rows])) for rows in _slices(values)]
+            parts = [pa.record_batch(compute(values[rows])) for rows in slices(values)]
             yield pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
@@ -54,7 +68,8 @@ def add_computed_columns(
     return extended.withColumns({name: F.col(result)[name] for name in names}).drop(result)
 
 
-def _slices(values: pa.Array) -> Iterator[slice]:
+def slices(values: pa.Array) -> Iterator[slice]:
+    """Consecutive ranges of strings or lists, each with about a million bytes or elements."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy()
     _, starts = np.unique(np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES, return_index=True)

@@ -3,9 +3,10 @@
 import os
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playweave.llm.batches import unused_name
 from playweave.operators.joins import lookup
 from playweave.sources.files import locate
 from playweave.sources.tables import table_path
@@ -38,6 +39,16 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_hash() -> Column:
+    """A `text_hash` that tells apart rows which share an id, or lack one."""
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
+def identified_texts(documents: DataFrame) -> DataFrame:
+    """Just `doc_id`, as a long, and `text`."""
+    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else. On plain ASCII the much faster `lower` does the same."""
     translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -49,16 +60,32 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def balanced_sample(examples: DataFrame, label: str, n: int) -> DataFrame:
+def balanced_sample(examples: DataFrame, label: str, n: int, keys: list[str]) -> DataFrame:
     """At most `n` rows, with about an equal share for each value of `label` that has as many.
 
-    Rows are drawn by a hash of `doc_id` and `text`, and come in the order of that `draw`, so the
-    sample does not depend on the table's layout.
+    Rows are drawn by a hash of their `keys`, and come in the order of that `draw`, so the sample
+    does not depend on the table's layout.
     """
     sizes = examples.groupBy(label).agg(F.count("*").alias("_label_size"))
     share = n / sizes.agg(F.count("*")).scalar()
     drawn = lookup(examples, sizes, label).withColumn(
-        "draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+        "draw", F.shiftrightunsigned(F.xxhash64(*keys), 1)
     )
     chosen = drawn.where(F.col("draw") / 2.0**63 * F.col("_label_size") < share)
     return chosen.drop("_label_size").orderBy("draw", label).limit(n)
+
+
+def one_row_each(documents: DataFrame, wanted: DataFrame, content: Column) -> DataFrame:
+    """One whole row for each pair of an id and a value of `content` in the two-column `wanted`.
+
+    Of several such rows the one whose text sorts first stays. The texts are shuffled once.
+    """
+    key, place = unused_name(documents, "key"), unused_name(documents, "place")
+    keys = wanted.toDF("doc_id", "content").select(F.struct("doc_id", "content").alias(key))
+    return (
+        documents.withColumn(key, F.struct("doc_id", content.alias("content")))
+        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy("text")))
+        .where(F.col(place) == 1)
+        .join(keys, key, "left_semi")
+        .drop(key, place)
+    )

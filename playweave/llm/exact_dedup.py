@@ -13,8 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playweave.llm.batches import unused_name
-from playweave.llm.corpus import lower_ascii, whole_text
+from playweave.llm.corpus import lower_ascii, one_row_each, whole_text
 from playweave.session import shuffle_width
 
 
@@ -62,13 +61,5 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
 
     If several rows of a group have its largest id, the one whose text sorts first stays.
     """
-    key, place = unused_name(documents, "key"), unused_name(documents, "place")
-    kept = find_exact_copies(documents).where("kept")
-    digest = _sha256(lower_ascii(whole_text())).alias("digest")
-    return (
-        documents.withColumn(key, F.struct("doc_id", digest))
-        .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy("text")))
-        .where(F.col(place) == 1)
-        .join(kept.select(F.struct("doc_id", "digest").alias(key)), key, "left_semi")
-        .drop(key, place)
-    )
+    kept = find_exact_copies(documents).where("kept").select("doc_id", "digest")
+    return one_row_each(documents, kept, _sha256(lower_ascii(whole_text())))

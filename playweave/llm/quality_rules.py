@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playweave.llm import quantile_sketch
 from playweave.llm.batches import unused_name
-from playweave.llm.corpus import whole_text
+from playweave.llm.corpus import text_hash, whole_text
 from playweave.operators.joins import lookup
 from playweave.workspace import materialize
 
@@ -96,7 +96,7 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     Rows that share an id, or lack one, are told apart by their content.
     """
     key = unused_name(documents, "key")
-    identity = F.struct("doc_id", *_GROUP, _text_hash())
+    identity = F.struct("doc_id", *_GROUP, text_hash())
     rejected = judge_quality(documents, rules).where("NOT kept")
     rejected_keys = rejected.select(F.struct("doc_id", *_GROUP, "text_hash").alias(key)).distinct()
     keyed = documents.withColumn(key, identity)
@@ -113,7 +113,7 @@ def measure_texts(documents: DataFrame) -> DataFrame:
     split = documents.select(
         "doc_id",
         *_GROUP,
-        _text_hash(),
+        text_hash(),
         F.regexp_extract_all(whole_text(), F.lit(_WORD), 0).alias("words"),
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
     )
@@ -204,7 +204,3 @@ def _with_repeated_windows(split: DataFrame) -> DataFrame:
         .withColumn("suspects", F.sort_array(F.transform(suspects, spelt)))
         .withColumn("repeated", with_equal_neighbor("suspects", lambda entry: entry["text"])["at"])
     )
-
-
-def _text_hash() -> Column:
-    return F.xxhash64(whole_text()).alias("text_hash")

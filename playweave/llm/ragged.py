@@ -1,6 +1,5 @@
 """Rows of unequal length in one flat NumPy array, as Arrow holds strings and lists."""
 
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -61,10 +60,14 @@ class Ragged:
         lengths = self.offsets[1:][rows] - starts
         return Ragged.of_lengths(self.values[runs(starts, lengths)], lengths)
 
-    def checksums(self) -> np.ndarray:
-        """The CRC-32 of each row, taken as little-endian unsigned 32-bit integers."""
-        wide = Ragged(self.values.astype("<u4"), self.offsets)
-        return np.fromiter(map(zlib.crc32, wide), np.int64, len(self))
+    def keep(self, wanted: np.ndarray) -> "Ragged":
+        """The same rows with only the values that the mask `wanted` marks."""
+        places = np.flatnonzero(wanted)
+        return Ragged(self.values[places], places.searchsorted(self.offsets))
+
+    def append(self, value: int) -> "Ragged":
+        """The same rows with `value` at the end of each."""
+        return Ragged.of_lengths(np.insert(self.values, self.offsets[1:], value), self.lengths + 1)
 
     def to_lists(self) -> pa.Array:
         """The rows as Arrow lists."""
@@ -72,8 +75,9 @@ class Ragged:
 
     def to_binary(self) -> pa.Array:
         """The bytes of each row, without a copy."""
-        buffers = [pa.py_buffer(self.offsets * self.values.itemsize), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, *buffers])
+        offsets = pa.array(self.offsets * self.values.itemsize, pa.int32())
+        buffers = [None, offsets.buffers()[1], pa.py_buffer(self.values.view(np.uint8))]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
 
 
 def runs(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
