@@ -7,12 +7,20 @@ The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, qua
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.llm.corpus import read_corpus
+from playweave.llm.corpus import in_fold, read_corpus, vocabulary_path
 from playweave.llm.exact_dedup import find_exact_copies
+from playweave.llm.jaccard_join import near_duplicate_groups
+from playweave.llm.language_id import fit_language_model, identify_languages
+from playweave.llm.packing import cut_pieces, pack_pieces
 from playweave.llm.quality_rules import BASE_COUNTS, judge_quality
+from playweave.llm.sentence_pieces import encode_pieces
+from playweave.llm.token_shards import TokenStore
+from playweave.llm.tokenizing import Vocabulary
+from playweave.llm.toxicity import fit_toxicity_model, score_toxicity
 from playweave.llm.url_filter import UrlRule, judge_urls, url_path
 from playweave.operators.joins import lookup
 from playweave.sources.tables import table_path
+from playweave.workspace import job_dir
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -23,6 +31,28 @@ URL_RULES = (
 )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter are `held_out` of training, to judge it by."""
+    documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = in_fold(2, 4)
+    identified = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a third are `held_out` of training.
+
+    `predicted` holds the score to 0.7 everywhere, and `flagged` to the language's own threshold.
+    """
+    documents, held_out = read_corpus(spark, data_dir, "documents"), in_fold(1, 3)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out)
+    scored = score_toxicity(documents, fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged"
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell every document which of its exact copies stays, and how many there are."""
     copies = find_exact_copies(read_corpus(spark, data_dir, "documents"))
@@ -52,3 +82,49 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
     )
     return judge_urls(pages, outcomes, URL_RULES)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return near_duplicate_groups(read_corpus(spark, data_dir, "documents")).drop("text_hash")
+
+
+def sentence_piece_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode every document with the SentencePiece model, and digest both results."""
+    model_path = vocabulary_path("piece_bpe_32k.model", tokenizer_dir)
+    encoded = encode_pieces(read_corpus(spark, data_dir, "documents"), model_path, round_trip=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("ARRAY<STRING>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def stored_token_digests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write the corpus as a token store, and read back every document's place and checksum."""
+    vocabulary = Vocabulary(spark, vocabulary_path("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    folder = f"{job_dir(spark, output_dir, 'token-store')}/tokens"
+    store = TokenStore.write(read_corpus(spark, data_dir, "documents"), vocabulary, folder)
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Place every piece of every document in a sequence of at most 1,024 tokens."""
+    return packing_plan(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of these documents, with a checksum in place of its ids."""
+    path = vocabulary_path("byte_bpe_50k.json", tokenizer_dir)
+    pieces = cut_pieces(documents, Vocabulary(documents.sparkSession, path, end_id=2))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
