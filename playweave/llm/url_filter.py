@@ -85,8 +85,8 @@ def host_reputations(
 ) -> DataFrame:
     """The posterior `bad_share` and its `lower_bound` for every `site` in either table.
 
-    A site is a host without user, port and final dot. The bound is Wilson's, applied to the
-    posterior's mean and weight.
+    A site is a host without user, port and final dot. The bound lies `z` of the posterior's
+    standard deviations below its mean.
     """
     observed = pages.select("url").unionByName(outcomes.select("url", "is_bad"), True)
     sites = materialize(
@@ -104,9 +104,9 @@ def host_reputations(
     for key, members in (("suffix", totals("suffix", "domain")), ("domain", sites)):
         level = _shrink(lookup(members, level.select(key, F.col("posterior").alias("parent")), key))
 
-    share, slack = F.expr("posterior.bad / posterior.all"), settings.z**2 / F.col("posterior.all")
-    margin = F.sqrt(slack * share * (1 - share) + slack * slack / 4)
-    lower_bound = (share + slack / 2 - margin) / (1 + slack)
+    share = F.col("posterior.bad") / F.col("posterior.all")
+    deviation = F.sqrt(share * (1 - share) / (F.col("posterior.all") + 1))
+    lower_bound = F.greatest(share - settings.z * deviation, F.lit(0.0))
     return level.select("site", share.alias("bad_share"), lower_bound.alias("lower_bound"))
 
 
