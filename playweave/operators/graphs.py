@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playweave.operators.joins import lookup, mark_members
-from playweave.workspace import materialize
+from playweave.workspace import materialize, release, supersede
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     walks = materialize(mark_members(first_hops, moving.select("node"), "target", "is_open"))
     n_open, distance = walks.where("is_open").count(), 1
     while n_open:
-        walks = materialize(walks.where("NOT is_open").unionByName(_doubled(walks)))
+        walks = supersede(walks, walks.where("NOT is_open").unionByName(_doubled(walks)))
         n_before, n_open, distance = n_open, walks.where("is_open").count(), 2 * distance
         # Once a pass closes no walk, the open ones are all looped; they need only have been
         # everywhere they can reach.
@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = ends.groupBy("node").agg(F.min_by("neighbor", priority).alias("label"))
         merge = materialize(_relabel(_relabel(first, first, "label"), first, "label"))
         contracted = _relabel(_relabel(links, merge, "one"), merge, "other")
-        links = materialize(_without_repeats(contracted))
+        links = supersede(links, _without_repeats(contracted))
         merges.append(merge)
 
     labels = edges.selectExpr("explode(array(one, other)) AS node").distinct()
@@ -72,6 +72,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in merges:
         labels = _relabel(labels, merge, "label")
     labels = materialize(labels)
+    release(links, *merges)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return lookup(labels, smallest, "label").drop("label")
 

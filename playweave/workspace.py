@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 _ROW_GROUP_BYTES = 8 << 20
 
 _scope_dir: ContextVar[str | None] = ContextVar("scope_dir", default=None)
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,7 +44,8 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute `frame` once into a scratch table and return that table, read by `spark` if given.
 
     This cuts the lineage, and gives the optimizer the true size of the result when it weighs a
-    broadcast. The table lasts until the enclosing `scratch_scope` ends, or else the application.
+    broadcast. The table lasts until it is given to `release`, or the enclosing `scratch_scope` or
+    else the application ends.
     """
     spark = spark or frame.sparkSession
     scope = _scope_dir.get()
@@ -51,7 +54,25 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     if scope is None:
         filesystem, scratch = files.locate(spark, path)
         filesystem.deleteOnExit(scratch)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame | None) -> None:
+    """Free tables from `materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if table is not None and (path := _scratch_paths.pop(table, None)):
+            filesystem, scratch = files.locate(table.sparkSession, path)
+            filesystem.cancelDeleteOnExit(scratch)
+            filesystem.delete(scratch, True)
+
+
+def supersede(previous: DataFrame | None, frame: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and free the one before."""
+    table = materialize(frame)
+    release(previous)
+    return table
 
 
 @contextmanager

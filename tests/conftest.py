@@ -26,9 +26,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
     """The generated tables, at a size where listeners' tastes can be learnt."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(data_root):
+    """The generated tables at ten times that size."""
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import pytest
 
 from playweave.cli import all_jobs, main
 from playweave.sources import files
-from playweave.workspace import SHARED_DIR_SETTING, materialize, scratch_scope, shared_dir
+from playweave.workspace import SHARED_DIR_SETTING, materialize, release, scratch_scope, shared_dir
 from tests.support import text_lines
 
 
@@ -36,6 +36,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(
     assert files.exists(spark, kept) and not files.exists(spark, freed)
 
 
+def test_release_frees_only_tables_that_were_materialized(spark):
+    table = materialize(spark.range(3))
+    path = table.inputFiles()[0]
+    release(table.select("id"), spark.read.parquet(path), None)
+    assert files.exists(spark, path)
+    release(table)
+    assert not files.exists(spark, path)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
