@@ -1,10 +1,14 @@
 """Aggregates over tables of vectors."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playweave.functions import vectors
+from playweave.session import shuffle_width
 
 
 def directions(frame: DataFrame, rank: int) -> DataFrame:
@@ -15,17 +19,16 @@ def directions(frame: DataFrame, rank: int) -> DataFrame:
 
 
 def gram_matrix(frame: DataFrame, rank: int) -> np.ndarray:
-    """The sum of the outer products of all `features`: `rank` squared numbers for any table."""
-    rows = (
-        frame.select("features", F.posexplode("features").alias("row", "factor"))
-        .groupBy("row")
-        .agg(*(F.expr(f"sum(double(factor) * features[{i}])") for i in range(rank)))
-        .collect()
-    )
-    gram = np.zeros((rank, rank))
-    for row, *sums in rows:
-        gram[row] = sums
-    return gram
+    """The sum of the outer products of all `features`, from one partial sum per task."""
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (vectors.to_matrix(batch["features"], rank) for batch in batches)
+        gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((rank, rank)))
+        yield pa.record_batch({"gram": [gram.ravel()]})
+
+    parts = frame.select("features").coalesce(shuffle_width(frame.sparkSession))
+    sums = parts.mapInArrow(partial_sum, "gram ARRAY<DOUBLE>").collect()
+    return np.reshape([row.gram for row in sums], (-1, rank, rank)).sum(axis=0)
 
 
 def sum_vectors(frame: DataFrame, key: str, column: str) -> DataFrame:

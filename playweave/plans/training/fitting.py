@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playweave.operators.activity import rows_per_id, with_dense_ids
 from playweave.operators.least_squares import AlsSettings
 from playweave.operators.recommending import name_recommendations, recommend
-from playweave.operators.splits import TRAIN, rows_of
-from playweave.operators.training import Trainer, train_implicit
+from playweave.operators.splits import TRAIN, assign_splits, rows_of
+from playweave.operators.training import train_implicit
 from playweave.plans.inputs import SERVING_RANK, ListeningData
 from playweave.sources.models import ModelStore
 from playweave.sources.tables import write_table
@@ -29,10 +29,10 @@ def train_implicit_model(
 
     Any field of `AlsSettings` may be given.
     """
-    trainer = Trainer(rows_of(ListeningData(spark, data_dir).splits(), TRAIN))
+    train = _training_rows(ListeningData(spark, data_dir))
     store = ModelStore(spark, f"{job_dir(spark, output_dir, 'train_implicit_model')}/model")
-    saved = store.load(store.save(trainer.fit(AlsSettings(**settings))))
-    return trainer.ids.select("side", "id", "n_rows").join(saved.vectors(), ["side", "id"])
+    saved = store.load(store.save(train_implicit(train, AlsSettings(**settings))))
+    return rows_per_id(train).join(saved.vectors(), ["side", "id"])
 
 
 def recommend_named_artists(
@@ -53,7 +53,11 @@ def recommend_named_artists(
         users = data.table("rec_requests")
     elif not isinstance(users, DataFrame):
         users = spark.createDataFrame([(user,) for user in users], "user_id BIGINT")
-    model = train_implicit(rows_of(data.splits(), TRAIN), AlsSettings(rank))
+    model = train_implicit(_training_rows(data), AlsSettings(rank))
     named = name_recommendations(recommend(model.for_users(users), n), data.names(), data.aliases())
     output_dir = job_dir(spark, output_dir, "recommend_named_artists")
     return write_table(named, f"{output_dir}/recommendations.parquet")
+
+
+def _training_rows(data: ListeningData) -> DataFrame:
+    return rows_of(assign_splits(data.plays()), TRAIN)

@@ -11,7 +11,7 @@ from playweave.sources.versions import VersionedFolder
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Numbered versions of a model, one of which is current.
+    """Numbered versions of a model, at most one of which is current.
 
     The manifest that publishes a version also names the current one, so a model is saved and
     promoted in a single step.
@@ -31,23 +31,23 @@ class ModelStore:
             {"users": model.users, "artists": model.artists},
             rank=model.rank,
             settings=model.settings,
-            current=version if promote or version == 0 else self.current_version(),
+            current=version if promote else self.current_version(),
             **facts,
         )
 
-    def current_version(self) -> int:
-        """The number of the version in service."""
-        return self.versions.manifest()["current"]
+    def current_version(self) -> int | None:
+        """The number of the version in service, if any has been promoted."""
+        return self.versions.manifest()["current"] if self.versions.count() else None
 
     def load(self, version: int | None = None) -> FactorModel:
-        """A saved model, by default the current one."""
+        """A saved model, by default the current one, or the newest if none is current."""
         version = self.current_version() if version is None else version
         manifest = self.versions.manifest(version)
         users, artists = (self.versions.read(side, version) for side in ("users", "artists"))
         return FactorModel(manifest["rank"], users, artists, manifest["settings"])
 
     def load_or_import(self, model: FactorModel) -> FactorModel:
-        """The current model; an empty store first takes a copy of `model`."""
-        if not self.versions.count():
+        """The current model; a store without one first takes a copy of `model`."""
+        if self.current_version() is None:
             self.save(model, origin="imported")
         return self.load()
