@@ -1,16 +1,12 @@
 """The graph that links users to the artists they play: its dense core and its communities."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import or_zero
 from playweave.operators.activity import SIDES, one_side, rows_per_id, stack_sides
 from playweave.operators.joins import lookup
-from playweave.workspace import materialize
-
-_FEWEST_SEEDS = 128
+from playweave.workspace import materialize, release, supersede
 
 
 def dense_core(links: DataFrame, min_artists: int, min_listeners: int) -> DataFrame:
@@ -22,8 +18,9 @@ def dense_core(links: DataFrame, min_artists: int, min_listeners: int) -> DataFr
     minimum = F.when(F.col("side") == "user", min_artists).otherwise(min_listeners)
     stays = F.col("n_rows") >= minimum
     n_stored, remaining = links.count(), links
+    degrees = rewritten = None
     while True:
-        degrees = materialize(rows_per_id(remaining))
+        degrees = supersede(degrees, rows_per_id(remaining))
         n_ends, n_peeled = degrees.agg(or_zero(F.sum("n_rows")), F.count_if(~stays)).first()
         if not n_peeled:
             return remaining
@@ -32,7 +29,7 @@ def dense_core(links: DataFrame, min_artists: int, min_listeners: int) -> DataFr
             survivors = one_side(degrees.where(stays), side).select(key)
             remaining = lookup(remaining, survivors, key, "left_semi")
         if n_ends < n_stored:
-            links = remaining = materialize(remaining)
+            links = remaining = rewritten = supersede(rewritten, remaining)
             n_stored = n_ends // 2
 
 
@@ -41,34 +38,20 @@ def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
     Users and artists take turns to join the community that is best given the other side (Barber,
     "Modularity and community detection in bipartite networks", 2007). No turn can lower the
-    modularity or leave it negative; turns end when one adds less than `min_gain`. Communities grow
-    from the most listened artists, and most of them are soon absorbed by others.
+    modularity or leave it negative. Every artist starts as a community of its own, and turns end
+    when both sides together add less than the share `min_gain` to the modularity.
     """
     n_links = max(links.count(), 1)
     degrees = materialize(rows_per_id(links).withColumnRenamed("n_rows", "n_links"))
-    labels = {"user": materialize(_seed_users(links, degrees, n_links))}
-    side, other, modularity = "artist", "user", -math.inf
+    artists = one_side(degrees, "artist").withColumn("community", F.col("artist_id"))
+    users, reached = None, 0.0
     while True:
-        labels[side] = materialize(_best_communities(links, degrees, side, labels[other], n_links))
-        (total_gain,) = labels[side].agg(or_zero(F.sum("gain"))).first()
-        if total_gain / n_links - modularity <= min_gain:
-            return stack_sides(labels["user"].drop("gain"), labels["artist"])
-        side, other, modularity = other, side, total_gain / n_links
-
-
-def _seed_users(links: DataFrame, degrees: DataFrame, n_links: int) -> DataFrame:
-    """Users choose among the seed artists; one who plays none starts with their lowest artist."""
-    artists = one_side(degrees, "artist")
-    n_seeds = max(_FEWEST_SEEDS, math.isqrt(artists.count()))
-    seeds = artists.orderBy(F.desc("n_links"), "artist_id").limit(n_seeds)
-    seeds = seeds.withColumn("community", F.col("artist_id"))
-    chosen = _best_communities(links, degrees, "user", seeds, n_links).drop("n_links")
-    return (
-        links.groupBy("user_id")
-        .agg(F.count("*").alias("n_links"), F.min("artist_id").alias("lowest"))
-        .join(chosen, "user_id", "left")
-        .select("user_id", "n_links", F.coalesce("community", "lowest").alias("community"))
-    )
+        users = supersede(users, _best_communities(links, degrees, "user", artists, n_links))
+        artists = supersede(artists, _best_communities(links, degrees, "artist", users, n_links))
+        before, (reached,) = reached, artists.agg(or_zero(F.sum("gain"))).first()
+        if reached - before <= min_gain * abs(before):
+            release(degrees)
+            return stack_sides(users.drop("gain"), artists)
 
 
 def _best_communities(

@@ -82,7 +82,15 @@ def test_communities_cover_every_id_and_have_modularity(spark, request, data, le
     assert modularity(query(data_dir, "SELECT * FROM links"), members) >= least
 
 
-def test_islands_without_a_seed_become_communities_too(spark):
+def test_small_islands_become_communities(spark):
     links = [(user, user // 2 * 2 + step) for user in range(600) for step in (0, 1)]
     members = find_communities(spark.createDataFrame(links, LINKS)).collect()
     assert modularity(links, members) == pytest.approx(1 - 1 / 300)
+
+
+def test_a_hit_that_everyone_plays_swallows_no_scene(spark):
+    links = [(user, user // 10 * 10 + step) for user in range(10_000) for step in range(10)]
+    links += [(user, -1) for user in range(10_000)]
+    members = find_communities(spark.createDataFrame(links, LINKS)).collect()
+    assert len({row.community for row in members}) == 1000
+    assert modularity(links, members) > 0.9
