@@ -1,7 +1,5 @@
-"""Making a model's taste space visible: segments of users and a map of artists."""
+"""Segments of users with like tastes."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,16 +7,8 @@ from pyspark.sql import functions as F
 
 from playweave.functions import vectors
 from playweave.operators.linear_algebra import directions
-from playweave.operators.ranking import hash_sample
-from playweave.operators.vector_search import VectorIndex
 from playweave.workspace import materialize
 
-N_LANDMARKS = 512
-
-_LANDMARKS_PER_ARTIST = 4
-_LANDMARK_NEIGHBORS = 12
-_LAYOUT_STEPS = 400
-
 
 def segment_users(
     users: DataFrame, rank: int, n_segments: int, seed: int
@@ -43,53 +33,3 @@ def segment_users(
         "user_id", "segment", vectors.distance("features", "mean", rank).alias("distance")
     )
     return users.select("user_id").join(distances, "user_id", "left"), segments
-
-
-def map_artists(artists: DataFrame, rank: int, n_landmarks: int = N_LANDMARKS) -> DataFrame:
-    """`x` and `y` between -1 and 1 for each artist, like directions close together.
-
-    A fixed number of sampled landmarks is laid out first. Every artist is then placed among its
-    nearest landmarks, weighted by nearness. An all-zero vector has no place and gets nulls.
-    """
-    unit = directions(artists, rank)
-    landmarks = materialize(hash_sample(unit, "artist_id", n_landmarks)).toDF("item_id", "features")
-    sample = landmarks.toArrow().sort_by("item_id")
-    x, y = _lay_out(vectors.to_matrix(sample["features"], rank)).T
-    layout = artists.sparkSession.createDataFrame(
-        pa.table({"item_id": sample["item_id"], "x": x, "y": y})
-    )
-
-    queries = unit.withColumnRenamed("artist_id", "query_id")
-    nearest = VectorIndex(landmarks, rank).search(queries, _LANDMARKS_PER_ARTIST)
-    weight = F.greatest(1 - F.col("score"), F.lit(1e-9)) ** -3
-    places = (
-        nearest.join(F.broadcast(layout), "item_id")
-        .groupBy(F.col("query_id").alias("artist_id"))
-        .agg(*((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in "xy"))
-    )
-    return artists.select("artist_id").join(places, "artist_id", "left")
-
-
-def _lay_out(points: np.ndarray) -> np.ndarray:
-    """Place unit vectors in the plane by t-SNE (van der Maaten and Hinton, 2008)."""
-    n = len(points)
-    layout, velocity = np.zeros((n, 2)), np.zeros((n, 2))
-    if n < 2:
-        return layout
-    components, spreads, _ = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
-    layout[:, : len(spreads)] = 0.01 * (components * spreads)[:, :2]
-
-    cosines = points @ points.T - 3 * np.eye(n)
-    attraction = np.zeros((n, n))
-    nearest = np.argsort(-cosines, axis=1)[:, : min(_LANDMARK_NEIGHBORS, n // 2)]
-    np.put_along_axis(attraction, nearest, 1, axis=1)
-    attraction = (attraction + attraction.T) / (2 * attraction.sum())
-    for step in range(_LAYOUT_STEPS):
-        squares = (layout**2).sum(axis=1)
-        closeness = 1 / (1 + squares[:, None] + squares - 2 * layout @ layout.T)
-        exaggeration = 4 if step < _LAYOUT_STEPS // 4 else 1
-        forces = (exaggeration * attraction - closeness / (closeness.sum() - n)) * closeness
-        velocity = 0.8 * velocity + n / 4 * (forces @ layout - forces.sum(axis=1)[:, None] * layout)
-        layout = layout + velocity
-    layout -= layout.mean(axis=0)
-    return layout / max(np.abs(layout).max(), 1e-9)

@@ -38,11 +38,16 @@ _MATCHES = from_arrow_schema(MATCH_SCHEMA)
 _RESULT = ["query_id", "position", "item_id", "score"]
 
 
+def most_per_block(rank: int) -> int:
+    """How many vectors fit in `BLOCK_BYTES`."""
+    return BLOCK_BYTES // (8 * (rank + 4))
+
+
 class VectorIndex:
     """Exact search over `items`, a table of distinct `item_id` and `features` of length `rank`."""
 
     def __init__(self, items: DataFrame, rank: int, block_size: int | None = None):
-        block_size = block_size or BLOCK_BYTES // (8 * (rank + 4))
+        block_size = block_size or most_per_block(rank)
         self.rank, self.block_size = rank, block_size
         self._head, self._tail = items.select("item_id", "features"), None
         head_rows = self._head.limit(block_size + 1).toArrow()

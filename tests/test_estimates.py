@@ -22,8 +22,10 @@ def unit_vectors(frame):
 
 
 def nearest(points, n):
-    distances = np.linalg.norm(points[:, None] - points, axis=2) + 1e9 * np.eye(len(points))
-    return np.argsort(distances, axis=1)[:, :n]
+    squares = (points**2).sum(axis=1)
+    distances = squares - 2 * points @ points.T
+    np.fill_diagonal(distances, np.inf)
+    return np.argpartition(distances, n, axis=1)[:, :n]
 
 
 def test_listener_sketches_are_close_bounded_and_mergeable(spark, make_data, out):
@@ -61,15 +63,19 @@ def test_sampled_auc_is_within_a_hundredth(spark, request, data):
     assert rows(approx_mean_auc(spark, data_dir)) == expected
 
 
-def test_near_best_artists_are_nearly_all_among_the_best(spark, sample_dir):
-    twentieth = "SELECT user_id, score FROM ranked_scores WHERE model_rank = 20 AND position = 19"
-    bars = dict(query(sample_dir, twentieth))
-    found = rows(approx_recommendations(spark, sample_dir))
+@pytest.mark.parametrize("data", ["sample_dir", "larger_dir"])
+def test_near_best_artists_are_nearly_all_among_the_best(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    model = ListeningData(spark, data_dir).model(20)
+    artists = np.array(list(vectors_of(model.artists).values()))
+    users = sorted(vectors_of(model.users).items())
+    bars = {user: np.sort(artists @ vector)[-20] - 1e-12 for user, vector in users}
+    found = sorted(approx_recommendations(spark, data_dir).collect())
     assert [row[:2] for row in found] == list(product(bars, range(20)))
-    assert np.mean([score >= bars[user] for user, _, _, score in found]) >= 0.9
+    assert 0.9 <= np.mean([score >= bars[user] for user, _, _, score in found]) < 1
 
 
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "larger_dir"])
 def test_similar_artists_are_nearly_all_among_the_nearest(spark, request, data):
     data_dir = request.getfixturevalue(data)
     unit = unit_vectors(ListeningData(spark, data_dir).model().artists)
@@ -101,9 +107,11 @@ def test_segments_are_tight_and_settled(spark, sample_dir, out):
     np.testing.assert_allclose([mean for _, _, mean in saved], means, atol=1e-12)
 
 
-def test_map_keeps_neighbors_better_than_a_flat_projection(spark, sample_dir):
-    artists = ListeningData(spark, sample_dir).model().artists
-    mapped = taste_space.artist_taste_map(spark, sample_dir)
+@pytest.mark.parametrize(("data", "least"), [("sample_dir", 0.5), ("larger_dir", 0.3)])
+def test_map_keeps_neighbors_better_than_a_flat_projection(spark, request, data, least):
+    data_dir = request.getfixturevalue(data)
+    artists = ListeningData(spark, data_dir).model().artists
+    mapped = taste_space.artist_taste_map(spark, data_dir)
     places = {row.artist_id: (row.x, row.y) for row in mapped.collect()}
     assert places.keys() == vectors_of(artists).keys()
     unit = unit_vectors(artists)
@@ -115,4 +123,12 @@ def test_map_keeps_neighbors_better_than_a_flat_projection(spark, sample_dir):
         return np.mean([np.isin(a, b) for a, b in zip(nearest(layout, 10), nearest(points, 10))])
 
     assert np.abs(drawn).max() <= 1 + 1e-9
-    assert kept(drawn) > max(0.5, 1.5 * kept(projected))
+    assert kept(drawn) > max(least, 1.5 * kept(projected))
+
+
+def test_map_divides_even_a_crowd_of_equal_vectors(spark, make_data):
+    crowd = [(artist, 2, [1.0, 2.0]) for artist in range(40)]
+    data_dir = make_data(artist_factors=[*crowd, (40, 2, [-1.0, 0.0]), (41, 2, [0.0, 0.0])])
+    *placed, nowhere = rows(taste_space.artist_taste_map(spark, data_dir, 2, region_size=16))
+    assert len(placed) == 41 and np.abs([row[2:] for row in placed]).max() <= 1
+    assert nowhere == (41, None, None, None)

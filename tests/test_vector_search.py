@@ -83,7 +83,7 @@ def test_approximate_index_reaches_its_recall_without_searching_everything(spark
     points[:n_copies] = points[0]
     unit = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
     items = spark.createDataFrame(as_table("item_id", unit))
-    index = ApproximateIndex(items, 6, block_size=100, group_size=60)
+    index = ApproximateIndex(items, 6)
     found = index.search(spark.createDataFrame(as_table("query_id", unit)), 10).collect()
 
     exact = exhaustive(unit, unit, dict.fromkeys(unit, 10), {})
