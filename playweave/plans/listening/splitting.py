@@ -56,7 +56,7 @@ def split_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 def split_report(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Show each split's size and first rows on one line."""
-    return reports.split_report(ListeningData(spark, data_dir).splits(), n)
+    return reports.split_report(splits.assign_splits(ListeningData(spark, data_dir).plays()), n)
 
 
 def split_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:

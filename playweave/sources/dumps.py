@@ -1,5 +1,6 @@
 """The three text layouts in which play counts, artist names and aliases are exchanged."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -58,25 +59,30 @@ def is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """`line_no` and `line` of a text file, a folder of text files or a table of lines.
 
     Text lines are numbered from 1, through the files in the order of their names. Each file split
-    numbers its own lines and is shifted by the sizes of the splits before it.
+    numbers its own lines and is shifted by the sizes of the splits before it. The lines are read
+    once, and stored in a scratch table after the row-by-row step `prepare`.
     """
     if is_line_table(path):
-        return spark.read.schema(LINES).parquet(path)
+        return materialize(prepare(spark.read.schema(LINES).parquet(path)))
     split = ["file_path", "file_block_start"]
     lines = materialize(
         spark.read.schema("line STRING")
         .text(path)
         .select("line", *(f"_metadata.{name}" for name in split))
         .withColumn("serial", F.monotonically_increasing_id())
+        .transform(prepare)
     )
     sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     ends = with_running_totals(sizes, [], split, last_line_no=F.col("size"))
     line_no = F.col("last_line_no") - (F.col("last") - F.col("serial"))
-    return lines.join(ends, split).select(line_no.alias("line_no"), "line")
+    content = lines.drop(*split, "serial").columns
+    return lines.join(ends, split).select(line_no.alias("line_no"), *content)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -107,8 +113,8 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def read_dump(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """A dump parsed once into a scratch table. Only rejected lines keep their text."""
-    parsed = parse_lines(read_lines(spark, path), layout)
-    return materialize(parsed.withColumn("line", F.when(~F.col("is_accepted"), F.col("line"))))
+    text = {"line": F.when(~F.col("is_accepted"), F.col("line"))}
+    return read_lines(spark, path, lambda lines: parse_lines(lines, layout).withColumns(text))
 
 
 def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
