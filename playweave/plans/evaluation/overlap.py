@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from playweave.functions.numbers import size_band
 from playweave.operators import evaluation
-from playweave.operators.factor_model import FactorModel, popularity_model
+from playweave.operators.factor_model import popularity_model
 from playweave.operators.joins import join_pairs, lookup
 from playweave.operators.reports import score_report
 from playweave.operators.splits import TEST, TRAIN, VALIDATION, rows_of
-from playweave.plans.inputs import SERVING_RANK, ListeningData, split_holdout
+from playweave.plans.inputs import SERVING_RANK, ListeningData, ModelChoice, split_holdout
 from playweave.session import run_side_by_side
-from playweave.sources.models import ModelStore
 
 
 def candidate_counts(spark: SparkSession, data_dir: str, rank: int = SERVING_RANK) -> DataFrame:
@@ -45,7 +44,7 @@ def user_overlap_scores(spark: SparkSession, data_dir: str, rank: int = SERVING_
 def evaluate_stored_model(
     spark: SparkSession,
     data_dir: str,
-    model: FactorModel | int | str = SERVING_RANK,
+    model: ModelChoice = SERVING_RANK,
     heldout: DataFrame | None = None,
 ) -> DataFrame:
     """Score a model by its mean overlap with held-out plays, by default the later ones.
@@ -53,10 +52,7 @@ def evaluate_stored_model(
     `model` is the rank of a stored model, the folder of a saved one, or a `FactorModel`.
     """
     data = ListeningData(spark, data_dir)
-    if isinstance(model, int):
-        model = data.model(model)
-    elif isinstance(model, str):
-        model = ModelStore(spark, model).load()
+    model = data.model(model)
     heldout = data.later_plays() if heldout is None else heldout
     return evaluation.evaluate(model, evaluation.Holdout.of(heldout, data.plays(), data.catalog()))
 

@@ -14,11 +14,15 @@ from playweave.operators.factor_model import FactorModel
 from playweave.operators.splits import TRAIN, assign_splits, rows_of
 from playweave.session import run_side_by_side
 from playweave.sources.dumps import Layout, find_dump, load_dump
-from playweave.sources.tables import read_table
+from playweave.sources.models import ModelStore
+from playweave.sources.tables import files_fingerprint, find_table, read_table
 from playweave.workspace import materialize
 
 DumpPaths = Mapping[str, str] | None
 
+# The rank of one of the data folder's models, the folder of a `ModelStore`, or a model itself.
+ModelChoice = int | str | FactorModel
+
 SERVING_RANK = 10
 
 _MODELS_AT_ONCE = 3
@@ -49,6 +53,11 @@ class ListeningData:
         """A table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes when any of these tables does."""
+        paths = [find_table(self.spark, self.data_dir, name) for name in names]
+        return files_fingerprint(self.spark, paths)
+
     def aliases(self) -> DataFrame:
         """The winning alias of each misspelt id."""
         return winning_aliases(self.table("artist_aliases"))
@@ -91,9 +100,11 @@ class ListeningData:
         """The 'user' or 'artist' vectors of a stored model. Their ids take no alias hop."""
         return self.table(f"{side}_factors").where(F.col("model_rank") == rank).drop("model_rank")
 
-    def model(self, rank: int = SERVING_RANK) -> FactorModel:
-        """The stored model of a rank."""
-        return FactorModel(rank, self.vectors("user", rank), self.vectors("artist", rank))
+    def model(self, choice: ModelChoice = SERVING_RANK) -> FactorModel:
+        """The model that a job is asked to use."""
+        if isinstance(choice, int):
+            return FactorModel(choice, self.vectors("user", choice), self.vectors("artist", choice))
+        return ModelStore(self.spark, choice).load() if isinstance(choice, str) else choice
 
     def model_ranks(self, table: str = "user_factors") -> set[int]:
         """The ranks that have vectors in a factor table."""

@@ -3,6 +3,9 @@
 Each job keeps its table in a `VersionedFolder`. The first run copies the table from the data
 folder; every merge then publishes a whole new version, so a stop leaves the old table or the new.
 A version also carries the columns that say what its merge changed.
+
+After a merge of plays, artists or aliases, any job can take the `output_dir` as its data folder. It
+then reads the newest merged tables, and the original folder's others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +17,7 @@ from playweave.operators.catalog import canonicalize_plays, winning_aliases, win
 from playweave.operators.joins import PAIR, join_pairs, lookup
 from playweave.plans.inputs import DumpPaths, ListeningData
 from playweave.sources.dumps import ALIAS_LAYOUT, ARTIST_LAYOUT, PLAY_LAYOUT
-from playweave.sources.tables import content_fingerprint
+from playweave.sources.tables import content_fingerprint, link_table
 from playweave.sources.versions import VersionedFolder
 from playweave.workspace import job_dir, materialize
 
@@ -27,6 +30,7 @@ def upsert_play_dump(
     data = ListeningData(spark, data_dir, dump_paths)
     initial = pair_totals(data.submitted_plays())
     store = _open_store(spark, f"{output_dir}/play_table", plays=initial)
+    link_table(spark, output_dir, "plays", "play_table", "plays", data_dir)
     stored = store.read("plays").select(*PAIR, F.col("play_count").alias("old_count"))
     dump = pair_totals(data.dump(PLAY_LAYOUT, output_dir))
     old, new = F.col("old_count"), F.col("play_count")
@@ -45,7 +49,8 @@ def upsert_artist_catalog(
     """Merge the artist dump into the stored catalogue, adding and renaming artists."""
     output_dir = job_dir(spark, output_dir, "upsert_artist_catalog")
     data = ListeningData(spark, data_dir, dump_paths)
-    store = _open_store(spark, f"{output_dir}/catalog", artists=data.names())
+    store = _open_store(spark, f"{output_dir}/catalog", artists=_as_entries(data.names()))
+    link_table(spark, output_dir, "artists", "catalog", "artists", data_dir)
     stored = store.read("artists").selectExpr("artist_id", "artist_name AS old_name", "1 AS stored")
     dump = winning_names(data.dump(ARTIST_LAYOUT, output_dir))
     old, new = F.col("old_name"), F.col("artist_name")
@@ -55,7 +60,7 @@ def upsert_artist_catalog(
         F.coalesce(new, old).alias("artist_name"),
         _change_kind(F.col("stored").isNotNull(), old, new, "renamed"),
     )
-    return store.read("artists", store.publish({"artists": merged}))
+    return store.read("artists", store.publish({"artists": _as_entries(merged)})).drop("line_no")
 
 
 def apply_new_aliases(
@@ -63,17 +68,26 @@ def apply_new_aliases(
 ) -> DataFrame:
     """Merge the alias dump into the stored aliases, move the plays affected and list the moves.
 
-    The aliases and the canonical plays are published in one version, so they always agree.
+    The aliases, the canonical plays and the moves are published in one version, so they always
+    agree. Given the same dump again, the job writes nothing and returns that version's moves.
     """
     output_dir = job_dir(spark, output_dir, "apply_new_aliases")
     data = ListeningData(spark, data_dir, dump_paths)
     store = _open_store(
         spark,
         f"{output_dir}/aliased_plays",
-        aliases=data.aliases(),
+        aliases=_as_entries(data.aliases()),
         canonical_plays=canonicalize_plays(data.submitted_plays(), data.aliases()),
     )
     dump = winning_aliases(data.dump(ALIAS_LAYOUT, output_dir))
+    link_table(spark, output_dir, "artist_aliases", "aliased_plays", "aliases", data_dir)
+    fingerprint = content_fingerprint(dump)
+    if store.manifest().get("dump") != fingerprint:
+        store.publish(_with_aliases_applied(store, dump), dump=fingerprint)
+    return store.read("moves")
+
+
+def _with_aliases_applied(store: VersionedFolder, dump: DataFrame) -> dict[str, DataFrame]:
     both = store.read("aliases").join(dump.withColumnRenamed("good_id", "new_id"), "bad_id", "full")
     changes = materialize(
         both.select("bad_id", F.coalesce("good_id", "bad_id").alias("old_id"), "new_id").where(
@@ -88,14 +102,16 @@ def apply_new_aliases(
     )
     moved_plays = plays.withColumn("artist_id", F.coalesce("new_id", "artist_id")).drop("new_id")
     aliases = both.select("bad_id", F.coalesce("new_id", "good_id").alias("good_id"))
-    store.publish({"aliases": aliases, "canonical_plays": moved_plays})
-
     moves = (
         plays.where(F.col("new_id").isNotNull())
         .groupBy(F.col("raw_artist_id").alias("bad_id"))
         .agg(F.count("*").alias("n_rows"), F.sum("play_count").alias("moved_plays"))
     )
-    return changes.join(moves, "bad_id", "left").fillna(0, ["n_rows", "moved_plays"])
+    return {
+        "aliases": _as_entries(aliases),
+        "canonical_plays": moved_plays,
+        "moves": changes.join(moves, "bad_id", "left").fillna(0, ["n_rows", "moved_plays"]),
+    }
 
 
 def accumulate_play_counts(
@@ -128,6 +144,11 @@ def _open_store(spark: SparkSession, root: str, **initial: DataFrame) -> Version
     return store
 
 
+def _as_entries(winners: DataFrame) -> DataFrame:
+    """Add a `line_no`. With one row for each id, the id itself will do."""
+    return winners.withColumn("line_no", F.col(winners.columns[0]))
+
+
 def _change_kind(is_stored: Column, old: Column, new: Column, changed: str) -> Column:
     return (
         F.when(~is_stored, "inserted")

@@ -1,4 +1,8 @@
-"""Lists of artists for users, and of users for artists."""
+"""Lists of artists for users, and of users for artists.
+
+Each job's `model` is the rank of one of the data folder's models, or the folder in which a training
+job saved one. The version in service is then used.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +15,15 @@ from playweave.operators.catalog import attach_names
 from playweave.operators.factor_model import popularity_model
 from playweave.operators.joins import lookup
 from playweave.operators.recommending import recommend
-from playweave.plans.inputs import SERVING_RANK, ListeningData
+from playweave.plans.inputs import SERVING_RANK, ListeningData, ModelChoice
 from playweave.sources.tables import write_table
 from playweave.workspace import job_dir, materialize
 
 
-def score_pairs(spark: SparkSession, data_dir: str, rank: int = SERVING_RANK) -> DataFrame:
+def score_pairs(spark: SparkSession, data_dir: str, model: ModelChoice = SERVING_RANK) -> DataFrame:
     """Score the pairs of the later period with a stored model, and rank them within each user."""
     data = ListeningData(spark, data_dir)
-    scored = recommending.score_pairs(data.model(rank), distinct_pairs(data.later_plays()))
+    scored = recommending.score_pairs(data.model(model), distinct_pairs(data.later_plays()))
     return recommending.rank_predictions(scored)
 
 
@@ -27,27 +31,27 @@ def recommend_top_five(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rank: int = SERVING_RANK,
+    model: ModelChoice = SERVING_RANK,
     n: int = 5,
 ) -> DataFrame:
     """Store named `recommendations` for every user of a model, played artists included."""
     data = ListeningData(spark, data_dir)
-    lists = recommend(data.model(rank), n)
+    lists = recommend(data.model(model), n)
     named = recommending.name_recommendations(lists, data.names(), data.aliases())
     output_dir = job_dir(spark, output_dir, "recommend_top_five")
     return write_table(named, f"{output_dir}/recommendations.parquet")
 
 
 def recommend_new_artists(
-    spark: SparkSession, data_dir: str, rank: int = SERVING_RANK, n: int = 5
+    spark: SparkSession, data_dir: str, model: ModelChoice = SERVING_RANK, n: int = 5
 ) -> DataFrame:
     """Recommend to every user of a model the best artists they have not played."""
     data = ListeningData(spark, data_dir)
-    return recommend(data.model(rank), n, exclude=distinct_pairs(data.plays()))
+    return recommend(data.model(model), n, exclude=distinct_pairs(data.plays()))
 
 
 def recommend_distinct_artists(
-    spark: SparkSession, data_dir: str, rank: int = SERVING_RANK, n: int = 5
+    spark: SparkSession, data_dir: str, model: ModelChoice = SERVING_RANK, n: int = 5
 ) -> DataFrame:
     """Give every user of a model a list fit to show: unplayed, named and without variants.
 
@@ -56,17 +60,17 @@ def recommend_distinct_artists(
     """
     data = ListeningData(spark, data_dir)
     names = data.names().where(is_named(F.col("artist_name")))
-    model = data.model(rank).with_canonical_artists(data.aliases()).for_artists(names)
+    model = data.model(model).with_canonical_artists(data.aliases()).for_artists(names)
     return attach_names(recommend(model, n, exclude=distinct_pairs(data.plays())), names)
 
 
 def recommend_with_fallback(
-    spark: SparkSession, data_dir: str, rank: int = SERVING_RANK, n: int = 5
+    spark: SparkSession, data_dir: str, model: ModelChoice = SERVING_RANK, n: int = 5
 ) -> DataFrame:
     """Give unplayed artists to everyone who asks: by the model, or else by listener count."""
     data = ListeningData(spark, data_dir)
     askers = _askers(data)
-    model, history = data.model(rank).for_users(askers), _history_of(data, askers)
+    model, history = data.model(model).for_users(askers), _history_of(data, askers)
     fallback = popularity_model(data.plays(), askers.join(model.users, "user_id", "left_anti"))
     by_model, by_popularity = (
         recommend(scorer, n, exclude=history).withColumn("source", F.lit(source))
@@ -76,29 +80,29 @@ def recommend_with_fallback(
 
 
 def explain_recommendations(
-    spark: SparkSession, data_dir: str, rank: int = SERVING_RANK, n: int = 5
+    spark: SparkSession, data_dir: str, model: ModelChoice = SERVING_RANK, n: int = 5
 ) -> DataFrame:
     """Give each asking user's recommendations a 'because you played' artist from their history."""
     data = ListeningData(spark, data_dir)
-    model = data.model(rank).for_users(_askers(data))
+    model = data.model(model).for_users(_askers(data))
     history = _history_of(data, model.users)
     lists = materialize(recommend(model, n, exclude=history).drop("score"))
     return recommending.explain(lists, history, model)
 
 
 def artist_audiences(
-    spark: SparkSession, data_dir: str, rank: int = SERVING_RANK, n: int = 5
+    spark: SparkSession, data_dir: str, model: ModelChoice = SERVING_RANK, n: int = 5
 ) -> DataFrame:
     """Find for every artist of a model the users most likely to enjoy it who have not played it."""
     data = ListeningData(spark, data_dir)
-    return recommending.find_audiences(data.model(rank), n, exclude=distinct_pairs(data.plays()))
+    return recommending.find_audiences(data.model(model), n, exclude=distinct_pairs(data.plays()))
 
 
 def approx_recommendations(
-    spark: SparkSession, data_dir: str, rank: int = 20, n: int = 20
+    spark: SparkSession, data_dir: str, model: ModelChoice = 20, n: int = 20
 ) -> DataFrame:
     """Retrieve near-best artists for every user, looking at only a small part of a large model."""
-    model = ListeningData(spark, data_dir).model(rank)
+    model = ListeningData(spark, data_dir).model(model)
     return recommend(model, n, index=recommending.artist_index(model, ApproximateIndex))
 
 

@@ -5,8 +5,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.sources.files import claim_output
+from playweave.sources import files
 from playweave.sources.schemas import TABLE_SCHEMAS
+from playweave.sources.versions import VersionedFolder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,23 +15,50 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def link_table(
+    spark: SparkSession, folder: str, name: str, store: str, table: str, source_dir: str
+) -> None:
+    """Make `folder` a data folder whose table `name` is the newest `table` of its own `store`.
+
+    Its other tables are those of the `source_dir` of its first link.
+    """
+    links = {name: {"store": store, "table": table}}
+    if files.locate(spark, source_dir)[1] != files.locate(spark, folder)[1]:
+        links["_source"] = {"data_dir": source_dir}
+    for label, link in links.items():
+        if not files.exists(spark, path := f"{folder}/_links/{label}.json"):
+            files.create_json(spark, path, link)
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder's table is now, after any merge into it."""
+    if link := files.read_json(spark, f"{data_dir}/_links/{name}.json"):
+        store = VersionedFolder(spark, f"{data_dir}/{link['store']}")
+        return f"{store.path(store.latest())}/{link['table']}"
+    path = table_path(data_dir, name)
+    source = files.read_json(spark, f"{data_dir}/_links/_source.json")
+    if source and not files.exists(spark, path):
+        return find_table(spark, source["data_dir"], name)
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(find_table(spark, data_dir, name))
 
 
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a job's result, replacing that of an earlier run, and return it as stored."""
     spark = frame.sparkSession
     writer = frame.write.option("partitionOverwriteMode", "static").mode("overwrite")
-    writer.parquet(claim_output(spark, path), partitionBy=partition_by)
+    writer.parquet(files.claim_output(spark, path), partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
 
 def write_report(report: DataFrame, path: str, order: str) -> None:
     """Write the `line` column of a report of a few rows as one text file, in order."""
     lines = report.repartition(1).sortWithinPartitions(order).select("line")
-    lines.write.mode("overwrite").text(claim_output(report.sparkSession, path))
+    lines.write.mode("overwrite").text(files.claim_output(report.sparkSession, path))
 
 
 def content_fingerprint(frame: DataFrame) -> str:

@@ -51,11 +51,13 @@ class VersionedFolder:
         """One table of a version, by default the newest."""
         return self.spark.read.parquet(f"{self.path(self._published(version))}/{table}")
 
-    def publish(self, tables: dict[str, DataFrame], **facts: Any) -> int:
+    def publish(
+        self, tables: dict[str, DataFrame], partition_by: str | None = None, **facts: Any
+    ) -> int:
         """Write the tables as the next version, over any unfinished attempt; return its number."""
         version = self.count()
         for name, frame in tables.items():
-            frame.write.mode("overwrite").parquet(f"{self.path(version)}/{name}")
+            frame.write.parquet(f"{self.path(version)}/{name}", "overwrite", partition_by)
         files.create_json(self.spark, self._manifest_path(version), facts)
         return version
 

@@ -8,7 +8,7 @@ from playweave.operators.catalog import apply_aliases, attach_canonical_names
 from playweave.operators.joins import PAIR, lookup
 from playweave.operators.ranking import with_running_totals
 from playweave.operators.recommending import artist_index, recommend
-from playweave.plans.inputs import SERVING_RANK, ListeningData
+from playweave.plans.inputs import SERVING_RANK, ListeningData, ModelChoice
 from playweave.streaming.runner import StreamJob, once_each
 from playweave.streaming.tables import near_periods
 from playweave.workspace import materialize
@@ -33,7 +33,7 @@ def stream_serve_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rank: int = SERVING_RANK,
+    model: ModelChoice = SERVING_RANK,
     n: int = 5,
     **pace: int,
 ) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_serve_requests(
     answers = job.table("answers", _ANSWER_SCHEMA)
     unanswered = job.table("unanswered_requests", _REQUEST_SCHEMA)
     data = ListeningData(spark, data_dir)
-    model = data.model(rank)
+    model = data.model(model)
     index = artist_index(model)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
@@ -63,7 +63,7 @@ def stream_request_conversions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rank: int = SERVING_RANK,
+    model: ModelChoice = SERVING_RANK,
     n: int = 5,
     **pace: int,
 ) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_request_conversions(
     events = job.table("request_events", _EVENT_SCHEMA, sort_by="period")
     outcomes = job.table("conversions", _OUTCOME_SCHEMA, key=("request_id",))
     data = ListeningData(spark, data_dir)
-    model, aliases = data.model(rank), data.aliases()
+    model, aliases = data.model(model), data.aliases()
     index = artist_index(model)
 
     def update(arrived: DataFrame, batch_id: int) -> None:

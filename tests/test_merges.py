@@ -68,7 +68,8 @@ def test_new_aliases_leave_the_plays_of_a_fresh_load(spark, make_data, out, monk
     stop_merge(monkeypatch, merges.apply_new_aliases, spark, data_dir, out)
     hops = [(10, 30), (11, 20), (12, 12), (13, 10)]
     for _ in range(2):
-        merges.apply_new_aliases(spark, data_dir, out)
+        moves = merges.apply_new_aliases(spark, data_dir, out)
+        assert rows(moves) == [(10, 10, 30, 1, 4), (11, 10, 20, 1, 1), (12, 10, 12, 1, 2)]
         root = f"{out}/aliased_plays"
         assert stored(spark, root, "aliases", ["bad_id", "good_id"]) == hops
         assert stored(spark, root, "canonical_plays", ["raw_artist_id", "artist_id"]) == hops

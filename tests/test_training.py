@@ -1,6 +1,7 @@
 """Fitted models are checked by held-out accuracy and by what their jobs store."""
 
 from collections import Counter
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -14,10 +15,13 @@ from playweave.operators.splits import TEST, TRAIN, VALIDATION, assign_splits, r
 from playweave.operators.training import Trainer, train_implicit
 from playweave.plans.evaluation.overlap import evaluate_stored_model, popularity_baseline_score
 from playweave.plans.inputs import ListeningData, split_holdout
+from playweave.plans.loading import merges
+from playweave.plans.serving.recommendations import recommend_top_five
 from playweave.plans.training import fitting, selection
 from playweave.plans.training.end_to_end import dump_to_recommendations
 from playweave.plans.training.refresh import retrain_and_promote
 from playweave.sources.models import ModelStore
+from playweave.streaming.requests import stream_serve_requests
 from tests.support import PLAYS, Stopped, numbered, query, rows, stop_before_publishing, text_lines
 
 # Four groups of users, each playing all artists of its own group and no others.
@@ -56,12 +60,17 @@ def pairs_in(lists):
     return set(lists.select("user_id", "artist_id").collect())
 
 
+def warm_and_cold_users(data_dir, split):
+    users = "SELECT DISTINCT user_id FROM split_rows WHERE split = '{}'"
+    held_out, trained = (set(query(data_dir, users.format(each))) for each in (split, TRAIN))
+    return len(held_out & trained), len(held_out - trained)
+
+
 @pytest.mark.parametrize("n_copies", [0, 6000])
 def test_planted_groups_are_recovered_with_or_without_an_oversized_id(spark, n_copies):
     splits = assign_splits(spark.createDataFrame(PLANTED, PLAYS))
-    copies = spark.createDataFrame([(2**40, 2**41, 1)] * n_copies, PLAYS)
-    trainer = Trainer(rows_of(splits, TRAIN).union(copies), most_rows_per_id=5000)
-    assert trainer.uses_estimator == (n_copies == 0)
+    copies = spark.createDataFrame([(2**40, 2**41 + i, 1) for i in range(n_copies)], PLAYS)
+    trainer = Trainer(rows_of(splits, TRAIN).union(copies), cells_per_task=5000)
     holdout = split_holdout(splits, VALIDATION, splits)
     assert evaluate(trainer.fit(AlsSettings()), holdout).first().score > 0.6
 
@@ -114,13 +123,24 @@ def test_sweep_and_test_score_beat_popularity(spark, sample_dir, out, baseline):
     ]
     (best,) = [row for row in report if row.is_best]
     assert best.score == max(row.score for row in report) > baseline[VALIDATION]
+    counts = {(row.n_users, row.n_cold_users) for row in report}
+    assert counts == {warm_and_cold_users(sample_dir, VALIDATION)}
 
     tested = selection.best_model_test_score(spark, sample_dir, out).first()
     assert (tested.best_rank, tested.validation_score) == (best.als_rank, pytest.approx(best.score))
     assert tested.test_score > baseline[TEST]
+    assert (tested.n_users, tested.n_cold_users) == warm_and_cold_users(sample_dir, TEST)
     assert ModelStore(spark, f"{out}/best_model").load().rank == best.als_rank
 
 
+def test_default_grid_has_eight_rows_and_beats_popularity(spark, sample_dir, baseline):
+    grid = sorted(selection.tune_model_grid(spark, sample_dir).collect())
+    assert [row[:3] for row in grid] == list(product((10, 20), (0.01, 0.1), (0.01, 1)))
+    assert {row.n_users for row in grid} == {warm_and_cold_users(sample_dir, VALIDATION)[0]}
+    (best,) = [row for row in grid if row.is_best]
+    assert best.score == max(row.score for row in grid) > baseline[VALIDATION]
+
+
 def test_grid_search_refits_only_what_is_unfinished(spark, awkward_dir, out, fits, monkeypatch):
     def search():
         return selection.tune_model_grid(spark, awkward_dir, out, [3], [0.01, 0.1], [1])
@@ -149,6 +169,10 @@ def test_whole_job_resumes_and_beats_popularity(spark, sample_dir, out, fits, mo
     assert result.count() == 5 * train.select("user_id").distinct().count()
     popular = evaluate(popularity_model(train, train), split_holdout(splits, TEST, names))
     assert result.first().test_score > popular.first().score
+    lists, shown = rows(result), dict(names.collect())
+    hops = dict(spark.read.parquet(f"{out}/aliases.parquet").collect())
+    assert all(name == shown.get(hops.get(artist, artist)) for _, _, artist, name, *_ in lists)
+    assert all(a[4] >= b[4] and a[1] + 1 == b[1] for a, b in pairwise(lists) if a[0] == b[0])
     for report in ("top_listeners", "rank_scores"):
         assert len(text_lines(f"{out}/{report}.txt")) == 3
     assert spark.read.parquet(f"{out}/split_report.parquet").count() == 3
@@ -169,3 +193,31 @@ def test_only_a_better_model_is_promoted(spark, make_data, out):
     assert store.versions.manifest(1)["fresh_score"] == first.fresh_score > first.stored_score
     assert (second.fresh_score, second.is_promoted) == (second.stored_score, False)
     assert (store.versions.count(), store.current_version()) == (3, 1)
+
+
+def test_a_fresh_model_holds_its_own_against_the_stored_one(spark, sample_dir):
+    outcome = retrain_and_promote(spark, sample_dir).first()
+    assert outcome.fresh_score >= 0.7 * outcome.stored_score > 0
+
+
+def test_merged_tables_train_the_model_that_is_then_served(spark, make_data, out):
+    later = [row for row in PLANTED if (row[0] * 31 + row[1] // 4) % 5 == 0]
+    # The dump calls every artist by a misspelt id, which only its own aliases correct.
+    dumped = [f"{user} {artist + 1000} {n}" for user, artist, n in set(PLANTED) - set(later)]
+    data_dir = make_data(
+        later_plays=later,
+        play_lines=numbered(dumped),
+        alias_lines=numbered([f"{artist + 1000}\t{artist}" for artist in range(200)]),
+        artist_lines=numbered([f"{artist}\tGroup {artist % 4}" for artist in range(200)]),
+        user_factors=[(user, 4, [1.0] * 4) for user in range(150)],
+        artist_factors=[(artist, 4, [1.0] * 4) for artist in range(200)],
+        rec_requests=[(1, 199, 0)],
+    )
+    for merge in (merges.upsert_play_dump, merges.upsert_artist_catalog, merges.apply_new_aliases):
+        merge(spark, data_dir, out)
+    assert retrain_and_promote(spark, out, out, rank=4).first().is_promoted
+
+    listed = recommend_top_five(spark, out, model=f"{out}/model").collect()
+    answered = stream_serve_requests(spark, out, model=f"{out}/model").collect()
+    assert (len(listed), len(answered)) == (1000, 5)
+    assert all(row.artist_name == f"Group {row.user_id % 4}" for row in listed + answered)
