@@ -11,7 +11,7 @@ from playweave.workspace import materialize
 
 PAIR = ["user_id", "artist_id"]
 
-_STREAM_SALTS = 8
+_SALTS_PER_TASK = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -20,15 +20,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     Spark broadcasts a side only if its size allows, and otherwise shuffles both and splits the
     partitions of hot keys. It declines to split when a neighbouring aggregate or window shares
     the join's partitioning. This join compares keys in a derived form, whose partitioning
-    nothing else shares, so any partition past Spark's skew thresholds is split. Stateful streams
-    get no such help and are salted.
+    nothing else shares, so any partition past Spark's skew thresholds is split.
     """
     on = [on] if isinstance(on, str) else on
-    if rows.isStreaming:
-        copies = materialize(table.withColumn("_salt", each_part(_STREAM_SALTS)))
-        salted = rows.withColumn("_salt", hashed_part(_STREAM_SALTS, *rows.columns))
-        joined = salted.join(copies, [*on, "_salt"], how).drop("_salt")
-        return joined.select(*dict.fromkeys(rows.columns + joined.columns))
     keys = {name: f"_lookup_{name}" for name in on}
     matches = [
         F.bitwise_not(name) == F.bitwise_not(own)
@@ -39,6 +33,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, typical: DataFrame) -> DataFrame:
+    """A left `lookup` for a stateful stream, in which Spark splits no hot key by itself.
+
+    A key that has more than a task's share of the `typical` rows is salted in proportion, with
+    several salts for each task it could fill. Only such keys' rows of the table are copied.
+    """
+    n_salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    share = F.col("count") / max(typical.count(), 1)
+    widths = typical.groupBy(on).count().select(on, F.floor(share * n_salts).alias("_width"))
+    # No more keys than a shuffle has tasks can be so frequent.
+    hot = F.broadcast(materialize(widths.where(F.col("_width") >= _SALTS_PER_TASK)))
+    width = F.coalesce("_width", F.lit(1))
+    copies = table.join(hot, on, "left").withColumn("_salt", each_part(width)).drop("_width")
+    salted = rows.join(hot, on, "left").withColumn("_salt", hashed_part(width, *rows.columns))
+    joined = salted.join(materialize(copies), [on, "_salt"], "left")
+    return joined.select(*dict.fromkeys(rows.columns + table.columns))
+
+
 def mark_members(rows: DataFrame, ids: DataFrame, column: str, flag: str) -> DataFrame:
     """Add a `flag` saying whether `column` occurs in a one-column table of distinct `ids`."""
     marked = lookup(rows, ids.toDF(column).withColumn(flag, F.lit(True)), column, "left")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.functions.times import utc_date
-from playweave.operators.catalog import apply_aliases, attach_names
+from playweave.operators.catalog import attach_names
 from playweave.operators.ranking import top_per_group
 from playweave.plans.inputs import ListeningData
-from playweave.streaming.runner import StreamJob, once_each
+from playweave.streaming.runner import StreamJob, once_each, thinned
 
 _CHART_SCHEMA = (
     "play_date DATE, position INT, artist_id BIGINT, artist_name STRING, n_listeners BIGINT, "
@@ -38,24 +38,25 @@ def stream_daily_chart(
         leaders = top_per_group(contenders, ["play_date"], order, n)
         chart.write(attach_names(leaders, data.names()), batch_id)
 
-    job.run(_daily_counts(job.feed("submissions"), data.aliases()), replace_days)
+    job.run(_daily_counts(job), replace_days)
     return chart.read()
 
 
-def _daily_counts(submissions: DataFrame, aliases: DataFrame) -> DataFrame:
+def _daily_counts(job: StreamJob) -> DataFrame:
     """Streams cannot count distinct values, so listeners and plays are each made distinct first."""
-    dated = submissions.select(
+    dated = job.feed("submissions").select(
         "submission_id", "user_id", "artist_id", utc_date("played_at").alias("play_date")
     )
-    plays = apply_aliases(dated.dropna(), aliases)
+    plays = job.with_aliases(dated.dropna())
     # A row enters twice: as its user among the artist's listeners, and as a submission.
     entries = plays.selectExpr(
         "play_date",
         "artist_id",
         "stack(2, TRUE, user_id, artist_id, FALSE, submission_id, 0L) AS (is_listener, id, scope)",
     )
+    key = ("play_date", "is_listener", "id", "scope")
     return (
-        once_each(entries, "play_date", "is_listener", "id", "scope")
+        once_each(thinned(entries, *key), *key)
         .groupBy("play_date", "artist_id")
         .agg(
             F.count_if("is_listener").alias("n_listeners"),

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from playweave.functions.times import HOUR, microseconds, utc_hour
 from playweave.operators.activity import user_totals
-from playweave.operators.catalog import apply_aliases
 from playweave.operators.joins import PAIR
-from playweave.plans.inputs import ListeningData
 from playweave.sources.dumps import PLAY_LAYOUT, parse_lines, rejected_lines
 from playweave.streaming.runner import StreamJob, once_each
 
@@ -21,11 +19,11 @@ _HEALTH_SCHEMA = (
 _HAS_IDS = "user_id IS NOT NULL AND artist_id IS NOT NULL"
 
 
-def count_plays(submissions: DataFrame, aliases: DataFrame) -> DataFrame:
+def count_plays(job: StreamJob) -> DataFrame:
     """The running `play_count` and `last_played_at` of each user and canonical artist."""
-    usable = submissions.where(_HAS_IDS).select("submission_id", *PAIR, "played_at")
+    usable = job.feed("submissions").where(_HAS_IDS).select("submission_id", *PAIR, "played_at")
     return (
-        apply_aliases(once_each(usable, "submission_id"), aliases)
+        job.with_aliases(once_each(usable, "submission_id"))
         .groupBy(PAIR)
         .agg(F.count("*").alias("play_count"), F.max("played_at").alias("last_played_at"))
     )
@@ -37,12 +35,8 @@ def stream_play_counters(
     """Keep `play_counters` current from the feed, setting aside `unattributed_submissions`."""
     job = StreamJob(spark, "stream_play_counters", data_dir, output_dir, **pace)
     counters = job.table("play_counters", COUNTER_SCHEMA, key=tuple(PAIR))
-    submissions = job.feed("submissions")
-    job.run(
-        count_plays(submissions, ListeningData(spark, data_dir).aliases()),
-        counters.write,
-        unattributed_submissions=once_each(submissions.where(f"NOT ({_HAS_IDS})"), "submission_id"),
-    )
+    unattributed = once_each(job.feed("submissions").where(f"NOT ({_HAS_IDS})"), "submission_id")
+    job.run(count_plays(job), counters.write, unattributed_submissions=unattributed)
     return counters.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playweave.functions.names import name_key
 from playweave.functions.numbers import or_zero
-from playweave.operators.activity import listener_counts
+from playweave.operators.activity import distinct_pairs, listener_counts
 from playweave.operators.catalog import apply_aliases, name_keys
 from playweave.operators.joins import PAIR, join_pairs, lookup
 from playweave.plans.inputs import ListeningData
@@ -53,16 +53,14 @@ def stream_discoveries(
     """
     job = StreamJob(spark, "stream_discoveries", data_dir, output_dir, **pace)
     discoveries = job.table("discoveries", _DISCOVERY_SCHEMA, key=tuple(PAIR))
-    data = ListeningData(spark, data_dir)
+    history = job.history(distinct_pairs(ListeningData(spark, data_dir).plays()), "user_id")
 
     def record(firsts: DataFrame, batch_id: int) -> None:
-        # Narrowing the history to the batch first spares it a shuffle whenever the batch is small.
-        known = lookup(data.plays().select(PAIR), firsts.select(PAIR), PAIR, "left_semi")
-        discoveries.write(join_pairs(firsts, known.distinct(), "left_anti"), batch_id)
+        discoveries.write(join_pairs(firsts, history.of(firsts), "left_anti"), batch_id)
 
     plays = job.feed("submissions").select("submission_id", *PAIR, "played_at").dropna()
     play = F.struct(F.col("played_at").alias("first_played_at"), "submission_id")
-    firsts = apply_aliases(plays, data.aliases()).groupBy(PAIR).agg(F.min(play).alias("first"))
+    firsts = job.with_aliases(plays).groupBy(PAIR).agg(F.min(play).alias("first"))
     job.run(firsts.select(*PAIR, "first.*"), record)
     return discoveries.read()
 

@@ -1,16 +1,18 @@
 """A model that follows the feed."""
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playweave.operators.activity import one_side, stack_sides
+from playweave.operators.activity import SIDES, one_side, stack_sides
 from playweave.operators.factor_model import FactorModel
-from playweave.operators.joins import PAIR, lookup
+from playweave.operators.joins import PAIR
 from playweave.operators.least_squares import AlsSettings, SideSolver, feedback_cells
-from playweave.plans.inputs import SERVING_RANK, ListeningData
+from playweave.operators.linear_algebra import gram_matrix
+from playweave.plans.inputs import SERVING_RANK, ListeningData, ModelChoice
 from playweave.streaming.counters import COUNTER_SCHEMA, count_plays
 from playweave.streaming.runner import StreamJob
-from playweave.streaming.tables import StreamTable
+from playweave.streaming.tables import StreamTable, among
 from playweave.workspace import materialize
 
 _VECTOR_SCHEMA = "side STRING, id BIGINT, version BIGINT, features ARRAY<DOUBLE>"
@@ -20,55 +22,76 @@ def stream_update_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rank: int = SERVING_RANK,
+    model: ModelChoice = SERVING_RANK,
     **pace: int,
 ) -> DataFrame:
-    """Keep a stored model fresh as plays arrive, publishing a version of `live_model` per batch.
+    """Keep a model fresh as plays arrive, publishing a version of `live_model` per batch.
 
     The users in a batch, and then its artists, are solved anew from all their plays so far; new
     ids get their first vector. A pair's submissions count as one more play row. `version` says
-    when a vector last changed, 0 being the stored model.
+    when a vector last changed, 0 being the given model.
+
+    Only the first batch reads and copies the whole model. A later one reads the plays of its own
+    ids and the vectors of their partners, and corrects the Gram matrices for what it changes.
     """
     job = StreamJob(spark, "stream_update_model", data_dir, output_dir, **pace)
-    counters = job.table("live_counters", COUNTER_SCHEMA, key=tuple(PAIR))
-    published = job.table("live_model", _VECTOR_SCHEMA, key=("side", "id"))
     data = ListeningData(spark, data_dir)
-    history = materialize(feedback_cells(data.plays()))
-    stored = (
-        data.model(rank)
-        .vectors()
-        .selectExpr("side", "id", "0L AS version", "CAST(features AS ARRAY<DOUBLE>)")
+    model = data.model(model)
+    stored = model.vectors().selectExpr(
+        "side", "id", "0L AS version", "CAST(features AS ARRAY<DOUBLE>)"
     )
+    published = job.table("live_model", _VECTOR_SCHEMA, ("side", "id"), sort_by="id")
+    history = {key: job.history(feedback_cells(data.plays()), key) for key in PAIR}
+    counters = {
+        key: job.table(f"counters_by_{key}", COUNTER_SCHEMA, tuple(PAIR), sort_by=key)
+        for key in PAIR
+    }
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        counters.write(changed, batch_id)
-        cells = history.unionByName(feedback_cells(counters.read()))
-        previous = materialize(published.read(before=batch_id)) if batch_id else stored
-        model = _as_model(previous, rank)
+    def gram_of(vectors: DataFrame) -> np.ndarray:
+        return gram_matrix(vectors, model.rank)
+
+    def vectors_before(batch_id: int, side: str, rows: DataFrame) -> DataFrame:
+        ids = rows.select(F.col(SIDES[side]).alias("id"))
+        if batch_id == 0:
+            return one_side(stored.join(ids.distinct(), "id", "left_semi"), side)
+        return one_side(published.read(batch_id, matching=ids, where=among(ids)), side)
 
-        def solve_touched(key: str, partners: DataFrame) -> DataFrame:
-            touched = lookup(cells, changed.select(key).distinct(), key, "left_semi")
-            return SideSolver(materialize(touched), key).solve(partners, AlsSettings(rank))
+    def update(changed: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            grams = {side: gram_of(one_side(stored, side)).tolist() for side in SIDES}
+        else:
+            grams = published.versions.manifest(batch_id - 1)["grams"]
+        solved = {}
+        for side, other in (("user", "artist"), ("artist", "user")):
+            key, touched = SIDES[side], changed.select(SIDES[side])
+            counters[key].write(changed, batch_id)
+            counted = feedback_cells(counters[key].read(matching=touched, where=among(touched)))
+            cells = materialize(history[key].of(touched).unionByName(counted))
+            partners = vectors_before(batch_id, other, cells)
+            if other in solved:
+                partners = partners.join(solved[other], SIDES[other], "left_anti")
+                partners = partners.unionByName(solved[other], allowMissingColumns=True)
+            solver, settings = SideSolver(cells, key), AlsSettings(model.rank)
+            solved[side] = solver.solve(partners, settings, np.array(grams[other]))
+            correction = gram_of(solved[side]) - gram_of(vectors_before(batch_id, side, touched))
+            grams[side] = (grams[side] + correction).tolist()
 
-        users = solve_touched("user_id", model.artists)
-        all_users = model.users.join(users, "user_id", "left_anti").unionByName(users)
-        vectors = stack_sides(users, solve_touched("artist_id", all_users))
-        vectors = vectors.withColumn("version", F.lit(batch_id + 1))
+        vectors = stack_sides(*solved.values()).withColumn("version", F.lit(batch_id + 1))
         if batch_id == 0:
             vectors = stored.join(vectors, ["side", "id"], "left_anti").unionByName(vectors)
-        published.write(vectors, batch_id)
+        published.write(vectors, batch_id, rank=model.rank, grams=grams)
 
-    job.run(count_plays(job.feed("submissions"), data.aliases()), update)
+    job.run(count_plays(job), update)
     return published.read() if published.versions.count() else stored
 
 
 def load_live_model(
-    spark: SparkSession, output_dir: str, rank: int = SERVING_RANK, version: int | None = None
+    spark: SparkSession, output_dir: str, version: int | None = None
 ) -> FactorModel:
-    """A version, from 1, that `stream_update_model` has published; by default the newest."""
-    return _as_model(StreamTable.open(spark, f"{output_dir}/live_model").read(version), rank)
+    """A version, from 1, that `stream_update_model` has published; by default the newest.
 
-
-def _as_model(vectors: DataFrame, rank: int) -> FactorModel:
-    vectors = vectors.drop("version")
+    Any serving job takes the result as its `model`.
+    """
+    table = StreamTable.open(spark, f"{output_dir}/live_model")
+    vectors, rank = table.read(version).drop("version"), table.versions.manifest()["rank"]
     return FactorModel(rank, one_side(vectors, "user"), one_side(vectors, "artist"))

@@ -7,11 +7,15 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from playweave.operators.joins import salted_lookup
+from playweave.plans.inputs import ListeningData
 from playweave.sources.dumps import Layout, find_dump, is_line_table
 from playweave.sources.schemas import TABLE_SCHEMAS
-from playweave.sources.tables import table_path
+from playweave.sources.tables import find_table, table_path
+from playweave.streaming.history import BucketedHistory
 from playweave.streaming.tables import StreamTable
 from playweave.workspace import job_dir, materialize, scratch_scope
 
@@ -26,6 +30,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Hot artists are recognised, whenever a job starts, from this many of the feed's newest files.
+_RECENT_FILES = 32
+
 _starting = Lock()
 
 
@@ -47,7 +54,24 @@ class StreamJob:
 
     def feed(self, name: str) -> DataFrame:
         """A table of the data folder as a stream of its files, with its declared schema."""
-        return self._reader(TABLE_SCHEMAS[name]).parquet(_as_glob(table_path(self.data_dir, name)))
+        path = find_table(self.spark, self.data_dir, name)
+        return self._reader(TABLE_SCHEMAS[name]).parquet(_as_glob(path))
+
+    def with_aliases(self, submissions: DataFrame) -> DataFrame:
+        """A stream of submissions after one alias hop, with the hits of the day salted."""
+        path = find_table(self.spark, self.data_dir, "submissions")
+        listing = self.spark.read.format("binaryFile").load(path)
+        newest = listing.orderBy(F.desc("modificationTime")).select("path").take(_RECENT_FILES)
+        recent = self.spark.read.schema("artist_id BIGINT").parquet(*(row.path for row in newest))
+        targets = ListeningData(self.spark, self.data_dir).aliases().toDF("artist_id", "_target")
+        hopped = salted_lookup(submissions, targets, "artist_id", recent)
+        return hopped.withColumn("artist_id", F.coalesce("_target", "artist_id")).drop("_target")
+
+    def history(self, rows: DataFrame, key: str) -> BucketedHistory:
+        """Rows made of the canonical plays, stored by `key` until the plays or aliases change."""
+        data, root = ListeningData(self.spark, self.data_dir), f"{self.output_dir}/history_by_{key}"
+        signature = data.fingerprint("plays", "artist_aliases")
+        return BucketedHistory.store(root, rows, key, data.table("plays").count, signature)
 
     def line_feed(self, layout: Layout) -> DataFrame:
         """A dump as a stream: numbered lines from a table, or text lines with their `file_path`."""
@@ -105,10 +129,14 @@ class StreamJob:
 
 
 def once_each(stream: DataFrame, *key: str) -> DataFrame:
-    """The first row of each key, however late its copies come.
+    """The first row of each key, however late its copies come."""
+    return stream.dropDuplicates(list(key))
+
+
+def thinned(stream: DataFrame, *key: str) -> DataFrame:
+    """Drop the repeats of a key within each Arrow batch, ahead of `once_each` on a hot key.
 
-    Streaming `dropDuplicates` has no step before its shuffle, so all copies of a row would go to
-    one task. Each task therefore drops the copies within its own Arrow batches first.
+    Streaming `dropDuplicates` has no step before its shuffle, so all repeats would go to one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +145,7 @@ def once_each(stream: DataFrame, *key: str) -> DataFrame:
             firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+    return stream.mapInArrow(thin, stream.schema)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from playweave.sources.versions import VersionedFolder
 
 _PERIODS_PER_ERA = 4096
 _MOST_ERAS = 64
+_MOST_LISTED_IDS = 4096
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,10 @@ class StreamTable:
             rows = self._newest(rows)
         return rows.where("NOT _removed").drop("_batch", "_removed")
 
-    def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Store a batch's rows and drop the `removed` keys, unless the batch is stored already."""
+    def write(
+        self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None, **facts: Any
+    ) -> None:
+        """Store a batch's rows and `facts` and drop the `removed` keys, unless it is stored."""
         n_stored = self.versions.count()
         if n_stored == batch_id + 1:
             return
@@ -86,7 +90,7 @@ class StreamTable:
         if self.sort_by:
             changes = changes.sortWithinPartitions(self.sort_by)
         self.versions.publish(
-            {"rows": changes}, parts=[*kept, batch_id], schema=self.schema, key=self.key
+            {"rows": changes}, parts=[*kept, batch_id], schema=self.schema, key=self.key, **facts
         )
 
     def _parts(self, n_batches: int) -> list[int]:
@@ -106,6 +110,17 @@ class StreamTable:
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
+def among(ids: DataFrame) -> Column:
+    """A filter that lets a small batch skip most pages of a table sorted by the column of `ids`.
+
+    It passes all rows with those ids, and for a large batch all others too.
+    """
+    listed = [str(key) for (key,) in ids.distinct().take(_MOST_LISTED_IDS + 1)]
+    if len(listed) > _MOST_LISTED_IDS:
+        return F.lit(True)
+    return F.expr(f"{ids.columns[0]} IN ({', '.join(listed) or 'NULL'})")
+
+
 def near_periods(periods: DataFrame, first: str, last: str, margin: int) -> Column:
     """A filter for rows whose span from `first` to `last` may come near one of `periods`.
 

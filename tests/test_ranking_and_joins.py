@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import floor_div
-from playweave.operators.joins import lookup, spread_join
+from playweave.operators.joins import lookup, salted_lookup, spread_join
 from playweave.operators.ranking import top_per_group, with_positions, with_running_totals
 from tests.support import final_plan, rows, settings
 
@@ -81,6 +81,16 @@ def test_lookup_leaves_null_keys_unmatched(spark):
     assert dict(lookup(facts, table, "key", "left").collect()) == {None: None, 0: "zero", -1: None}
 
 
+def test_salted_lookup_spreads_a_hot_key_as_widely_as_the_shuffle_allows(spark):
+    facts = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {**NO_BROADCAST, **NO_COALESCING, "spark.sql.shuffle.partitions": "48"}):
+        joined = salted_lookup(facts, table, "key", facts)
+        assert rows(joined) == rows(facts.join(table, "key", "left").select(joined.columns))
+        placed = joined.select("key", F.spark_partition_id(), "value").collect()
+    assert len({part for key, part, _ in placed if key == 0}) > 24
+
+
 def test_spread_join_is_whole_and_shares_out_a_hot_key(spark):
     left = spark.range(120).selectExpr("if(id < 100, 0, id) AS key", "id AS a")
     right = spark.range(110).selectExpr("if(id < 90, 0, id) AS key", "id AS b")

@@ -7,13 +7,14 @@ from datetime import datetime, timedelta, timezone
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playweave.plain_sql import plain_sql
 from playweave.sources.versions import VersionedFolder
 from playweave.streaming import charts, counters, enrichment, requests, sessions
-from playweave.streaming.tables import StreamTable, near_periods
+from playweave.streaming.tables import StreamTable, among, near_periods
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, query, rows, run_sql, stop_before_publishing, write_file
 
@@ -148,3 +149,24 @@ def test_a_wrong_clock_does_not_make_a_batch_read_the_whole_history(spark):
 
     assert rows_read(history.where("id IN (5, 900000, 900003)")) == 3 + 6
     assert rows_read(spark.range(0, 1_000_000, 5000)) == 1_000_000
+
+
+def test_a_small_batch_reads_only_its_own_part_of_the_history(spark, make_data, out, monkeypatch):
+    monkeypatch.setattr("playweave.streaming.history.ROWS_PER_BUCKET", 100)
+    data_dir = make_data(plays=[(user, 10, 1) for user in range(999)])
+    assert enrichment.stream_discoveries(spark, data_dir, out).isEmpty()
+    stored = list(Path(out, "history_by_user_id").rglob("*.parquet"))
+    others = [path for path in stored if 7 not in pq.read_table(path)["user_id"].to_pylist()]
+    assert (len(stored), len(others)) == (10, 9)
+    for path in others:
+        path.write_text("damaged on purpose, so that reading it fails")
+
+    arrivals = [(1, 7, 10, None, 0, 0), (2, 7, 11, None, 0, 0)]
+    write_file(Path(data_dir, "submissions.parquet", "new.parquet"), "submissions", arrivals)
+    discovered = enrichment.stream_discoveries(spark, data_dir, out)
+    assert [row[:2] for row in rows(discovered)] == [(7, 11)]
+
+
+def test_only_a_small_batch_lists_its_ids_for_the_scan(spark):
+    table = spark.range(10_000)
+    assert [table.where(among(spark.range(n))).count() for n in (0, 30, 5000)] == [0, 30, 10_000]
