@@ -6,6 +6,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,14 +23,18 @@ def all_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs.update(inspect.getmembers(module, _is_job))
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The functions of one module that need just a session and a data folder."""
+    return dict(inspect.getmembers(module, _is_job))
+
+
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the named job, or list the jobs if none is named."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.job is None:
