@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from playweave.llm.corpus import in_fold, read_corpus, vocabulary_path
 from playweave.llm.exact_dedup import find_exact_copies
+from playweave.llm.html_extraction import (
+    extract_main_text,
+    fit_extractor,
+    label_by_markup,
+    sample_pages,
+)
 from playweave.llm.jaccard_join import near_duplicate_groups
 from playweave.llm.language_id import fit_language_model, identify_languages
 from playweave.llm.packing import cut_pieces, pack_pieces
@@ -20,7 +26,7 @@ from playweave.llm.toxicity import fit_toxicity_model, score_toxicity
 from playweave.llm.url_filter import UrlRule, judge_urls, url_path
 from playweave.operators.joins import lookup
 from playweave.sources.tables import table_path
-from playweave.workspace import job_dir
+from playweave.workspace import job_dir, materialize
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -31,6 +37,23 @@ URL_RULES = (
 )
 
 
+def main_texts(
+    spark: SparkSession, data_dir: str, labelled_path: str | None = None, max_examples: int = 2000
+) -> DataFrame:
+    """Extract the main text of every page.
+
+    The labeller learns from at most `max_examples` rows of the table of `html` and `main_text` at
+    `labelled_path`, or without one, from pages whose own markup declares their article.
+    """
+    pages = read_corpus(spark, data_dir, "pages")
+    if labelled_path:
+        labelled = spark.read.parquet(labelled_path)
+    else:
+        labelled = materialize(label_by_markup(sample_pages(pages.select("html"), max_examples)))
+    extracted = extract_main_text(pages, fit_extractor(labelled, max_examples))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A quarter are `held_out` of training, to judge it by."""
     documents = read_corpus(spark, data_dir, "documents").select("doc_id", "text", "lang")

@@ -116,7 +116,12 @@ def identify_languages(
 def drop_unidentified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows that are mainly in one known language, which fills `lang` where that is null."""
+    """The rows that are mainly in one known language, which fills `lang` where that is null.
+
+    A model without examples has no grounds to reject any text but those without a letter.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(_LETTER))
     language, score = unused_name(documents, "language"), unused_name(documents, "score")
     return (
         identify_languages(documents, model, language, score)

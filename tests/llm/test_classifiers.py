@@ -103,6 +103,7 @@ def test_models_without_examples_know_nothing(spark, make_documents):
     toxicity = fit_toxicity_model(documents, spark.createDataFrame([(1, 0), (2, 1)], LABELS))
     assert score_toxicity(identify_languages(nothing, languages), toxicity).collect() == []
     assert identify_languages(documents, languages).first().lang_pred == "und"
+    assert drop_unidentified(documents, languages).count() == 1
     assert score_toxicity(documents, toxicity).select("score", "flagged").first() == (0, False)
 
 

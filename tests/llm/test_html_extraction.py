@@ -11,6 +11,7 @@ from playweave.llm.chain_crf import ChainCrf, marginals
 from playweave.llm.html_blocks import parse_page
 from playweave.llm.html_extraction import extract_main_text, fit_extractor, label_by_markup
 from playweave.llm.html_features import block_features
+from playweave.llm.jobs import main_texts
 from playweave.llm.ragged import Ragged
 from tests.llm.texts import prose, repeatably
 
@@ -111,3 +112,12 @@ def test_only_pages_with_an_article_label_themselves(spark):
     (semantic, text), (named, _) = labelled_page(0), labelled_page(1)
     pages = spark.createDataFrame([(semantic,), (named,), (None,)], "html STRING")
     assert [row.main_text for row in label_by_markup(pages).collect()] == [text, None, None]
+
+
+def test_self_labelled_pages_teach_the_extraction_of_the_others(spark, out):
+    pages = {seed: labelled_page(seed) for seed in range(60) if seed % 3 < 2}
+    rows = [(seed, None, html) for seed, (html, _) in pages.items()]
+    table = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
+    table.write.parquet(f"{out}/pages.parquet")
+    found = {row.page_id: row.text for row in main_texts(spark, out).collect()}
+    assert found == {seed: text for seed, (_, text) in pages.items()}
