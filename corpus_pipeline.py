@@ -13,7 +13,8 @@ from playweave.llm.jaccard_join import drop_near_duplicates
 from playweave.llm.jobs import packing_plan
 from playweave.llm.language_id import drop_unidentified, fit_language_model
 from playweave.llm.quality_rules import drop_low_quality
-from playweave.workspace import materialize
+from playweave.sources.tables import table_path, write_table
+from playweave.workspace import job_dir, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +51,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`. Each writes `<name>.parquet`, which the next one reads."""
+    folder = job_dir(spark, output_dir, "corpus-pipeline")
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), table_path(folder, name))
     return docs
