@@ -18,17 +18,22 @@ _BITMAP_WORDS = 4
 
 
 def similar_users(
-    links: DataFrame, min_similarity: float, min_artists: int, miss_rate: float = 0.005
+    links: DataFrame,
+    min_similarity: float,
+    min_artists: int,
+    band_length: int = 3,
+    miss_rate: float = 0.005,
 ) -> DataFrame:
     """Pairs `user_id` < `other_id` whose Jaccard `similarity` reaches `min_similarity`.
 
     `links` is a stored table of distinct play pairs. Users with identical sets are searched as
     one, and never missed. Other users become candidates when a band of their MinHash values
     agrees; a pair just at the threshold is missed with chance `miss_rate`, closer ones less often.
+    A greater `band_length` needs more bands, but keeps buckets small among very many users.
     """
     members = materialize(_identical_sets(links, min_artists))
     leaders = members.where("user_id = leader").drop("leader")
-    buckets = materialize(_buckets(links, leaders, min_similarity, miss_rate))
+    buckets = materialize(_buckets(links, leaders, min_similarity, band_length, miss_rate))
     candidates = materialize(_candidates(buckets, leaders, min_similarity))
     verified = (
         _count_shared(candidates, links)
@@ -76,10 +81,9 @@ def _identical_sets(links: DataFrame, min_artists: int) -> DataFrame:
 
 
 def _buckets(
-    links: DataFrame, users: DataFrame, min_similarity: float, miss_rate: float
+    links: DataFrame, users: DataFrame, min_similarity: float, band_length: int, miss_rate: float
 ) -> DataFrame:
-    """Each user's `bucket` in each band. More users get longer bands, lest buckets fill up."""
-    band_length = max(3, round(math.log(users.count() + 1, 32)))
+    """Each user's `bucket` in each band."""
     agreement = min(min_similarity**band_length, 1 - miss_rate)
     n_bands = math.ceil(math.log(miss_rate) / math.log(1 - agreement))
     band_values = F.slice("signature", F.col("band") * band_length + 1, band_length)

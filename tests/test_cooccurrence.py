@@ -52,7 +52,8 @@ def overlaps(spark, links):
     return AudienceOverlaps(stored, MIN_SHARED, tile_size=50, page_size=8, broad_listener=4)
 
 
-def test_pairs_and_triples_are_exact(overlaps, audiences):
+def test_pairs_and_triples_are_exact(overlaps, audiences, monkeypatch):
+    monkeypatch.setattr("playweave.operators.cooccurrence._MATRIX_CELLS", 100)
     pairs = materialize(overlaps.pairs())
     for counted in (pairs, overlaps.triples(pairs)):
         places = counted.drop("n_shared").columns
@@ -79,13 +80,15 @@ def test_shortlisting_loses_no_neighbor(overlaps, audiences):
     assert [row[:3] for row in rows(artist_neighbors(overlaps, 3))] == expected
 
 
-def test_copies_and_near_copies_are_all_paired(spark):
+@pytest.mark.parametrize("band_length", [3, 5])
+def test_copies_and_near_copies_are_all_paired(spark, band_length):
     histories = {user: range(12) for user in range(20)}
     histories |= {50: range(1, 13), 51: range(1, 13), -5: range(300), -6: range(20, 300)}
     histories |= {60: range(9), 61: range(9), 70: range(500, 520)}
     links = [(user, artist) for user, artists in histories.items() for artist in artists]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        found = similar_users(materialize(spark.createDataFrame(links, LINKS)), 0.5, 10)
+        stored = materialize(spark.createDataFrame(links, LINKS))
+        found = similar_users(stored, 0.5, 10, band_length)
     assert sorted(found.collect()) == sorted(similar_pairs(links))
 
 
