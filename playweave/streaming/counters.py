@@ -7,6 +7,7 @@ from playweave.functions.times import HOUR, microseconds, utc_hour
 from playweave.operators.activity import user_totals
 from playweave.operators.joins import PAIR
 from playweave.sources.dumps import PLAY_LAYOUT, parse_lines, rejected_lines
+from playweave.sources.schemas import TABLE_SCHEMAS
 from playweave.streaming.runner import StreamJob, once_each
 
 COUNTER_SCHEMA = "user_id BIGINT, artist_id BIGINT, play_count BIGINT, last_played_at TIMESTAMP"
@@ -19,12 +20,22 @@ _HEALTH_SCHEMA = (
 _HAS_IDS = "user_id IS NOT NULL AND artist_id IS NOT NULL"
 
 
-def count_plays(job: StreamJob) -> DataFrame:
-    """The running `play_count` and `last_played_at` of each user and canonical artist."""
-    usable = job.feed("submissions").where(_HAS_IDS).select("submission_id", *PAIR, "played_at")
+def count_plays(job: StreamJob, set_aside: bool = False) -> DataFrame:
+    """The running `play_count` and `last_played_at` of each user and canonical artist.
+
+    With `set_aside`, a submission that lacks either id has a row of its own, and is given whole as
+    `unattributed`. The feed is thus read once for both.
+    """
+    submissions, keys = job.feed("submissions"), PAIR
+    if set_aside:
+        whole = F.when(~F.expr(_HAS_IDS), F.struct("*"))
+        submissions, keys = submissions.withColumn("unattributed", whole), [*PAIR, "unattributed"]
+    else:
+        submissions = submissions.where(_HAS_IDS)
+    distinct = once_each(submissions.select("submission_id", *keys, "played_at"), "submission_id")
     return (
-        job.with_aliases(once_each(usable, "submission_id"))
-        .groupBy(PAIR)
+        job.with_aliases(distinct)
+        .groupBy(keys)
         .agg(F.count("*").alias("play_count"), F.max("played_at").alias("last_played_at"))
     )
 
@@ -35,8 +46,14 @@ def stream_play_counters(
     """Keep `play_counters` current from the feed, setting aside `unattributed_submissions`."""
     job = StreamJob(spark, "stream_play_counters", data_dir, output_dir, **pace)
     counters = job.table("play_counters", COUNTER_SCHEMA, key=tuple(PAIR))
-    unattributed = once_each(job.feed("submissions").where(f"NOT ({_HAS_IDS})"), "submission_id")
-    job.run(count_plays(job), counters.write, unattributed_submissions=unattributed)
+    unattributed = job.table("unattributed_submissions", TABLE_SCHEMAS["submissions"])
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        is_usable = F.isnull("unattributed")
+        unattributed.write(changed.where(~is_usable).select("unattributed.*"), batch_id)
+        counters.write(changed.where(is_usable).drop("unattributed"), batch_id)
+
+    job.run(count_plays(job, set_aside=True), store)
     return counters.read()
 
 

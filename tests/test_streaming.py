@@ -36,7 +36,7 @@ LAST_TABLES = {
 # What each job sets aside, and the ids that belong there.
 SET_ASIDE = {
     counters.stream_play_counters: (
-        "unattributed_submissions.parquet",
+        "unattributed_submissions",
         "SELECT submission_id FROM feed_plays WHERE user_id IS NULL OR artist_id IS NULL",
     ),
     counters.stream_user_totals: (
