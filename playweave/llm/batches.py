@@ -6,7 +6,7 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Spark sizes its batches by rows. Working arrays are several times a slice's bytes, and stay
@@ -49,7 +49,9 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in slices(batch["text"]))
 
 
-def add_computed_columns(frame: DataFrame, source: str, schema: str, compute: Compute) -> DataFrame:
+def add_computed_columns(
+    frame: DataFrame, source: Column, schema: str, compute: Compute
+) -> DataFrame:
     """Add the columns of `schema`, computed from the column `source`, to every row.
 
     `compute` is given one slice of that column at a time. The others never leave the JVM.

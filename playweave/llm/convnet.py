@@ -121,7 +121,8 @@ class ConvNet:
     def _pad(self, sequences: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The symbols with padding after each sequence, and where the real ones then lie."""
         gap, values = self.span - 1, sequences.values
-        positions = runs(sequences.offsets[:-1] + gap * np.arange(len(sequences)), sequences.lengths)
+        starts = sequences.offsets[:-1] + gap * np.arange(len(sequences))
+        positions = runs(starts, sequences.lengths)
         padded = np.zeros((len(values) + gap * len(sequences), *values.shape[1:]), np.intp)
         padded[positions] = values
         return padded, positions

@@ -34,9 +34,9 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def whole_text() -> Column:
-    """The `text` column, empty where it is null."""
-    return F.coalesce("text", F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A column of texts, empty where it is null."""
+    return F.coalesce(column, F.lit(""))
 
 
 def text_hash() -> Column:

@@ -27,6 +27,8 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
+# An end is implied through at most this many unclosed elements, which keeps parsing linear.
+_MOST_UNCLOSED = 32
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert so many digits, and no character has such a number.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -141,7 +143,8 @@ class _BlockParser(HTMLParser):
             self._end("p")
         ends, limits = _IMPLIED_ENDS.get(tag, ((), ()))
         if any(self._n_open[each] for each in ends):
-            nearest = next(e.tag for e in reversed(self._open) if e.tag in ends or e.tag in limits)
+            nearby = (element.tag for element in reversed(self._open[-_MOST_UNCLOSED:]))
+            nearest = next((each for each in nearby if each in ends or each in limits), None)
             if nearest in ends:
                 self._end(nearest)
 

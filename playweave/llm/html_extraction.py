@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playweave.llm.batches import add_computed_columns
 from playweave.llm.chain_crf import ChainCrf
+from playweave.llm.corpus import whole_text
 from playweave.llm.html_blocks import Page, parse_page
 from playweave.llm.html_features import ancestries, block_features
 
@@ -32,7 +33,7 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     def extract(htmls: pa.Array) -> dict[str, pa.Array]:
         return {"text": pa.array(map(main_text, htmls.to_pylist()), pa.string())}
 
-    extracted = add_computed_columns(pages, "html", "text STRING", extract)
+    extracted = add_computed_columns(pages, whole_text("html"), "text STRING", extract)
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -78,7 +79,7 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     def label(htmls: pa.Array) -> dict[str, pa.Array]:
         return {"main_text": pa.array(map(declared_text, htmls.to_pylist()), pa.string())}
 
-    return add_computed_columns(pages, "html", "main_text STRING", label)
+    return add_computed_columns(pages, whole_text("html"), "main_text STRING", label)
 
 
 def _aligned(page: Page, main_text: str) -> list[bool]:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from playweave.llm.batches import add_computed_columns, unused_name
 from playweave.llm.convnet import ConvNet
-from playweave.llm.corpus import balanced_sample
+from playweave.llm.corpus import balanced_sample, whole_text
 from playweave.llm.ragged import Ragged, runs
 
 UNDETERMINED = "und"
 
+_WINDOWS_AT_ONCE = 1024
 _LETTER = r"\p{L}"
 # The bytes that can be part of a letter: a to z in either case, and all beyond ASCII.
 _IN_LETTER = np.array([chr(byte).isalpha() or byte >= 0x80 for byte in range(256)], np.int32)
@@ -56,9 +57,10 @@ class LanguageModel:
         readable = np.flatnonzero(pc.match_substring_regex(texts, _LETTER).fill_null(False))
         if self.network and len(readable):
             windows, owners = _windows(texts.take(readable), self.window_bytes)
-            letters = np.add.reduceat(_IN_LETTER.take(windows.values), windows.offsets[:-1])
             votes = np.zeros((len(readable), len(self.languages)))
-            np.add.at(votes, owners, letters[:, None] * self.network.predict(windows))
+            for rows, some in windows.parts(_WINDOWS_AT_ONCE):
+                letters = np.add.reduceat(_IN_LETTER.take(some.values), some.offsets[:-1])
+                np.add.at(votes, owners[rows], letters[:, None] * self.network.predict(some))
             names[readable] = np.array(self.languages, object)[votes.argmax(axis=1)]
             scores[readable] = votes.max(axis=1) / votes.sum(axis=1)
         return pa.array(names, pa.string()), scores
@@ -108,9 +110,11 @@ def identify_languages(
     no examples. Of equally likely languages, the first by name wins.
     """
     schema = f"`{language}` STRING, `{score}` DOUBLE"
-    return add_computed_columns(
-        documents, "text", schema, lambda texts: dict(zip((language, score), model.predict(texts)))
-    )
+
+    def identify(texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
+        return dict(zip((language, score), model.predict(texts)))
+
+    return add_computed_columns(documents, whole_text(), schema, identify)
 
 
 def drop_unidentified(

@@ -60,6 +60,13 @@ class Ragged:
         lengths = self.offsets[1:][rows] - starts
         return Ragged.of_lengths(self.values[runs(starts, lengths)], lengths)
 
+    def parts(self, n_rows: int) -> Iterator[tuple[slice, "Ragged"]]:
+        """The rows, `n_rows` at a time and without a copy, each part with its place."""
+        for first in range(0, len(self), n_rows):
+            offsets = self.offsets[first : first + n_rows + 1]
+            values = self.values[offsets[0] : offsets[-1]]
+            yield slice(first, first + n_rows), Ragged(values, offsets - offsets[0])
+
     def keep(self, wanted: np.ndarray) -> "Ragged":
         """The same rows with only the values that the mask `wanted` marks."""
         places = np.flatnonzero(wanted)

@@ -56,7 +56,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(ids: pa.Array) -> dict[str, pa.Array]:
         return {"decoded": codec().decode(Ragged.of_lists(ids))}
 
-    return add_computed_columns(encoded, "ids", "decoded STRING", decode)
+    return add_computed_columns(encoded, encoded["ids"], "decoded STRING", decode)
 
 
 class PieceCodec:

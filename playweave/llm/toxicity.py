@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from playweave.llm.batches import add_computed_columns, slices
 from playweave.llm.convnet import ConvNet
-from playweave.llm.corpus import balanced_sample
+from playweave.llm.corpus import balanced_sample, whole_text
 from playweave.llm.ragged import Ragged
 from playweave.llm.words import find_words, hash_spans
 from playweave.workspace import materialize
@@ -128,7 +128,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     own = (F.when(F.col("lang") == name, value) for name, value in model.thresholds.items())
     return (
-        add_computed_columns(documents, "text", "score DOUBLE", score)
+        add_computed_columns(documents, whole_text(), "score DOUBLE", score)
         .withColumn("threshold", F.coalesce(*own, F.lit(model.default_threshold)))
         .withColumn("flagged", F.col("score") >= F.col("threshold"))
     )

@@ -43,7 +43,7 @@ def test_one_whole_row_of_each_group_stays(make_documents):
 
 def test_a_hot_group_is_salted_and_the_texts_are_read_once(spark):
     text = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    documents = spark.range(9000, numPartitions=9).select(F.col("id").alias("doc_id"), text.alias("text"))
+    documents = spark.range(9000, numPartitions=9).select("id", text).toDF("doc_id", "text")
     copies = find_exact_copies(documents)
     plan = final_plan(copies)
     assert "ReusedExchange" in plan and "salt" in plan

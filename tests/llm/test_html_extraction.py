@@ -80,11 +80,12 @@ def test_viterbi_and_marginals_agree_with_trying_every_labelling(length):
     chance = np.random.default_rng(length)
     scores, transitions = chance.normal(size=length), chance.normal(size=(2, 2))
     paths = np.array(list(product((0, 1), repeat=length)))
-    totals = np.array([scores @ path + sum(transitions[i] for i in pairwise(path)) for path in paths])
+    totals = paths @ scores + [sum(transitions[i] for i in pairwise(path)) for path in paths]
     crf = ChainCrf({str(i): score for i, score in enumerate(scores.tolist())}, transitions.tolist())
     assert crf.decode([[str(i)] for i in range(length)]) == paths[totals.argmax()].tolist()
 
-    found, pairs = marginals(Ragged.of_lengths(np.tile(scores, 2), [length, 0, length]), transitions)
+    chains = Ragged.of_lengths(np.tile(scores, 2), [length, 0, length])
+    found, pairs = marginals(chains, transitions)
     likelihoods = np.exp(totals) / np.exp(totals).sum()
     np.testing.assert_allclose(found, np.tile(likelihoods @ paths, 2))
     assert pairs[0, 1] == pytest.approx(2 * likelihoods @ (np.diff(paths) == 1).sum(axis=1))

@@ -34,8 +34,8 @@ def test_counts_agree_with_brute_force(make_documents):
     half_repeated = f"{prose(7, 25)} {prose(8, 50)} {prose(7, 25)}"
     texts = ["".join(chance.choices(parts, k=n)) for n in range(300)]
     rows = ODD_ROWS + list(enumerate([*texts, half_repeated, prose(9, 49), prose(9, 50)], 1000))
-    found = judge_quality(make_documents(rows)).select("doc_id", *BASE_COUNTS, "base_failed", "kept")
-    found = found.collect()
+    judged = judge_quality(make_documents(rows))
+    found = judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept").collect()
     assert Counter(row[:-1] for row in found) == Counter(
         (doc_id, *counts_by_brute_force(text)) for doc_id, text in rows
     )
@@ -51,8 +51,8 @@ def test_fences_follow_the_group_and_small_groups_borrow_theirs(make_documents):
     usual += [(i, marked_up(i), None, f"site{i % 9}") for i in range(600, 700)]
     usual += [(i, prose(i, 60, "de"), "de", None) for i in range(700, 900)]
     usual += [(None, prose(0, 60), "rare", "news")] * 2
-    out_of_place = [(0, "en", "news"), (901, "en", "tiny"), (902, "de", None), (None, "rare", "news")]
-    documents = make_documents(usual + [(i, marked_up(0), *group) for i, *group in out_of_place])
+    strays = [(0, "en", "news"), (901, "en", "tiny"), (902, "de", None), (None, "rare", "news")]
+    documents = make_documents(usual + [(i, marked_up(0), *group) for i, *group in strays])
     kept = drop_low_quality(documents)
     assert kept.columns == documents.columns
     assert Counter(row[:4] for row in kept.collect()) == Counter(usual)

@@ -40,7 +40,8 @@ def test_the_matrix_answers_like_a_plain_array(length, n_ids):
     for token in [*ids[:3].tolist(), 0, -1, 2 * n_ids]:
         assert np.array_equal(matrix.occurrences(token), np.flatnonzero(ids == token))
         assert matrix.count(token) == (ids == token).sum()
-        assert matrix.count(token, length // 3, length // 2) == sum(ids[length // 3 : length // 2] == token)
+        begin, end = length // 3, length // 2
+        assert matrix.count(token, begin, end) == (ids[begin:end] == token).sum()
 
 
 def test_a_damaged_shard_is_refused():
@@ -64,7 +65,7 @@ def test_a_store_gives_back_and_searches_all_rows(spark, make_documents, vocabul
     )
     known_ids = sorted(doc_id for doc_id, _ in ODD_ROWS if doc_id is not None)
     assert [row.doc_id for row in stored] == [None, None, *known_ids]
-    assert [row.start + row.n_tokens for row in stored] == [*np.cumsum([r.n_tokens for r in stored])]
+    assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
 
     everything = np.frombuffer(b"".join(row.ids for row in stored), "<u4")
     accessed = store.tokens(5, len(everything) + 9).toArrow().sort_by("position")
