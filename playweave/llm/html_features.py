@@ -18,6 +18,8 @@ _FURNITURE_NAME = re.compile(
 )
 _CONTENT_TAGS = frozenset(["article", "main"])
 _CONTENT_NAME = re.compile(r"article|content|entry|story|(?<![a-z])(body|main|post|text)(?![a-z])")
+# A name such as has-sidebar describes a layout, not the element.
+_STATE_NAME = re.compile(r"\b(has|no|with)[-_]\S+")
 _INNER_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 # The ancestor tags that are features. A fixed list keeps the cost per block bounded.
@@ -33,6 +35,7 @@ class Ancestry:
     tags: frozenset[str] = frozenset()
     in_furniture: bool = False
     in_named_content: bool = False
+    article: Element | None = None
 
 
 def ancestries(page: Page) -> dict[Element | None, Ancestry]:
@@ -52,52 +55,92 @@ def ancestries(page: Page) -> dict[Element | None, Ancestry]:
     for element in page.elements:
         found[element] = inherited = found[element.parent]
         if element.names or element.is_hidden or element.tag in _TELLING_TAGS:
-            names = _INNER_CAPITAL.sub("-", element.names).lower()
+            names = _STATE_NAME.sub("", _INNER_CAPITAL.sub("-", element.names).lower())
             is_marked = element.tag in _FURNITURE_TAGS or _FURNITURE_NAME.search(names)
             is_wrapper = element in has_headline and 2 * prose[element] > prose[None]
             found[element] = Ancestry(
                 inherited.tags | _TELLING_TAGS & {element.tag},
                 inherited.in_furniture or element.is_hidden or bool(is_marked and not is_wrapper),
                 inherited.in_named_content or bool(_CONTENT_NAME.search(names)),
+                element if element.tag == "article" else inherited.article,
             )
     return found
 
 
 def block_features(page: Page) -> list[list[str]]:
-    """The names of the features that hold for each block."""
-    ancestry = ancestries(page)
-    headline = _headline(page, ancestry)
-    zones = _zones(page, _core(page, ancestry, headline))
-    has_article = any("article" in a.tags and not a.in_furniture for a in ancestry.values())
+    """The names of the features that hold for each block.
+
+    Most are crossed with the block's zone, since a short line means one thing inside the article
+    and another beside it.
+    """
+    outline = _Outline(page)
     features, side, previous = [], "before", page.elements[0]
     for index, block in enumerate(page.blocks):
-        element, text, inherited = block.element, block.text, ancestry[block.element]
-        zone = "furniture" if inherited.in_furniture else zones[element]
+        zone, inherited = outline.zone(index), outline.ancestry[block.element]
         side = "after" if zone == "core" else side
-        own = [
-            "",
-            "tag:heading" if element.tag in _HEADINGS else f"tag:{element.tag}",
-            f"length:{min(len(text).bit_length() // 2, 5)}",
-            f"links:{round(3 * block.link_share)}",
-            f"sentence:{text[-1] in '.!?…。'}",
-            f"side:{side}",
-            f"headline:{'none' if headline is None else (index > headline) - (index < headline)}",
-            f"article:{'article' in inherited.tags if has_article else 'none'}",
-            f"named-content:{inherited.in_named_content}",
-        ]
+        of_text = _text_features(block)
+        crossed = ["", f"side:{side}", *of_text, *outline.place_features(index)]
         features.append(
             [
-                *(f"{zone}/{name}" for name in own),
+                *(f"{zone}/{name}" for name in crossed),
                 *(f"in:{tag}" for tag in sorted(inherited.tags)),
-                f"title:{page.title.startswith(text)}",
-                f"copyright:{'©' in text}",
-                f"sibling:{element.parent is previous.parent}",
+                *of_text,
+                f"title:{page.title.startswith(block.text)}",
+                f"is-headline:{index == outline.headline},{inherited.article is not None}",
+                f"sibling:{block.element.parent is previous.parent}",
             ]
         )
-        previous = element
+        previous = block.element
     return features
 
 
+class _Outline:
+    """Where a page's headline and the core of its article seem to be."""
+
+    def __init__(self, page: Page) -> None:
+        self._blocks, self._holders = page.blocks, _holders(page)
+        self.ancestry = ancestries(page)
+        self.headline = _headline(page, self.ancestry)
+        self._core = _core(page, self.ancestry, self._holders, self.headline)
+        self._zones, self._n_held = _zones(page, self._core), Counter(self._holders)
+        top = self._core if self.headline is None else page.blocks[self.headline].element
+        self._story = _spanning(page, self._core, top)
+        self._article = self.ancestry[top].article or self.ancestry[self._core].article
+        # Where the links are all marked as furniture, unmarked prose is likelier to be content.
+        links = [self.ancestry[block.element] for block in page.blocks if block.link_share > 0.5]
+        self._is_well_marked = bool(links) and all(each.in_furniture for each in links)
+
+    def zone(self, index: int) -> str:
+        element = self._blocks[index].element
+        inherited, zone = self.ancestry[element], self._zones[element]
+        # An article beside or inside the headline's own is a comment or a teaser.
+        is_other_article = self._article and inherited.article not in (None, self._article)
+        if inherited.in_furniture or is_other_article:
+            return "furniture"
+        return "boxed-in-row" if zone == "boxed" and self._holders[index] is self._core else zone
+
+    def place_features(self, index: int) -> list[str]:
+        element, headline = self._blocks[index].element, self.headline
+        inherited = self.ancestry[element]
+        return [
+            "tag:heading" if element.tag in _HEADINGS else f"tag:{element.tag}",
+            f"headline:{'none' if headline is None else (index > headline) - (index < headline)}",
+            f"article:{inherited.article is self._article if self._article else 'none'}",
+            f"paragraphs:{min(self._n_held[self._holders[index]], 3)}",
+            f"story:{element in self._story},marked:{self._is_well_marked}",
+            f"named-content:{inherited.in_named_content}",
+        ]
+
+
+def _text_features(block: Block) -> list[str]:
+    return [
+        f"length:{min(len(block.text).bit_length() // 2, 5)}",
+        f"links:{round(3 * block.link_share)}",
+        f"sentence:{block.text[-1] in '.!?…。'}",
+        f"copyright:{'©' in block.text}",
+    ]
+
+
 def _prose_chars(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
@@ -119,26 +162,66 @@ def _headline(page: Page, ancestry: dict[Element | None, Ancestry]) -> int | Non
     return max(candidates, key=merit, default=None)
 
 
-def _core(page: Page, ancestry: dict[Element | None, Ancestry], headline: int | None) -> Element:
+def _holders(page: Page) -> list[Element]:
+    """For each block, the element of which it is a paragraph.
+
+    Containers of one block each that stand in a row, such as divisions or table rows, are
+    paragraphs by another name.
+    """
+    n_blocks = Counter(block.element for block in page.blocks)
+    for element in reversed(page.elements[1:]):
+        n_blocks[element.parent] += n_blocks[element]
+    repeated, last_child = set(), {}
+    for element in page.elements:
+        likeness = _likeness(element) if n_blocks[element] == 1 else None
+        if likeness and likeness == last_child.get(element.parent):
+            repeated.add(likeness)
+        last_child[element.parent] = likeness
+    in_row = {None: None}
+    for element in page.elements:
+        is_repeated = n_blocks[element] == 1 and _likeness(element) in repeated
+        in_row[element] = element.parent if is_repeated else in_row[element.parent]
+    return [
+        in_row[element] or (element if element.tag in _CONTAINERS else element.parent)
+        for element in (block.element for block in page.blocks)
+    ]
+
+
+def _core(
+    page: Page,
+    ancestry: dict[Element | None, Ancestry],
+    holders: list[Element],
+    headline: int | None,
+) -> Element:
     """The element whose own paragraphs look most like the article.
 
     Prose counts for more under content markup and just after the headline, and hardly at all in
     furniture.
     """
-    parents = {element.parent for element in page.elements}
-    n_alike = Counter(_likeness(element) for element in page.elements if element not in parents)
     weights, opening = Counter({page.elements[0]: 0}), None
-    for index, block in enumerate(page.blocks):
-        element, inherited = block.element, ancestry[block.element]
+    for index, (block, holder) in enumerate(zip(page.blocks, holders)):
+        inherited = ancestry[block.element]
         weight = _prose_chars(block) * (1e-6 if inherited.in_furniture else 1)
         weight *= 3 ** (len(inherited.tags & _CONTENT_TAGS) + inherited.in_named_content)
-        # Childless divisions that stand in a row are paragraphs by another name.
-        is_in_row = element not in parents and n_alike[_likeness(element)] > 1
-        holder = element if element.tag in _CONTAINERS and not is_in_row else element.parent
         weights[holder] += weight
         if headline is not None and index > headline and not opening and weight > 40:
             opening = holder
-    return max(weights, key=lambda holder: weights[holder] * (5 if holder is opening else 1))
+    return max(weights, key=lambda holder: weights[holder] * (8 if holder is opening else 1))
+
+
+def _spanning(page: Page, one: Element, other: Element) -> set[Element]:
+    """The innermost element that encloses both of these, and all inside it."""
+    enclosing = set()
+    while one:
+        enclosing.add(one)
+        one = one.parent
+    while other not in enclosing:
+        other = other.parent
+    inside = {other}
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
 
 
 def _likeness(element: Element) -> tuple:
