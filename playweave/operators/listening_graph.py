@@ -20,10 +20,11 @@ def dense_core(links: DataFrame, min_artists: int, min_listeners: int) -> DataFr
     n_stored, remaining = links.count(), links
     degrees = rewritten = None
     while True:
-        degrees = supersede(degrees, rows_per_id(remaining))
+        previous, degrees = degrees, materialize(rows_per_id(remaining))
         n_ends, n_peeled = degrees.agg(or_zero(F.sum("n_rows")), F.count_if(~stays)).first()
         if not n_peeled:
             return remaining
+        release(previous)
         remaining = links
         for side, key in SIDES.items():
             survivors = one_side(degrees.where(stays), side).select(key)
