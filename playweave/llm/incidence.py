@@ -19,14 +19,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playweave.llm.batches import text_slices
 from playweave.llm.corpus import identified_texts, text_hash
 from playweave.llm.ragged import Ragged, is_first
 from playweave.llm.words import mix, shingle_sets
-from playweave.operators.joins import cogroup, lookup
+from playweave.operators.joins import lookup
 from playweave.session import divide_work
 from playweave.workspace import materialize
 
@@ -37,7 +37,7 @@ _TAIL_BYTES = 6
 _PACK_ENTRIES = 1 << 20
 
 # A column's number holds, from the top, a level of frequency, its block and its place there.
-_LEVEL_SHIFT, _BLOCK_SHIFT, _HOT_LEVEL = 54, 28, 511
+LEVEL_SHIFT, _BLOCK_SHIFT, _HOT_LEVEL = 54, 28, 511
 
 # Hot shingles are recognised from one entry in so many. That decides where entries go, never
 # whether documents link.
@@ -109,18 +109,21 @@ def build_incidence(documents: DataFrame, settings: JoinSettings) -> Incidence:
     n_entries = identities.agg(F.sum("n_entries")).first()[0] or 0
     n_blocks, n_tasks = divide_work(documents.sparkSession, n_entries, settings.block_entries)
     blocks = _Blocks(settings, n_blocks, _hot_shingles(sets, settings))
-    shared_entries = (
-        texts.where("doc_id IS NOT NULL")
-        .mapInArrow(blocks.deal_by_column, _PACK_SCHEMA)
-        .repartition(n_tasks, "block")
-        .groupBy("block")
-        .applyInArrow(lambda packs: blocks.number_columns(packs), _PACK_SCHEMA)
+
+    def by_block(frame: DataFrame) -> GroupedData:
+        return frame.repartitionById(min(n_tasks, n_blocks), "block").groupBy("block")
+
+    entries = texts.where("doc_id IS NOT NULL").mapInArrow(blocks.deal_by_column, _PACK_SCHEMA)
+    shared_entries = by_block(entries).applyInArrow(
+        lambda packs: blocks.number_columns(packs), _PACK_SCHEMA
     )
     representatives = classes.select(
         "first.*", "n_copies", (F.col("first.row_hash") % n_blocks).cast("int").alias("block")
     )
-    rows = cogroup(shared_entries, representatives, ["block"], n_tasks).applyInArrow(
-        lambda packs, wanted: blocks.assemble_rows(packs, wanted), _ROW_SCHEMA
+    rows = (
+        by_block(shared_entries)
+        .cogroup(by_block(representatives))
+        .applyInArrow(lambda packs, wanted: blocks.assemble_rows(packs, wanted), _ROW_SCHEMA)
     )
     return Incidence(sets.select("doc_id", "text_hash", "n_shingles"), members, materialize(rows))
 
@@ -190,10 +193,10 @@ class _Blocks:
         distinct, counts = distinct[counts > 1], counts[counts > 1]
         levels = np.minimum(16 * np.log2(counts), _HOT_LEVEL - 1).astype(np.int64)
         block = packs["block"][0].as_py()
-        numbers = levels << _LEVEL_SHIFT | block << _BLOCK_SHIFT | np.arange(len(distinct))
+        numbers = levels << LEVEL_SHIFT | block << _BLOCK_SHIFT | np.arange(len(distinct))
 
         columns = np.append(numbers, -1)[pd.Index(distinct).get_indexer(tails)]
-        columns[is_hot] = _HOT_LEVEL << _LEVEL_SHIFT | tails[is_hot]
+        columns[is_hot] = _HOT_LEVEL << LEVEL_SHIFT | tails[is_hot]
         doc_ids, columns = doc_ids[columns >= 0], columns[columns >= 0]
         return pa.table(self._pack(_row_hashes(doc_ids) % self.n_blocks, doc_ids, columns, 8))
 

@@ -1,10 +1,9 @@
 """The exact Jaccard self-join of documents on word shingles, as a blocked sparse matrix product.
 
-The overlaps of all documents are the incidence matrix times its transpose. Its rows are grouped
-into tiles of bounded size, and two tiles are multiplied only if they have rows of comparable size
-that share one of their rarest columns. That bound loses no link, and keeps boilerplate from
-bringing documents together. Each product is reduced where it is made, to link counts and a
-spanning forest, so the pairs within a group of near copies are never written out.
+The overlaps of all documents are the incidence matrix times its transpose. `incidence` builds that
+matrix, and `tiling` cuts its rows into tiles and discards the pairs that bounds on size rule out.
+Each remaining product of two tiles is reduced where it is made, to a spanning forest of its links,
+so the pairs within a group of near copies are never written out.
 """
 
 from collections.abc import Callable
@@ -19,45 +18,54 @@ from pyspark.sql import functions as F
 from playweave.llm.corpus import one_row_each, text_hash
 from playweave.llm.incidence import JoinSettings, build_incidence
 from playweave.llm.ragged import Ragged
+from playweave.llm.tiling import TILE_WEIGHT, plan_crowds, plan_products, shared_prefixes
 from playweave.operators.graphs import connected_components
 from playweave.operators.joins import lookup
 from playweave.session import shuffle_width
-from playweave.workspace import materialize
+from playweave.workspace import materialize, release
+
+_FOREST_SCHEMA = "one BIGINT, other BIGINT, n_links BIGINT"
 
 # Columns are multiplied in dense panels of this many cells.
 _PANEL_CELLS = 1 << 21
 
 
 def near_duplicate_groups(
-    documents: DataFrame, settings: JoinSettings = JoinSettings()
+    documents: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False
 ) -> DataFrame:
-    """For every row: `doc_id`, `n_shingles`, `component_id`, `n_links` and `text_hash`.
+    """For every row: `doc_id`, `n_shingles`, `component_id` and `text_hash`.
 
     A to Z are lower-cased, and a text shorter than a shingle is one shingle. `component_id` is the
-    smallest id reachable by links, and `n_links` counts the documents linked directly, copies
-    included. A pair exactly on the threshold links. A null or wordless text links with nothing.
-    Neither does a row without an id, whose component is null. Rows that share an id each get a
-    row, and link as one document with the union of their sets.
+    smallest id reachable by links. A pair exactly on the threshold links. A null or wordless text
+    links with nothing. Neither does a row without an id, whose component is null. Rows that share
+    an id each get a row, and link as one document with the union of their sets.
+
+    A large group of near copies is first connected through its pivots, and its inner pairs, which
+    could change no component, are then not multiplied. `count_links` multiplies those too, and
+    adds `n_links`: the number of documents linked directly, copies included.
     """
     matrix = build_incidence(documents, settings)
-    forest = materialize(
-        _multiply(matrix.rows, settings, _forest, "doc_id BIGINT, root BIGINT, n_links BIGINT")
-    )
-    components = connected_components(forest.selectExpr("doc_id AS one", "root AS other"))
-    linked = (
-        forest.groupBy(F.col("doc_id").alias("node"))
-        .agg(F.sum("n_links").alias("n_other_sets"))
-        .join(components, "node")
-        .withColumnRenamed("node", "representative")
-    )
+    prefixes = shared_prefixes(matrix.rows, settings)
+
+    def forest_of(plan: DataFrame) -> DataFrame:
+        return materialize(_multiply(matrix.rows, plan, settings, _forest, _FOREST_SCHEMA))
+
+    crowded = prefixes.where(F.col("crowd") > TILE_WEIGHT)
+    if count_links or crowded.isEmpty():
+        forest = forest_of(plan_products(prefixes))
+    else:
+        forest = forest_of(plan_crowds(crowded))
+        forest = forest.union(forest_of(plan_products(prefixes, connected_components(forest))))
+    release(matrix.rows, prefixes)
+
+    linked = connected_components(forest).withColumnRenamed("node", "representative")
+    columns = [F.expr("coalesce(component, representative, doc_id) AS component_id"), "text_hash"]
+    if count_links:
+        totals = forest.groupBy("one").sum("n_links").toDF("representative", "n")
+        linked = linked.join(totals, "representative")
+        columns.append(F.expr("coalesce(n_copies - 1, 0) + coalesce(n, 0) AS n_links"))
     members = lookup(matrix.members, linked, "representative", "left")
-    return lookup(matrix.sets, members, "doc_id", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component", "representative", "doc_id").alias("component_id"),
-        F.expr("coalesce(n_copies - 1, 0) + coalesce(n_other_sets, 0)").alias("n_links"),
-        "text_hash",
-    )
+    return lookup(matrix.sets, members, "doc_id", "left").select("doc_id", "n_shingles", *columns)
 
 
 def similar_pairs(
@@ -70,7 +78,8 @@ def similar_pairs(
     """
     matrix = build_incidence(documents, settings)
     schema = "doc_id BIGINT, other_id BIGINT, similarity DOUBLE"
-    return _multiply(matrix.rows, settings, _pairs, schema), matrix.members
+    plan = plan_products(shared_prefixes(matrix.rows, settings))
+    return _multiply(matrix.rows, plan, settings, _pairs, schema), matrix.members
 
 
 def drop_near_duplicates(
@@ -84,41 +93,12 @@ def drop_near_duplicates(
     return one_row_each(documents, first.select("doc_id", "text_hash"), text_hash())
 
 
-def _plan_products(rows: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each row's `doc_id` and `tile`, with every `partner` tile in which it may find a link."""
-    weight = F.greatest(F.size("columns") / settings.tile_entries, F.lit(1 / settings.tile_rows))
-    prefixes = rows.select(
-        "doc_id",
-        "size",
-        weight.alias("weight"),
-        F.explode(F.slice("columns", 1, F.col("n_prefix").cast("int"))).alias("column"),
-    )
-    leaders = prefixes.groupBy("column").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    prefixes = materialize(lookup(prefixes, leaders.where("n > 1").drop("n"), "column"))
-
-    # Rows gather around the smallest id they meet, so that most links fall within a tile.
-    anchored = materialize(prefixes.groupBy("doc_id", "weight").agg(F.min("leader").alias("anchor")))
-    crowds = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight")).alias("n_tiles"))
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "n_tiles")).alias("tile")
-    tiles = lookup(anchored, crowds, "anchor").select("doc_id", tile)
-    placed = materialize(prefixes.select("doc_id", "size", "column").join(tiles, "doc_id"))
-
-    reach = placed.groupBy("column", F.col("tile").alias("partner")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("n")
-    )
-    size, percent = F.col("size"), settings.min_percent
-    return (
-        lookup(placed, reach, "column")
-        .where(100 * F.col("largest") >= percent * size)
-        .where(100 * size >= percent * F.col("smallest"))
-        .where("partner != tile OR n > 1")
-        .select("doc_id", "tile", "partner")
-        .distinct()
-    )
-
-
 def _multiply(
-    rows: DataFrame, settings: JoinSettings, summarize: Callable[..., pa.Table], schema: str
+    rows: DataFrame,
+    plan: DataFrame,
+    settings: JoinSettings,
+    summarize: Callable[..., pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Multiply every planned pair of tiles, and `summarize` the links that each product holds."""
 
@@ -133,7 +113,7 @@ def _multiply(
         i, j = np.nonzero(links)
         return summarize(cell, left[i], right[j], overlaps[i, j] / unions[i, j])
 
-    visits = lookup(_plan_products(rows, settings), rows.drop("n_prefix").hint("merge"), "doc_id")
+    visits = lookup(plan, rows.drop("n_prefix").hint("merge"), "doc_id")
     return (
         visits.withColumns(
             {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
@@ -163,7 +143,7 @@ def _overlaps(rows: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _forest(cell: pa.Table, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> pa.Table:
-    """Each linked row of a product, with one `root` per connected group and its links there."""
+    """Each linked row of a product as `one`, its group's root as `other`, and its links there."""
     doc_ids, n_copies = cell["doc_id"].to_numpy(), cell["n_copies"].to_numpy()
     n_links = np.zeros(len(cell), np.int64)
     np.add.at(n_links, one, n_copies[other])
@@ -177,7 +157,7 @@ def _forest(cell: pa.Table, one: np.ndarray, other: np.ndarray, _: np.ndarray) -
             roots = roots[roots]
         one, other = roots[one], roots[other]
         one, other = one[one != other], other[one != other]
-    rooted = pa.table({"doc_id": doc_ids, "root": doc_ids[roots], "n_links": n_links})
+    rooted = pa.table({"one": doc_ids, "other": doc_ids[roots], "n_links": n_links})
     return rooted.filter(n_links > 0)
 
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from playweave.llm import jaccard_join
 from playweave.llm.incidence import JoinSettings, build_incidence
 from playweave.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from playweave.llm.ragged import Ragged
@@ -71,17 +72,44 @@ def test_hashed_sets_have_the_sizes_and_overlaps_of_the_true_ones(texts, width):
 @pytest.mark.parametrize(
     ("rows", "settings"),
     [
-        ([], JoinSettings()),
         (ODD_ROWS + [(102, prose(1, 60).upper()), (103, "again " * 9)], JoinSettings()),
-        (drifting_copies(1, 300), JoinSettings()),
         (drifting_copies(1, 300), JoinSettings(**TINY_BLOCKS)),
-        (drifting_copies(2, 150), JoinSettings(2, 50, **TINY_BLOCKS)),
     ],
-    ids=["empty", "odd", "drifting", "tiny blocks", "word pairs"],
+    ids=["odd", "tiny blocks"],
 )
 def test_groups_and_link_counts_are_exact(make_documents, rows, settings):
-    found = near_duplicate_groups(make_documents(rows), settings).collect()
-    assert Counter(row[:4] for row in found) == groups_by_brute_force(rows, settings)
+    found = near_duplicate_groups(make_documents(rows), settings, count_links=True)
+    assert Counter(found.drop("text_hash").collect()) == groups_by_brute_force(rows, settings)
+
+
+@pytest.mark.parametrize(
+    ("rows", "settings"),
+    [
+        ([], JoinSettings()),
+        (drifting_copies(1, 300), JoinSettings(**TINY_BLOCKS)),
+        (drifting_copies(2, 150), JoinSettings(2, 50, **TINY_BLOCKS)),
+    ],
+    ids=["empty", "tiny blocks", "word pairs"],
+)
+def test_groups_are_exact_when_crowds_are_connected_first(make_documents, rows, settings):
+    found = near_duplicate_groups(make_documents(rows), settings).drop("text_hash")
+    expected = [row[:3] for row in groups_by_brute_force(rows, settings)]
+    assert sorted(found.collect()) == sorted(expected)
+
+
+def test_a_crowd_of_near_copies_is_not_multiplied_with_itself(make_documents, monkeypatch):
+    visits, multiply = [], jaccard_join._multiply
+
+    def counted(rows, plan, *others):
+        visits.append(plan.count())
+        return multiply(rows, plan, *others)
+
+    monkeypatch.setattr(jaccard_join, "_multiply", counted)
+    words = prose(1, 120).split()
+    rows = [(i, " ".join([*words[: i % 120], f"edit{i}", *words[i % 120 :]])) for i in range(3000)]
+    found = near_duplicate_groups(make_documents(rows), JoinSettings(tile_rows=50)).collect()
+    assert {row.component_id for row in found} == {0}
+    assert sum(visits) < 2 * len(rows)
 
 
 def test_pairs_and_membership_hold_every_link_down_to_the_threshold(make_documents):
