@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playweave.llm.batches import unused_name
-from playweave.operators.joins import lookup
 from playweave.sources.files import locate
 from playweave.sources.tables import table_path
 
@@ -64,15 +63,13 @@ def balanced_sample(examples: DataFrame, label: str, n: int, keys: list[str]) ->
     """At most `n` rows, with about an equal share for each value of `label` that has as many.
 
     Rows are drawn by a hash of their `keys`, and come in the order of that `draw`, so the sample
-    does not depend on the table's layout.
+    does not depend on the table's layout. Only the labels are counted, and no row is shuffled.
     """
-    sizes = examples.groupBy(label).agg(F.count("*").alias("_label_size"))
-    share = n / sizes.agg(F.count("*")).scalar()
-    drawn = lookup(examples, sizes, label).withColumn(
-        "draw", F.shiftrightunsigned(F.xxhash64(*keys), 1)
-    )
-    chosen = drawn.where(F.col("draw") / 2.0**63 * F.col("_label_size") < share)
-    return chosen.drop("_label_size").orderBy("draw", label).limit(n)
+    sizes = examples.groupBy(label).count().orderBy(F.desc("count"), label).take(n)
+    rates = (F.when(F.col(label) == value, n / len(sizes) / size) for value, size in sizes)
+    drawn = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*keys), 1))
+    chosen = drawn.where(F.col("draw") / 2.0**63 < F.coalesce(*rates, F.lit(0.0)))
+    return chosen.orderBy("draw", label).limit(n)
 
 
 def one_row_each(documents: DataFrame, wanted: DataFrame, content: Column) -> DataFrame:

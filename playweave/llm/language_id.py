@@ -71,18 +71,17 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from a bounded sample of `doc_id`, `text` and `lang`.
 
-    Rows without a language, or without a letter in their text, are not examples.
+    Rows without a language, and passages without a letter, are not examples.
     """
-    examples = labelled.select("doc_id", "text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
-    )
+    examples = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     n_places = F.greatest(F.length("text") - settings.passage_chars + 1, F.lit(1))
     start = (F.col("draw") % n_places).cast("int") + 1
     sample = (
         balanced_sample(examples, "lang", settings.max_examples, ["doc_id", "text"])
-        .select("lang", F.substring("text", start, settings.passage_chars).alias("passage"))
+        .select("lang", F.substring(whole_text(), start, settings.passage_chars).alias("passage"))
         .toArrow()
     )
+    sample = sample.filter(pc.match_substring_regex(sample["passage"], _LETTER))
     if not len(sample):
         return LanguageModel([], None, settings.window_bytes)
 
