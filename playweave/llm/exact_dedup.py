@@ -1,9 +1,9 @@
 """Exact duplicates, combined in three stages so that no task sees a large group whole.
 
 1. Each input partition folds its own copies into one row.
-2. Those rows are merged by digest and salt. The salt follows the partition, so the copies of one
-   text spread over as many tasks as a shuffle has.
-3. The winners of the salts, at most one row each, are combined.
+2. Those rows are merged by digest and salt. For a text with many copies the salt follows the
+   partition, which spreads them over as many tasks as a shuffle has. Other texts have one salt.
+3. The winners of a text's salts are combined. The winner of an only salt need not move again.
 
 Every stage groups by the full text beside its digest, so a digest collision merges nothing.
 """
@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 
 from playweave.llm.corpus import lower_ascii, one_row_each, whole_text
 from playweave.session import shuffle_width
+from playweave.workspace import materialize, release
+
+# Texts with many copies are recognised by this many sightings in a sample. That decides where
+# rows go, never which are equal.
+_SIGHTINGS = 4
+_MOST_HOT_TEXTS = 1 << 16
 
 
 def _sha256(content: Column) -> Column:
@@ -22,37 +28,46 @@ def _sha256(content: Column) -> Column:
 
 
 def find_exact_copies(
-    documents: DataFrame, digest: Callable[[Column], Column] = _sha256
+    documents: DataFrame, digest: Callable[[Column], Column] = _sha256, hot_copies: int = 128
 ) -> DataFrame:
     """For every row: `doc_id`, `keep_id`, `group_size`, `kept` and the `digest` of its text.
 
     Texts are equal if they are identical once A to Z are lower-cased; null equals empty. Of equal
     texts the largest id stays, and a null id only if the group has no other. Repeated rows each
-    count and each get a row, with the same verdict.
+    count and each get a row, with the same verdict. Texts with about `hot_copies` copies or more
+    get several salts.
     """
-    salt = F.spark_partition_id() % shuffle_width(documents.sparkSession)
-    contents = documents.select("doc_id", lower_ascii(whole_text()).alias("content"))
+    hot = materialize(_hot_digests(documents, digest, hot_copies))
+    salt = F.when(F.col("is_hot"), F.spark_partition_id() % shuffle_width(documents.sparkSession))
     # The map side of this aggregate is the first stage, and its reduce side the second.
-    salted = (
-        contents.withColumns({"digest": digest(F.col("content")), "salt": salt})
+    winners = materialize(
+        _digested(documents, digest)
+        .join(F.broadcast(hot), "digest", "left")
+        .withColumn("salt", salt)
         .groupBy("digest", "salt", "content")
         .agg(F.collect_list(F.struct("doc_id")).alias("members"))
-        .withColumn("part", F.struct("digest", "salt", F.array_max("members.doc_id").alias("best")))
+        .select(
+            F.monotonically_increasing_id().alias("winner"),
+            "digest",
+            F.when(F.col("salt").isNotNull(), F.col("content")).alias("content"),
+            "members",
+            F.array_max("members.doc_id").alias("keep_id"),
+            F.size("members").cast("long").alias("group_size"),
+        )
     )
-    same_text = Window.partitionBy("digest", "content")
-    combined = salted.select(
-        "part",
-        F.max("part.best").over(same_text).alias("keep_id"),
-        F.sum(F.size("members")).over(same_text).alias("group_size"),
+    release(hot)
+
+    contested, same_text = winners.dropna(subset="content"), Window.partitionBy("digest", "content")
+    outcomes = contested.select(
+        "winner",
+        F.max("keep_id").over(same_text).alias("keep_id"),
+        F.sum("group_size").over(same_text).alias("group_size"),
     )
     # The lists of members stay with their salt and are told the outcome.
-    members = salted.select("part", "members").join(combined.hint("merge"), "part")
-    return members.select("*", F.inline("members")).select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        "part.digest",
+    combined = contested.select("winner", "digest", "members").join(outcomes, "winner")
+    groups = winners.where("content IS NULL").select(combined.columns).union(combined)
+    return groups.select("*", F.inline("members")).selectExpr(
+        "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest"
     )
 
 
@@ -63,3 +78,17 @@ def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """
     kept = find_exact_copies(documents).where("kept").select("doc_id", "digest")
     return one_row_each(documents, kept, _sha256(lower_ascii(whole_text())))
+
+
+def _digested(documents: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    contents = documents.select("doc_id", lower_ascii(whole_text()).alias("content"))
+    return contents.withColumn("digest", digest(F.col("content")))
+
+
+def _hot_digests(
+    documents: DataFrame, digest: Callable[[Column], Column], hot_copies: int
+) -> DataFrame:
+    sample = documents.sample(min(1.0, _SIGHTINGS / hot_copies), seed=0)
+    counts = _digested(sample, digest).groupBy("digest").count()
+    hottest = counts.where(F.col("count") >= _SIGHTINGS).orderBy(F.desc("count"))
+    return hottest.limit(_MOST_HOT_TEXTS).selectExpr("digest", "TRUE AS is_hot")

@@ -4,9 +4,10 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from playweave.llm import exact_dedup
 from playweave.llm.exact_dedup import drop_exact_copies, find_exact_copies
+from playweave.workspace import materialize
 from tests.llm.texts import ODD_ROWS, lower_ascii
-from tests.support import final_plan
 
 
 def copies_by_brute_force(rows):
@@ -23,9 +24,10 @@ def test_every_row_learns_its_group(make_documents, rows):
     assert Counter(map(tuple, found)) == Counter(copies_by_brute_force(rows))
 
 
-def test_colliding_digests_merge_nothing(make_documents):
+@pytest.mark.parametrize("hot_copies", [1, 10**9], ids=["many salts", "one salt"])
+def test_colliding_digests_merge_nothing(make_documents, hot_copies):
     rows = [(i, f"Text {i % 7}") for i in range(60)]
-    found = find_exact_copies(make_documents(rows), digest=F.length).collect()
+    found = find_exact_copies(make_documents(rows), F.length, hot_copies).collect()
     assert {row[:4] for row in found} == {row[:4] for row in copies_by_brute_force(rows)}
 
 
@@ -41,10 +43,17 @@ def test_one_whole_row_of_each_group_stays(make_documents):
     assert Counter((row.doc_id, lower_ascii(row.text)) for row in found) == Counter(winners)
 
 
-def test_a_hot_group_is_salted_and_the_texts_are_read_once(spark):
+def test_only_a_hot_text_is_split_over_salts_and_moved_again(spark, monkeypatch):
+    stored = []
+
+    def recorded(frame):
+        stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(exact_dedup, "materialize", recorded)
     text = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
-    documents = spark.range(9000, numPartitions=9).select("id", text).toDF("doc_id", "text")
+    documents = spark.range(9000, numPartitions=12).select("id", text).toDF("doc_id", "text")
     copies = find_exact_copies(documents)
-    plan = final_plan(copies)
-    assert "ReusedExchange" in plan and "salt" in plan
     assert copies.where("keep_id = 8997 AND group_size = 3000").count() == 3000
+    assert copies.where("kept").count() == 6001
+    assert stored[-1].dropna().select("content", "group_size").collect() == [("hot", 750)] * 4
