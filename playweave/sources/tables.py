@@ -52,7 +52,8 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
     spark = frame.sparkSession
     writer = frame.write.option("partitionOverwriteMode", "static").mode("overwrite")
     writer.parquet(files.claim_output(spark, path), partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path).select(frame.columns)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    return stored.select(frame.columns) if partition_by else stored
 
 
 def write_report(report: DataFrame, path: str, order: str) -> None:
