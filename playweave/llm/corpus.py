@@ -78,9 +78,10 @@ def one_row_each(documents: DataFrame, wanted: DataFrame, content: Column) -> Da
     Of several such rows the one whose text sorts first stays. The texts are shuffled once.
     """
     key, place = unused_name(documents, "key"), unused_name(documents, "place")
-    keys = wanted.toDF("doc_id", "content").select(F.struct("doc_id", "content").alias(key))
+    # Struct keys that differ in nullability would be cast, and the rows then shuffled again.
+    keys = wanted.select(F.concat_ws(":", *wanted.columns).alias(key))
     return (
-        documents.withColumn(key, F.struct("doc_id", content.alias("content")))
+        documents.withColumn(key, F.concat_ws(":", "doc_id", content))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy("text")))
         .where(F.col(place) == 1)
         .join(keys, key, "left_semi")
