@@ -29,3 +29,8 @@ def utc_hour(instant: Column | str) -> Column:
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+
+
+def utc_week(instant: Column | str) -> Column:
+    """The Monday of the UTC week that holds an instant."""
+    return F.trunc(utc_date(instant), "week")
