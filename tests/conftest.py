@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from playweave.operators.training import Trainer
 from playweave.session import build_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
@@ -63,3 +64,16 @@ def make_data(tmp_path):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The settings of every fit made during a test."""
+    made, fit = [], Trainer.fit
+
+    def recorded_fit(trainer, settings):
+        made.append(settings)
+        return fit(trainer, settings)
+
+    monkeypatch.setattr(Trainer, "fit", recorded_fit)
+    return made

@@ -43,19 +43,6 @@ def validation_pairs(sample_dir):
     return set(query(sample_dir, pairs))
 
 
-@pytest.fixture
-def fits(monkeypatch):
-    """The settings of every fit made during a test."""
-    made, fit = [], Trainer.fit
-
-    def recorded_fit(trainer, settings):
-        made.append(settings)
-        return fit(trainer, settings)
-
-    monkeypatch.setattr(Trainer, "fit", recorded_fit)
-    return made
-
-
 def pairs_in(lists):
     return set(lists.select("user_id", "artist_id").collect())
 
