@@ -4,7 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import AccumulatorParam, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playweave.functions import vectors
@@ -31,6 +32,35 @@ def gram_matrix(frame: DataFrame, rank: int) -> np.ndarray:
     return np.reshape([row.gram for row in sums], (-1, rank, rank)).sum(axis=0)
 
 
+class GramTally:
+    """A Gram matrix summed by the tasks that make the vectors, which saves reading them again.
+
+    Those tasks must be the last stage of one action, where Spark counts a retried task only once.
+    Their sums are added in a fixed order, so the result does not depend on which finished first.
+    """
+
+    def __init__(self, spark: SparkSession, rank: int):
+        self._rank, self._sums = rank, spark.sparkContext.accumulator({}, _SumsByTask())
+
+    def add(self, matrix: np.ndarray) -> None:
+        """Inside a task: count these vectors."""
+        self._sums.add({TaskContext.get().partitionId(): matrix.T @ matrix})
+
+    def take(self) -> np.ndarray:
+        """After the action: the total, which leaves the tally empty."""
+        sums, self._sums.value = self._sums.value, {}
+        return sum((sums[task] for task in sorted(sums)), np.zeros((self._rank, self._rank)))
+
+
+class _SumsByTask(AccumulatorParam):
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, sums: dict, more: dict) -> dict:
+        sums.update({task: sums.get(task, 0) + part for task, part in more.items()})
+        return sums
+
+
 def sum_vectors(frame: DataFrame, key: str, column: str) -> DataFrame:
     """The element-wise sum of an array column for each key, aggregated before the shuffle."""
     elements = frame.select(key, F.posexplode(column).alias("place", "value"))
