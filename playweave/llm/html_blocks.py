@@ -11,6 +11,14 @@ _INLINE = frozenset(
     "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var "
     "wbr".split()
 )
+# Elements that end a paragraph or heading. Any other one there, such as a formula or a custom
+# element, is part of the sentence.
+_BREAKING = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu "
+    "nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
+)
+_RUNNING_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # Elements that never enclose anything, or whose extent says nothing about a block.
 _HOLLOW = frozenset("area base body col embed head hr html link meta param track".split())
 # Elements whose content is not text for the reader.
@@ -79,32 +87,36 @@ class _BlockParser(HTMLParser):
         self._open = [*self.elements]
         self._n_open: Counter[str] = Counter()
         self._unread: str | None = None
+        self._n_open_unread: Counter[str] = Counter()
         self._parts: list[str] = []
         self._in_link, self._link_chars = False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unread:
-            return
-        if tag in _UNREAD:
-            self._unread = tag
+            self._n_open_unread[tag] += 1
+        elif tag in _UNREAD:
+            self._unread, self._n_open_unread = tag, Counter([tag])
         elif tag == "br":
             self._parts.append(" ")
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
-        elif tag not in _INLINE:
+        elif tag in _BREAKING or not (tag in _INLINE or self._open[-1].tag in _RUNNING_TEXT):
             self._end_block()
             self._end_implied(tag)
             if tag not in _HOLLOW:
                 self._begin(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unread:
-            self._unread = None if tag == self._unread else self._unread
+        if self._unread and self._n_open_unread[tag]:
+            self._n_open_unread[tag] -= 1
+            if not self._n_open_unread[self._unread]:
+                self._unread = None
         elif tag == "a":
             self._in_link = False
-        elif self._n_open[tag] or tag == "p":
+        elif self._n_open[tag] or (tag == "p" and not self._unread):
             self._end_block()
-            self._in_link = False
+            # A player or icon that was left open ends with the element around it.
+            self._in_link, self._unread = False, None
             if self._n_open[tag]:
                 self._end(tag)
 

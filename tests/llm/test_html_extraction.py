@@ -62,6 +62,26 @@ def test_pages_are_cut_into_clean_blocks(html, texts):
     assert [block.text for block in parse_page(html).blocks] == texts
 
 
+# The broken markup here is made up.
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ("<div><video src=a>no player</div><p>story", ["story"]),
+        ("<nav><svg><path></nav><p>story", ["story"]),
+        ("<svg><svg></svg><text>label</text></svg>story", ["story"]),
+        ("<div><template><div>a</div><template></template>b</template>story</div>", ["story"]),
+        ("<p>one <noscript><p>enable it</p></noscript>story", ["one story"]),
+    ],
+)
+def test_unread_elements_neither_leak_nor_swallow_the_page(html, texts):
+    assert [block.text for block in parse_page(html).blocks] == texts
+
+
+def test_formulas_and_custom_elements_do_not_cut_a_sentence():
+    html = "<x-card>a</x-card><p>if <math><mi>x</mi></math> is <x-tip>odd</x-tip>, stop<div>b</div>"
+    assert [block.text for block in parse_page(html).blocks] == ["a", "if x is odd, stop", "b"]
+
+
 def test_omitted_end_tags_do_not_nest_elements():
     page = parse_page("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f")
     assert [block.element.parent.tag for block in page.blocks] == ["ul"] * 3 + ["tr"] * 3
