@@ -83,9 +83,10 @@ class Incidence:
 
 
 def build_incidence(documents: DataFrame, settings: JoinSettings) -> Incidence:
-    """Build the matrix of `doc_id` and `text`, reading the texts twice and shuffling none."""
+    """Build the matrix of `doc_id` and `text`. Only texts of much repeated ids are shuffled."""
     texts = identified_texts(documents)
-    sets = materialize(_describe_sets(texts, settings))
+    described = materialize(_describe_sets(texts, settings))
+    texts, sets = _fold_hot_ids(texts, described, settings)
     # An id whose rows differ has the union of their sets, and is left in a class of its own.
     mixed = F.when(F.min("fingerprint") != F.max("fingerprint"), F.col("doc_id"))
     identities = materialize(
@@ -125,7 +126,28 @@ def build_incidence(documents: DataFrame, settings: JoinSettings) -> Incidence:
         .cogroup(by_block(representatives))
         .applyInArrow(lambda packs, wanted: blocks.assemble_rows(packs, wanted), _ROW_SCHEMA)
     )
-    return Incidence(sets.select("doc_id", "text_hash", "n_shingles"), members, materialize(rows))
+    sizes = described.select("doc_id", "text_hash", "n_shingles")
+    return Incidence(sizes, members, materialize(rows))
+
+
+def _fold_hot_ids(
+    texts: DataFrame, sets: DataFrame, settings: JoinSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the repeated rows of ids whose entries would swell their row's block.
+
+    A repeat adds nothing to its id's set, and is folded in its own partition before any shuffle.
+    """
+    is_hot = (F.count("doc_id") > 1) & (F.sum("n_shingles") > settings.block_entries // 8)
+    hot = materialize(sets.groupBy("doc_id").agg(is_hot.alias("is_hot")).where("is_hot"))
+    if hot.isEmpty():
+        release(hot)
+        return texts, sets
+
+    def folded(rows: DataFrame) -> DataFrame:
+        once_each = lookup(rows, hot, "doc_id", "left_semi").distinct()
+        return lookup(rows, hot, "doc_id", "left_anti").union(once_each)
+
+    return folded(texts), folded(sets)
 
 
 def _describe_sets(texts: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from playweave.llm import jaccard_join
+from playweave.llm import incidence, jaccard_join
 from playweave.llm.incidence import JoinSettings, build_incidence
 from playweave.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from playweave.llm.ragged import Ragged
@@ -112,6 +112,22 @@ def test_a_crowd_of_near_copies_is_not_multiplied_with_itself(make_documents, mo
     assert sum(visits) < 2 * len(rows)
 
 
+def test_a_much_repeated_row_enters_the_matrix_once(make_documents, monkeypatch):
+    entering, fold = [], incidence._fold_hot_ids
+
+    def counted(*arguments):
+        folded = fold(*arguments)
+        entering.extend(table.count() for table in folded)
+        return folded
+
+    monkeypatch.setattr(incidence, "_fold_hot_ids", counted)
+    text, settings = prose(1, 100), JoinSettings(block_entries=4000)
+    rows = [(7, text)] * 500 + [(7, f"{text} too"), (3, f"{text} more"), (None, text), (9, None)]
+    found = near_duplicate_groups(make_documents(rows), settings, count_links=True)
+    assert Counter(found.drop("text_hash").collect()) == groups_by_brute_force(rows, settings)
+    assert entering == [5, 5]
+
+
 def test_pairs_and_membership_hold_every_link_down_to_the_threshold(make_documents):
     words = prose(5, 104).split()
     rows = drifting_copies(3, 80) + [(1000 + n, " ".join(words[:n])) for n in (83, 84, 104)]
