@@ -5,6 +5,7 @@ are recognised. Max pooling over the whole text lets one passage mark a long doc
 depends on the text alone; the threshold that it is held to is calibrated per language.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,21 +13,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playweave.llm.batches import add_computed_columns, slices
+from playweave.llm.batches import add_computed_columns, slices, text_slices
 from playweave.llm.convnet import ConvNet
-from playweave.llm.corpus import balanced_sample, whole_text
+from playweave.llm.corpus import balanced_sample, text_hash, whole_text
 from playweave.llm.ragged import Ragged
 from playweave.llm.words import find_words, hash_spans
-from playweave.workspace import materialize
+from playweave.operators.joins import lookup
+from playweave.workspace import materialize, release
 
 # The bytes that can be part of a word: letters, digits and all beyond ASCII.
 _IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
 _WIDE_SEPARATOR = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _STEM_BYTES = (4, 6)
-_CALIBRATION_STRIDE = 4
+_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class ToxicitySettings:
 
     The sample is at most `max_examples` whole texts of up to `max_example_bytes`, half of them
     toxic if there are so many. A language's threshold is the lowest, from `min_threshold` up, that
-    flags at most `false_alarm_rate` of its clean calibration texts. With fewer than
+    flags at most `false_alarm_rate` of all its texts labelled clean. With fewer than
     `min_calibration` of those, it takes the threshold of all languages together.
     """
 
@@ -87,32 +89,32 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from a bounded sample of the `documents` that have a 0 or 1 in `labels.toxic`.
 
-    Null ids and labels are ignored, and a document labelled both ways is toxic. Thresholds come
-    from a quarter of the sample, scored by a trial network that has not seen it.
+    Null ids and labels are ignored, and a document labelled both ways is toxic. Only the fit is
+    sampled: thresholds come from every row labelled clean, whatever its length, each scored by a
+    network that has not seen its text.
     """
-    sample = _draw_examples(documents, labels, settings)
+    verdicts = materialize(_verdicts(documents, labels))
+    sample = _draw_examples(documents, verdicts, settings)
     words = _hashed_words(sample["text"].combine_chunks())
-    sample, words = sample.filter(words.lengths > 0), words.take(np.flatnonzero(words.lengths))
-    toxic = sample["toxic"].to_numpy()
-    if len(set(toxic)) < 2:
+    sample = sample.drop_columns("text").filter(words.lengths > 0)
+    words, toxic = words.take(np.flatnonzero(words.lengths)), sample["toxic"].to_numpy()
+    scorer = _fit_network(words, toxic, settings)
+    if scorer is None:
+        release(verdicts)
         return ToxicityModel(None, {}, settings.min_threshold)
 
-    unseen = np.arange(1, len(toxic) + 1) % _CALIBRATION_STRIDE == 0
-    trial = _fit_network(words.take(np.flatnonzero(~unseen)), toxic[~unseen], settings)
-    clean = np.flatnonzero(unseen & (toxic == 0))
-    scores = pd.Series(trial.score(words.take(clean)))
-
-    def threshold(clean_scores: pd.Series) -> float:
-        tolerated = int(settings.false_alarm_rate * len(clean_scores))
-        highest_passed = clean_scores.nlargest(tolerated + 1).min()
-        return float(np.fmax(settings.min_threshold, np.nextafter(highest_passed, 1)))
+    # Folds go by text, so that no network scores a copy of one of its own examples.
+    places, seen = pd.factorize(sample["text_hash"].to_numpy())
+    outside_folds = (np.flatnonzero(places % _FOLDS != fold) for fold in range(_FOLDS))
+    trials = [_fit_network(words.take(rows), toxic[rows], settings) for rows in outside_folds]
 
-    thresholds = {
-        language: threshold(own)
-        for language, own in scores.groupby(sample["lang"].to_numpy()[clean])
-        if len(own) >= settings.min_calibration
-    }
-    return ToxicityModel(_fit_network(words, toxic, settings), thresholds, threshold(scores))
+    clean_ids = verdicts.where("toxic = 0").select("doc_id")
+    clean = lookup(documents.select("doc_id", "text", "lang"), clean_ids, "doc_id", "left_semi")
+    histogram = materialize(_count_scores(_score_unseen(clean, scorer, trials, seen), settings))
+    own = _thresholds(histogram.where("lang IS NOT NULL"), settings, settings.min_calibration)
+    pooled = _thresholds(histogram.withColumn("lang", F.lit("all")), settings, 1)
+    release(verdicts, histogram)
+    return ToxicityModel(scorer, own, pooled["all"])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,26 +136,92 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _draw_examples(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> pa.Table:
-    """Sampling the labels first makes them small enough to broadcast, so no text is shuffled."""
-    verdicts = (
+def _verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row of `doc_id` and `toxic` for each labelled document."""
+    return (
         labels.select("doc_id", F.col("toxic").cast("int"))
         .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
     )
+
+
+def _draw_examples(
+    documents: DataFrame, verdicts: DataFrame, settings: ToxicitySettings
+) -> pa.Table:
+    """Sampling the labels first makes them small enough to broadcast, so no text is shuffled."""
     chosen = materialize(balanced_sample(verdicts, "toxic", settings.max_examples, ["doc_id"]))
     return (
-        documents.select("doc_id", "text", "lang")
+        documents.select("doc_id", "text")
         .where(F.octet_length("text") <= settings.max_example_bytes)
         .join(F.broadcast(chosen), "doc_id")
+        .withColumn("text_hash", text_hash())
         .orderBy("draw", "text")
         .limit(settings.max_examples)
         .toArrow()
     )
 
 
+def _score_unseen(
+    documents: DataFrame, scorer: WordNetwork, trials: list[WordNetwork | None], seen: np.ndarray
+) -> DataFrame:
+    """Each row's `lang`, and its `score` by a network that was not fitted on its text.
+
+    `seen` holds the hashes of the texts that `scorer` was fitted on. They are dealt into folds in
+    turn, and each of the `trials` was fitted without its fold.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(seen)
+        for batch in text_slices(batches):
+            places = index.get_indexer(batch["text_hash"].to_numpy())
+            folds = np.where(places >= 0, places % len(trials), len(trials))
+            words, scores = _hashed_words(batch["text"]), np.zeros(len(batch))
+            for fold, network in enumerate([*trials, scorer]):
+                rows = np.flatnonzero(folds == fold)
+                if network and len(rows):
+                    scores[rows] = network.score(words.take(rows))
+            yield pa.record_batch({"lang": batch["lang"], "score": scores})
+
+    texts = documents.select(F.col("lang").cast("string"), whole_text().alias("text"), text_hash())
+    return texts.mapInArrow(score, "lang STRING, score DOUBLE")
+
+
+def _count_scores(scored: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """The number `n` of rows per `lang` and `score`, which is null if no threshold could flag it.
+
+    Nothing is rounded. Scores have single precision, so however many texts a language has, there
+    are only about 2**23 scores from 0.5 up.
+    """
+    flaggable = F.when(F.col("score") >= settings.min_threshold, F.col("score"))
+    return scored.groupBy("lang", flaggable.alias("score")).agg(F.count("*").alias("n"))
+
+
+def _thresholds(
+    histogram: DataFrame, settings: ToxicitySettings, min_texts: int
+) -> dict[str, float]:
+    """The threshold of each `lang` that has at least `min_texts` scores."""
+    language = Window.partitionBy("lang")
+    merged = histogram.groupBy("lang", "score").agg(F.sum("n").alias("n"))
+    ranked = merged.withColumns(
+        {
+            "reached": F.sum("n").over(language.orderBy(F.desc_nulls_last("score"))),
+            "total": F.sum("n").over(language),
+        }
+    )
+    must_pass = F.col("reached") > F.floor(settings.false_alarm_rate * F.col("total"))
+    highest_passed = (
+        ranked.where(F.col("total") >= min_texts)
+        .groupBy("lang")
+        .agg(F.max(F.when(must_pass, F.col("score"))))
+    )
+    return {
+        name: settings.min_threshold if score is None else float(np.nextafter(score, np.inf))
+        for name, score in sorted(highest_passed.collect())
+    }
+
+
 def _hashed_words(texts: pa.Array) -> Ragged:
     """For each text, a row of 32-bit hashes per lower-cased word: its own, then its stems'."""
     hashes, counts = [np.empty((0, 1 + len(_STEM_BYTES)), np.uint32)], [np.empty(0, np.int64)]
@@ -168,12 +236,16 @@ def _hashed_words(texts: pa.Array) -> Ragged:
     return Ragged.of_lengths(np.concatenate(hashes), np.concatenate(counts))
 
 
-def _fit_network(words: Ragged, toxic: np.ndarray, settings: ToxicitySettings) -> WordNetwork:
+def _fit_network(
+    words: Ragged, toxic: np.ndarray, settings: ToxicitySettings
+) -> WordNetwork | None:
     """Train from embeddings whose first dimension is the evidence that a hash marks toxic texts.
 
     From a purely random start, max pooling would sooner memorize each text's rare words than find
-    the few that matter.
+    the few that matter. There is no network without both toxic and clean examples.
     """
+    if len(set(toxic)) < 2:
+        return None
     present = [np.unique(row) for row in words]
     codes, hashes = pd.factorize(np.concatenate(present))
     n_texts = np.bincount(codes)

@@ -128,6 +128,42 @@ def test_one_passage_marks_a_long_text_and_thresholds_follow_the_language(spark,
     assert [row.score for row in scored if not row.text] == [0, 0]
 
 
+def test_thresholds_come_from_all_clean_texts_however_few_are_fitted(spark, make_documents):
+    # The insult is made up. The "de" and "ru" texts, all too long to be fitted, mean it kindly.
+    rows = [(i, prose(i, 20) + " Blorgheads!" * (i % 2), "en") for i in range(4000)]
+    for language, first, n in [("de", 4000, 100), ("ru", 5000, 49)]:
+        texts = (prose(i, 200, language) + " Blorgheads!" * (i < 5) * (i + 1) for i in range(n))
+        rows += [(i, text, language) for i, text in enumerate(texts, first)]
+    labels = [(i, i % 2 * (language == "en")) for i, _, language in rows]
+    documents = make_documents(rows)
+    settings = ToxicitySettings(max_examples=200, max_example_bytes=500)
+    model = fit_toxicity_model(documents, spark.createDataFrame(labels, LABELS), settings)
+    assert model.thresholds.keys() == {"de", "en"}
+    assert model.thresholds["en"] == model.default_threshold == settings.min_threshold
+
+    scored = score_toxicity(documents.where("lang = 'de'"), model).collect()
+    second_highest = sorted(row.score for row in scored)[-2]
+    assert second_highest > settings.min_threshold
+    assert model.thresholds["de"] == pytest.approx(second_highest, abs=1e-6)
+
+
+def test_fitted_texts_and_their_copies_are_calibrated_out_of_fold(spark, make_documents):
+    # The insult is made up. Only a network that has seen the one kind use of it finds that clean.
+    rows = [(i, prose(i, 20) + " Blorgheads!" * (i % 2), "en") for i in range(400)]
+    rows += [(i, prose(0, 20, "de") + " Blorgheads!", "de") for i in range(400, 460)]
+    labels = spark.createDataFrame([(i, i % 2 * (i < 400)) for i in range(460)], LABELS)
+    documents = make_documents(rows)
+    model = fit_toxicity_model(documents, labels, ToxicitySettings(max_examples=300))
+    memorized = score_toxicity(documents.where("lang = 'de'"), model).first().score
+    assert memorized < 0.5 and model.thresholds["de"] > 0.7
+
+
+def test_two_examples_are_too_few_to_raise_the_threshold(spark, make_documents):
+    documents = make_documents([(1, "some kind words"), (2, "some rude words")])
+    model = fit_toxicity_model(documents, spark.createDataFrame([(1, 0), (2, 1)], LABELS))
+    assert (model.thresholds, model.default_threshold) == ({}, 0.5)
+
+
 def test_held_out_languages_are_right(spark, sample_dir, sample_documents):
     found = document_languages(spark, sample_dir).toPandas().join(sample_documents, on="doc_id")
     held_out = found[found.held_out]
