@@ -2,7 +2,8 @@
 
 Taste space is cut in two across its direction of greatest spread, and each half again, until every
 region is small. The plane is cut alike, giving each half an area in proportion to its artists, so
-related regions adjoin. Every region is then laid out in its own rectangle, in parallel.
+related regions adjoin. Every region is then laid out in its own rectangle, in parallel. Last, the
+map settles as a whole: each artist is drawn to its nearest neighbours, whatever their region.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from playweave.functions import vectors
 from playweave.operators.joins import lookup
 from playweave.operators.linear_algebra import directions, sum_vectors
+from playweave.operators.vector_search import VectorIndex
 from playweave.session import shuffle_width
 from playweave.workspace import materialize, release, supersede
 
@@ -25,13 +27,23 @@ _LAYOUT_STEPS = 400
 # Vectors whose variance is below this are copies, and are halved at random.
 _LEAST_VARIANCE = 1e-10
 _REGION_SCHEMA = "region BIGINT, size BIGINT, axis ARRAY<DOUBLE>, middle DOUBLE, variance DOUBLE"
+_PLACE_SCHEMA = "region BIGINT, artist_id BIGINT, x DOUBLE, y DOUBLE"
+
+# Settling takes one pass for each of these factors on the attraction.
+_EXAGGERATIONS = (4, 4, 2, 2, 1, 1)
+_STEPS_PER_PASS = 30
+# Half the width of the map when it starts to settle, and of its grid, per root of its artists.
+_START_RADIUS, _GRID_RADIUS = 0.4, 1.2
+_GRID_SIDE = 256
+# An artist's summed closeness to all others. Holding it fixed keeps the density of any map alike.
+_TOTAL_CLOSENESS = 10
 
 
 def map_artists(artists: DataFrame, rank: int, region_size: int = REGION_SIZE) -> DataFrame:
     """`x` and `y` between -1 and 1 for each artist; nulls for an all-zero vector.
 
-    A task holds at most `region_size` artists at a time, and the number of passes grows with the
-    logarithm of the number of artists.
+    A task lays out at most `region_size` artists at a time, and the number of passes grows with
+    the logarithm of the number of artists. Neighbours come from an exact search of all artists.
     """
     points = materialize(
         directions(artists, rank).selectExpr(
@@ -55,16 +67,25 @@ def map_artists(artists: DataFrame, rank: int, region_size: int = REGION_SIZE) -
         region, box = region.sort_by("artist_id"), region["box"][0].as_py()
         x, y = 0.48 * _lay_out(vectors.to_matrix(region["features"], rank)).T
         x, y = box["x"] + x * box["width"], box["y"] + y * box["height"]
-        return pa.table({"artist_id": region["artist_id"], "x": x, "y": y})
+        return _places(region, x, y)
 
     places = materialize(
         boxed.select("region", "box", "artist_id", "features")
         .repartition(shuffle_width(artists.sparkSession), "region")
         .groupBy("region")
-        .applyInArrow(place, "artist_id BIGINT, x DOUBLE, y DOUBLE")
+        .applyInArrow(place, _PLACE_SCHEMA)
     )
+    n_artists = places.count()
+    if n_artists > region_size:
+        pairs = materialize(_neighbor_pairs(points, rank, min(_NEIGHBORS, n_artists // 2)))
+        places = _settle(places, pairs, n_artists)
+        release(pairs)
     release(points, regions)
-    return artists.select("artist_id").join(places, "artist_id", "left")
+    return artists.select("artist_id").join(places.drop("region"), "artist_id", "left")
+
+
+def _places(artists: pa.Table, x: np.ndarray, y: np.ndarray) -> pa.Table:
+    return artists.select(["region", "artist_id"]).append_column("x", [x]).append_column("y", [y])
 
 
 def _describe_regions(points: DataFrame, rank: int) -> DataFrame:
@@ -154,3 +175,97 @@ def _lay_out(points: np.ndarray) -> np.ndarray:
         layout = layout + velocity
     layout -= layout.mean(axis=0)
     return layout / max(np.abs(layout).max(), 1e-9)
+
+
+def _neighbor_pairs(points: DataFrame, rank: int, n: int) -> DataFrame:
+    """For each `artist_id`, the `neighbor_id` of its `n` nearest among all artists."""
+    unit = points.select("artist_id", "features")
+    itself = unit.selectExpr("artist_id AS query_id", "artist_id AS item_id")
+    index = VectorIndex(unit.toDF("item_id", "features"), rank)
+    nearest = index.search(unit.toDF("query_id", "features"), n, excluded=itself)
+    return nearest.selectExpr("query_id AS artist_id", "item_id AS neighbor_id")
+
+
+def _settle(places: DataFrame, pairs: DataFrame, n_artists: int) -> DataFrame:
+    """Continue t-SNE over the whole map, then bring it back between -1 and 1. Frees `places`."""
+
+    def scaled(table: DataFrame, unit: float) -> DataFrame:
+        return supersede(table, table.withColumns({axis: F.col(axis) / unit for axis in "xy"}))
+
+    places = scaled(places, 1 / (_START_RADIUS * n_artists**0.5))
+    cell_width = 2 * _GRID_RADIUS * n_artists**0.5 / _GRID_SIDE
+    for exaggeration in _EXAGGERATIONS:
+        places = supersede(places, _moved(places, pairs, cell_width, exaggeration))
+    (radius,) = places.agg(F.max(F.greatest(F.abs("x"), F.abs("y")))).first()
+    return scaled(places, max(radius, 1e-9))
+
+
+def _moved(places: DataFrame, pairs: DataFrame, cell_width: float, exaggeration: int) -> DataFrame:
+    """One pass, in which each region's artists move freely while all others count as standing.
+
+    Attraction alone would fold the map onto itself, so all artists also repel: those of the same
+    region one by one, and the others by their number in each cell of a grid.
+    """
+    crowd = _count_by_cell(places, cell_width)
+
+    def cells(layout: np.ndarray) -> tuple[np.ndarray, ...]:
+        indices = np.floor(layout / cell_width).astype(int) + _GRID_SIDE // 2
+        return tuple(indices.clip(0, _GRID_SIDE - 1).T)
+
+    def move(links: pa.Table) -> pa.Table:
+        links = links.sort_by([("artist_id", "ascending"), ("neighbor_id", "ascending")])
+        ids, firsts, owners = np.unique(links["artist_id"], return_index=True, return_inverse=True)
+        artists, neighbor_ids = links.take(firsts), links["neighbor_id"].to_numpy()
+        is_inside = np.isin(neighbor_ids, ids)
+        inside = ids.searchsorted(neighbor_ids[is_inside])
+        layout = np.column_stack([artists["x"], artists["y"]])
+        targets = np.column_stack([links["to_x"], links["to_y"]])
+
+        others = crowd.copy()
+        np.subtract.at(others, cells(layout), 1)
+        from_outside, velocity = _repulsion(others, cell_width), np.zeros_like(layout)
+        for _ in range(_STEPS_PER_PASS):
+            targets[is_inside] = layout[inside]
+            gaps = targets - layout[owners]
+            pulls = gaps / (1 + (gaps**2).sum(axis=1, keepdims=True)) * len(ids) / len(links)
+            # Where both ends of a link can move, they share its pull.
+            pulls[is_inside] /= 2
+            pull = np.zeros_like(layout)
+            np.add.at(pull, owners, pulls)
+            np.subtract.at(pull, inside, pulls[is_inside])
+
+            squares = (layout**2).sum(axis=1)
+            weights = 1 / (1 + squares[:, None] + squares - 2 * layout @ layout.T) ** 2
+            push = weights.sum(axis=1)[:, None] * layout - weights @ layout
+            push += from_outside[cells(layout)]
+            velocity = 0.8 * velocity + exaggeration * pull + push / _TOTAL_CLOSENESS
+            layout = layout + velocity
+        return _places(artists, *layout.T)
+
+    neighbors = places.selectExpr("artist_id AS neighbor_id", "x AS to_x", "y AS to_y")
+    return (
+        lookup(lookup(pairs, neighbors, "neighbor_id"), places, "artist_id")
+        .repartition(shuffle_width(places.sparkSession), "region")
+        .groupBy("region")
+        .applyInArrow(move, _PLACE_SCHEMA)
+    )
+
+
+def _count_by_cell(places: DataFrame, cell_width: float) -> np.ndarray:
+    """The number of artists in each cell of the grid; any beyond it count on its edge."""
+    indices = (F.floor(F.col(axis) / cell_width) + _GRID_SIDE // 2 for axis in "xy")
+    on_grid = (F.least(F.greatest(index, F.lit(0)), F.lit(_GRID_SIDE - 1)) for index in indices)
+    counts = places.select(*on_grid).toDF("i", "j").groupBy("i", "j").count().toArrow()
+    crowd = np.zeros((_GRID_SIDE, _GRID_SIDE))
+    crowd[counts["i"].to_numpy(), counts["j"].to_numpy()] = counts["count"].to_numpy()
+    return crowd
+
+
+def _repulsion(crowd: np.ndarray, cell_width: float) -> np.ndarray:
+    """The push along x and y that the artists counted in `crowd` give one in each cell."""
+    padded = (2 * _GRID_SIDE, 2 * _GRID_SIDE)
+    offsets = np.fft.ifftshift(np.arange(-_GRID_SIDE, _GRID_SIDE)) * cell_width
+    gaps = np.stack(np.meshgrid(offsets, offsets, indexing="ij"))
+    kernel = gaps / (1 + (gaps**2).sum(axis=0)) ** 2
+    pushes = np.fft.irfft2(np.fft.rfft2(kernel) * np.fft.rfft2(crowd, padded))
+    return np.moveaxis(pushes[:, :_GRID_SIDE, :_GRID_SIDE], 0, -1)

@@ -126,6 +126,19 @@ def test_map_keeps_neighbors_better_than_a_flat_projection(spark, request, data,
     assert kept(drawn) > max(least, 1.5 * kept(projected))
 
 
+def test_map_brings_together_neighbors_from_different_regions(spark, make_data):
+    points = np.random.default_rng(1).normal(size=(300, 4))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    data_dir = make_data(artist_factors=[(i, 4, row) for i, row in enumerate(points.tolist())])
+    mapped = rows(taste_space.artist_taste_map(spark, data_dir, 4, region_size=200))
+    drawn, centered = np.array([row[2:] for row in mapped]), points - points.mean(axis=0)
+    side = centered @ np.linalg.svd(centered, full_matrices=False)[2][0] > 0
+    neighbors = nearest(points, 10)
+    kept = np.array([np.isin(a, b) for a, b in zip(neighbors, nearest(drawn, 10))])
+    assert kept[side[neighbors] != side[:, None]].mean() > 0.25
+    assert kept.mean() > 0.6 and np.abs(drawn).max() <= 1
+
+
 def test_map_divides_even_a_crowd_of_equal_vectors(spark, make_data):
     crowd = [(artist, 2, [1.0, 2.0]) for artist in range(40)]
     data_dir = make_data(artist_factors=[*crowd, (40, 2, [-1.0, 0.0]), (41, 2, [0.0, 0.0])])
