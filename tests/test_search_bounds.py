@@ -6,6 +6,7 @@ import pyarrow as pa
 from playweave.functions.vectors import from_matrix
 from playweave.operators import vector_block
 from playweave.operators.vector_block import MATCH_SCHEMA, VectorBlock
+from playweave.operators.vector_search import VectorIndex
 from tests.support import rows
 from tests.test_vector_search import exhaustive
 
@@ -47,3 +48,13 @@ def share_of_cones_read(monkeypatch, queries, items):
 def test_artists_of_other_tastes_are_skipped_without_losing_a_match(monkeypatch):
     queries = np.vstack([tastes(80, 10, 1), np.random.default_rng(3).normal(size=(20, 10))])
     assert share_of_cones_read(monkeypatch, queries, tastes(40_000, 10, 2)) < 0.3
+
+
+def test_lists_that_no_further_item_can_enter_are_final_at_once(spark):
+    items = vector_table("item_id", np.array([[9.0, 0], [8, 0], [7, 1], [0, 2], [0, 1.5]]))
+    queries = spark.createDataFrame(vector_table("query_id", np.eye(2)))
+    index = VectorIndex(spark.createDataFrame(items), 2, block_size=4)
+    found = index._search_head(queries.selectExpr("*", "2L AS wanted"), None, 1.5)
+    flags = [(0, 0, True), (0, 1, True), (1, 2, False), (1, 3, False)]
+    assert rows(found.select("query_id", "item_id", "is_final")) == flags
+    assert [row[2] for row in rows(index.search(queries, 2))] == [0, 1, 3, 4]
