@@ -1,12 +1,15 @@
 """What an exact search reads, holds and moves stays small beside the catalogue."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from playweave.functions.vectors import from_matrix
 from playweave.operators import vector_block
 from playweave.operators.vector_block import MATCH_SCHEMA, VectorBlock
-from playweave.operators.vector_search import VectorIndex
+from playweave.operators.vector_search import VectorIndex, most_per_block
 from tests.support import rows
 from tests.test_vector_search import exhaustive
 
@@ -58,3 +61,15 @@ def test_lists_that_no_further_item_can_enter_are_final_at_once(spark):
     flags = [(0, 0, True), (0, 1, True), (1, 2, False), (1, 3, False)]
     assert rows(found.select("query_id", "item_id", "is_final")) == flags
     assert [row[2] for row in rows(index.search(queries, 2))] == [0, 1, 3, 4]
+
+
+@pytest.mark.parametrize("rank", [2, 20])
+def test_a_full_block_is_built_and_searched_in_little_memory(rank):
+    items = vector_table("item_id", tastes(most_per_block(rank), rank, 1).astype(np.float32))
+    tracemalloc.start()
+    try:
+        assert len(best(VectorBlock.of(items, rank), tastes(200, rank, 2), 5)) == 1000
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 60_000_000
