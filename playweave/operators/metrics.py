@@ -8,13 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playweave.functions import vectors
 from playweave.functions.numbers import each_part, hashed_part, or_zero, parts_needed
+from playweave.operators.block_scoring import score_blocks
 from playweave.operators.evaluation import Holdout, candidate_counts
 from playweave.operators.factor_model import FactorModel
 from playweave.operators.joins import join_pairs, lookup
 from playweave.operators.least_squares import AlsSettings
 from playweave.operators.linear_algebra import gram_matrix
+from playweave.operators.pair_blocks import PairBlocks
 from playweave.operators.ranking import with_positions
 from playweave.operators.recommending import recommend, score_pairs
 from playweave.workspace import materialize
@@ -104,7 +105,7 @@ def sampled_mean_auc(
     return aucs.agg(F.lit(n_users).cast("bigint").alias("n_users"), F.avg("auc").alias("mean_auc"))
 
 
-def implicit_loss(model: FactorModel, totals: DataFrame, settings: AlsSettings) -> DataFrame:
+def implicit_loss(model: FactorModel, totals: PairBlocks, settings: AlsSettings) -> DataFrame:
     """The implicit-feedback loss over all user and artist cells, given plays summed per pair.
 
     Were nothing played, the loss would be the sum of all squared scores, which is the inner product
@@ -112,15 +113,11 @@ def implicit_loss(model: FactorModel, totals: DataFrame, settings: AlsSettings)
     """
     n_cells = model.users.count() * model.artists.count()
     all_squares = np.vdot(*(gram_matrix(side, model.rank) for side in (model.users, model.artists)))
-    cells = totals
-    for name, key, side in (("x", "user_id", model.users), ("y", "artist_id", model.artists)):
-        squared = vectors.dot("features", "features", model.rank).alias(f"{name}_squared")
-        cells = lookup(cells, side.select(key, F.col("features").alias(name), squared), key)
     is_positive, score = F.col("play_count") > 0, F.col("score")
     confidence = 1 + settings.alpha * F.abs(F.col("play_count").cast("double"))
     correction = confidence * (is_positive.cast("double") - score) ** 2 - score**2
-    squared_lengths = F.when(is_positive, F.col("x_squared") + F.col("y_squared"))
-    return cells.withColumn("score", vectors.dot("x", "y", model.rank)).agg(
+    squared_lengths = F.when(is_positive, F.col("squared_lengths"))
+    return score_blocks(model, totals, "play_count").agg(
         F.lit(n_cells).cast("bigint").alias("n_cells"),
         F.count_if(is_positive).alias("n_positive"),
         (float(all_squares) + or_zero(F.sum(correction))).alias("fit_loss"),

@@ -10,6 +10,7 @@ from playweave.operators import metrics
 from playweave.operators.activity import pair_totals
 from playweave.operators.factor_model import FactorModel
 from playweave.operators.least_squares import AlsSettings
+from playweave.operators.pair_blocks import PairBlocks
 from playweave.operators.recommending import recommend
 from playweave.plans.inputs import SERVING_RANK, ListeningData
 from playweave.workspace import materialize
@@ -41,7 +42,7 @@ def approx_mean_auc(
 def stored_model_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each model's implicit-feedback loss over the whole matrix of today's plays."""
     data = ListeningData(spark, data_dir)
-    totals = materialize(pair_totals(data.plays()))
+    totals = PairBlocks(materialize(pair_totals(data.plays())))
     return data.for_each_model(
         _complete_ranks(data), lambda model: metrics.implicit_loss(model, totals, AlsSettings())
     )

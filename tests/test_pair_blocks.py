@@ -5,8 +5,13 @@ from collections import defaultdict
 
 import pytest
 
+from playweave.operators.block_scoring import score_blocks
+from playweave.operators.factor_model import FactorModel
 from playweave.operators.neighborhoods import recommend_from_neighbors
+from playweave.operators.pair_blocks import PairBlocks
+from playweave.operators.recommending import score_pairs
 from playweave.workspace import materialize
+from tests.support import rows
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +48,17 @@ def test_votes_in_small_blocks_give_the_exact_lists(spark, links, stored):
     schema = "artist_id BIGINT, neighbor_id BIGINT, similarity DOUBLE"
     found = recommend_from_neighbors(stored, spark.createDataFrame(neighbors, schema), 5, 80)
     assert sorted(found.collect()) == expected
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    """A model that lacks some of the users and artists."""
+    features = "array(float(sin(id)), float(cos(id % 7)), float(id / 9)) AS features"
+    users = spark.range(-1, 45).selectExpr("id AS user_id", features)
+    return FactorModel(3, users, spark.range(3, 71).selectExpr("id AS artist_id", features))
+
+
+def test_scores_by_block_equal_scores_by_pair(stored, model):
+    pair = ["user_id", "artist_id"]
+    found = score_blocks(model, PairBlocks(stored, 80), *pair).select(*pair, "score")
+    assert rows(found) == rows(score_pairs(model, stored))
