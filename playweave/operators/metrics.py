@@ -5,23 +5,27 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playweave.functions.numbers import each_part, hashed_part, or_zero, parts_needed
+from playweave.functions import vectors
+from playweave.functions.numbers import each_part, hashed_part, or_zero
 from playweave.operators.block_scoring import score_blocks
 from playweave.operators.evaluation import Holdout, candidate_counts
 from playweave.operators.factor_model import FactorModel
-from playweave.operators.joins import join_pairs, lookup
+from playweave.operators.joins import cogroup, join_pairs, lookup
 from playweave.operators.least_squares import AlsSettings
 from playweave.operators.linear_algebra import gram_matrix
 from playweave.operators.pair_blocks import PairBlocks
 from playweave.operators.ranking import with_positions
-from playweave.operators.recommending import recommend, score_pairs
+from playweave.operators.recommending import recommend
+from playweave.session import shuffle_width
 from playweave.workspace import materialize
 
 _FEWEST_DRAWS_PER_USER = 32
-_DRAWS_PER_ROW = 4096
+_SEGMENT_SIZE = 4096
+_DRAWS_AT_ONCE = 250_000
 
 
 def ranking_metrics(model: FactorModel, holdout: Holdout, cutoffs: Sequence[int]) -> DataFrame:
@@ -73,7 +77,7 @@ def sampled_mean_auc(
     """
     model = model.for_artists(holdout.catalog)
     order = [F.xxhash64("artist_id"), "artist_id"]
-    ring = materialize(with_positions(model.artists.select("artist_id"), [], order))
+    ring = materialize(with_positions(model.artists.select("artist_id", "features"), [], order))
     users = materialize(
         candidate_counts(model.artists, holdout)
         .join(model.users, "user_id", "left_semi")
@@ -83,28 +87,60 @@ def sampled_mean_auc(
     ring_size, n_users = max(ring.count(), 1), users.count()
     draws_per_user = max(_FEWEST_DRAWS_PER_USER, (0.5 / standard_error) ** 2 / max(n_users, 1))
     stretched = F.lit(float(draws_per_user * ring_size)) / F.col("n_unplayed") / F.col("n_played")
-
-    played = score_pairs(model, lookup(holdout.new_truth, users, "user_id")).select(
-        "user_id",
-        F.col("score").alias("played_score"),
+    users = users.withColumn("arc", F.least(F.ceil(stretched), F.lit(ring_size)))
+    (n_draws,) = users.agg(or_zero(F.sum(F.col("arc") * F.col("n_played")))).first()
+
+    listeners = users.join(model.users, "user_id").select("user_id", "arc", "features")
+    played = lookup(holdout.new_truth, listeners, "user_id")
+    arcs = lookup(played, ring.selectExpr("artist_id", "features AS played"), "artist_id").select(
+        *listeners.columns,
+        vectors.dot("features", "played", model.rank).alias("played_score"),
         hashed_part(ring_size, "user_id", "artist_id").alias("start"),
-        F.least(F.ceil(stretched), F.lit(ring_size)).alias("arc"),
-    )
-    first_step = F.col("part") * _DRAWS_PER_ROW
-    steps = F.sequence(first_step, F.least(first_step + _DRAWS_PER_ROW, "arc") - 1)
-    draws = (
-        played.withColumn("part", each_part(parts_needed(F.col("arc"), _DRAWS_PER_ROW)))
-        .withColumn("step", F.explode(steps))
-        .select("user_id", "played_score", F.expr(f"(start + step) % {ring_size} AS position"))
-    )
-    unplayed = join_pairs(
-        lookup(draws, ring, "position"), holdout.seen.unionByName(holdout.truth), "left_anti"
     )
-    win = (F.signum(F.col("played_score") - F.col("score")) + 1) / 2
-    aucs = score_pairs(model, unplayed).groupBy("user_id").agg(F.avg(win).alias("auc"))
+    draws = _compare_along_arcs(arcs, ring, ring_size, n_draws, model.rank)
+    known = holdout.seen.unionByName(holdout.truth)
+    aucs = join_pairs(draws, known, "left_anti").groupBy("user_id").agg(F.avg("win").alias("auc"))
     return aucs.agg(F.lit(n_users).cast("bigint").alias("n_users"), F.avg("auc").alias("mean_auc"))
 
 
+def _compare_along_arcs(
+    arcs: DataFrame, ring: DataFrame, ring_size: int, n_draws: int, rank: int
+) -> DataFrame:
+    """For each artist on an arc, the played artist's `win` over it: 1, a half or 0.
+
+    An arc travels as one row to each segment of the ring that it touches, so the user's vector is
+    not copied for every draw. A segment with many draws is worked in several shifts.
+    """
+    n_shifts = max(1, math.ceil(n_draws / math.ceil(ring_size / _SEGMENT_SIZE) / _DRAWS_AT_ONCE))
+    laps = f"stack(2, start, least(start + arc, {ring_size}), 0L, start + arc - {ring_size})"
+    touched = f"sequence(low DIV {_SEGMENT_SIZE}, (high - 1) DIV {_SEGMENT_SIZE})"
+    pieces = (
+        arcs.withColumn("shift", hashed_part(n_shifts, "user_id", "start"))
+        .selectExpr("user_id", "features", "played_score", "shift", f"{laps} AS (low, high)")
+        .where("low < high")
+        .withColumn("segment", F.explode(F.expr(touched)))
+    )
+    segments = ring.withColumn("segment", F.expr(f"position DIV {_SEGMENT_SIZE}"))
+    segments = segments.withColumn("shift", each_part(n_shifts))
+
+    def compare(own: pa.Table, artists: pa.Table) -> pa.Table:
+        artists = artists.sort_by("position")
+        first = artists["position"][0].as_py()
+        low, high = ((own[end].to_numpy() - first).clip(0, len(artists)) for end in ("low", "high"))
+        rows = np.repeat(np.arange(len(own)), high - low)
+        columns = (high - np.cumsum(high - low))[rows] + np.arange(len(rows))
+        scores = np.zeros(len(rows))
+        for x, y in zip(*(vectors.to_matrix(side["features"], rank).T for side in (own, artists))):
+            scores += x[rows] * y[columns]
+        wins = (np.sign(own["played_score"].to_numpy()[rows] - scores) + 1) / 2
+        values = [own["user_id"].take(rows), artists["artist_id"].take(columns), wins]
+        return pa.table(values, names=["user_id", "artist_id", "win"])
+
+    ids = (arcs.select("user_id").schema.toDDL(), ring.select("artist_id").schema.toDDL())
+    tasks = cogroup(pieces, segments, ["segment", "shift"], shuffle_width(arcs.sparkSession))
+    return tasks.applyInArrow(compare, ", ".join([*ids, "win DOUBLE"]))
+
+
 def implicit_loss(model: FactorModel, totals: PairBlocks, settings: AlsSettings) -> DataFrame:
     """The implicit-feedback loss over all user and artist cells, given plays summed per pair.
 

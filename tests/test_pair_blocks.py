@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from playweave.operators import metrics
 from playweave.operators.block_scoring import score_blocks
 from playweave.operators.factor_model import FactorModel
 from playweave.operators.neighborhoods import recommend_from_neighbors
@@ -62,3 +63,16 @@ def test_scores_by_block_equal_scores_by_pair(stored, model):
     pair = ["user_id", "artist_id"]
     found = score_blocks(model, PairBlocks(stored, 80), *pair).select(*pair, "score")
     assert rows(found) == rows(score_pairs(model, stored))
+
+
+def test_arcs_cross_segments_and_wrap_around_the_ring(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "_SEGMENT_SIZE", 4)
+    monkeypatch.setattr(metrics, "_DRAWS_AT_ONCE", 2)
+    ring = spark.range(10).selectExpr("id AS position", "-id AS artist_id", "array(id) AS features")
+    spans = [(0, 0, 10), (1, 7, 10), (2, 9, 2), (3, 3, 1), (4, 4, 4)]
+    arcs = spark.createDataFrame(spans, "user_id BIGINT, start BIGINT, arc BIGINT")
+    arcs = arcs.selectExpr("*", "array(2D) AS features", "8D AS played_score")
+    wins = [1.0] * 4 + [0.5] + [0.0] * 5
+    drawn = [(user, (start + step) % 10) for user, start, arc in spans for step in range(arc)]
+    expected = sorted((user, -place, wins[place]) for user, place in drawn)
+    assert sorted(metrics._compare_along_arcs(arcs, ring, 10, len(drawn), 1).collect()) == expected
