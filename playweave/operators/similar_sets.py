@@ -15,6 +15,9 @@ from playweave.operators.neighborhoods import jaccard
 from playweave.workspace import materialize
 
 _BITMAP_WORDS = 4
+# From about this size, unrelated sets look alike in so few bits, and need a finer bitmap too.
+_LARGE_SET = 80
+_FINE_WORDS = 16
 
 
 def similar_users(
@@ -61,20 +64,26 @@ def _pairs_of_members(matches: DataFrame, members: DataFrame) -> DataFrame:
 def _identical_sets(links: DataFrame, min_artists: int) -> DataFrame:
     """Each user's set `size` and `leader`: the lowest user with the same 128-bit set digest.
 
-    In the set's `bitmap`, each artist flips one bit.
+    Each artist flips one bit in the set's `bitmap`, and one in a large set's `fine_map`.
     """
     digest = [
         F.bit_xor(F.xxhash64(F.lit(half), "artist_id")).alias(half) for half in ("high", "low")
     ]
     words = [
         F.expr(f"bit_xor(if(bit DIV 64 = {word}, shiftleft(1L, int(bit % 64)), 0))")
-        for word in range(_BITMAP_WORDS)
+        for word in range(_FINE_WORDS)
     ]
+    folded = (
+        F.expr(" ^ ".join(f"fine_map[{i}]" for i in range(word, _FINE_WORDS, _BITMAP_WORDS)))
+        for word in range(_BITMAP_WORDS)
+    )
     sets = materialize(
-        links.withColumn("bit", hashed_part(64 * _BITMAP_WORDS, "artist_id"))
+        links.withColumn("bit", hashed_part(64 * _FINE_WORDS, "artist_id"))
         .groupBy("user_id")
-        .agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"), *digest)
+        .agg(F.count("*").alias("size"), F.array(*words).alias("fine_map"), *digest)
         .where(F.col("size") >= min_artists)
+        .withColumn("bitmap", F.array(*folded))
+        .withColumn("fine_map", F.when(F.col("size") >= _LARGE_SET, F.col("fine_map")))
     )
     leaders = sets.groupBy("size", "high", "low").agg(F.min("user_id").alias("leader"))
     return lookup(sets, leaders, ["size", "high", "low"]).drop("high", "low")
@@ -102,13 +111,27 @@ def _candidates(buckets: DataFrame, users: DataFrame, min_similarity: float) ->
     crowded = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     shared = materialize(lookup(lookup(buckets, crowded, "bucket", "left_semi"), users, "user_id"))
     flipped = "+".join(f"bit_count(bitmap[{i}] ^ other_map[{i}])" for i in range(_BITMAP_WORDS))
-    most_shared = F.expr(f"least(size, (size + other_size - ({flipped})) DIV 2)")
-    others = ["user_id AS other", "size AS other_size", "bitmap AS other_map"]
+    # Checked after the join, whose code would otherwise be too long for the JVM to compile.
+    fine_counts = "zip_with(fine_map, other_fine_map, (x, y) -> bit_count(x ^ y))"
+
+    def may_qualify(n_flipped: str) -> Column:
+        # Where either map is null, `least` leaves the smaller size as the bound.
+        most_shared = F.expr(f"least(size, (size + other_size - ({n_flipped})) DIV 2)")
+        return jaccard(most_shared, "size", "other_size") >= min_similarity
+
+    passes_fine = may_qualify(f"aggregate({fine_counts}, 0, (total, n) -> total + n)")
+    pair = F.struct(F.col("user_id").alias("leader"), "size", "other", "other_size")
+    others = [
+        "user_id AS other",
+        "size AS other_size",
+        "bitmap AS other_map",
+        "fine_map AS other_fine_map",
+    ]
     return (
         spread_join(shared, shared.selectExpr("bucket", *others), "bucket")
         .where("size < other_size OR (size = other_size AND user_id < other)")
-        .where(jaccard(most_shared, "size", "other_size") >= min_similarity)
-        .selectExpr("user_id AS leader", "size", "other", "other_size")
+        .where(may_qualify(flipped))
+        .select(F.inline(F.when(passes_fine, F.array(pair))))
         .distinct()
     )
 

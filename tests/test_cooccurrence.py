@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from playweave.operators import similar_sets
 from playweave.operators.cooccurrence import AudienceOverlaps
 from playweave.operators.neighborhoods import artist_neighbors
 from playweave.operators.similar_sets import similar_users
@@ -97,3 +98,12 @@ def test_similar_listeners_are_exact_and_nearly_complete(spark, sample_dir):
     found = approx_similar_listeners(spark, sample_dir).collect()
     assert set(found) <= expected
     assert len(found) == len(set(found)) >= 0.95 * len(expected) > 0
+
+
+def test_large_unrelated_sets_in_one_bucket_are_not_verified(spark):
+    histories = {user: range(1000 * user, 1000 * user + 400) for user in range(12)}
+    histories[12] = range(100, 500)
+    links = [(user, artist) for user, artists in histories.items() for artist in artists]
+    users = similar_sets._identical_sets(spark.createDataFrame(links, LINKS), 10).drop("leader")
+    buckets = users.selectExpr("user_id", "0L AS bucket")
+    assert rows(similar_sets._candidates(buckets, users, 0.5)) == [(0, 400, 12, 400)]
