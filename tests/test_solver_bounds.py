@@ -1,8 +1,12 @@
 """What the solver moves and holds stays small beside the plays."""
 
+import tracemalloc
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
+from playweave.operators import least_squares
 from playweave.operators.least_squares import AlsSettings, SideSolver, feedback_cells
 from playweave.operators.parcels import pack, unpack
 from tests.support import vectors_of
@@ -27,3 +31,21 @@ def test_short_and_long_histories_solve_the_same_equations(spark, n_known):
     partners = spark.createDataFrame(partners, "artist_id BIGINT, features ARRAY<DOUBLE>")
     solved = SideSolver(feedback_cells(frame), "user_id").solve(partners, settings)
     assert_same_vectors(vectors_of(solved), solve_by_rows(plays, artists, settings))
+
+
+def test_long_histories_are_summed_in_little_memory(spark):
+    plays = spark.range(300_000).selectExpr(
+        "id % 10 AS user_id", "id DIV 10 AS artist_id", "1L AS play_count"
+    )
+    layout = least_squares._Layout(feedback_cells(plays), ["user_id"], 10**8)
+    vectors = ["id", "array_repeat(rand(1), 20) AS features", "array(0) AS blocks"]
+    partners = pack(spark.range(30_000).selectExpr(*vectors)).toArrow()
+    block = layout.blocks("user_id").toArrow()
+    equations = least_squares._Equations(np.eye(20), AlsSettings(rank=20), Mock())
+    tracemalloc.start()
+    try:
+        assert len(equations.solve_block(block, partners)) == 10
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30_000_000
