@@ -4,8 +4,10 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from playweave.functions.gaps import decode_gaps, encode_gaps
 from playweave.operators import similar_sets
 from playweave.operators.cooccurrence import AudienceOverlaps
 from playweave.operators.neighborhoods import artist_neighbors
@@ -107,3 +109,14 @@ def test_large_unrelated_sets_in_one_bucket_are_not_verified(spark):
     users = similar_sets._identical_sets(spark.createDataFrame(links, LINKS), 10).drop("leader")
     buckets = users.selectExpr("user_id", "0L AS bucket")
     assert rows(similar_sets._candidates(buckets, users, 0.5)) == [(0, 400, 12, 400)]
+
+
+def test_every_prefix_of_a_history_survives_as_a_few_bytes():
+    histories = [[0, 127, 255, 16_639, 2**21 + 16_639, 2**62], [], [300], list(range(0, 900, 9))]
+    encoded, ends = encode_gaps(pa.array(histories))
+    assert len(encoded[3].as_py()) == len(histories[3])
+    for history, data, cuts in zip(histories, encoded.to_pylist(), ends.to_pylist()):
+        prefixes = pa.chunked_array([[data[:cut] for cut in [0, *cuts]]], pa.binary())
+        values, lengths = decode_gaps(prefixes)
+        assert lengths.tolist() == list(range(len(history) + 1))
+        assert values.tolist() == [value for n in lengths for value in history[:n]]
