@@ -1,13 +1,19 @@
 """The graph that links users to the artists they play: its dense core and its communities."""
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playweave.functions.numbers import or_zero
 from playweave.operators.activity import SIDES, one_side, rows_per_id, stack_sides
 from playweave.operators.joins import lookup
+from playweave.operators.pair_blocks import PairBlocks
 from playweave.workspace import materialize, release, supersede
 
+LINKS_PER_BLOCK = 1_000_000
+
 
 def dense_core(links: DataFrame, min_artists: int, min_listeners: int) -> DataFrame:
     """The largest subset of `links` in which every user and artist keeps enough links.
@@ -34,7 +40,9 @@ def dense_core(links: DataFrame, min_artists: int, min_listeners: int) -> DataFr
             n_stored = n_ends // 2
 
 
-def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def find_communities(
+    links: DataFrame, min_gain: float = 0.01, block_size: int = LINKS_PER_BLOCK
+) -> DataFrame:
     """A `community` for each `side` and `id`, with its `n_links`, raising bipartite modularity.
 
     Users and artists take turns to join the community that is best given the other side (Barber,
@@ -45,28 +53,72 @@ def find_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
     n_links = max(links.count(), 1)
     degrees = materialize(rows_per_id(links).withColumnRenamed("n_rows", "n_links"))
     artists = one_side(degrees, "artist").withColumn("community", F.col("artist_id"))
+    users_turn, artists_turn = (_Turn(links, degrees, side, block_size) for side in SIDES)
     users, reached = None, 0.0
     while True:
-        users = supersede(users, _best_communities(links, degrees, "user", artists, n_links))
-        artists = supersede(artists, _best_communities(links, degrees, "artist", users, n_links))
+        users = supersede(users, users_turn.choose(artists, n_links))
+        artists = supersede(artists, artists_turn.choose(users, n_links))
         before, (reached,) = reached, artists.agg(or_zero(F.sum("gain"))).first()
         if reached - before <= min_gain * abs(before):
-            release(degrees)
+            release(degrees, *users_turn.scratch, *artists_turn.scratch)
             return stack_sides(users.drop("gain"), artists)
 
 
-def _best_communities(
-    links: DataFrame, degrees: DataFrame, side: str, partners: DataFrame, n_links: int
+class _Turn:
+    """The links of one side in blocks of bounded size, within which its ids' votes are counted."""
+
+    def __init__(self, links: DataFrame, degrees: DataFrame, side: str, block_size: int):
+        self._key, self._degrees = SIDES[side], one_side(degrees, side)
+        (self._partner_key,) = set(SIDES.values()) - {self._key}
+        self._blocks = PairBlocks(links, block_size, by=self._key)
+        self._routes = materialize(self._blocks.members(self._partner_key))
+        split_ids, self._split_links = self._blocks.split_ids, None
+        if not split_ids.isEmpty():
+            self._split_links = materialize(lookup(links, split_ids, self._key, "left_semi"))
+        self.scratch = [self._blocks.rows, split_ids, self._routes, self._split_links]
+
+    def choose(self, partners: DataFrame, n_links: int) -> DataFrame:
+        """Each id's community of greatest `gain`: links into it, less those expected by chance."""
+        key, partner_key = self._key, self._partner_key
+        shares = partners.groupBy("community").agg((F.sum("n_links") / n_links).alias("share"))
+        labels = lookup(partners.select(partner_key, "community"), shares, "community")
+        best = self._blocks.apply(
+            lambda links, known: _best_in_block(links, known, key, partner_key),
+            lookup(self._routes, labels, partner_key),
+            f"{key} BIGINT, n_links BIGINT, community BIGINT, gain DOUBLE",
+        )
+        if self._split_links is None:
+            return best
+        whole = lookup(best, self._blocks.split_ids, key, "left_anti")
+        return whole.union(_best_across_blocks(self._split_links, self._degrees, partners, shares))
+
+
+def _best_in_block(links: pa.Table, labels: pa.Table, key: str, partner_key: str) -> pa.Table:
+    rows, ids = pd.factorize(links[key].to_numpy().astype(np.int64))
+    communities, firsts, columns = np.unique(
+        labels["community"].to_numpy().astype(np.int64), return_index=True, return_inverse=True
+    )
+    places = pd.Index(labels[partner_key].to_numpy()).get_indexer(links[partner_key].to_numpy())
+    degrees, shares = np.bincount(rows), labels["share"].to_numpy()[firsts]
+    cells, counts = np.unique(rows * len(communities) + columns[places], return_counts=True)
+    rows, columns = np.divmod(cells, len(communities))
+    gains, starts = counts - degrees[rows] * shares[columns], rows.searchsorted(np.arange(len(ids)))
+    greatest = np.maximum.reduceat(gains, starts)
+    chosen = np.maximum.reduceat(np.where(gains == greatest[rows], columns, 0), starts)
+    names = [key, "n_links", "community", "gain"]
+    return pa.table([ids, degrees, communities[chosen], greatest], names=names)
+
+
+def _best_across_blocks(
+    links: DataFrame, degrees: DataFrame, partners: DataFrame, shares: DataFrame
 ) -> DataFrame:
-    """Each id's community of greatest `gain`: links into it, less those expected by chance."""
-    key, partner_key = SIDES[side], partners.columns[0]
-    shares = partners.groupBy("community").agg((F.sum("n_links") / n_links).alias("share"))
+    key, partner_key = degrees.columns[0], partners.columns[0]
     votes = (
         lookup(links, partners.select(partner_key, "community"), partner_key)
         .groupBy(key, "community")
         .count()
     )
-    votes = lookup(lookup(votes, shares, "community"), one_side(degrees, side), key)
+    votes = lookup(lookup(votes, shares, "community"), degrees, key)
     gain = (F.col("count") - F.col("n_links") * F.col("share")).alias("gain")
     best = votes.groupBy(key, "n_links").agg(F.max(F.struct(gain, "community")).alias("best"))
     return best.select(key, "n_links", "best.community", "best.gain")

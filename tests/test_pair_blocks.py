@@ -8,6 +8,7 @@ import pytest
 from playweave.operators import metrics
 from playweave.operators.block_scoring import score_blocks
 from playweave.operators.factor_model import FactorModel
+from playweave.operators.listening_graph import find_communities
 from playweave.operators.neighborhoods import recommend_from_neighbors
 from playweave.operators.pair_blocks import PairBlocks
 from playweave.operators.recommending import score_pairs
@@ -76,3 +77,7 @@ def test_arcs_cross_segments_and_wrap_around_the_ring(spark, monkeypatch):
     drawn = [(user, (start + step) % 10) for user, start, arc in spans for step in range(arc)]
     expected = sorted((user, -place, wins[place]) for user, place in drawn)
     assert sorted(metrics._compare_along_arcs(arcs, ring, 10, len(drawn), 1).collect()) == expected
+
+
+def test_communities_do_not_depend_on_the_block_size(stored):
+    assert rows(find_communities(stored, block_size=80)) == rows(find_communities(stored))
