@@ -73,3 +73,16 @@ def test_a_full_block_is_built_and_searched_in_little_memory(rank):
     finally:
         tracemalloc.stop()
     assert peak < 60_000_000
+
+
+def test_an_index_collects_only_its_first_block(spark, monkeypatch):
+    items = spark.createDataFrame(vector_table("item_id", tastes(300, 3, 1)))
+    collected, to_arrow = [], type(items).toArrow
+
+    def recorded(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    monkeypatch.setattr(type(items), "toArrow", recorded)
+    VectorIndex(items, 3, block_size=100)
+    assert [table.shape for table in collected] == [(100, 2)]
