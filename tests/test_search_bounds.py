@@ -86,3 +86,9 @@ def test_an_index_collects_only_its_first_block(spark, monkeypatch):
     monkeypatch.setattr(type(items), "toArrow", recorded)
     VectorIndex(items, 3, block_size=100)
     assert [table.shape for table in collected] == [(100, 2)]
+
+
+def test_equally_long_vectors_are_not_all_compared(monkeypatch):
+    items = tastes(40_000, 10, 2)
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    assert share_of_cones_read(monkeypatch, items[:100], items) < 0.2
