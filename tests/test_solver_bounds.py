@@ -1,14 +1,17 @@
 """What the solver moves and holds stays small beside the plays."""
 
 import tracemalloc
+from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from playweave.operators import least_squares
 from playweave.operators.least_squares import AlsSettings, SideSolver, feedback_cells
 from playweave.operators.parcels import pack, unpack
+from playweave.workspace import shared_dir
 from tests.support import vectors_of
 from tests.test_least_squares import assert_same_vectors, solve_by_rows
 
@@ -49,3 +52,22 @@ def test_long_histories_are_summed_in_little_memory(spark):
     finally:
         tracemalloc.stop()
     assert peak < 30_000_000
+
+
+def test_cells_are_stored_in_parcels_that_any_fit_can_use_as_they_are(spark):
+    plays = spark.range(20_000).selectExpr(
+        "id % 4000 AS user_id", "id DIV 10 AS artist_id", "1L AS play_count"
+    )
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    solver = least_squares.AlternatingSolver(feedback_cells(plays))
+    (stored,) = set(shared.iterdir()) - before
+    assert len(pq.read_table(stored)) == 2
+    assert sorted(row.artist_id for row in solver.artists().collect()) == list(range(2000))
+
+
+def test_small_batches_are_gathered_to_fill_the_parcels(spark):
+    frame = spark.range(50_000, numPartitions=1).selectExpr("id", "array(0) AS blocks")
+    parcels = pack(frame, rows_at_once=30_000).toArrow()
+    received = [batch["id"].to_pylist() for batch in unpack(parcels)]
+    assert received == [list(range(30_000)), list(range(30_000, 50_000))]
