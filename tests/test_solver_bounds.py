@@ -71,3 +71,17 @@ def test_small_batches_are_gathered_to_fill_the_parcels(spark):
     parcels = pack(frame, rows_at_once=30_000).toArrow()
     received = [batch["id"].to_pylist() for batch in unpack(parcels)]
     assert received == [list(range(30_000)), list(range(30_000, 50_000))]
+
+
+def hits_and_rarities(spark):
+    """600 users who all play the same 20 artists, and one artist of their own each."""
+    return spark.range(600 * 21).selectExpr(
+        "id DIV 21 AS user_id", "IF(id % 21 < 20, id % 21, id) AS artist_id", "id % 8 AS play_count"
+    )
+
+
+def test_a_listener_is_sent_to_one_block_for_all_popular_artists(spark):
+    cells = feedback_cells(hits_and_rarities(spark))
+    layout = least_squares._Layout(cells, ["user_id", "artist_id"], 4000)
+    copies = [len(row.readers) for row in layout.readers("user_id").collect()]
+    assert len(copies) == 600 and max(copies) == 2
