@@ -13,7 +13,7 @@ from playweave.operators.least_squares import AlsSettings, SideSolver, feedback_
 from playweave.operators.parcels import pack, unpack
 from playweave.workspace import shared_dir
 from tests.support import vectors_of
-from tests.test_least_squares import assert_same_vectors, solve_by_rows
+from tests.test_least_squares import assert_same_vectors, by_artist, solve_by_rows
 
 
 def test_rows_reach_each_of_their_blocks_in_one_parcel(spark):
@@ -85,3 +85,17 @@ def test_a_listener_is_sent_to_one_block_for_all_popular_artists(spark):
     layout = least_squares._Layout(cells, ["user_id", "artist_id"], 4000)
     copies = [len(row.readers) for row in layout.readers("user_id").collect()]
     assert len(copies) == 600 and max(copies) == 2
+
+
+def test_partial_sums_carry_half_a_matrix_and_give_the_same_vectors(spark):
+    plays, settings = hits_and_rarities(spark), AlsSettings(alpha=0.5)
+    users = dict(enumerate(np.random.default_rng(2).normal(size=(600, 10))))
+    partners = [(user, vector.tolist()) for user, vector in users.items()]
+    partners = spark.createDataFrame(partners, "user_id BIGINT, features ARRAY<DOUBLE>")
+    solver = SideSolver(feedback_cells(plays), "artist_id", 4000)
+    shared = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    solved = vectors_of(solver.solve(partners, settings))
+    stored = [pq.read_table(path)["features"] for path in set(shared.iterdir()) - before]
+    assert {len(features) for column in stored for features in column} == {10, 55 + 10 + 1}
+    assert_same_vectors(solved, solve_by_rows(by_artist(plays.collect()), users, settings))
