@@ -99,3 +99,16 @@ def test_partial_sums_carry_half_a_matrix_and_give_the_same_vectors(spark):
     stored = [pq.read_table(path)["features"] for path in set(shared.iterdir()) - before]
     assert {len(features) for column in stored for features in column} == {10, 55 + 10 + 1}
     assert_same_vectors(solved, solve_by_rows(by_artist(plays.collect()), users, settings))
+
+
+def test_a_cell_is_handed_to_python_once_for_both_sides(spark, monkeypatch):
+    cells = feedback_cells(hits_and_rarities(spark))
+    handed, map_in_arrow = [], type(cells).mapInArrow
+
+    def recorded(frame, *arguments):
+        handed.append(frame.count())
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(cells), "mapInArrow", recorded)
+    least_squares.AlternatingSolver(cells, 4000)
+    assert handed == [cells.count()]
