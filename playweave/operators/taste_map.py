@@ -7,6 +7,8 @@ map settles as a whole: each artist is drawn to its nearest neighbours, whatever
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ REGION_SIZE = 600
 
 _NEIGHBORS = 12
 _LAYOUT_STEPS = 400
+_PAIRS_PER_STRIP = 1 << 15
 # Vectors whose variance is below this are copies, and are halved at random.
 _LEAST_VARIANCE = 1e-10
 _REGION_SCHEMA = "region BIGINT, size BIGINT, axis ARRAY<DOUBLE>, middle DOUBLE, variance DOUBLE"
@@ -161,22 +164,66 @@ def _lay_out(points: np.ndarray) -> np.ndarray:
     components, spreads, _ = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
     layout[:, : len(spreads)] = 0.01 * (components * spreads)[:, :2]
 
-    cosines = points @ points.T - 3 * np.eye(n)
-    attraction = np.zeros((n, n))
-    nearest = np.argsort(-cosines, axis=1)[:, : min(_NEIGHBORS, n // 2)]
-    np.put_along_axis(attraction, nearest, 1, axis=1)
-    attraction = (attraction + attraction.T) / (2 * attraction.sum())
+    attraction, forces = _attraction(points), np.empty((n, n))
+    strips = _strips(forces)
     for step in range(_LAYOUT_STEPS):
-        squares = (layout**2).sum(axis=1)
-        closeness = 1 / (1 + squares[:, None] + squares - 2 * layout @ layout.T)
+        _fill_closeness(forces, strips, layout, squared=False)
         exaggeration = 4 if step < _LAYOUT_STEPS // 4 else 1
-        forces = (exaggeration * attraction - closeness / (closeness.sum() - n)) * closeness
+        total = forces.sum() - n
+        for (_, closeness, balance), (links, pulls) in zip(strips, attraction):
+            np.divide(closeness, -total, out=balance)
+            balance.ravel()[links] += exaggeration * pulls
+            closeness *= balance
         velocity = 0.8 * velocity + n / 4 * (forces @ layout - forces.sum(axis=1)[:, None] * layout)
         layout = layout + velocity
     layout -= layout.mean(axis=0)
     return layout / max(np.abs(layout).max(), 1e-9)
 
 
+class _Strip(NamedTuple):
+    """Some rows of a matrix of all pairs, and a work area, that fit the processor's cache."""
+
+    rows: slice
+    pairs: np.ndarray
+    work: np.ndarray
+
+
+def _strip_rows(n: int) -> list[slice]:
+    count = min(n * n // _PAIRS_PER_STRIP + 1, n)
+    return [slice(n * strip // count, n * (strip + 1) // count) for strip in range(count)]
+
+
+def _strips(matrix: np.ndarray) -> list[_Strip]:
+    cuts = _strip_rows(len(matrix))
+    work = np.empty((max(rows.stop - rows.start for rows in cuts), len(matrix)))
+    return [_Strip(rows, matrix[rows], work[: rows.stop - rows.start]) for rows in cuts]
+
+
+def _fill_closeness(
+    matrix: np.ndarray, strips: list[_Strip], layout: np.ndarray, squared: bool
+) -> None:
+    """Set each pair at distance d to 1 / (1 + d * d), or to the square of that."""
+    squares, ones = (layout**2).sum(axis=1), np.ones(len(layout))
+    # As a product, the sums of all pairs of squares are quicker to get than by broadcasting.
+    down, across = np.column_stack([1 + squares, ones]), np.vstack([ones, squares])
+    np.matmul(2 * layout, layout.T, out=matrix)
+    for rows, pairs, work in strips:
+        np.matmul(down[rows], across, out=work)
+        work -= pairs
+        np.divide(1, np.square(work, out=work) if squared else work, out=pairs)
+
+
+def _attraction(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each strip, the flat places of its pairs of near neighbours, and their pull."""
+    n = len(points)
+    nearest = np.argsort(3 * np.eye(n) - points @ points.T, axis=1)[:, : min(_NEIGHBORS, n // 2)]
+    counts = np.zeros((n, n), np.int8)
+    np.put_along_axis(counts, nearest, 1, axis=1)
+    pulls = (counts + counts.T) / (2 * nearest.size)
+    strips = [pulls[rows] for rows in _strip_rows(n)]
+    return [(np.flatnonzero(strip), strip[strip > 0]) for strip in strips]
+
+
 def _neighbor_pairs(points: DataFrame, rank: int, n: int) -> DataFrame:
     """For each `artist_id`, the `neighbor_id` of its `n` nearest among all artists."""
     unit = points.select("artist_id", "features")
@@ -219,23 +266,24 @@ def _moved(places: DataFrame, pairs: DataFrame, cell_width: float, exaggeration:
         is_inside = np.isin(neighbor_ids, ids)
         inside = ids.searchsorted(neighbor_ids[is_inside])
         layout = np.column_stack([artists["x"], artists["y"]])
-        targets = np.column_stack([links["to_x"], links["to_y"]])
+        targets = np.vstack([links["to_x"], links["to_y"]])
+        # Where both ends of a link can move, they share its pull.
+        shared, shares = np.flatnonzero(is_inside), np.where(is_inside, 0.5, 1)
+        ends = np.concatenate([owners, inside])
 
         others = crowd.copy()
         np.subtract.at(others, cells(layout), 1)
         from_outside, velocity = _repulsion(others, cell_width), np.zeros_like(layout)
+        weights = np.empty((len(ids), len(ids)))
+        strips = _strips(weights)
         for _ in range(_STEPS_PER_PASS):
-            targets[is_inside] = layout[inside]
-            gaps = targets - layout[owners]
-            pulls = gaps / (1 + (gaps**2).sum(axis=1, keepdims=True)) * len(ids) / len(links)
-            # Where both ends of a link can move, they share its pull.
-            pulls[is_inside] /= 2
-            pull = np.zeros_like(layout)
-            np.add.at(pull, owners, pulls)
-            np.subtract.at(pull, inside, pulls[is_inside])
-
-            squares = (layout**2).sum(axis=1)
-            weights = 1 / (1 + squares[:, None] + squares - 2 * layout @ layout.T) ** 2
+            targets[:, shared] = layout.T.take(inside, axis=1)
+            gaps = targets - layout.T.take(owners, axis=1)
+            pulls = gaps / (1 + (gaps**2).sum(axis=0)) * len(ids) / len(links) * shares
+            pulls = np.hstack([pulls, -pulls.take(shared, axis=1)])
+            pull = np.column_stack([np.bincount(ends, along) for along in pulls])
+
+            _fill_closeness(weights, strips, layout, squared=True)
             push = weights.sum(axis=1)[:, None] * layout - weights @ layout
             push += from_outside[cells(layout)]
             velocity = 0.8 * velocity + exaggeration * pull + push / _TOTAL_CLOSENESS
@@ -264,8 +312,14 @@ def _count_by_cell(places: DataFrame, cell_width: float) -> np.ndarray:
 def _repulsion(crowd: np.ndarray, cell_width: float) -> np.ndarray:
     """The push along x and y that the artists counted in `crowd` give one in each cell."""
     padded = (2 * _GRID_SIDE, 2 * _GRID_SIDE)
+    spectrum = _push_spectrum(cell_width) * np.fft.rfft2(crowd, padded)
+    pushes = np.fft.irfft(np.fft.ifft(spectrum, axis=1, out=spectrum)[:, :_GRID_SIDE])
+    return np.moveaxis(pushes[:, :, :_GRID_SIDE], 0, -1)
+
+
+@lru_cache(maxsize=1)
+def _push_spectrum(cell_width: float) -> np.ndarray:
+    """The Fourier transform of one artist's push on the cells around it."""
     offsets = np.fft.ifftshift(np.arange(-_GRID_SIDE, _GRID_SIDE)) * cell_width
     gaps = np.stack(np.meshgrid(offsets, offsets, indexing="ij"))
-    kernel = gaps / (1 + (gaps**2).sum(axis=0)) ** 2
-    pushes = np.fft.irfft2(np.fft.rfft2(kernel) * np.fft.rfft2(crowd, padded))
-    return np.moveaxis(pushes[:, :_GRID_SIDE, :_GRID_SIDE], 0, -1)
+    return np.fft.rfft2(gaps / (1 + (gaps**2).sum(axis=0)) ** 2)

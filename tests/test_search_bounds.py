@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from playweave.functions.vectors import from_matrix
-from playweave.operators import vector_block
+from playweave.operators import taste_map, vector_block
 from playweave.operators.vector_block import MATCH_SCHEMA, VectorBlock
 from playweave.operators.vector_search import VectorIndex, most_per_block
 from tests.support import rows
@@ -92,3 +92,32 @@ def test_equally_long_vectors_are_not_all_compared(monkeypatch):
     items = tastes(40_000, 10, 2)
     items /= np.linalg.norm(items, axis=1, keepdims=True)
     assert share_of_cones_read(monkeypatch, items[:100], items) < 0.2
+
+
+def test_unit_vectors_visit_only_the_blocks_near_them(spark, monkeypatch):
+    unit = tastes(12_000, 10, 2)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    counts, search_blocks = [], VectorIndex._search_blocks
+
+    def recorded(index, visits, *others):
+        counts.append(visits.count())
+        return search_blocks(index, visits, *others)
+
+    monkeypatch.setattr(VectorIndex, "_search_blocks", recorded)
+    index = VectorIndex(spark.createDataFrame(vector_table("item_id", unit)), 10, block_size=2000)
+    found = index.search(spark.createDataFrame(vector_table("query_id", unit[:3000])), 3)
+    queries, items = dict(enumerate(unit[:3000])), dict(enumerate(unit))
+    assert sorted(found.collect()) == exhaustive(queries, items, dict.fromkeys(queries, 3), {})
+    assert counts[0] < 0.6 * 5 * len(queries)
+
+
+def test_a_region_is_laid_out_without_fresh_matrices_at_every_step():
+    unit = tastes(400, 10, 2)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    tracemalloc.start()
+    try:
+        assert np.abs(taste_map._lay_out(unit)).max() == 1
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3.5 * 8 * len(unit) ** 2
