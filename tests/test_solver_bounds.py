@@ -11,6 +11,7 @@ import pytest
 from playweave.operators import least_squares
 from playweave.operators.least_squares import AlsSettings, SideSolver, feedback_cells
 from playweave.operators.parcels import pack, unpack
+from playweave.operators.training import Trainer
 from playweave.workspace import shared_dir
 from tests.support import vectors_of
 from tests.test_least_squares import assert_same_vectors, by_artist, solve_by_rows
@@ -112,3 +113,13 @@ def test_a_cell_is_handed_to_python_once_for_both_sides(spark, monkeypatch):
     monkeypatch.setattr(type(cells), "mapInArrow", recorded)
     least_squares.AlternatingSolver(cells, 4000)
     assert handed == [cells.count()]
+
+
+def test_a_fit_starts_from_a_table_and_so_needs_one_python_worker_per_task(spark, monkeypatch):
+    run = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(least_squares.AlternatingSolver, "run", run)
+    with pytest.raises(InterruptedError):
+        Trainer(hits_and_rarities(spark)).fit(AlsSettings())
+    start, _ = run.call_args.args
+    assert spark.read.parquet(*start.inputFiles()).columns == ["artist_id", "readers"]
+    assert start.count() == 620
