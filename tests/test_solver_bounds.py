@@ -123,3 +123,14 @@ def test_a_fit_starts_from_a_table_and_so_needs_one_python_worker_per_task(spark
     start, _ = run.call_args.args
     assert spark.read.parquet(*start.inputFiles()).columns == ["artist_id", "readers"]
     assert start.count() == 620
+
+
+def test_routes_are_not_worked_out_by_the_tasks_that_pack_vectors(spark, monkeypatch, capsys):
+    packing = Mock(wraps=pack)
+    monkeypatch.setattr(least_squares, "pack", packing)
+    users = spark.range(600).selectExpr("id AS user_id", "array(1D, id) AS features")
+    solver = SideSolver(feedback_cells(hits_and_rarities(spark)), "artist_id")
+    assert solver.solve(users, AlsSettings(rank=2)).count() == 620
+    packing.call_args.args[0].explain()
+    plan = capsys.readouterr().out
+    assert "InArrow" not in plan and "explode" not in plan
