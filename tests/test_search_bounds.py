@@ -121,3 +121,13 @@ def test_a_region_is_laid_out_without_fresh_matrices_at_every_step():
     finally:
         tracemalloc.stop()
     assert peak < 3.5 * 8 * len(unit) ** 2
+
+
+def test_finding_the_unsettled_queries_takes_one_python_worker_per_task(spark, capsys):
+    index = VectorIndex(spark.createDataFrame(vector_table("item_id", tastes(40, 2, 1))), 2, 8)
+    queries = spark.range(3).selectExpr("id AS query_id", "array(1D, id) features", "9L AS wanted")
+    found = spark.createDataFrame(index._search_head(queries, None).toArrow())
+    unsettled = index._unsettled(queries, found)
+    unsettled.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert rows(unsettled.select("query_id", "last_block")) == [(0, 4), (1, 4), (2, 4)]
