@@ -5,15 +5,18 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from playweave.functions.memory import return_freed_memory
 from playweave.operators import least_squares
 from playweave.operators.least_squares import AlsSettings, SideSolver, feedback_cells
-from playweave.operators.parcels import pack, unpack
+from playweave.operators.parcels import pack, unpack, wrap
 from playweave.operators.training import Trainer
+from playweave.operators.tuning import Trial, trial_table
 from playweave.workspace import shared_dir
-from tests.support import vectors_of
+from tests.support import final_plan, rows, vectors_of
 from tests.test_least_squares import assert_same_vectors, by_artist, solve_by_rows
 
 
@@ -134,3 +137,43 @@ def test_routes_are_not_worked_out_by_the_tasks_that_pack_vectors(spark, monkeyp
     packing.call_args.args[0].explain()
     plan = capsys.readouterr().out
     assert "InArrow" not in plan and "explode" not in plan
+
+
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_unpacked_rows_stay_in_their_parcels(kind):
+    parcels = pa.array([wrap(pa.record_batch({"id": range(n)})) for n in (1, 2, 3)], kind)
+    content, batch = parcels.buffers()[2], pa.record_batch({"parcel": parcels})
+    for some in (batch[1:], pa.Table.from_batches([batch[:0], batch[1:2], batch[2:]])):
+        ids = [unpacked["id"] for unpacked in unpack(some)]
+        assert [column.to_pylist() for column in ids] == [[0, 1], [0, 1, 2]]
+        assert all(0 < own.buffers()[1].address - content.address < content.size for own in ids)
+
+
+def test_a_block_is_solved_without_a_copy_of_all_its_partners(spark, monkeypatch):
+    monkeypatch.setattr(least_squares, "_CELLS_PER_SHARD", 10_000)
+    plays = spark.range(200_000).selectExpr("id % 500 user_id", "id artist_id", "1L play_count")
+    layout = least_squares._Layout(feedback_cells(plays), ["user_id"], 10**8)
+    vectors = ["id", "array_repeat(rand(1), 20) AS features", "array(0) AS blocks"]
+    partners = pack(spark.range(200_000).selectExpr(*vectors)).toArrow()
+    block = layout.blocks("user_id").toArrow()
+    equations = least_squares._Equations(np.eye(20), AlsSettings(rank=20), Mock())
+    tracemalloc.start()
+    try:
+        assert len(equations.solve_block(block, partners)) == 500
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 0.6 * partners.nbytes
+
+
+def test_returning_freed_memory_leaves_the_allocator_as_it_was():
+    before = pa.default_memory_pool().backend_name
+    return_freed_memory()
+    assert pa.default_memory_pool().backend_name == before
+
+
+def test_the_table_of_trials_needs_no_python_workers(spark):
+    trials = [Trial(AlsSettings(2), None, None, 0, 7), Trial(AlsSettings(10), None, 0.25, 4, 3)]
+    table = trial_table(spark, trials)
+    assert "ExistingRDD" not in final_plan(table)
+    assert rows(table) == [(2, 0.01, 0.01, None, 0, 7, False), (10, 0.01, 0.01, 0.25, 4, 3, True)]
