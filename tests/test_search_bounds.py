@@ -131,3 +131,22 @@ def test_finding_the_unsettled_queries_takes_one_python_worker_per_task(spark, c
     unsettled.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert rows(unsettled.select("query_id", "last_block")) == [(0, 4), (1, 4), (2, 4)]
+
+
+def test_listeners_of_most_of_a_block_are_served_in_little_memory():
+    items, queries = tastes(most_per_block(20), 20, 1).astype(np.float32), tastes(8, 20, 2)
+    chunks = vector_table("item_id", items).to_batches(max_chunksize=10_000)
+    block, n_played = VectorBlock.of(pa.Table.from_batches(chunks), 20), 200_000
+    table = vector_table("query_id", queries).append_column("wanted", [[5] * 8])
+    table = table.append_column("floor", [[-np.inf] * 8])
+    table = table.append_column("excluded", from_matrix(np.tile(np.arange(n_played), (8, 1))))
+    tracemalloc.start()
+    try:
+        found = pa.Table.from_batches(block.search(table.to_batches()[0]), MATCH_SCHEMA)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    unplayed = dict(enumerate(items[n_played:].astype(float), n_played))
+    expected = exhaustive(dict(enumerate(queries)), unplayed, dict.fromkeys(range(8), 5), {})
+    assert rows(found.drop_columns("wanted")) == expected
+    assert peak < 30_000_000
