@@ -69,7 +69,9 @@ def recommend_with_fallback(
 ) -> DataFrame:
     """Give unplayed artists to everyone who asks: by the model, or else by listener count."""
     data = ListeningData(spark, data_dir)
-    askers = _askers(data)
+    # Ids are small enough on disk to be broadcast, but take many times that in the memory of the
+    # process that gathers them, once for each of the three joins below.
+    askers = materialize(_askers(data)).hint("merge")
     model, history = data.model(model).for_users(askers), _history_of(data, askers)
     fallback = popularity_model(data.plays(), askers.join(model.users, "user_id", "left_anti"))
     by_model, by_popularity = (
